@@ -1,0 +1,45 @@
+"""Moving small results between Spark and the application. Everything here has a stated size bound."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Mapping
+from typing import Any
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import ArrayType, StructType
+
+_EXACT_JSON = {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
+
+
+def local_frame(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema: str) -> DataFrame:
+    """A DataFrame of a few rows that lives in the plan, so reading it needs no Python worker."""
+    struct = StructType.fromDDL(schema)
+    return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(struct)), struct)
+
+
+def fetch_if_small(frame: DataFrame, max_rows: int, max_bytes: int) -> DataFrame | None:
+    """``frame`` computed and held in the plan, or None if it exceeds either bound."""
+    table = frame.limit(max_rows + 1).toArrow()
+    if table.num_rows > max_rows or table.nbytes > max_bytes:
+        return None
+    return frame.sparkSession.createDataFrame(table, frame.schema)
+
+
+def has_at_most(frame: DataFrame, max_rows: int) -> bool:
+    """Whether ``frame`` is that short. The scan stops as soon as the answer is no."""
+    return len(frame.select(F.lit(1)).take(max_rows + 1)) <= max_rows
+
+
+def sorted_literal(frame: DataFrame, every: int = 1) -> tuple[Column, int]:
+    """The sorted rows of a bounded frame, or every n-th of them, as a constant array of structs, and its length."""
+    rows = F.sort_array(F.collect_list(F.struct(*frame.columns)))
+    kept = frame.agg(F.filter(rows, lambda _, index: F.pmod(index + 1, every) == 0).alias("rows"))
+    # One JSON text crosses to the JVM in a single call, where Catalyst folds it back into a constant.
+    text, length = kept.select(F.to_json("rows", _EXACT_JSON), F.size("rows")).first()
+    return F.from_json(F.lit(text), ArrayType(frame.schema), _EXACT_JSON), length
