@@ -10,14 +10,26 @@ def count_at_most(sorted_values: Column, length: int, value: Column) -> Column:
     """How many entries of a sorted array of up to ``length`` entries are at most ``value``, by binary search."""
     strides = [1 << bit for bit in reversed(range(max(length, 1).bit_length()))]
 
-    def advance(passed: Column, stride: Column) -> Column:
-        return F.when(F.get(sorted_values, passed + stride - 1) <= value, passed + stride).otherwise(passed)
+    def search(sought: Column) -> Column:
+        def advance(passed: Column, stride: Column) -> Column:
+            return F.when(F.get(sorted_values, passed + stride - 1) <= sought, passed + stride).otherwise(passed)
 
-    return F.aggregate(F.lit(strides), F.lit(0), advance)
+        return F.aggregate(F.lit(strides), F.lit(0), advance)
 
+    # As a lambda's argument the value is computed once, rather than at every step.
+    return F.get(F.transform(F.array(value), search), 0)
 
-def switch_on(off: Column, on: Column, position: Column) -> Column:
-    """The array ``off`` with the entry at ``position``, from 1, taken from ``on``. Position 0 or null changes none."""
-    position = position.cast("int")
-    before, after = F.slice(off, 1, position - 1), F.slice(off, position + 1, F.size(off))
-    return F.when(position > 0, F.concat(before, F.slice(on, position, 1), after)).otherwise(off)
+
+def switch_on(off: Column, on: Column, position: Column) -> list[Column]:
+    """Three pieces that concatenate to ``off`` with the entry at ``position`` taken from ``on``.
+
+    Positions count from 1, and 0 changes no entry.
+    """
+    start = F.greatest(position, F.lit(1))
+    hit = F.least(position, F.lit(1))
+    return [F.slice(off, 1, start - 1), F.slice(on, start, hit), F.slice(off, position + 1, F.size(off))]
+
+
+def position_of(values: Column, value: Column) -> Column:
+    """Where ``value`` stands in an array, from 1; 0 if it is null or isn't there."""
+    return F.coalesce(F.array_position(values, value).cast("int"), F.lit(0))

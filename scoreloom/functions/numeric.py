@@ -16,19 +16,23 @@ def as_column(value: Column | str) -> Column:
 
 def is_finite(value: Column | str) -> Column:
     """True for a real number, false for NaN and the infinities, null for null."""
-    # Spark orders NaN above infinity, so two comparisons cover all three and can be pushed into a scan.
-    number = as_column(value).cast("double")
-    return (number > -math.inf) & (number < math.inf)
+    # Spark orders NaN above infinity, so one comparison covers all three.
+    return F.abs(as_column(value).cast("double")) < math.inf
+
 
+def finite(value: Column | str, kind: str = "double") -> Column:
+    """The value as a double, or null if it is missing. True is 1.
 
-def finite(value: Column | str) -> Column:
-    """The value as a double, or null if it is missing. True is 1."""
-    return F.when(is_finite(value), as_column(value).cast("double"))
+    Naming the value's SQL type as ``kind`` spares integers and booleans the check. That matters in wide projections:
+    the JVM won't compile a generated method beyond 8,000 bytes.
+    """
+    number = as_column(value).cast("double")
+    return F.when(F.abs(number) < math.inf, number) if kind in ("float", "double", "string") else number
 
 
-def filled(value: Column | str, fill: float | Column = 0.0) -> Column:
-    """The value as a double, or ``fill`` if it is missing."""
-    return finite(value).otherwise(fill)
+def filled(value: Column | str, kind: str = "double") -> Column:
+    """The value as a double, or 0 if it is missing."""
+    return F.coalesce(finite(value, kind), F.lit(0.0))
 
 
 def as_float32(value: Column | str) -> Column:

@@ -77,7 +77,7 @@ class Lake:
         self.daily_models = self._dated("daily_models", "data_date", _DAILY_MODELS, flat=True)
         self.lab_snapshots = self._dated("lab_samples", "snapshot_date", TABLES["lab_samples"], flat=True)
 
-        self.predictions = self._dated("predictions", "prediction_date", _SCORES, flat=True)
+        self.predictions = self._dated("predictions", "prediction_date", f"{_SCORES}, is_fallback boolean", flat=True)
         self.summaries = self._dated("reports/summaries", "prediction_date", _SUMMARIES, "json")
         self.alerts = self._dated("reports/alerts", "prediction_date", _ALERTS, "json")
         self.sanity_inputs = self._dated("sanity/inputs", "ds", _SANITY_INPUTS, flat=True)

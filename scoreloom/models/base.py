@@ -67,6 +67,10 @@ class Model(ABC):
         """Add predictions to raw rows, preparing them as the training rows were."""
         return self.predict(self.signature.prepare(frame), output).drop("features")
 
+    def without_scaler(self) -> Self:
+        """The same model for inputs that the caller has scaled already."""
+        return replace(self, signature=self.signature.without_scaler())
+
     @abstractmethod
     def predict(self, prepared: DataFrame, output: str = "predicted") -> DataFrame:
         """Add predictions to rows that already have their ``features``."""

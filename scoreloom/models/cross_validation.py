@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scoreloom.errors import MissingDataError
-from scoreloom.functions.numeric import add_all
 from scoreloom.models.base import Dataset, Trainer
 from scoreloom.models.evaluation import regression_metrics
 from scoreloom.models.least_squares import fetch_triangles, mean_squared_error, solve
@@ -31,9 +30,9 @@ _COMPARISON = "model_type string, n_rows bigint, fold_rmse array<double>, mean_r
 def out_of_fold_linear(dataset: Dataset, folds: int = FOLDS) -> DataFrame:
     """Every row's ``fold``, its prediction by the least-squares fit on the other folds, and that fold's error."""
     rows = assign_folds(dataset.rows, dataset.key, folds)
-    fits = local_frame(rows.sparkSession, _linear_fold_fits(rows, folds), _FOLD_FITS)
-    terms = [F.get("features", i) * F.get("_weights", i) for i in range(len(dataset.signature.features))]
-    predicted = (F.col("_intercept") + add_all(terms)).alias("predicted")
+    fits = local_frame(rows.sparkSession, _linear_fold_fits(rows), _FOLD_FITS)
+    terms = F.zip_with("features", "_weights", lambda value, weight: value * weight)
+    predicted = F.aggregate(terms, F.col("_intercept"), lambda total, term: total + term).alias("predicted")
     return rows.join(F.broadcast(fits), "fold", "left").select(dataset.key, "fold", "actual", predicted, "fold_rmse")
 
 
@@ -42,7 +41,7 @@ def compare_trainers(dataset: Dataset, trainers: Sequence[Trainer], folds: int =
     spark = dataset.rows.sparkSession
     folded = replace(dataset, rows=checkpoint(assign_folds(dataset.rows, dataset.key, folds)))
     sizes = dict(folded.rows.groupBy("fold").count().collect())
-    _require_all_folds(len(sizes), folds)
+    _require_folds(len(sizes), folds)
     errors = run_together(spark, [partial(_fold_errors, folded, trainer, folds) for trainer in trainers])
     means = [fmean(per_fold) for per_fold in errors]
     results = [
@@ -60,7 +59,7 @@ def compare_trainers(dataset: Dataset, trainers: Sequence[Trainer], folds: int =
 
 def _fold_errors(folded: Dataset, trainer: Trainer, folds: int) -> list[float]:
     if isinstance(trainer, LeastSquares):
-        return [fit["fold_rmse"] for fit in _linear_fold_fits(folded.rows, folds)]
+        return [fit["fold_rmse"] for fit in _linear_fold_fits(folded.rows)]
 
     def error(fold: int) -> float:
         model = trainer.fit(folded.where(F.col("fold") != fold))
@@ -69,18 +68,18 @@ def _fold_errors(folded: Dataset, trainer: Trainer, folds: int) -> list[float]:
     return run_together(folded.rows.sparkSession, [partial(error, fold) for fold in range(folds)])
 
 
-def _linear_fold_fits(rows: DataFrame, folds: int) -> list[dict]:
+def _linear_fold_fits(rows: DataFrame) -> list[dict]:
     """All folds' fits and errors from one pass: the folds' triangles combine into any training set."""
     blocks = fetch_triangles(rows, F.col("fold"))
-    _require_all_folds(len(blocks), folds)
+    _require_folds(len(blocks), 2)
     fits = []
-    for fold in range(folds):
-        intercept, weights = solve(np.vstack([blocks[other] for other in range(folds) if other != fold]))
+    for fold in sorted(blocks):
+        intercept, weights = solve(np.vstack([blocks[other] for other in sorted(blocks) if other != fold]))
         rmse = math.sqrt(mean_squared_error(blocks[fold], intercept, weights))
         fits.append({"fold": fold, "_intercept": intercept, "_weights": weights.tolist(), "fold_rmse": rmse})
     return fits
 
 
-def _require_all_folds(found: int, folds: int) -> None:
+def _require_folds(found: int, folds: int) -> None:
     if found < folds:
         raise MissingDataError(f"there are too few rows to fill {folds} folds")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any, ClassVar
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -20,27 +20,29 @@ INTERCEPT = "intercept"
 
 @dataclass(frozen=True)
 class LinearModel(Model):
-    """An intercept and one weight per scaled input. Predictions aren't clamped."""
+    """An intercept and one weight per scaled input. Predictions aren't clamped.
+
+    In the terms table the intercept is the weight of an input that is always 1 and has a scaler like any other;
+    ``constant`` is that input once scaled.
+    """
 
     flavor: ClassVar[str] = "linear"
     intercept: float
     weights: tuple[float, ...]
+    constant: float = 1.0
 
     @classmethod
     def from_terms(cls, terms: Iterable[Row], features: FeatureSet) -> LinearModel:
-        """The model in one run's rows of the terms table, where the intercept is a term whose input is 1."""
+        """The model in one run's rows of the terms table."""
         ordered = sorted(terms, key=lambda term: (term.term_no, term.feature))
-        inputs = [term for term in ordered if term.feature != INTERCEPT]
-        constants = [term for term in ordered if term.feature == INTERCEPT]
-        return cls(
-            Signature(tuple(features.feature(term.feature, term.train_mean, term.train_std) for term in inputs)),
-            float(sum(term.weight * (1 - term.train_mean) / (term.train_std or 1) for term in constants)),
-            tuple(term.weight for term in inputs),
-        )
+        inputs = {term.feature: features.feature(term.feature, term.train_mean, term.train_std) for term in ordered}
+        weights = {term.feature: term.weight for term in ordered}
+        one, intercept = inputs.pop(INTERCEPT, features.feature(INTERCEPT)), weights.pop(INTERCEPT, 0.0)
+        return cls(Signature(tuple(inputs.values())), intercept, tuple(weights.values()), (1 - one.mean) / one.scale)
 
     def to_terms(self, run_id: str) -> list[dict[str, Any]]:
         """The model as rows of the terms table."""
-        scalers = [(0.0, 1.0), *[(feature.mean, feature.scale) for feature in self.signature.features]]
+        scalers = [(1 - self.constant, 1.0), *[(feature.mean, feature.scale) for feature in self.signature.features]]
         return [
             dict(run_id=run_id, term_no=number, feature=name, train_mean=mean, train_std=scale, weight=weight)
             for number, ((name, weight), (mean, scale)) in enumerate(zip(self.coefficients.items(), scalers))
@@ -51,9 +53,11 @@ class LinearModel(Model):
         """The intercept and the weights by name."""
         return {INTERCEPT: self.intercept, **dict(zip(self.signature.names, self.weights))}
 
+    def without_scaler(self) -> LinearModel:
+        return replace(super().without_scaler(), constant=1.0)
+
     def score(self, frame: DataFrame, output: str) -> DataFrame:
-        available = frame.columns
-        return frame.withColumn(output, self._combine(feature.scaled(available) for feature in self.signature.features))
+        return frame.withColumn(output, self._combine(self.signature.inputs(frame)))
 
     def predict(self, prepared: DataFrame, output: str = "predicted") -> DataFrame:
         return prepared.withColumn(output, self._combine(F.get("features", i) for i in range(len(self.weights))))
@@ -66,7 +70,7 @@ class LinearModel(Model):
         return cls(signature, details["intercept"], tuple(details["weights"]))
 
     def _combine(self, inputs: Iterable[Column]) -> Column:
-        return add_all(value * weight for value, weight in zip(inputs, self.weights)) + self.intercept
+        return add_all(value * weight for value, weight in zip(inputs, self.weights)) + self.intercept * self.constant
 
 
 @dataclass(frozen=True)
@@ -102,6 +106,6 @@ def fold_terms(terms: DataFrame, features: FeatureSet) -> DataFrame:
 def folded_score(model: Column, fields: Mapping[str, Column], features: FeatureSet) -> Column:
     """The score of a record's fields under a model from :func:`fold_terms`."""
     inputs = {**fields, **features.derived(fields)}
-    numeric = [filled(inputs[column]) * model[column] for column in features.numeric]
-    levels = [F.coalesce(F.try_element_at(model[column], inputs[column]), F.lit(0.0)) for column in features.categorical]
+    numeric = [filled(inputs[name]) * model[name] for name in features.numeric]
+    levels = [F.coalesce(F.try_element_at(model[name], inputs[name]), F.lit(0.0)) for name in features.categorical]
     return add_all([model[INTERCEPT], *numeric, *levels])

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from scoreloom.functions.arrays import count_at_most
 from scoreloom.functions.logic import all_of, all_present
-from scoreloom.operators.local import has_at_most, sorted_literal
+from scoreloom.operators.local import SortedRows, has_at_most
 from scoreloom.operators.running import Total, running_totals
 
 # A history of up to this many rows is searched in place, so the events aren't shuffled.
@@ -62,7 +62,8 @@ def _merge_changes(events: DataFrame, changes: DataFrame, keys: Sequence[str], t
 def _search_changes(events: DataFrame, changes: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
     """Hold the few changes as a sorted constant, in which each event finds its place by binary search."""
     best = F.max("_match").over(Window.partitionBy(*keys).orderBy(time))
-    states, length = sorted_literal(changes.select(F.struct(*keys, time).alias("since"), best.alias("match")))
-    state = F.get(states, count_at_most(states["since"], length, F.struct(*keys, time)) - 1)
+    states = SortedRows.fetch(changes.select(F.struct(*keys, time).alias("since"), best.alias("match")))
+    passed = count_at_most(states.literal()["since"], len(states), F.struct(*keys, time))
+    state = F.get(states.literal(), passed - 1)
     same_key = all_of(F.col("_state.since")[key] == F.col(key) for key in keys)
     return events.withColumn("_state", state).withColumn("_match", F.when(same_key, F.col("_state.match")))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, NumericType, StringType
 
-from scoreloom.functions.numeric import add_all, as_float32, clip, finite, flag
+from scoreloom.functions.numeric import add_all, as_float32, clip, filled, finite, flag
 
 Bounds = Mapping[str, tuple[float, float]]
 
@@ -21,6 +21,18 @@ def columns_of_type(frame: DataFrame, types: tuple[type[DataType], ...], exclude
     return [field.name for field in frame.schema if isinstance(field.dataType, types) and field.name not in exclude]
 
 
+def finite_columns(frame: DataFrame, columns: Sequence[str]) -> dict[str, Column]:
+    """The named columns as doubles that are null where missing."""
+    kinds = dict(frame.dtypes)
+    return {name: finite(name, kinds[name]) for name in columns}
+
+
+def filled_columns(frame: DataFrame, columns: Sequence[str]) -> dict[str, Column]:
+    """The named columns as doubles that are 0 where missing."""
+    kinds = dict(frame.dtypes)
+    return {name: filled(name, kinds[name]) for name in columns}
+
+
 def float32_features(frame: DataFrame, key: str, exclude: Collection[str] = ()) -> DataFrame:
     """The key, and every other number or boolean that isn't excluded as a finite 32-bit float."""
     features = columns_of_type(frame, NUMERIC_TYPES, exclude=[key, *exclude])
@@ -36,4 +48,5 @@ def clip_columns(frame: DataFrame, bounds: Bounds) -> DataFrame:
 
 def count_missing(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add ``missing_count``: how many of the columns are null, NaN or infinite."""
-    return frame.withColumn("missing_count", add_all(flag(finite(name).isNull()) for name in columns))
+    values = finite_columns(frame, columns).values()
+    return frame.withColumn("missing_count", add_all(flag(value.isNull()) for value in values))

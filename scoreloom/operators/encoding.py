@@ -11,8 +11,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scoreloom.functions.arrays import switch_on
-from scoreloom.operators.local import sorted_literal
+from scoreloom.functions.arrays import position_of, switch_on
+from scoreloom.operators.local import SortedRows
 from scoreloom.operators.running import number_rows
 from scoreloom.session import checkpoint
 
@@ -66,15 +66,11 @@ def one_hot(frame: DataFrame, levels: DataFrame, outputs: Mapping[str, str]) ->
 
     ``levels`` comes from :func:`fit_levels` without groups. A value that isn't among them sets no flag.
     """
-    known, _ = sorted_literal(levels.select("column_name", "level"))
     encoded = {}
     for column, output in outputs.items():
-        # A column's levels are one run of the sorted constant, so Catalyst folds this slice as well.
-        names = known["column_name"]
-        width = F.size(names) - F.size(F.array_remove(names, column))
-        own = F.slice(known["level"], F.greatest(F.array_position(names, column).cast("int"), F.lit(1)), width)
-        zeros, ones = F.array_repeat(F.lit(0), width), F.array_repeat(F.lit(1), width)
-        encoded[output] = switch_on(zeros, ones, F.array_position(own, F.col(column)))
+        known = SortedRows.fetch(levels.where(F.col("column_name") == column).select("level"))
+        zeros, ones = F.array_repeat(F.lit(0), len(known)), F.array_repeat(F.lit(1), len(known))
+        encoded[output] = F.concat(*switch_on(zeros, ones, position_of(known.literal()["level"], F.col(column))))
     return frame.withColumns(encoded)
 
 

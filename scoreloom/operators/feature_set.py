@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scoreloom.functions.numeric import filled, is_finite
+from scoreloom.operators.cleaning import CATEGORICAL_TYPES, NUMERIC_TYPES, columns_of_type
 
 
 @dataclass(frozen=True)
@@ -21,17 +22,14 @@ class Feature:
     mean: float = 0.0
     scale: float = 1.0
 
-    def value(self, available: Collection[str]) -> Column:
-        """The input before scaling. It is 0 where the value is missing or the column isn't ``available``."""
-        if self.column not in available:
-            return F.lit(0.0)
-        if self.level is None:
-            return filled(self.column)
-        return F.col(self.column).eqNullSafe(self.level).cast("double")
-
-    def scaled(self, available: Collection[str]) -> Column:
-        """The input as the model sees it."""
-        return (self.value(available) - self.mean) / self.scale
+    def value(self, kinds: Mapping[str, str]) -> Column:
+        """The scaled input, given the SQL types of a frame's columns. A missing value or column is 0 before scaling."""
+        zero, one = ((raw - self.mean) / self.scale for raw in (0.0, 1.0))
+        if self.column not in kinds:
+            return F.lit(zero)
+        if self.level is not None:
+            return F.when(F.equal_null(self.column, F.lit(self.level)), one).otherwise(zero)
+        return (filled(self.column, kinds[self.column]) - self.mean) / self.scale
 
 
 @dataclass(frozen=True)
@@ -54,11 +52,14 @@ class Signature:
         """The same inputs, taken as they come."""
         return Signature(tuple(Feature(feature.name, feature.column, feature.level) for feature in self.features))
 
+    def inputs(self, frame: DataFrame) -> list[Column]:
+        """The inputs for a frame's rows. Nothing is learnt from it, so a row gives the same in any batch."""
+        kinds = dict(frame.dtypes)
+        return [feature.value(kinds) for feature in self.features]
+
     def prepare(self, frame: DataFrame) -> DataFrame:
-        """Add the array ``features``. Nothing is learnt from ``frame``, so a row gives the same in any batch."""
-        available = frame.columns
-        values = F.array(*[feature.scaled(available) for feature in self.features])
-        return frame.withColumn("features", values.cast("array<double>"))
+        """Add the inputs as the array ``features``."""
+        return frame.withColumn("features", F.array(*self.inputs(frame)).cast("array<double>"))
 
 
 @dataclass(frozen=True)
@@ -75,6 +76,13 @@ class FeatureSet:
     drop_first: bool = True
     derived: Callable[[Mapping[str, Column]], dict[str, Column]] = lambda fields: {}
 
+    @classmethod
+    def by_types(cls, frame: DataFrame, key: str, label: str, exclude: Collection[str] = ()) -> FeatureSet:
+        """Learn from every number, boolean and text column that isn't the key, the label or excluded."""
+        others = [key, label, *exclude]
+        numeric, categorical = (columns_of_type(frame, types, others) for types in (NUMERIC_TYPES, CATEGORICAL_TYPES))
+        return cls(key, label, tuple(numeric), tuple(categorical))
+
     def derive(self, frame: DataFrame) -> DataFrame:
         """Add the derived inputs as columns."""
         return frame.withColumns(self.derived({name: F.col(name) for name in frame.columns}))
@@ -90,3 +98,7 @@ class FeatureSet:
             if column is None and name.startswith(f"{candidate}_"):
                 column, level = candidate, name.removeprefix(f"{candidate}_")
         return Feature(name, column, level, mean, scale or 1.0)
+
+    def signature(self, names: Iterable[str]) -> Signature:
+        """The signature of a model that takes the named features unscaled."""
+        return Signature(tuple(map(self.feature, names)))

@@ -58,8 +58,7 @@ def _crowded_keys(facts: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     sample = layout_sample(facts)
     if sample is None:
         return None
-    shares = sample.groupBy(F.xxhash64(*keys).alias("_key_hash")).agg(
-        F.floor(F.count("*") / SAMPLES_PER_SHARE).alias("_ways")
-    )
+    ways = F.floor(F.count("*") / SAMPLES_PER_SHARE).alias("_ways")
+    shares = sample.groupBy(F.xxhash64(*keys).alias("_key_hash")).agg(ways)
     crowded = [row.asDict() for row in shares.where(F.col("_ways") > 1).collect()]
     return local_frame(facts.sparkSession, crowded, "_key_hash bigint, _ways bigint") if crowded else None

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from dataclasses import dataclass
 from typing import Any
 
 import pyarrow as pa
@@ -36,10 +37,28 @@ def has_at_most(frame: DataFrame, max_rows: int) -> bool:
     return len(frame.select(F.lit(1)).take(max_rows + 1)) <= max_rows
 
 
-def sorted_literal(frame: DataFrame, every: int = 1) -> tuple[Column, int]:
-    """The sorted rows of a bounded frame, or every n-th of them, as a constant array of structs, and its length."""
-    rows = F.sort_array(F.collect_list(F.struct(*frame.columns)))
-    kept = frame.agg(F.filter(rows, lambda _, index: F.pmod(index + 1, every) == 0).alias("rows"))
-    # One JSON text crosses to the JVM in a single call, where Catalyst folds it back into a constant.
-    text, length = kept.select(F.to_json("rows", _EXACT_JSON), F.size("rows")).first()
-    return F.from_json(F.lit(text), ArrayType(frame.schema), _EXACT_JSON), length
+@dataclass(frozen=True)
+class SortedRows:
+    """The rows of a bounded frame in Spark's sort order, to be used as a constant in other plans.
+
+    They are kept as JSON: one text crosses to the JVM in a single call, where Catalyst folds it into a constant.
+    """
+
+    texts: list[str]
+    schema: StructType
+
+    @classmethod
+    def fetch(cls, frame: DataFrame) -> SortedRows:
+        """Compute and sort the frame."""
+        rows = F.sort_array(F.collect_list(F.struct(*frame.columns)))
+        return cls(frame.agg(F.transform(rows, lambda row: F.to_json(row, _EXACT_JSON))).first()[0], frame.schema)
+
+    def __len__(self) -> int:
+        return len(self.texts)
+
+    def __getitem__(self, part: slice) -> SortedRows:
+        return SortedRows(self.texts[part], self.schema)
+
+    def literal(self) -> Column:
+        """The rows as a constant array of structs."""
+        return F.from_json(F.lit(f"[{','.join(self.texts)}]"), ArrayType(self.schema), _EXACT_JSON)

@@ -10,37 +10,38 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scoreloom.functions.numeric import filled, finite
+from scoreloom.operators.cleaning import finite_columns
 from scoreloom.operators.joins import lookup_join
 from scoreloom.operators.running import Total, running_totals
 from scoreloom.session import checkpoint
 
-# A quantile sketch is off by at most one rank in this many.
-SKETCH_ACCURACY = 10_000
-_BRACKET = [0.5 - 4 / SKETCH_ACCURACY, 0.5 + 4 / SKETCH_ACCURACY]
+# A quantile sketch is off by at most one rank in this many. Bracketing an exact median needs only a coarse one.
+MEDIAN_ACCURACY = 10_000
+_BRACKET_ACCURACY = 1_000
+_BRACKET = [0.5 - 3 / _BRACKET_ACCURACY, 0.5 + 3 / _BRACKET_ACCURACY]
 
 
 def approximate_medians(frame: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """One row per group with a value near the median of each column's finite values, in one pass."""
-    return frame.groupBy(*by).agg(
-        *[F.percentile_approx(finite(name), 0.5, SKETCH_ACCURACY).alias(name) for name in columns]
-    )
+    values = frame.withColumns(finite_columns(frame, columns))
+    return values.groupBy(*by).agg(*[F.percentile_approx(name, 0.5, MEDIAN_ACCURACY).alias(name) for name in columns])
 
 
 def exact_medians(frame: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """One row per group with the median of each column's finite values, the mean of the middle two if even.
 
     A sketch brackets the middle. A second pass counts the values below the bracket and each distinct value inside
-    it, so about a thousandth of the values is shuffled and ranked. A group without any value gives no row.
+    it, so under a hundredth of the values is shuffled and ranked. A group without any value gives no row.
     """
-    brackets = frame.groupBy(*by).agg(
-        *[F.count(finite(name)).alias(f"_size_{name}") for name in columns],
-        *[F.percentile_approx(finite(name), _BRACKET, SKETCH_ACCURACY).alias(f"_bracket_{name}") for name in columns],
+    values = frame.withColumns(finite_columns(frame, columns)).select(*by, *columns)
+    brackets = values.groupBy(*by).agg(
+        *[F.count(name).alias(f"_size_{name}") for name in columns],
+        *[F.percentile_approx(name, _BRACKET, _BRACKET_ACCURACY).alias(f"_bracket_{name}") for name in columns],
     )
     cells = [
         F.struct(
             F.lit(number).alias("_column"),
-            finite(name).alias("_value"),
+            F.col(name).alias("_value"),
             F.col(f"_size_{name}").alias("_size"),
             F.col(f"_bracket_{name}").alias("_bracket"),
         )
@@ -48,7 +49,7 @@ def exact_medians(frame: DataFrame, columns: Sequence[str], by: Sequence[str] =
     ]
     value, size, bracket = F.col("_value"), F.col("_size"), F.col("_bracket")
     counts = (
-        lookup_join(frame.select(*by, *columns), brackets, by)
+        lookup_join(values, brackets, by)
         .select(*by, F.inline(F.array(*cells)))
         .where(value <= bracket[1])
         .groupBy(*by, "_column", "_size", F.when(value >= bracket[0], value).alias("_value"))
@@ -67,4 +68,5 @@ def fill_with_medians(
     """Turn the columns into doubles whose gaps hold the group's median; null where the group has no value."""
     medians = (exact_medians if exact else approximate_medians)(frame, columns, by)
     joined = lookup_join(frame, medians.withColumnsRenamed({name: f"_median_{name}" for name in columns}), by)
-    return joined.withColumns({name: filled(name, F.col(f"_median_{name}")) for name in columns}).select(*frame.columns)
+    values = {name: F.coalesce(value, f"_median_{name}") for name, value in finite_columns(frame, columns).items()}
+    return joined.withColumns(values).select(*frame.columns)

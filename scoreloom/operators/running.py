@@ -12,9 +12,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scoreloom.functions.arrays import count_at_most
 from scoreloom.functions.logic import all_of, any_of
-from scoreloom.operators.local import sorted_literal
+from scoreloom.functions.numeric import flag
+from scoreloom.operators.local import SortedRows
 from scoreloom.operators.skew import SAMPLES_PER_SHARE, layout_sample
 
 _SLICE = "_slice"
@@ -36,15 +36,14 @@ def running_totals(
     ``order`` ascends with nulls first. End it with an id, since rows that tie in it can't be cut apart.
     ``frame`` is scanned more than once; checkpoint one that is costly to compute.
     """
-    position = [*keys, *order]
     rows = frame.withColumns({name: total.value for name, total in totals.items()}).withColumn(_IS_ROW, F.lit(True))
-    sample = layout_sample(frame.select(*position))
-    if sample is None:
-        sliced = rows.withColumn(_SLICE, F.lit(0))
-    else:
-        cuts, cut_count = sorted_literal(sample, every=SAMPLES_PER_SHARE)
-        sliced = rows.withColumn(_SLICE, count_at_most(cuts, cut_count, F.struct(*position)))
-        sliced = sliced.unionByName(_opening_totals(sliced, cuts, keys, totals), allowMissingColumns=True)
+    positions = frame.select(*keys, *order)
+    sample = layout_sample(positions)
+    sampled = SortedRows([], positions.schema) if sample is None else SortedRows.fetch(sample)
+    cuts = sampled[SAMPLES_PER_SHARE - 1 :: SAMPLES_PER_SHARE]
+    sliced = _with_slices(rows, cuts)
+    if cuts:
+        sliced = sliced.unionByName(_opening_totals(rows, cuts, keys, totals), allowMissingColumns=True)
     return _accumulate(sliced, [*keys, _SLICE], [_IS_ROW, *order], totals).where(_IS_ROW).drop(_SLICE, _IS_ROW)
 
 
@@ -59,21 +58,35 @@ def _accumulate(frame: DataFrame, group: Sequence[str], order: Sequence[str], to
     return frame.withColumns({name: total.combine(name).over(so_far) for name, total in totals.items()})
 
 
-def _opening_totals(sliced: DataFrame, cuts: Column, keys: Sequence[str], totals: Mapping[str, Total]) -> DataFrame:
-    """One row per cut, with the totals that the key under the cut carries into the next slice."""
-    next_cut = F.get(cuts, F.col(_SLICE))
-    goes_on = next_cut.isNotNull() & all_of(next_cut[key].eqNullSafe(F.col(key)) for key in keys)
-    contributes = any_of(F.col(name).isNotNull() for name in totals)
-    not_a_row = F.lit(False).alias(_IS_ROW)
-    carried = sliced.where(contributes & goes_on).select(*keys, _SLICE, not_a_row, *totals)
+def _with_slices(rows: DataFrame, cuts: SortedRows) -> DataFrame:
+    """Add each row's slice, the number of cuts at or before it.
+
+    The binary search is unrolled into one projection per step, which keeps it in generated code.
+    """
+    node = F.col(_SLICE)
+    position = F.struct(*cuts.schema.names).cast(cuts.schema.toNullable())
+    rows = rows.withColumns({"_position": position, _SLICE: F.lit(0)})
+    for step in reversed(range(len(cuts).bit_length())):
+        pivots = cuts[(1 << step) - 1 :: 2 << step].literal()
+        rows = rows.withColumn(_SLICE, 2 * node + flag(F.get(pivots, node) <= F.col("_position")))
+    return rows.drop("_position")
 
-    # A slice that adds nothing must still hand on what it was given.
-    every_cut = sliced.sparkSession.range(1, numPartitions=1).select(F.posexplode(cuts).alias(_SLICE, "cut"))
-    every_cut = every_cut.select(*[F.col("cut")[key].alias(key) for key in keys], _SLICE, not_a_row)
 
+def _opening_totals(rows: DataFrame, cuts: SortedRows, keys: Sequence[str], totals: Mapping[str, Total]) -> DataFrame:
+    """One row per cut, with the totals that the key under the cut carries into the next slice."""
+    cut, not_a_row = F.col("_cut"), F.lit(False).alias(_IS_ROW)
+    closing_cut = F.get(cuts.literal(), F.col(_SLICE))
+    goes_on = all_of(cut[key].eqNullSafe(F.col(key)) for key in keys)
+    contributing = _with_slices(rows.where(any_of(F.col(name).isNotNull() for name in totals)), cuts)
+    carried = contributing.withColumn("_cut", closing_cut).select(
+        _SLICE, not_a_row, *[F.when(goes_on, F.col(name)).alias(name) for name in totals]
+    )
+    # A slice that adds nothing must still hand on what it was given.
+    every_slice = rows.sparkSession.range(0, len(cuts), 1, 1).select(F.col("id").cast("int").alias(_SLICE), not_a_row)
     per_slice = (
-        carried.unionByName(every_cut, allowMissingColumns=True)
-        .groupBy(*keys, _IS_ROW, _SLICE)
+        carried.unionByName(every_slice, allowMissingColumns=True)
+        .groupBy(_SLICE, _IS_ROW)
         .agg(*[total.combine(name).alias(name) for name, total in totals.items()])
+        .withColumns({key: closing_cut[key] for key in keys})
     )
     return _accumulate(per_slice, [*keys, _IS_ROW], [_SLICE], totals).withColumn(_SLICE, F.col(_SLICE) + 1)

@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scoreloom.errors import MissingDataError
-from scoreloom.functions.arrays import switch_on
-from scoreloom.functions.numeric import as_column, filled, finite
+from scoreloom.functions.arrays import position_of, switch_on
+from scoreloom.functions.numeric import as_column
+from scoreloom.operators.cleaning import filled_columns, finite_columns
 from scoreloom.operators.encoding import fit_levels, indicator_name
 from scoreloom.operators.feature_set import Feature, FeatureSet, Signature
 from scoreloom.operators.joins import lookup_join
@@ -24,12 +25,12 @@ _SCALER_COLUMNS = ("feature_no", "feature", "column_name", "level", "mean", "sca
 
 def standardize(frame: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Scale each column by the statistics of its own group's finite values. Missing values give null."""
-    values = frame.withColumns({name: finite(name) for name in columns})
+    values = frame.withColumns(finite_columns(frame, columns))
     moments = values.groupBy(*by).agg(
         *[_mean(name).alias(f"_mean_{name}") for name in columns],
         *[_scale(name).alias(f"_scale_{name}") for name in columns],
     )
-    scaled = {name: (F.col(name) - F.col(f"_mean_{name}")) / F.col(f"_scale_{name}") for name in columns}
+    scaled = {name: _scaled(name, F.col(name)) for name in columns}
     return lookup_join(values, moments, by).withColumns(scaled).select(*frame.columns)
 
 
@@ -47,7 +48,7 @@ def fit_scalers(frame: DataFrame, features: FeatureSet, by: Sequence[str] = ())
         for number, name in enumerate(features.numeric)
     ]
     numeric = (
-        frame.select(*by, *[filled(name).alias(name) for name in features.numeric])
+        frame.withColumns(filled_columns(frame, features.numeric))
         .groupBy(*by)
         .agg(F.when(F.count("*") > 0, F.array(*entries)).alias("_entries"))
         .select(*by, F.inline("_entries"))
@@ -59,20 +60,16 @@ def apply_scalers(frame: DataFrame, scalers: DataFrame, features: FeatureSet, by
     """Add the array ``features`` under each row's own group's scaler, and the ``feature_layout`` of that array."""
     per_group = scalers.groupBy(*by).agg(
         feature_layout(in_feature_order("feature")).alias("feature_layout"),
-        in_feature_order("mean").alias("_means"),
-        in_feature_order("scale").alias("_scales"),
+        *[_of_feature(name, "mean").alias(f"_mean_{name}") for name in features.numeric],
+        *[_of_feature(name, "scale").alias(f"_scale_{name}") for name in features.numeric],
         *[_indicator_values(name).alias(f"_{name}") for name in features.categorical],
     )
-    numeric = [
-        (filled(name) - F.col("_means")[number]) / F.col("_scales")[number]
-        for number, name in enumerate(features.numeric)
-    ]
-    indicators = []
+    positions = {f"_at_{name}": position_of(F.col(f"_{name}.levels"), F.col(name)) for name in features.categorical}
+    pieces = [F.array(*[_scaled(name, value) for name, value in filled_columns(frame, features.numeric).items()])]
     for name in features.categorical:
-        values = F.col(f"_{name}")
-        indicators.append(switch_on(values["off"], values["on"], F.array_position(values["levels"], F.col(name))))
-    vector = F.concat(F.array(*numeric), *indicators).alias("features")
-    return lookup_join(frame, per_group, by).select(*frame.columns, vector, "feature_layout")
+        pieces += switch_on(F.col(f"_{name}.off"), F.col(f"_{name}.on"), F.col(f"_at_{name}"))
+    joined = lookup_join(frame, per_group, by, "inner").withColumns(positions)
+    return joined.select(*frame.columns, F.concat(*pieces).alias("features"), "feature_layout")
 
 
 def to_signature(scaler: DataFrame) -> Signature:
@@ -85,14 +82,13 @@ def to_signature(scaler: DataFrame) -> Signature:
 
 def feature_shift(frame: DataFrame, signature: Signature, by: Sequence[str]) -> DataFrame:
     """The mean and deviation of every scaled feature in each group. They were 0 and 1 on the training rows."""
-    available = frame.columns
-    values, entries = [], []
-    for number, feature in enumerate(signature.features):
-        name = f"_value_{number}"
-        values.append(feature.scaled(available).alias(name))
-        entries.append(F.struct(F.lit(feature.name), F.count("*"), F.avg(name), F.stddev_pop(name)))
+    values = frame.withColumns({f"_value_{number}": value for number, value in enumerate(signature.inputs(frame))})
+    entries = [
+        F.struct(F.lit(name), F.count("*"), F.avg(f"_value_{number}"), F.stddev_pop(f"_value_{number}"))
+        for number, name in enumerate(signature.names)
+    ]
     report = "array<struct<feature: string, record_count: bigint, scaled_mean: double, scaled_std: double>>"
-    moments = frame.select(*by, *values).groupBy(*by).agg(F.array(*entries).cast(report).alias("_entries"))
+    moments = values.groupBy(*by).agg(F.array(*entries).cast(report).alias("_entries"))
     return moments.select(*by, F.inline("_entries"))
 
 
@@ -124,6 +120,14 @@ def _fit_indicators(frame: DataFrame, features: FeatureSet, by: Sequence[str]) -
     )
 
 
+def _scaled(column: str, value: Column) -> Column:
+    return (value - F.col(f"_mean_{column}")) / F.col(f"_scale_{column}")
+
+
+def _of_feature(name: str, statistic: str) -> Column:
+    return F.max(F.when(F.col("feature") == name, F.col(statistic)))
+
+
 def _indicator_values(column: str) -> Column:
     """A column's levels with the two values that each scaled indicator can take."""
     own, mean, scale = F.col("column_name") == column, F.col("mean"), F.col("scale")

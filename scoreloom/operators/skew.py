@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scoreloom.functions.draws import Draws
-from scoreloom.session import shuffle_partitions
+from scoreloom.session import checkpoint, shuffle_partitions
 
 # A share is the amount of rows that is worth moving to another task. The sample holds this many rows of each.
 SAMPLES_PER_SHARE = 32
 MIN_SHARE_ROWS = 16_384
 SHARES_PER_TASK = 4
-MAX_SHARES = 65_536
+MAX_SHARES = 32_768
 
 
 def layout_sample(frame: DataFrame) -> DataFrame | None:
@@ -26,8 +26,9 @@ def layout_sample(frame: DataFrame) -> DataFrame | None:
     """
     draw = Draws(F.struct(*frame.columns)).uniform("layout")
     rate = SAMPLES_PER_SHARE / MIN_SHARE_ROWS
-    shares = frame.where(draw < rate).count() // SAMPLES_PER_SHARE
+    pilot = checkpoint(frame.where(draw < rate))
+    shares = pilot.count() // SAMPLES_PER_SHARE
     if shares < 2:
         return None
     wanted = min(shares, SHARES_PER_TASK * shuffle_partitions(frame.sparkSession), MAX_SHARES)
-    return frame.where(draw < rate * wanted / shares)
+    return pilot.where(draw < rate * wanted / shares)

@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from scoreloom.functions.dates import time_literal
 from scoreloom.functions.logic import all_present
-from scoreloom.functions.numeric import finite
+from scoreloom.functions.numeric import filled, finite
 from scoreloom.operators.running import Total, running_totals
 
 PURCHASE, LOGIN = "purchase", "login"
 ROLLING_WINDOW = timedelta(days=7)
 
-# Amounts below the limit are summed as decimals, so one that leaves the rolling window cancels exactly.
+# Amounts below the limit are summed as decimals, so one that leaves the rolling window cancels exactly. Larger ones
+# are summed apart, and that sum counts only while the window holds any.
 _EXACT_TYPE = "decimal(28,10)"
 _EXACT_LIMIT = 1e15
 
@@ -105,7 +106,7 @@ def rolling_features(activity: DataFrame, window: timedelta = ROLLING_WINDOW) ->
     }
     readings = running_totals(timeline, ["user_id"], ["_time", "_is_read", "activity_id"], totals).where("_is_read")
 
-    total = F.col("_sum").cast("double") + F.when(F.col("_huge_amounts") > 0, F.col("_huge_sum")).otherwise(0.0)
+    total = filled("_sum") + filled(F.when(F.col("_huge_amounts") > 0, F.col("_huge_sum")))
     return readings.select(
         "activity_id",
         F.coalesce("_purchases", F.lit(0)).alias(f"transaction_count_{window.days}d"),

@@ -26,9 +26,8 @@ _TIME_IN_NAME = "%Y%m%dT%H%M%S.%f"
 
 def snapshot_user_stats(lake: Lake, activity: DataFrame, as_of: datetime) -> DataFrame:
     """Store and return the user features at ``as_of``, in place of an earlier snapshot of that date."""
-    snapshots, day = lake.user_snapshots, as_of.date()
-    snapshots.write(purchase_stats(activity, as_of).withColumn("snapshot_date", F.lit(day)), [day])
-    return snapshots.read(snapshots.stored_days(day, day)).drop("snapshot_date")
+    stats = purchase_stats(activity, as_of).withColumn("snapshot_date", F.lit(as_of.date()))
+    return lake.user_snapshots.replace(stats, [as_of.date()]).drop("snapshot_date")
 
 
 def backfill_user_stats(lake: Lake, activity: DataFrame, last: date, first: date | None = None) -> DataFrame:

@@ -33,7 +33,7 @@ def answer_requests(lake: Lake, requests: DataFrame, name: str = "requests") ->
     Under ``name`` in the lake, the responses and the rejected requests with their faults are stored as JSON.
     """
     model = lake.churn_model
-    routed = with_wanted_version(requests, model.versions)
+    routed = with_wanted_version(parse_requests(requests), model.versions)
     answers = write_snapshot(_answer(routed, model.folded_versions(), model), lake.path(f"{name}/answers"))
 
     is_ok, answered_at = F.col("status") == OK, time_literal(utc_now()).alias("timestamp")
@@ -49,14 +49,14 @@ def answer_requests(lake: Lake, requests: DataFrame, name: str = "requests") ->
     return answers
 
 
-def answer_as_deployed(model: RegisteredModel, requests: DataFrame) -> DataFrame:
-    """Score every request with the highest usable version that existed when it arrived, whatever it pins.
+def answer_as_deployed(model: RegisteredModel, parsed: DataFrame) -> DataFrame:
+    """Score every parsed request with the highest usable version that existed when it arrived, whatever it pins.
 
     A version without terms can't be loaded, so the one before it stays in use.
     """
     usable = checkpoint(model.folded_versions())
     routed = asof_join(
-        requests,
+        parsed,
         usable.select("model_version", "created_at"),
         [],
         event_id="request_id",
@@ -68,14 +68,14 @@ def answer_as_deployed(model: RegisteredModel, requests: DataFrame) -> DataFrame
 
 
 def _answer(routed: DataFrame, usable: DataFrame, model: RegisteredModel) -> DataFrame:
-    """Parse requests that have their ``model_version``, and score each one's records inside its own row."""
+    """Score the records of parsed requests that have their ``model_version``, each request inside its own row."""
 
     def score(record: Column) -> Column:
         return folded_score(F.col("model"), {name: record[name] for name in CUSTOMER_INPUTS}, model.features)
 
-    parsed = parse_requests(lookup_join(routed, usable.select("model_version", "model"), ["model_version"]))
+    with_models = lookup_join(routed, usable.select("model_version", "model"), ["model_version"])
     status = F.when(F.col("records").isNull(), INVALID).when(F.col("model").isNull(), NO_MODEL).otherwise(OK)
-    return parsed.select(
+    return with_models.select(
         "request_id",
         "received_at",
         status.alias("status"),

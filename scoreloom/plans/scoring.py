@@ -15,14 +15,15 @@ from scoreloom.functions.draws import DEFAULT_SEED, Draws
 from scoreloom.functions.risk import risk_band
 from scoreloom.lake import Lake
 from scoreloom.models.imported import import_model
-from scoreloom.operators.feature_set import Signature
 from scoreloom.operators.medians import fill_with_medians
 from scoreloom.operators.reports import SCORE, batch_summaries, nest_summaries, top_alerts
 from scoreloom.operators.scaling import standardize
+from scoreloom.plans.intake import Fallback, load_run_dates
 from scoreloom.presets import CHURN, NUMBER_INPUTS
 from scoreloom.session import run_together
 from scoreloom.sources import synthetic
 from scoreloom.sources.csv_files import read_csv
+from scoreloom.sources.dated import date_range
 from scoreloom.sources.schemas import CUSTOMER_FILE
 from scoreloom.tracking.serving import LoadedVersion, RegisteredModel
 
@@ -31,8 +32,6 @@ logger = logging.getLogger(__name__)
 SANITY_ROWS = 200
 CHALLENGER_SHARE = 0.1
 
-_PUBLISHED = ("record_id", "customer_id", "prediction_date", SCORE, "model_version", "model_stage", "risk_category")
-
 
 def score_customers(customers: DataFrame, version: LoadedVersion) -> DataFrame:
     """Add a version's score, its risk band and where it came from. This is a projection; nothing is shuffled."""
@@ -40,24 +39,29 @@ def score_customers(customers: DataFrame, version: LoadedVersion) -> DataFrame:
     return _with_origin(scored, version)
 
 
-def score_days(lake: Lake, first: date | None = None, last: date | None = None) -> DataFrame:
+def score_days(
+    lake: Lake, first: date | None = None, last: date | None = None, fallback: Fallback | None = None
+) -> DataFrame:
     """Score one stored day, a range of them or all with the version tagged for staging, and return the scores.
 
     Records are prepared with the model's own training scaler. Each date also gets a summary, alerts and a scored
-    sanity batch of invented customers; a rerun replaces the outputs of its dates only.
+    sanity batch of invented customers; a rerun replaces the outputs of its dates only. With a ``fallback``, dates
+    without a file are scored too.
     """
     version = lake.churn_model.by_tag()
     trained_on = lake.churn_model.data_date(version.number)
     logger.info("scoring with version %s, trained on %s", version.number, trained_on)
-    days = lake.raw_customers.run_dates(first, last)
-    scores = score_customers(lake.raw_customers.read(days), version)
+    days, customers = _load_batches(lake, first, last, fallback)
+    scores = score_customers(customers, version)
     published, _ = run_together(
         lake.spark, [lambda: publish_scores(lake, scores, days), lambda: score_sanity_batch(lake, version, days)]
     )
     return published
 
 
-def score_days_by_stage(lake: Lake, first: date | None = None, last: date | None = None) -> DataFrame:
+def score_days_by_stage(
+    lake: Lake, first: date | None = None, last: date | None = None, fallback: Fallback | None = None
+) -> DataFrame:
     """Score stored days with the version in Production, or else in Staging, adapting to each day's batch.
 
     Gaps are filled with the day's medians and numbers are scaled by the day's own statistics instead of the
@@ -65,17 +69,16 @@ def score_days_by_stage(lake: Lake, first: date | None = None, last: date | None
     """
     version = lake.churn_model.by_stage()
     unscaled = replace(version.model, signature=version.model.signature.without_scaler())
-    days = lake.raw_customers.run_dates(first, last)
-    numbers = [*NUMBER_INPUTS, "hour", "spend_per_transaction"]
-    filled = fill_with_medians(CHURN.derive(lake.raw_customers.read(days)), numbers, ["ds"])
-    scored = unscaled.score(standardize(filled, numbers, ["ds"]), SCORE)
+    days, customers = _load_batches(lake, first, last, fallback)
+    numbers, batch = [*NUMBER_INPUTS, "hour", "spend_per_transaction"], ["prediction_date"]
+    filled = fill_with_medians(CHURN.derive(customers), numbers, batch)
+    scored = unscaled.score(standardize(filled, numbers, batch), SCORE)
     return publish_scores(lake, _with_origin(scored, version), days)
 
 
 def publish_scores(lake: Lake, scores: DataFrame, days: Sequence[date]) -> DataFrame:
     """Store the days' scores, then each day's summary and top alerts from what was stored. Return the scores."""
-    lake.predictions.write(scores.withColumnRenamed("ds", "prediction_date"), days)
-    stored = lake.predictions.read(days).select(*_PUBLISHED)
+    stored = lake.predictions.replace(scores, days)
     run_together(
         lake.spark,
         [
@@ -107,7 +110,7 @@ def score_with_import(customers: DataFrame, path: str, inputs: Sequence[str]) ->
 
     A name may be an input column, a derived feature or an indicator such as ``region_North``. Any other is 0.
     """
-    model = import_model(customers.sparkSession, path, Signature(tuple(map(CHURN.feature, inputs))))
+    model = import_model(customers.sparkSession, path, CHURN.signature(inputs))
     return model.score(CHURN.derive(customers), SCORE).withColumn("risk_category", risk_band(SCORE))
 
 
@@ -133,6 +136,14 @@ def split_traffic(
     )
 
 
+def _load_batches(
+    lake: Lake, first: date | None, last: date | None, fallback: Fallback | None
+) -> tuple[list[date], DataFrame]:
+    """The dates of a run, and their customers under ``prediction_date``."""
+    days = date_range(first, last) if fallback and first else lake.raw_customers.run_dates(first, last)
+    return days, load_run_dates(lake.raw_customers, days, fallback).withColumnRenamed("run_date", "prediction_date")
+
+
 def _with_origin(scored: DataFrame, version: LoadedVersion) -> DataFrame:
     return scored.withColumns(
         {

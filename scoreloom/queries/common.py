@@ -2,12 +2,9 @@
 
 from __future__ import annotations
 
-from typing import Any
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scoreloom.errors import MissingDataError
 from scoreloom.lake import Lake
 from scoreloom.presets import CHURN, CHURN_MODEL
 from scoreloom.sources.tables import read_table
@@ -39,14 +36,6 @@ def lake_with_registry(spark: SparkSession, data_dir: str, *tables: str) -> Lake
     return lake
 
 
-def latest(frame: DataFrame, column: str) -> Any:
-    """The greatest date or time in a column, which serves as "now" for a table of past data."""
-    value = frame.agg(F.max(column)).first()[0]
-    if value is None:
-        raise MissingDataError(f"no row has a {column}")
-    return value
-
-
 def first_day(records: DataFrame) -> DataFrame:
     """The customer records of the earliest day, which serves as the training day."""
     return records.where(F.col("ds") == records.agg(F.min("ds")).first()[0])

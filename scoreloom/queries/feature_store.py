@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scoreloom.functions.dates import utc_now
 from scoreloom.lake import Lake
 from scoreloom.models.linear import LeastSquares
 from scoreloom.operators.user_features import rolling_features
@@ -14,7 +15,6 @@ from scoreloom.plans import feature_store
 from scoreloom.plans.experiments import coefficient_table
 from scoreloom.presets import USER_STATS
 from scoreloom.queries import shared_sql as sql
-from scoreloom.queries.common import latest
 from scoreloom.sources.tables import read_once, read_table, table_path
 
 _ONLINE_RANGES = 3
@@ -26,7 +26,7 @@ def materialize_online_features(spark: SparkSession, data_dir: str) -> DataFrame
     first, last = _stats(spark, data_dir).agg(F.min(time), F.max(time)).first()
     if first is not None:
         source, step = table_path(data_dir, "user_stats"), (last - first) // _ONLINE_RANGES + tick
-        feature_store.materialize_in_steps(lake, USER_STATS, source, first, last + tick, step)
+        feature_store.materialize_in_steps(lake, USER_STATS, source, first, first + _ONLINE_RANGES * step, step)
     return lake.online_table(USER_STATS).read()
 
 
@@ -83,7 +83,7 @@ GROUP BY lookup_date
 
 def user_purchase_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every buyer's features at the time of the latest activity, stored as that date's snapshot."""
-    as_of = latest(read_table(spark, data_dir, "user_activity"), "ts")
+    as_of = _latest_activity(spark, data_dir)
     return feature_store.snapshot_user_stats(Lake.scratch(spark), read_once(spark, data_dir, "user_activity"), as_of)
 
 
@@ -96,7 +96,7 @@ FROM {sql.PURCHASES}, (SELECT max(ts) AS event_timestamp FROM user_activity) GRO
 
 def daily_user_stats_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every buyer's features at the end of each day since their first purchase, stored in a folder per day."""
-    last = latest(read_table(spark, data_dir, "user_activity"), "ts").date()
+    last = _latest_activity(spark, data_dir).date()
     return feature_store.backfill_user_stats(Lake.scratch(spark), read_once(spark, data_dir, "user_activity"), last)
 
 
@@ -133,3 +133,8 @@ def point_in_time_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "user_stats")
+
+
+def _latest_activity(spark: SparkSession, data_dir: str) -> datetime:
+    """The time that serves as "now" for a table of past activity."""
+    return read_table(spark, data_dir, "user_activity").agg(F.max("ts")).first()[0] or utc_now()

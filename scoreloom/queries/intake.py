@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from scoreloom.lake import Lake
 from scoreloom.operators.encoding import unknown_levels
+from scoreloom.operators.faults import blank_values, inflate_values
+from scoreloom.operators.ranking import top_per_group
 from scoreloom.operators.validation import quality_gate
 from scoreloom.plans.intake import load_run_dates, previous_day, screen_customers
 from scoreloom.presets import ALLOWED_RANGES, NON_TEXT_INPUTS, TEXT_INPUTS
@@ -19,6 +21,8 @@ from scoreloom.sources.files import folder_inventory
 from scoreloom.sources.schemas import CUSTOMER_INPUTS, TABLES
 from scoreloom.sources.tables import read_table
 
+PREVIEW_ROWS = 5
+
 
 def land_daily_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the customers in dated folders, rerun the latest day, and read everything back with its folder."""
@@ -113,3 +117,25 @@ SELECT ds, count(*) AS record_count, count(*) FILTER (complete) AS complete_coun
     valid_count / record_count AS quality_score, 10 * valid_count > 9 * record_count AS passed
 FROM checked GROUP BY ds
 """
+
+
+def sample_head(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first five records of every day's file, for a look at what arrived."""
+    return top_per_group(customers(spark, data_dir), ["ds"], ["record_id"], PREVIEW_ROWS, "row_no")
+
+
+SAMPLE_HEAD_SQL = """
+SELECT *, row_number() OVER (PARTITION BY ds ORDER BY record_id)::INT AS row_no FROM customer_days QUALIFY row_no <= 5
+"""
+
+
+def inject_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Blank the opened emails in exactly a twentieth of each day's records, to rehearse the handling of gaps."""
+    records = customers(spark, data_dir).select("record_id", "ds", "email_opens_last_30d")
+    return blank_values(records, "record_id", "email_opens_last_30d", by=["ds"])
+
+
+def inject_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Multiply the spend by ten in exactly a fiftieth of each day's records, to rehearse the handling of outliers."""
+    records = customers(spark, data_dir).select("record_id", "ds", "total_spend_last_30d")
+    return inflate_values(records, "record_id", "total_spend_last_30d", by=["ds"])

@@ -60,6 +60,18 @@ FROM (SELECT *, {sql.band("score")} AS band FROM {sql.PREDICTIONS}) GROUP BY ALL
 """
 
 
+def filter_high_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every served score that calls for an alert, as the work list of a retention campaign."""
+    risky = reports.high_risk_only(_served(spark, data_dir, "prediction_date", "customer_id", "model_version"))
+    return risky.select("prediction_id", "prediction_date", "customer_id", "model_version", SCORE)
+
+
+FILTER_HIGH_RISK_SQL = f"""
+SELECT prediction_id, prediction_date, customer_id, model_version, churn_probability
+FROM {sql.PREDICTIONS} WHERE score > 0.7e0
+"""
+
+
 def top_risk_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run date's ten highest high-risk scores."""
     return reports.top_alerts(_served(spark, data_dir, "prediction_date", "customer_id"), "prediction_id")

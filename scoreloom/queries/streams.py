@@ -10,7 +10,8 @@ from scoreloom.queries import shared_sql as sql
 from scoreloom.queries.monitoring import MONITORING_AGGREGATES
 from scoreloom.queries.requests import REQUEST_RECORDS
 from scoreloom.queries.usage import CATEGORY_AGGREGATES, PARSE_USAGE_CSV_SQL
-from scoreloom.sources.tables import read_table
+from scoreloom.sources.schemas import TABLES
+from scoreloom.sources.tables import table_path
 from scoreloom.streaming import features, serving
 from scoreloom.streaming.feed import Feed
 
@@ -92,4 +93,4 @@ FROM {sql.PURCHASES} GROUP BY user_id
 
 
 def _replay(spark: SparkSession, data_dir: str, table: str) -> Feed:
-    return Feed.replay(read_table(spark, data_dir, table))
+    return Feed.replay(spark, table_path(data_dir, table), TABLES[table])

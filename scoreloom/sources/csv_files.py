@@ -26,9 +26,9 @@ READ_OPTIONS = {
 }
 
 
-def write_csv(frame: DataFrame, path: str) -> None:
-    """Export ``frame`` as CSV files with a header, in place of an earlier export."""
-    frame.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
+def write_csv(frame: DataFrame, path: str, *, replace: bool = True) -> None:
+    """Export ``frame`` as CSV files with a header. An earlier export is replaced, or else it is an error."""
+    frame.write.mode("overwrite" if replace else "errorifexists").options(**WRITE_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str, *, line_breaks: bool = True) -> DataFrame:

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -90,16 +90,18 @@ class DatedTable:
 
         Tasks write their own rows. Gathering each day in one place first would give a large day to a single task.
         """
-        rerun = set(days).intersection(self.stored_days()) if days else set()
-        if not rerun:
-            self._save(frame)
-            return
-        written = Observation()
-        self._save(frame.observe(written, F.collect_set(self.date_column).cast("string").alias("days")))
-        for day in rerun:
-            if day.isoformat() not in written.get["days"]:
+        rerun = set(days).intersection(self.stored_days()) if days else ()
+        earlier_files = {day: files.any_child(self.spark, self.folder(day)) for day in rerun}
+        self._save(frame)
+        for day, earlier in earlier_files.items():
+            if earlier and files.exists(self.spark, earlier):
                 self._writer(local_frame(self.spark, [], self.schema)).save(self.folder(day))
 
+    def replace(self, frame: DataFrame, days: Sequence[date]) -> DataFrame:
+        """Make ``frame`` the content of those days, and return it as stored. Some days may have no rows."""
+        self.write(frame, days)
+        return self.read(sorted(set(days).intersection(self.stored_days())))
+
     def _save(self, frame: DataFrame) -> None:
         folders = {self.date_column: F.col(self.date_column)} if self.flat else date_folders(self.date_column)
         rows = frame.select(*self._file_columns, *[value.alias(name) for name, value in folders.items()])

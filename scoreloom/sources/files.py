@@ -22,6 +22,17 @@ def matching(spark: SparkSession, root: str, pattern: str) -> list[str]:
     return sorted(status.getPath().toString().removeprefix(prefix) for status in system.globStatus(location) or [])
 
 
+def any_child(spark: SparkSession, folder: str) -> str | None:
+    """The path of one data file in a folder, without listing the rest; None if it has none."""
+    system, location = _locate(spark, folder)
+    children = system.listStatusIterator(location)
+    while children.hasNext():
+        path = children.next().getPath()
+        if not path.getName().startswith(("_", ".")):
+            return path.toString()
+    return None
+
+
 def size_of(spark: SparkSession, path: str) -> int:
     """A file's length in bytes."""
     system, location = _locate(spark, path)

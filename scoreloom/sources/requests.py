@@ -111,12 +111,14 @@ def _to_double(text: Column) -> Column:
 def _to_bigint(text: Column) -> Column:
     exact = text.try_cast("decimal(38,18)")
     whole = exact.try_cast("bigint")
-    with_point = F.when((exact == whole) & (text.try_cast("double") == whole), whole)
-    return F.when(text.rlike(_JSON_NUMBER), F.coalesce(text.try_cast("bigint"), with_point))
+    is_whole = text.rlike(_JSON_NUMBER) & (exact == whole) & (text.try_cast("double") == whole)
+    plain = text.try_cast("bigint")
+    return F.when(plain.cast("string") == text, plain).when(is_whole, whole)
 
 
 def _to_boolean(text: Column) -> Column:
-    return F.when(F.lower(text).isin(*TRUE_WORDS), True).when(F.lower(text).isin(*FALSE_WORDS), False)
+    true, false = (text.rlike(rf"(?i)\A(?:{'|'.join(words)})\z") for words in (TRUE_WORDS, FALSE_WORDS))
+    return F.when(true, True).when(false, False)
 
 
 def _to_string(value: Column) -> Column:

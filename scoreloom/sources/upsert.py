@@ -94,6 +94,7 @@ class UpsertTable:
     def superseded(self) -> list[str]:
         """The folders that no read needs any more, for a retention rule to expire. The table deletes nothing."""
         *older, latest = self.snapshots.numbers() or [0]
+        # The snapshot's own batch stays, because the next batch takes its number from it.
         merged = [number for number in self.changes.numbers() if number < latest]
         return [*map(self.snapshots.folder, older), *map(self.changes.folder, merged)]
 

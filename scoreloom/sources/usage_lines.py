@@ -42,8 +42,10 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     typed = texts.withColumns({name: convert(F.col(f"_{name}")) for name, convert in _FIELDS.items()})
 
     converted = all_of(F.col(f"_{name}").isNull() | F.col(name).isNotNull() for name in _FIELDS)
+    fields = F.struct("is_valid", *[F.when(F.col("is_valid"), F.col(name)).alias(name) for name in _FIELDS])
+    # A filter can't be pushed through a generator. Through a projection it would, and repeat the whole parse.
     checked = typed.withColumn("is_valid", F.col("_parts").isNotNull() & converted).select(
-        *lines.columns, "is_valid", *[F.when(F.col("is_valid"), F.col(name)).alias(name) for name in _FIELDS]
+        *lines.columns, F.inline(F.array(fields))
     )
     return checked.withColumns({"value_squared": F.col("value") * F.col("value"), "hour": F.hour("ts")})
 

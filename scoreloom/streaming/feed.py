@@ -37,13 +37,17 @@ class Feed:
     poll: str | None = None
 
     @classmethod
-    def replay(cls, table: DataFrame, batches: int = REPLAY_BATCHES) -> Feed:
-        """Deliver a stored table in several batches, to backfill a streaming job with it. No row is changed."""
-        spark = table.sparkSession
-        folder = scratch_folder(spark, "replay")
-        table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(folder)
-        file_count = len(spark.read.schema(table.schema).parquet(folder).inputFiles())
-        return cls(folder, max(file_count // batches, 1))
+    def replay(cls, spark: SparkSession, path: str, schema: str, batches: int = REPLAY_BATCHES) -> Feed:
+        """Deliver a stored table in several batches, to backfill a streaming job with it.
+
+        A table of enough files is read where it lies. A smaller one is first copied, unchanged, into more files.
+        """
+        table = spark.read.schema(schema).parquet(path)
+        if len(table.inputFiles()) < max(batches, 2):
+            path = scratch_folder(spark, "replay")
+            table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(path)
+            table = spark.read.schema(schema).parquet(path)
+        return cls(path, math.ceil(len(table.inputFiles()) / batches))
 
     def read(self, spark: SparkSession, schema: str) -> DataFrame:
         """The stream of arriving rows under a declared schema."""

@@ -10,6 +10,7 @@ from scoreloom.lake import Lake
 from scoreloom.operators.reports import SCORE, monitoring_metrics
 from scoreloom.plans.requests import OK, answer_as_deployed
 from scoreloom.session import checkpoint
+from scoreloom.sources.requests import parse_requests
 from scoreloom.sources.schemas import TABLES
 from scoreloom.streaming.feed import Feed
 
@@ -27,7 +28,7 @@ def follow_requests(lake: Lake, feed: Feed) -> StreamingQuery:
         lake.live_rejections.put(answers.where(F.col("status") != OK), number)
 
     requests = feed.read(lake.spark, TABLES["scoring_requests"]).dropDuplicates(["request_id"])
-    return feed.for_each_batch(lake, "requests", requests, answer)
+    return feed.for_each_batch(lake, "requests", parse_requests(requests), answer)
 
 
 def follow_predictions(lake: Lake, feed: Feed) -> StreamingQuery:

@@ -9,6 +9,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from functools import partial
+from threading import Lock
 from typing import Any
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -75,6 +76,7 @@ class Registry:
 
     spark: SparkSession
     root: str
+    _appending: dict[str, Lock] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     @property
     def runs(self) -> DataFrame:
@@ -195,7 +197,10 @@ class Registry:
         return local_frame(self.spark, [], TABLES[name])
 
     def _append(self, name: str, rows: DataFrame) -> None:
-        rows.select(*StructType.fromDDL(TABLES[name]).names).write.mode("append").parquet(table_path(self.root, name))
+        writer = rows.select(*StructType.fromDDL(TABLES[name]).names).write.mode("append")
+        # Two appends to one folder would share its staging area, so the threads of a job take turns.
+        with self._appending.setdefault(name, Lock()):
+            writer.parquet(table_path(self.root, name))
 
     def _append_rows(self, name: str, rows: Sequence[Mapping[str, Any]]) -> None:
         if rows:
