@@ -34,6 +34,12 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: J
     return facts.join(F.broadcast(small), list(keys), how)
 
 
+def held_if_small(lookup: DataFrame) -> DataFrame:
+    """A lookup that is needed several times: computed once if it is within the broadcast bounds, else unchanged."""
+    small = fetch_if_small(lookup, BROADCAST_ROWS, BROADCAST_BYTES)
+    return lookup if small is None else small
+
+
 def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: JoinType = "left") -> DataFrame:
     """A shuffle join that deals the facts of each crowded key to several tasks and copies its lookup row to them.
 

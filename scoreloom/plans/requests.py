@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,9 +11,9 @@ from scoreloom.functions.dates import time_literal, utc_now
 from scoreloom.lake import Lake
 from scoreloom.models.linear import folded_score
 from scoreloom.operators.asof import asof_join
-from scoreloom.operators.joins import lookup_join
-from scoreloom.session import checkpoint, run_together
-from scoreloom.sources.requests import parse_requests, request_fault
+from scoreloom.operators.joins import held_if_small, lookup_join
+from scoreloom.session import run_together
+from scoreloom.sources.requests import parse_requests, request_fault, request_records
 from scoreloom.sources.schemas import CUSTOMER_INPUTS
 from scoreloom.sources.tables import write_json, write_snapshot
 from scoreloom.tracking.serving import RegisteredModel
@@ -34,7 +36,7 @@ def answer_requests(lake: Lake, requests: DataFrame, name: str = "requests") ->
     """
     model = lake.churn_model
     routed = with_wanted_version(parse_requests(requests), model.versions)
-    answers = write_snapshot(_answer(routed, model.folded_versions(), model), lake.path(f"{name}/answers"))
+    answers = write_snapshot(_answer(routed, model.usable_versions(), model), lake.path(f"{name}/answers"))
 
     is_ok, answered_at = F.col("status") == OK, time_literal(utc_now()).alias("timestamp")
     responses = answers.where(is_ok).select("request_id", "predictions", "model_name", "model_version", answered_at)
@@ -52,9 +54,9 @@ def answer_requests(lake: Lake, requests: DataFrame, name: str = "requests") ->
 def answer_as_deployed(model: RegisteredModel, parsed: DataFrame) -> DataFrame:
     """Score every parsed request with the highest usable version that existed when it arrived, whatever it pins.
 
-    A version without terms can't be loaded, so the one before it stays in use.
+    A version with neither terms nor a saved model can't be loaded, so the one before it stays in use.
     """
-    usable = checkpoint(model.folded_versions())
+    usable = held_if_small(model.usable_versions())
     routed = asof_join(
         parsed,
         usable.select("model_version", "created_at"),
@@ -68,19 +70,39 @@ def answer_as_deployed(model: RegisteredModel, parsed: DataFrame) -> DataFrame:
 
 
 def _answer(routed: DataFrame, usable: DataFrame, model: RegisteredModel) -> DataFrame:
-    """Score the records of parsed requests that have their ``model_version``, each request inside its own row."""
+    """Score parsed requests that have their ``model_version``. Under terms, a request never leaves its row."""
 
     def score(record: Column) -> Column:
         return folded_score(F.col("model"), {name: record[name] for name in CUSTOMER_INPUTS}, model.features)
 
-    with_models = lookup_join(routed, usable.select("model_version", "model"), ["model_version"])
-    status = F.when(F.col("records").isNull(), INVALID).when(F.col("model").isNull(), NO_MODEL).otherwise(OK)
-    return with_models.select(
+    models = usable.select("model_version", "model", F.lit(True).alias("_usable"))
+    scored = lookup_join(routed, models, ["model_version"])
+    predictions = F.when(F.col("model").isNotNull(), F.transform("records", score))
+    by_saved_models = _score_by_saved_models(routed, usable, model)
+    if by_saved_models:
+        scored = scored.join(reduce(DataFrame.unionByName, by_saved_models), "request_id", "left")
+        predictions = predictions.otherwise(F.col("_scores"))
+
+    status = F.when(F.col("records").isNull(), INVALID).when(F.col("_usable"), OK).otherwise(NO_MODEL)
+    return scored.select(
         "request_id",
         "received_at",
         status.alias("status"),
         F.when(status == OK, model.name).alias("model_name"),
         F.when(status == OK, F.col("model_version")).alias("model_version"),
-        F.when(status == OK, F.transform("records", score)).alias("predictions"),
+        F.when(status == OK, predictions).alias("predictions"),
         F.when(status == NO_MODEL, request_fault("model_version", NO_MODEL)).otherwise(F.col("faults")).alias("faults"),
     )
+
+
+def _score_by_saved_models(routed: DataFrame, usable: DataFrame, model: RegisteredModel) -> list[DataFrame]:
+    """For each version without terms that some request wants, those requests' ``_scores`` in order."""
+    if model.registry.saved_models.isEmpty():
+        return []
+    wanted = routed.select("model_version").distinct().join(usable.where("model IS NULL"), "model_version", "left_semi")
+    in_order = F.sort_array(F.collect_list(F.struct("record_pos", "_score")))["_score"].alias("_scores")
+    answers = []
+    for (number,) in wanted.collect():
+        records = model.features.derive(request_records(routed.where(F.col("model_version") == number)))
+        answers.append(model.by_number(number).model.score(records, "_score").groupBy("request_id").agg(in_order))
+    return answers

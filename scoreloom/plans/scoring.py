@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -62,17 +61,21 @@ def score_days(
 def score_days_by_stage(
     lake: Lake, first: date | None = None, last: date | None = None, fallback: Fallback | None = None
 ) -> DataFrame:
-    """Score stored days with the version in Production, or else in Staging, adapting to each day's batch.
+    """Like :func:`score_days`, but by :func:`score_batches_by_stage` and without a sanity batch."""
+    days, customers = _load_batches(lake, first, last, fallback)
+    return score_batches_by_stage(lake, customers, days)
+
 
-    Gaps are filled with the day's medians and numbers are scaled by the day's own statistics instead of the
-    training scaler. So a shift of the whole batch cancels out, but a record's score depends on its batch.
+def score_batches_by_stage(lake: Lake, customers: DataFrame, days: Sequence[date]) -> DataFrame:
+    """Score and publish the batch of each ``prediction_date`` with the version in Production, or else in Staging.
+
+    Gaps are filled with the batch's medians and numbers are scaled by its own statistics instead of the training
+    scaler. So a shift of the whole batch cancels out, but a record's score depends on its batch.
     """
     version = lake.churn_model.by_stage()
-    unscaled = replace(version.model, signature=version.model.signature.without_scaler())
-    days, customers = _load_batches(lake, first, last, fallback)
     numbers, batch = [*NUMBER_INPUTS, "hour", "spend_per_transaction"], ["prediction_date"]
     filled = fill_with_medians(CHURN.derive(customers), numbers, batch)
-    scored = unscaled.score(standardize(filled, numbers, batch), SCORE)
+    scored = version.model.without_scaler().score(standardize(filled, numbers, batch), SCORE)
     return publish_scores(lake, _with_origin(scored, version), days)
 
 

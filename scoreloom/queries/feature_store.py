@@ -56,7 +56,8 @@ def point_in_time_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _LAST_WRITTEN = """(
-    SELECT * FROM user_stats QUALIFY row_number() OVER (PARTITION BY user_id, event_timestamp ORDER BY stat_id DESC) = 1)"""
+    SELECT * FROM user_stats
+    QUALIFY row_number() OVER (PARTITION BY user_id, event_timestamp ORDER BY stat_id DESC) = 1)"""
 _IF_FRESH = "CASE WHEN s.event_timestamp >= ts - INTERVAL 24 HOUR THEN s.{0} END AS {0}"
 
 POINT_IN_TIME_JOIN_SQL = f"""
@@ -73,7 +74,8 @@ def feature_freshness_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 FEATURE_FRESHNESS_REPORT_SQL = f"""
-SELECT lookup_date, count(*) FILTER (seconds <= 86400) AS fresh_count, count(*) FILTER (seconds > 86400) AS expired_count,
+SELECT lookup_date,
+    count(*) FILTER (seconds <= 86400) AS fresh_count, count(*) FILTER (seconds > 86400) AS expired_count,
     count(*) FILTER (seconds IS NULL) AS absent_count, avg(seconds) FILTER (seconds <= 86400) AS avg_fresh_age_seconds
 FROM (SELECT ts::DATE AS lookup_date, (epoch_us(ts) - epoch_us(event_timestamp)) / 1e6 AS seconds
       FROM {sql.ACTIVITY} a ASOF LEFT JOIN {_LAST_WRITTEN} s ON a.user_id = s.user_id AND ts >= event_timestamp)
@@ -101,7 +103,8 @@ def daily_user_stats_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DAILY_USER_STATS_BACKFILL_SQL = f"""
-WITH days AS (SELECT unnest(generate_series(min(ts)::DATE, max(ts)::DATE, INTERVAL 1 DAY))::DATE AS day FROM user_activity)
+WITH days AS (
+    SELECT unnest(generate_series(min(ts)::DATE, max(ts)::DATE, INTERVAL 1 DAY))::DATE AS day FROM user_activity)
 SELECT user_id, (day + 1)::TIMESTAMP AS event_timestamp, count(*) AS total_purchases,
     avg(amount)::FLOAT AS avg_purchase_value, day - max(ts)::DATE AS days_since_last_purchase
 FROM days JOIN {sql.PURCHASES} ON ts::DATE <= day GROUP BY user_id, day

@@ -46,7 +46,8 @@ def scan_days_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SCAN_DAYS_WITH_FALLBACK_SQL = """
-WITH run_dates AS (SELECT unnest(generate_series(min(ds), max(ds), INTERVAL 1 DAY))::DATE AS run_date FROM customer_days),
+WITH run_dates AS (
+    SELECT unnest(generate_series(min(ds), max(ds), INTERVAL 1 DAY))::DATE AS run_date FROM customer_days),
 sources AS (SELECT run_date, (SELECT max(ds) FROM customer_days WHERE ds <= run_date) AS ds FROM run_dates)
 SELECT run_date, record_id, ds AS source_ds, customer_id, ds <> run_date AS is_fallback
 FROM sources JOIN customer_days USING (ds)

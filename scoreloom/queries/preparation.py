@@ -11,7 +11,7 @@ from scoreloom.operators.encoding import fit_levels, indicator_name, one_hot, vo
 from scoreloom.operators.medians import fill_with_medians
 from scoreloom.operators.sampling import stable_split
 from scoreloom.operators.scaling import feature_shift, fit_scalers, standardize
-from scoreloom.plans.preparation import prepare_days, split_then_scale, validate_days, write_split
+from scoreloom.plans.preparation import prepare_days, split_then_scale, validate_days, write_split, write_training_sets
 from scoreloom.presets import CHURN, LAB_MEASURES, LAB_NUMERIC, NUMBER_INPUTS, TEXT_INPUTS
 from scoreloom.queries import shared_sql as sql
 from scoreloom.queries.common import churn_model, customers, first_day, lake_with_customers
@@ -33,7 +33,8 @@ def category_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CATEGORY_VOCABULARY_SQL = """
-SELECT ds, column_name, level, (row_number() OVER (PARTITION BY ds, column_name ORDER BY level) - 1)::INT AS level_index,
+SELECT ds, column_name, level,
+    (row_number() OVER (PARTITION BY ds, column_name ORDER BY level) - 1)::INT AS level_index,
     CASE WHEN level_index > 0 THEN column_name || '_' || level END AS feature_name, count(*) AS record_count
 FROM (UNPIVOT customer_days ON region, customer_segment INTO NAME column_name VALUE level)
 GROUP BY ds, column_name, level
@@ -120,9 +121,10 @@ FROM inputs GROUP BY ds, feature, feature_no
 
 
 def validate_training_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land and prepare every day, then check the stored sets and report their shapes."""
-    lake = lake_with_customers(spark, data_dir)
-    return validate_days(lake, prepare_days(lake)).drop("failed_checks")
+    """Store every day's train and test sets, then check them and report their shapes."""
+    lake = Lake.scratch(spark)
+    write_training_sets(lake, CHURN.derive(customers(spark, data_dir)))
+    return validate_days(lake).drop("failed_checks")
 
 
 VALIDATE_TRAINING_SETS_SQL = f"""

@@ -81,7 +81,8 @@ def resolve_latest_or_pinned(spark: SparkSession, data_dir: str) -> DataFrame:
 
 RESOLVE_LATEST_OR_PINNED_SQL = f"""
 SELECT request_id, model_version IS NOT NULL AS resolved, model_version, run_id, source_uri
-FROM (SELECT DISTINCT request_id, coalesce(pinned_version, (SELECT max(model_version) FROM {sql.CHURN_VERSIONS})) AS wanted
+FROM (SELECT DISTINCT request_id,
+          coalesce(pinned_version, (SELECT max(model_version) FROM {sql.CHURN_VERSIONS})) AS wanted
       FROM scoring_requests)
 LEFT JOIN {sql.CHURN_VERSIONS} ON model_version = wanted
 """

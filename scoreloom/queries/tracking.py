@@ -91,7 +91,8 @@ def resolve_by_tag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 RESOLVE_BY_TAG_SQL = """
-SELECT model_name, model_version, run_id, source_uri, coalesce(tags['deployment_status'], 'unknown') AS deployment_status
+SELECT model_name, model_version, run_id, source_uri,
+    coalesce(tags['deployment_status'], 'unknown') AS deployment_status
 FROM model_versions
 QUALIFY row_number() OVER (PARTITION BY model_name ORDER BY deployment_status = 'staging' DESC, model_version DESC) = 1
 """

@@ -15,6 +15,7 @@ def parse_usage_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return store_parsed_lines(Lake.scratch(spark), read_table(spark, data_dir, "usage_csv_lines")).drop("line_text")
 
 
+_PARSED = ("ts", "user_id", "value", "category", "value_squared", "hour")
 _FIELD = '("(?:[^"]|"")*"|[^",][^,]*|)'
 
 PARSE_USAGE_CSV_SQL = rf"""
@@ -35,7 +36,7 @@ checked AS (
         AND (f[3] IS NULL OR (value IS NOT NULL AND regexp_full_match(f[3], '[-+.\deE]+'))), false) AS is_valid
     FROM typed)
 SELECT line_id, file_date, is_valid,
-    {sql.each("CASE WHEN is_valid THEN {0} END AS {0}", ["ts", "user_id", "value", "category", "value_squared", "hour"])}
+    {sql.each("CASE WHEN is_valid THEN {0} END AS {0}", _PARSED)}
 FROM checked
 """
 

@@ -24,6 +24,7 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The JVM never compiles a longer method, so a wide projection runs faster split up than fused.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # A task whose rows belong to few days can write them without sorting them first.

@@ -14,6 +14,7 @@ from scoreloom.operators.user_features import purchase_totals, purchases
 from scoreloom.presets import CHURN
 from scoreloom.sources.schemas import TABLES
 from scoreloom.sources.usage_lines import parse_lines
+from scoreloom.streaming.copies import first_deliveries
 from scoreloom.streaming.feed import Feed
 
 _PROCESSED = "live/processed_data"
@@ -42,7 +43,7 @@ def follow_view(lake: Lake, feed: Feed, view: FeatureView) -> StreamingQuery:
 
 def follow_purchases(lake: Lake, feed: Feed) -> StreamingQuery:
     """Keep each user's purchase features current. A purchase counts once however often it is delivered."""
-    once = purchases(feed.read(lake.spark, TABLES["user_activity"])).dropDuplicates(["activity_id"])
+    once = first_deliveries(purchases(feed.read(lake.spark, TABLES["user_activity"])), "activity_id")
     return feed.for_each_batch(lake, "purchases", purchase_totals(once), lake.live_purchases.upsert)
 
 

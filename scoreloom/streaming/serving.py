@@ -9,9 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 from scoreloom.lake import Lake
 from scoreloom.operators.reports import SCORE, monitoring_metrics
 from scoreloom.plans.requests import OK, answer_as_deployed
-from scoreloom.session import checkpoint
+from scoreloom.session import cached
 from scoreloom.sources.requests import parse_requests
 from scoreloom.sources.schemas import TABLES
+from scoreloom.streaming.copies import first_deliveries
 from scoreloom.streaming.feed import Feed
 
 
@@ -22,18 +23,19 @@ def follow_requests(lake: Lake, feed: Feed) -> StreamingQuery:
     """
 
     def answer(batch: DataFrame, number: int) -> None:
-        answers = checkpoint(answer_as_deployed(lake.churn_model, checkpoint(batch)))
-        scores = answers.select("request_id", "model_version", F.posexplode("predictions").alias("record_pos", SCORE))
-        lake.live_request_scores.put(scores, number)
-        lake.live_rejections.put(answers.where(F.col("status") != OK), number)
+        with cached(batch):
+            answers = answer_as_deployed(lake.churn_model, batch)
+            scores = answers.select("*", F.posexplode_outer("predictions").alias("record_pos", SCORE))
+            lake.live_request_scores.put(scores.where(F.col("record_pos").isNotNull()), number)
+            lake.live_rejections.put(answers.where(F.col("status") != OK), number)
 
-    requests = feed.read(lake.spark, TABLES["scoring_requests"]).dropDuplicates(["request_id"])
+    requests = first_deliveries(feed.read(lake.spark, TABLES["scoring_requests"]), "request_id")
     return feed.for_each_batch(lake, "requests", parse_requests(requests), answer)
 
 
 def follow_predictions(lake: Lake, feed: Feed) -> StreamingQuery:
     """Keep the monitoring metrics of every day and model version current. A late row still counts for its own day."""
-    predictions = feed.read(lake.spark, TABLES["prediction_log"]).dropDuplicates(["prediction_id"])
+    predictions = first_deliveries(feed.read(lake.spark, TABLES["prediction_log"]), "prediction_id")
     midnight = F.col("scored_at").cast("date").cast("timestamp_ntz").alias("window_start")
     metrics = predictions.groupBy(midnight, "model_version").agg(*monitoring_metrics())
     return feed.for_each_batch(lake, "monitoring", metrics, lake.live_monitoring.upsert)

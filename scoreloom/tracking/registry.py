@@ -1,4 +1,4 @@
-"""The record of training runs and model versions: five append-only Parquet tables and a folder of saved models."""
+"""The record of training runs and model versions: append-only Parquet tables and a folder of artifacts."""
 
 from __future__ import annotations
 
@@ -26,10 +26,11 @@ from scoreloom.operators.running import number_rows
 from scoreloom.session import checkpoint, run_together
 from scoreloom.sources import files
 from scoreloom.sources.schemas import TABLES
-from scoreloom.sources.tables import read_table, table_path
+from scoreloom.sources.tables import table_path
 from scoreloom.tracking.runs import FINISHED
 from scoreloom.tracking.versions import STAGES, number_new_versions, promotions, search
 
+_SCHEMAS = {**TABLES, "saved_models": "run_id string, flavor string"}
 _CHANGE = "model_name string, model_version bigint, to_stage string"
 
 
@@ -103,6 +104,11 @@ class Registry:
         """The weights and scalers of all linear models."""
         return self._read("model_terms")
 
+    @property
+    def saved_models(self) -> DataFrame:
+        """The runs whose model has no terms and can only be loaded from their artifacts."""
+        return self._read("saved_models")
+
     def artifact(self, run_id: str, name: str) -> str:
         """The path of something that a run produced. Its model is the artifact ``model``."""
         return f"{self._artifacts}/{run_id}/{name}"
@@ -113,10 +119,14 @@ class Registry:
         run_together(self.spark, [partial(self._append, name, source._read(name)) for name in absent])
 
     def log_model(self, run: Run, model: Model, examples: Dataset | None = None) -> None:
-        """Save a run's model. A linear one also enters the terms table, from which requests are scored."""
+        """Save a run's model among its artifacts, and list it: a linear one by its terms, any other by its flavor."""
         save_model(self.spark, model, self.artifact(run.run_id, "model"), examples)
-        if isinstance(model, LinearModel) and self.terms.where(F.col("run_id") == run.run_id).isEmpty():
-            self._append_rows("model_terms", model.to_terms(run.run_id))
+        if isinstance(model, LinearModel):
+            table, rows = "model_terms", model.to_terms(run.run_id)
+        else:
+            table, rows = "saved_models", [{"run_id": run.run_id, "flavor": model.flavor}]
+        if self._read(table).where(F.col("run_id") == run.run_id).isEmpty():
+            self._append_rows(table, rows)
 
     def logged(self, run_ids: Sequence[str]) -> set[str]:
         """Which of these runs are on record."""
@@ -193,18 +203,18 @@ class Registry:
 
     def _read(self, name: str) -> DataFrame:
         if files.exists(self.spark, table_path(self.root, name)):
-            return read_table(self.spark, self.root, name)
-        return local_frame(self.spark, [], TABLES[name])
+            return self.spark.read.schema(_SCHEMAS[name]).parquet(table_path(self.root, name))
+        return local_frame(self.spark, [], _SCHEMAS[name])
 
     def _append(self, name: str, rows: DataFrame) -> None:
-        writer = rows.select(*StructType.fromDDL(TABLES[name]).names).write.mode("append")
+        writer = rows.select(*StructType.fromDDL(_SCHEMAS[name]).names).write.mode("append")
         # Two appends to one folder would share its staging area, so the threads of a job take turns.
         with self._appending.setdefault(name, Lock()):
             writer.parquet(table_path(self.root, name))
 
     def _append_rows(self, name: str, rows: Sequence[Mapping[str, Any]]) -> None:
         if rows:
-            self._append(name, local_frame(self.spark, rows, TABLES[name]).coalesce(1))
+            self._append(name, local_frame(self.spark, rows, _SCHEMAS[name]).coalesce(1))
 
 
 def _as_text(values: Mapping[str, Any]) -> dict[str, str]:

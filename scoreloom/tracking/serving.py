@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -12,10 +13,12 @@ from scoreloom.models.base import Model
 from scoreloom.models.linear import LinearModel, fold_terms
 from scoreloom.models.storage import is_saved, load_model
 from scoreloom.operators.feature_set import FeatureSet
-from scoreloom.operators.joins import lookup_join
 from scoreloom.tracking import versions
 from scoreloom.tracking.registry import Registry
 
+# A registered run's model never changes, so a stream need not load it again for every batch.
+_load_registered = lru_cache(maxsize=4)(load_model)
+
 
 @dataclass(frozen=True)
 class LoadedVersion:
@@ -65,11 +68,14 @@ class RegisteredModel:
             raise MissingModelError(f"{self.name} has fewer than {count} versions with terms")
         return [self._load_tagged(version) for version in reversed(chosen)]
 
-    def folded_versions(self) -> DataFrame:
-        """Every version that has terms, with its ``created_at`` and its ``model`` as a value to join to records."""
-        folded = fold_terms(self.registry.terms, self.features)
+    def usable_versions(self) -> DataFrame:
+        """Every version that can score, with its ``created_at``.
+
+        If it has terms, ``model`` holds them as a value to join to records. Otherwise its saved model must be loaded.
+        """
+        models = fold_terms(self.registry.terms, self.features).join(self.registry.saved_models, "run_id", "full")
         own = self.versions.select("model_version", "created_at", "run_id")
-        return lookup_join(own, folded, ["run_id"], "inner").drop("run_id")
+        return own.join(models, "run_id").select("model_version", "created_at", "model")
 
     def data_date(self, number: int) -> str:
         """The training date of a version, without which its scaler can't be traced."""
@@ -87,7 +93,7 @@ class RegisteredModel:
         """A run's saved model, or else the linear model in its terms, one row per feature."""
         spark, folder = self.registry.spark, self.registry.artifact(version.run_id, "model")
         if version.run_id and is_saved(spark, folder):
-            return LoadedVersion(version.model_version, stage, load_model(spark, folder))
+            return LoadedVersion(version.model_version, stage, _load_registered(spark, folder))
         terms = self.registry.terms.where(F.col("run_id") == version.run_id).collect()
         if not terms:
             raise MissingModelError(f"version {version.model_version} of {self.name} has no terms and no saved model")

@@ -205,7 +205,8 @@ def _events(rng: random.Random) -> list[dict]:
 def _training_runs(rng: random.Random) -> list[dict]:
     def tags() -> dict | None:
         training = {"dag_run_id": rng.choice(["a", "A", "", None, f"t{rng.randrange(25)}", f"t{rng.randrange(25)}"])}
-        return rng.choice([None, {}, training, training | {"data_date": rng.choice(["2025-03-01", None])}] * 2 + [training])
+        dated = training | {"data_date": rng.choice(["2025-03-01", None])}
+        return rng.choice([None, {}, training, dated] * 2 + [training])
 
     names = ["linear_regression", "random_forest_0", "random_forest_2", "gradient_boosting", "by hand", None]
     rows = [
@@ -252,7 +253,9 @@ def _model_versions(rng: random.Random) -> list[dict]:
         version("churn_predictor", 9, "no terms", 2, {"deployment_status": None}),
         version("churn_predictor", 10, "churn10", 4, None),
     ]
-    others = {(rng.choice(["big", "big", "Big", "", f"e{rng.randrange(30)}"]), rng.randrange(1, 30)) for _ in range(150)}
+    others = {
+        (rng.choice(["big", "big", "Big", "", f"e{rng.randrange(30)}"]), rng.randrange(1, 30)) for _ in range(150)
+    }
     run_ids = [None, "run1", "gone", *[f"run{number}" for number in range(0, 400, 25)]]
     return churn + [version(name, number, rng.choice(run_ids), 0, tags()) for name, number in sorted(others)]
 

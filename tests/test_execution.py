@@ -63,7 +63,8 @@ def test_scans_read_only_the_columns_and_rows_that_are_needed(spark, odd_dir):
 
 @pytest.mark.parametrize("query", [monitoring.top_risk_alerts, tracking.recent_runs])
 def test_top_lists_are_cut_before_the_shuffle(spark, odd_dir, query):
-    assert any("row_number()" in line and line.endswith("Partial") for line in plan_of(query(spark, odd_dir)).split("\n"))
+    lines = plan_of(query(spark, odd_dir)).splitlines()
+    assert any("row_number()" in line and line.endswith("Partial") for line in lines)
 
 
 def test_texts_are_parsed_once_whatever_is_done_with_the_result(spark, odd_dir):

@@ -60,7 +60,8 @@ def test_linear_coefficients(spark, any_dir):
 
 
 def test_daily_linear_models(spark, any_dir):
-    records, found = labelled(read_rows(any_dir, "customer_days")), training.daily_linear_models(spark, any_dir).collect()
+    records = labelled(read_rows(any_dir, "customer_days"))
+    found = training.daily_linear_models(spark, any_dir).collect()
     assert sorted(column(found, "ds")) == sorted(set(column(records, "ds")))
     for day, *figures in found:
         rows = [row for row in records if row["ds"] == day]
@@ -73,11 +74,13 @@ def test_a_saved_daily_model_has_the_reported_error(spark, lake, odd_dir):
     day, records = date(2025, 4, 1), read_table(spark, odd_dir, "customer_days")
     reported = train_daily_models(lake, records).where(F.col("ds") == day).first().train_rmse
     rows = CHURN.labelled(records).where(F.col("ds") == day).withColumnRenamed(CHURN.label, "actual")
-    assert regression_metrics(load_daily_model(lake, day).score(rows, "predicted")).first().rmse == pytest.approx(reported)
+    scored = load_daily_model(lake, day).score(rows, "predicted")
+    assert regression_metrics(scored).first().rmse == pytest.approx(reported)
 
 
 def test_cross_validation_predicts_each_fold_from_the_others(spark, any_dir):
-    rows, found = labelled(read_rows(any_dir, "customer_days")), sorted_rows(training.cross_validate_linear(spark, any_dir))
+    rows = labelled(read_rows(any_dir, "customer_days"))
+    found = sorted_rows(training.cross_validate_linear(spark, any_dir))
     matrix, labels, folds = churn_matrix(rows)[1], column(rows, CHURN.label), column(found, "fold")
     assert list(column(found, "actual")) == list(labels) and set(folds) == set(range(5))
     for fold in range(5):
@@ -93,7 +96,8 @@ def test_the_registered_linear_model_is_the_fit_on_its_train_rows(spark, any_dir
     found = sorted_rows(training.linear_train_register(spark, any_dir))
     train, matrix = column(found, "split") == "train", np.column_stack([column(rows, name) for name in LAB_MEASURES])
     assert sum(~train) == math.ceil(len(rows) / 5)
-    np.testing.assert_allclose(column(found, "predicted"), brute_force.predictions(matrix, column(rows, "target"), train))
+    expected = brute_force.predictions(matrix, column(rows, "target"), train)
+    np.testing.assert_allclose(column(found, "predicted"), expected)
 
 
 def test_the_full_cycle_scores_every_record_with_the_fit_on_its_train_rows(spark, any_dir):
@@ -103,14 +107,15 @@ def test_the_full_cycle_scores_every_record_with_the_fit_on_its_train_rows(spark
     assert sum(split == "test") == math.ceil(len(labelled(rows)) / 5)
     expected = brute_force.predictions(churn_matrix(rows)[1], column(rows, CHURN.label), split == "train")
     np.testing.assert_allclose(column(found, "churn_probability"), expected, atol=1e-9)
-    known = [row["model_version"] for row in read_rows(any_dir, "model_versions") if row["model_name"] == "churn_predictor"]
+    versions = read_rows(any_dir, "model_versions")
+    known = [row["model_version"] for row in versions if row["model_name"] == "churn_predictor"]
     assert {(row.model_version, row.model_stage) for row in found} == {(max(known) + 1, "staging")}
 
 
 def test_the_point_in_time_model_is_the_fit_on_the_joined_purchases(spark, any_dir):
     joined = f"""
-        SELECT DISTINCT * FROM ({feature_store.POINT_IN_TIME_JOIN_SQL}) JOIN user_activity USING (activity_id, user_id, ts)
-        WHERE activity_type = 'purchase'"""
+        SELECT DISTINCT * FROM ({feature_store.POINT_IN_TIME_JOIN_SQL})
+        JOIN user_activity USING (activity_id, user_id, ts) WHERE activity_type = 'purchase'"""
     needed = ["amount", *USER_STATS.features]
     rows = [row for row in run_sql(joined, any_dir).to_pylist() if all(is_number(row[name]) for name in needed)]
     matrix = np.column_stack([column(rows, name) for name in USER_STATS.features])

@@ -153,8 +153,9 @@ def test_an_onnx_ensemble_is_aligned_to_its_inputs_and_can_be_registered(spark,
 
 def test_a_bare_spark_model_gets_its_inputs_as_a_vector(spark, odd_dir, tmp_path):
     examples = spark.createDataFrame([(Vectors.dense([x]), x / 100) for x in (1.0, 2.0, 4.0)], ["features", "label"])
-    LinearRegression().fit(examples).save(str(tmp_path / "model"))
-    rows = scoring.score_with_import(read_table(spark, odd_dir, "customer_days"), str(tmp_path / "model"), ["age"]).collect()
+    path = str(tmp_path / "model")
+    LinearRegression().fit(examples).save(path)
+    rows = scoring.score_with_import(read_table(spark, odd_dir, "customer_days"), path, ["age"]).collect()
     np.testing.assert_allclose(column(rows, "churn_probability"), [or_zero(row.age) / 100 for row in rows], atol=1e-9)
 
 

@@ -51,7 +51,8 @@ def test_running_totals_carry_over_slices_that_add_nothing(spark, small_shares,
     rows = [(n, rng.choice(["a", "a", None, "", f"k{n % 40}"]), rng.choice([None, 1, 2, 3])) for n in range(1500)]
     rows = [(*row, rng.randrange(100) if rng.random() < 0.02 else None) for row in rows]
     totals = {"total": Total(F.sum, F.col("value")), "peak": Total(F.max, F.col("value"))}
-    result = running_totals(frame_of(spark, "id int, key string, time int, value int", rows), keys, ["time", "id"], totals)
+    frame = frame_of(spark, "id int, key string, time int, value int", rows)
+    result = running_totals(frame, keys, ["time", "id"], totals)
 
     seen, expected = {}, {}
     for number, key, _, value in sorted(rows, key=lambda row: (row[2] or 0, row[0])):

@@ -49,7 +49,8 @@ def test_reading_a_day_touches_only_its_folder(spark, tmp_path):
 def test_a_missing_day_is_an_error_but_a_range_may_have_gaps(spark, tmp_path):
     table = dated_table(spark, tmp_path)
     assert table.run_dates(DAYS[1], DAYS[3]) == [DAYS[1], DAYS[3]]
-    for load in (lambda: table.read(DAYS), lambda: table.run_dates(DAYS[2]), lambda: intake.load_run_dates(table, DAYS)):
+    loads = [lambda: table.read(DAYS), lambda: table.run_dates(DAYS[2]), lambda: intake.load_run_dates(table, DAYS)]
+    for load in loads:
         with pytest.raises(MissingDataError, match="2025-03-09"):
             load()
     with pytest.raises(MissingDataError, match="on or before"):
@@ -137,7 +138,8 @@ def test_the_usage_job_writes_totals_and_sets_malformed_lines_aside(spark, lake)
     lake.usage_files.write(frame_of(spark, "file_date date, line_text string", [(d, x) for d in DAYS for x in lines]))
     usage.publish_category_features(lake, DAYS[0], DAYS[1])
     (totals,) = files_under(lake.usage_totals.folder(DAYS[0]))
-    assert Path(totals).read_text() == "category,avg_value,total_value,value_count,avg_value_squared\na,3.0,6.0,2,10.0\n"
+    header = "category,avg_value,total_value,value_count,avg_value_squared"
+    assert Path(totals).read_text().splitlines() == [header, "a,3.0,6.0,2,10.0"]
     assert sorted_rows(lake.malformed_usage.read()) == [(DAYS[0], "cut,line"), (DAYS[1], "cut,line")]
 
     lake.usage_files.write(frame_of(spark, "file_date date, line_text string", [(DAYS[0], ",1,5,b")]))

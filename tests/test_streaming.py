@@ -104,7 +104,8 @@ def test_a_running_stream_takes_up_a_new_version_but_not_one_without_terms(spark
     finally:
         query.stop()
     assert [row[::2] for row in sorted_rows(lake.live_request_scores.read())] == [(2, 2), (9, 2), (10, 10)]
-    assert [(row.request_id, row.faults[0].reason) for row in lake.live_rejections.read().collect()] == [(1, "no_model")]
+    (rejected,) = lake.live_rejections.read().collect()
+    assert (rejected.request_id, rejected.faults[0].reason) == (1, "no_model")
 
 
 def test_a_replay_comes_in_several_batches_with_state_on_disk_and_leaves_the_session_as_it_was(spark, lake, odd_dir):

@@ -23,7 +23,8 @@ def registry(spark, lake, odd_dir) -> Registry:
 
 
 def test_winners_are_appended_with_their_tags_once(registry):
-    before, winners = files_under(registry.root), versions.winners_to_register(runs.best_runs(registry.runs, registry.metrics))
+    before = files_under(registry.root)
+    winners = versions.winners_to_register(runs.best_runs(registry.runs, registry.metrics))
     new = registry.register(winners)
     stored = registry.versions.join(new, ["model_name", "model_version", "run_id"], "left_semi").collect()
     assert len(stored) == new.count() > 0

@@ -16,10 +16,12 @@ from scoreloom.models.trees import ForestModel, GradientBoosting, RandomForest
 from scoreloom.plans import experiments
 from scoreloom.plans.full_cycle import FullCycle
 from scoreloom.plans.preparation import prepare_days
-from scoreloom.plans.scoring import score_days
+from scoreloom.plans.requests import answer_requests
+from scoreloom.plans.scoring import score_customers, score_days
 from scoreloom.plans.training import train_and_register
 from scoreloom.presets import CHURN, LAB_MIXED
-from scoreloom.sources.tables import read_table
+from scoreloom.sources.requests import parse_requests, request_records
+from scoreloom.sources.tables import read_once, read_table
 from tests.helpers import files_under, json_lines, sorted_rows
 
 SINGLE, DAY = date(2025, 3, 8), date(2025, 4, 1)
@@ -64,7 +66,7 @@ def test_a_training_logs_its_runs_and_a_restart_adds_nothing(spark, prepared):
     assert train_and_register(prepared, DAY, {"again": LeastSquares()}, "another id").first().registered_version == 2
 
 
-def test_failed_candidates_are_skipped_and_a_winning_forest_goes_on_to_score(prepared):
+def test_failed_candidates_are_skipped_and_a_winning_forest_scores_batches_and_requests(spark, prepared, odd_dir):
     with pytest.raises(MissingModelError, match="no candidate"):
         train_and_register(prepared, DAY, {"forest": Failing(), "other": Failing()})
     forest, other = sorted_rows(train_and_register(prepared, DAY, {"forest": SMALL_FOREST, "other": Failing()}))
@@ -73,6 +75,12 @@ def test_failed_candidates_are_skipped_and_a_winning_forest_goes_on_to_score(pre
     assert isinstance(prepared.churn_model.by_tag().model, ForestModel)
     assert score_days(prepared, DAY).where("risk_category IS NOT NULL").count() == 150
 
+    requests = read_once(spark, odd_dir, "scoring_requests")
+    answers = answer_requests(prepared, requests).select("request_id", F.posexplode("predictions"))
+    records = request_records(parse_requests(requests.where("pinned_version IS NULL")))
+    expected = score_customers(records, prepared.churn_model.by_tag()).select("request_id", "record_pos", CHURN.label)
+    assert sorted(answers.collect()) == sorted(expected.collect()) != []
+
 
 def test_training_needs_a_prepared_day_that_passes_its_checks(prepared):
     with pytest.raises(MissingDataError):
