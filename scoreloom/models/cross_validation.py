@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scoreloom.errors import MissingDataError
+from scoreloom.local import local_frame
 from scoreloom.models.base import Dataset, Trainer
 from scoreloom.models.evaluation import regression_metrics
 from scoreloom.models.least_squares import fetch_triangles, mean_squared_error, solve
 from scoreloom.models.linear import LeastSquares
-from scoreloom.operators.local import local_frame
 from scoreloom.operators.sampling import assign_folds
 from scoreloom.session import checkpoint, run_together
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from scoreloom.functions.arrays import count_at_most
 from scoreloom.functions.logic import all_of, all_present
-from scoreloom.operators.local import SortedRows, has_at_most
+from scoreloom.local import SortedRows, has_at_most
 from scoreloom.operators.running import Total, running_totals
 
 # A history of up to this many rows is searched in place, so the events aren't shuffled.

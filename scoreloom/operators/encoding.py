@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scoreloom.functions.arrays import position_of, switch_on
-from scoreloom.operators.local import SortedRows
+from scoreloom.local import SortedRows
 from scoreloom.operators.running import number_rows
 from scoreloom.session import checkpoint
 

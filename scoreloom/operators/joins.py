@@ -8,7 +8,7 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scoreloom.operators.local import fetch_if_small, local_frame
+from scoreloom.local import fetch_if_small, local_frame
 from scoreloom.operators.skew import SAMPLES_PER_SHARE, layout_sample
 
 BROADCAST_ROWS = 100_000

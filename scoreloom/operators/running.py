@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from scoreloom.functions.logic import all_of, any_of
 from scoreloom.functions.numeric import flag
-from scoreloom.operators.local import SortedRows
+from scoreloom.local import SortedRows
 from scoreloom.operators.skew import SAMPLES_PER_SHARE, layout_sample
 
 _SLICE = "_slice"

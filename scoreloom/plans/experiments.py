@@ -13,13 +13,13 @@ from scoreloom.functions.draws import DEFAULT_SEED
 from scoreloom.functions.logic import all_of
 from scoreloom.functions.numeric import is_finite
 from scoreloom.lake import Lake
+from scoreloom.local import local_frame
 from scoreloom.models.base import Dataset, Model, Trainer
 from scoreloom.models.evaluation import split_metrics, with_errors
 from scoreloom.models.linear import INTERCEPT, LeastSquares, LinearModel
 from scoreloom.models.storage import load_model
 from scoreloom.models.trees import ForestModel, GradientBoosting, RandomForest
 from scoreloom.operators.feature_set import Signature
-from scoreloom.operators.local import local_frame
 from scoreloom.operators.ranking import first_rows
 from scoreloom.operators.sampling import TEST, TEST_SHARE, exact_split
 from scoreloom.presets import LAB_MIXED, LAB_NUMERIC
@@ -30,7 +30,7 @@ from scoreloom.sources.tables import write_json, write_snapshot
 from scoreloom.tracking.registry import Registry, Run
 from scoreloom.tracking.runs import newest_runs
 
-LINEAR_MODEL = "demo_linear_regression"
+LINEAR_MODEL = "lab_linear_regression"
 LAB_EXPERIMENT = "lab_regression"
 SAMPLE_ROWS = 100
 TOP_FEATURES = 10

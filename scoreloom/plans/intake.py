@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from scoreloom.errors import MissingDataError
 from scoreloom.lake import Lake
+from scoreloom.local import local_frame
 from scoreloom.operators.cleaning import Bounds
 from scoreloom.operators.joins import lookup_join
-from scoreloom.operators.local import local_frame
 from scoreloom.operators.validation import broken_rules, range_violations
 from scoreloom.presets import ALLOWED_RANGES
 from scoreloom.session import checkpoint, run_together

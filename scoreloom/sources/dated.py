@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from scoreloom.errors import MissingDataError
 from scoreloom.functions.dates import date_folders
-from scoreloom.operators.local import local_frame
+from scoreloom.local import local_frame
 from scoreloom.sources import csv_files, files
 
 _CALENDAR = ("year", "month", "day")

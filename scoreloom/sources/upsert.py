@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from scoreloom.operators.local import local_frame
+from scoreloom.local import local_frame
 from scoreloom.operators.ranking import greatest_per_key
 from scoreloom.sources import files
 

@@ -18,10 +18,10 @@ from pyspark.sql.types import StructType
 
 from scoreloom.errors import MissingModelError
 from scoreloom.functions.dates import time_literal, utc_now
+from scoreloom.local import local_frame
 from scoreloom.models.base import Dataset, Model
 from scoreloom.models.linear import LinearModel
 from scoreloom.models.storage import save_model
-from scoreloom.operators.local import local_frame
 from scoreloom.operators.running import number_rows
 from scoreloom.session import checkpoint, run_together
 from scoreloom.sources import files

@@ -10,7 +10,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from scoreloom.operators.local import local_frame
+from scoreloom.local import local_frame
 from scoreloom.sources.schemas import TABLES
 
 
