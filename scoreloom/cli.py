@@ -7,7 +7,7 @@ import importlib
 import logging
 import sys
 from collections.abc import Callable, Sequence
-from datetime import date, datetime
+from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame
 
@@ -23,6 +23,7 @@ from scoreloom.sources.csv_files import write_csv
 from scoreloom.sources.dated import date_range
 from scoreloom.sources.files import folder_inventory
 from scoreloom.sources.schemas import DELIVERY_IDS, TABLES
+from scoreloom.sources.usage_lines import format_lines
 from scoreloom.streaming import features, serving
 from scoreloom.streaming.feed import Feed
 from scoreloom.tracking.runs import newest_runs
@@ -44,8 +45,10 @@ STREAMS = {
 
 
 def generate(lake: Lake, args: Arguments) -> None:
-    """Land invented customer files, to try the other jobs out."""
-    lake.raw_customers.write(synthetic.labelled_customers(lake.spark, date_range(args.date, args.until), args.rows))
+    """Land invented customer and usage files, to try the other jobs out."""
+    days, midnight = date_range(args.date, args.until), datetime.combine(args.date, time.min)
+    lake.raw_customers.write(synthetic.labelled_customers(lake.spark, days, args.rows))
+    lake.usage_files.write(format_lines(synthetic.hourly_usage(lake.spark, 24 * len(days), midnight)))
 
 
 def land(lake: Lake, args: Arguments) -> None:
@@ -107,6 +110,15 @@ def experiment(lake: Lake, args: Arguments) -> DataFrame:
     return runs(lake, args)
 
 
+def self_check(lake: Lake, args: Arguments) -> DataFrame:
+    """Fit and register a model on invented samples, and show its weights beside the true ones."""
+    outcome = experiments.register_linear_model(
+        lake.registry, synthetic.regression_samples(lake.spark, args.rows), "self_check"
+    )
+    rows = zip(outcome.model.signature.names, synthetic.SAMPLE_WEIGHTS, outcome.model.weights)
+    return lake.spark.createDataFrame(rows, "feature string, true_weight double, fitted_weight double")
+
+
 def usage_features(lake: Lake, args: Arguments) -> DataFrame:
     """Publish the category features of landed usage files."""
     return usage.publish_category_features(lake, args.date, args.until).orderBy("file_date", "category")
@@ -206,6 +218,7 @@ def build_parser() -> argparse.ArgumentParser:
     command(answer, source="Parquet scoring requests")
     command(cycle).add_argument("cycle_id")
     command(experiment, source="Parquet samples").add_argument("model", choices=["linear", "forest"])
+    command(self_check).add_argument("--rows", type=int, default=1000)
     command(usage_features, dates=True)
     command(user_features, source="Parquet user activity", dates=True)
     sub = command(materialize, source="Parquet rows of the user feature view")

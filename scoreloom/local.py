@@ -26,10 +26,12 @@ def local_frame(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema:
 
 def fetch_if_small(frame: DataFrame, max_rows: int, max_bytes: int) -> DataFrame | None:
     """``frame`` computed and held in the plan, or None if it exceeds either bound."""
-    table = frame.limit(max_rows + 1).toArrow()
+    # Arrow refuses a null struct whose fields are declared not null.
+    schema = frame.schema.toNullable()
+    table = frame.select(*[F.col(field.name).cast(field.dataType) for field in schema]).limit(max_rows + 1).toArrow()
     if table.num_rows > max_rows or table.nbytes > max_bytes:
         return None
-    return frame.sparkSession.createDataFrame(table, frame.schema)
+    return frame.sparkSession.createDataFrame(table, schema)
 
 
 def has_at_most(frame: DataFrame, max_rows: int) -> bool:
@@ -48,10 +50,11 @@ class SortedRows:
     schema: StructType
 
     @classmethod
-    def fetch(cls, frame: DataFrame) -> SortedRows:
-        """Compute and sort the frame."""
+    def fetch(cls, frame: DataFrame, every: int = 1) -> SortedRows:
+        """Compute and sort the frame, and keep all of its rows or every n-th."""
         rows = F.sort_array(F.collect_list(F.struct(*frame.columns)))
-        return cls(frame.agg(F.transform(rows, lambda row: F.to_json(row, _EXACT_JSON))).first()[0], frame.schema)
+        kept = F.filter(rows, lambda _, index: F.pmod(index + 1, every) == 0)
+        return cls(frame.agg(F.transform(kept, lambda row: F.to_json(row, _EXACT_JSON))).first()[0], frame.schema)
 
     def __len__(self) -> int:
         return len(self.texts)

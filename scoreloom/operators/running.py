@@ -39,8 +39,7 @@ def running_totals(
     rows = frame.withColumns({name: total.value for name, total in totals.items()}).withColumn(_IS_ROW, F.lit(True))
     positions = frame.select(*keys, *order)
     sample = layout_sample(positions)
-    sampled = SortedRows([], positions.schema) if sample is None else SortedRows.fetch(sample)
-    cuts = sampled[SAMPLES_PER_SHARE - 1 :: SAMPLES_PER_SHARE]
+    cuts = SortedRows([], positions.schema) if sample is None else SortedRows.fetch(sample, every=SAMPLES_PER_SHARE)
     sliced = _with_slices(rows, cuts)
     if cuts:
         sliced = sliced.unionByName(_opening_totals(rows, cuts, keys, totals), allowMissingColumns=True)
@@ -61,7 +60,9 @@ def _accumulate(frame: DataFrame, group: Sequence[str], order: Sequence[str], to
 def _with_slices(rows: DataFrame, cuts: SortedRows) -> DataFrame:
     """Add each row's slice, the number of cuts at or before it.
 
-    The binary search is unrolled into one projection per step, which keeps it in generated code.
+    The binary search is unrolled into one projection per step, which keeps it in generated code. Each step decides
+    one bit of the number and holds only the cuts that it can meet. Don't filter on the result directly: Catalyst
+    would push the filter through all steps and double its size at each.
     """
     node = F.col(_SLICE)
     position = F.struct(*cuts.schema.names).cast(cuts.schema.toNullable())

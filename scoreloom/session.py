@@ -17,6 +17,7 @@ from scoreloom.errors import ScoreloomError
 T = TypeVar("T")
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -35,12 +36,15 @@ SESSION_DEFAULTS = {
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the library's defaults. Leave ``master`` out under ``spark-submit``."""
     builder = SparkSession.builder.appName("scoreloom").config(map={**SESSION_DEFAULTS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if _on_one_machine(spark) and SHUFFLE_PARTITIONS not in spark.conf.getAll:
+        spark.conf.set(SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    return spark
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session spreads a shuffle over."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -51,7 +55,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_DIR, None)
     if context.getCheckpointDir() is None:
-        if not configured and not context.master.startswith("local"):
+        if not configured and not _on_one_machine(spark):
             raise ScoreloomError(f"set {CHECKPOINT_DIR} to a folder that all executors can reach")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="scoreloom-"))
     return configured or context.getCheckpointDir()
@@ -84,3 +88,7 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> lis
     with ThreadPoolExecutor(max(len(tasks), 1)) as pool:
         futures = [pool.submit(task) for task in tasks]
     return [future.result() for future in futures]
+
+
+def _on_one_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")

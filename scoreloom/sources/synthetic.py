@@ -21,6 +21,10 @@ SEGMENT_SHARES = {"Premium": 0.2, "Standard": 0.5, "Basic": 0.3}
 
 LABEL_NOISE = 0.1
 
+# The true weights of invented regression samples, and the deviation of their noise.
+SAMPLE_WEIGHTS = (1.5, -2.0, 0.5, 3.0, -1.0)
+SAMPLE_NOISE = 0.5
+
 _IDS_PER_DAY = 10**12
 _SECONDS_PER_DAY = 86_400
 
@@ -69,7 +73,12 @@ def hourly_usage(
 
 
 def regression_samples(
-    spark: SparkSession, rows: int, weights: Sequence[float], *, noise: float, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    rows: int,
+    weights: Sequence[float] = SAMPLE_WEIGHTS,
+    *,
+    noise: float = SAMPLE_NOISE,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Standard normal features and a target that is their weighted sum plus noise, so the right fit is known."""
     draws = Draws("sample_id", seed)

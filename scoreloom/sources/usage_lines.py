@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from scoreloom.functions.dates import parse_time
 from scoreloom.functions.logic import all_of
 from scoreloom.functions.numeric import finite
+from scoreloom.sources.csv_files import WRITE_OPTIONS
 
 HEADER = "timestamp,user_id,value,category"
 
@@ -50,6 +51,12 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return checked.withColumns({"value_squared": F.col("value") * F.col("value"), "hour": F.hour("ts")})
 
 
+def format_lines(usage: DataFrame) -> DataFrame:
+    """Usage records, whose columns are named as in the header, as the lines of the files of their days."""
+    line = F.to_csv(F.struct(*HEADER.split(",")), {**WRITE_OPTIONS, "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"})
+    return usage.select(F.col("timestamp").cast("date").alias("file_date"), line.alias("line_text"))
+
+
 def _unquote(field: Column) -> Column:
     inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)

@@ -24,6 +24,7 @@ def run(spark, lake, monkeypatch, capsys):
 
 def test_from_an_empty_lake_to_scores_by_a_production_model(run, lake, odd_dir, tmp_path):
     run("generate", "2025-03-01", "--until", "2025-03-02", "--rows", "500")
+    assert "|A       |25.0 " in run("usage-features", "2025-03-01")
     assert "num_products" in run("screen", "2025-03-01")
     assert "|400    |100   |17 " in run("prepare", "2025-03-01", "--strict")
     assert "has no version" in run("score", "2025-03-02", status=1)
@@ -50,6 +51,7 @@ def test_the_feature_and_monitoring_commands(run, lake, odd_dir, tmp_path):
     assert "stat_id" in run("materialize", table_path(odd_dir, "user_stats"), "2025-03-07", "2025-03-10")
     assert "score_mean" in run("report", table_path(odd_dir, "prediction_log"))
     assert "FINISHED" in run("experiment", table_path(odd_dir, "lab_samples"), "linear")
+    assert "|feature_3|3.0 " in run("self-check")
     assert "Unbanded" in run("query", odd_dir, "scoring.risk_band_overview")
 
     write_table(tmp_path / "in", "user_activity", rows_of("user_activity"))

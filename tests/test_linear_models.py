@@ -24,16 +24,14 @@ from tests.brute_force import churn_matrix, column, is_number, labelled, read_ro
 from tests.comparison import run_sql
 from tests.helpers import frame_of, sorted_rows
 
-WEIGHTS = (1.5, -2.0, 0.5, 3.0, -1.0)
-
 
 def fit(samples, columns):
     return LeastSquares().fit(Dataset.of(samples, "sample_id", "target", Signature.of_columns(columns)))
 
 
 def test_known_weights_are_found_across_many_tasks_and_batches(spark):
-    model = fit(synthetic.regression_samples(spark, 300_000, WEIGHTS, noise=0.5), LAB_MEASURES)
-    assert (model.intercept, *model.weights) == pytest.approx((0, *WEIGHTS), abs=0.005)
+    model = fit(synthetic.regression_samples(spark, 300_000), LAB_MEASURES)
+    assert (model.intercept, *model.weights) == pytest.approx((0, *synthetic.SAMPLE_WEIGHTS), abs=0.005)
 
 
 def test_constant_collinear_and_far_off_features_are_handled_exactly(spark):

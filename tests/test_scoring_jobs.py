@@ -16,6 +16,7 @@ from scoreloom.plans import intake, scoring
 from scoreloom.plans.monitoring import publish_summaries
 from scoreloom.plans.requests import answer_requests, screen_requests
 from scoreloom.presets import CHURN, CHURN_MODEL
+from scoreloom.queries.monitoring import approx_score_quantiles
 from scoreloom.queries.scoring import BOTH_SCORES_SQL, ab_score, score_with_custom_model
 from scoreloom.sources.csv_files import write_csv
 from scoreloom.sources.tables import read_once, read_table
@@ -133,6 +134,20 @@ def test_a_report_on_served_scores_keeps_null_statistics(spark, lake, odd_dir):
     assert report["churn_stats"] == {"mean": None, "std": None, "min": None, "max": None, "high_risk_count": 0}
 
 
+def test_score_quantiles_keep_their_rank_error(spark, any_dir):
+    scores = {}
+    for row in {row["prediction_id"]: row for row in read_rows(any_dir, "prediction_log")}.values():
+        scores.setdefault((row["prediction_date"], row["model_version"]), []).append(row["churn_probability"])
+    found = approx_score_quantiles(spark, any_dir).collect()
+    assert sorted(row[:2] for row in found) == sorted(scores)
+    for row in found:
+        ranked = sorted(filter(brute_force.is_number, scores[row[:2]]))
+        assert row.score_count == len(ranked)
+        for quantile, estimate in zip([0.1, 0.5, 0.9, 0.99], row[3:], strict=True):
+            low, high = math.floor((quantile - 0.005) * len(ranked)), math.ceil((quantile + 0.005) * len(ranked))
+            assert estimate in (ranked[max(low, 1) - 1 : high] or [None])
+
+
 def test_an_onnx_ensemble_is_aligned_to_its_inputs_and_can_be_registered(spark, lake, odd_dir, tmp_path):
     pytest.importorskip("onnxruntime")
     path, inputs = tmp_path / "model.onnx", ["retired", "region_north", "age"]
