@@ -52,7 +52,8 @@ class Feed:
     def read(self, spark: SparkSession, schema: str) -> DataFrame:
         """The stream of arriving rows under a declared schema."""
         limit = {"maxFilesPerTrigger": self.files_per_batch} if self.files_per_batch else {}
-        return spark.readStream.schema(schema).options(**limit).parquet(self.folder)
+        # By default a file is passed over if its time is a week before the newest one's, as that of a late upload is.
+        return spark.readStream.schema(schema).options(maxFileAge="36500d", **limit).parquet(self.folder)
 
     def start(self, lake: Lake, name: str, writer: DataStreamWriter) -> StreamingQuery:
         """Start a query. Its progress is kept in the lake under ``name``, so it resumes where it stopped."""

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import json
+import os
+import time
 from datetime import timedelta
 
 import pytest
@@ -78,10 +80,12 @@ def test_a_stop_between_writing_a_batch_and_committing_it_doubles_nothing(spark,
         assert_matches_sql(lake.live_malformed_usage.read(), malformed, odd_dir)
 
 
-def test_customer_files_are_appended_once_across_restarts(lake, tmp_path, odd_dir):
+def test_customer_files_are_appended_once_across_restarts_however_old_they_look(lake, tmp_path, odd_dir):
     rows = rows_of("customer_days")
     for number, part in enumerate([rows[:100], [], rows[100:]]):
-        write_table(tmp_path / "in", "customer_days", part, f"part-{number}")
+        path = write_table(tmp_path / "in", "customer_days", part, f"part-{number}")
+        months_ago = time.time() - number * 30 * 86_400
+        os.utime(path, (months_ago, months_ago))
         features.follow_customers(lake, Feed(str(tmp_path / "in"))).awaitTermination()
     raw_columns = features.followed_customers(lake).drop("hour", "spend_per_transaction")
     assert_matches_sql(raw_columns, "SELECT * FROM customer_days", odd_dir)
