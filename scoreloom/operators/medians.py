@@ -30,8 +30,8 @@ def approximate_medians(frame: DataFrame, columns: Sequence[str], by: Sequence[s
 def exact_medians(frame: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """One row per group with the median of each column's finite values, the mean of the middle two if even.
 
-    A sketch brackets the middle. A second pass counts the values below the bracket and each distinct value inside
-    it, so under a hundredth of the values is shuffled and ranked. A group without any value gives no row.
+    A sketch brackets the middle. A second pass counts the values on either side of the bracket and each distinct
+    value inside it, so under a hundredth of the values is shuffled and ranked. A group without any gives no row.
     """
     values = frame.withColumns(finite_columns(frame, columns)).select(*by, *columns)
     brackets = values.groupBy(*by).agg(
@@ -48,17 +48,20 @@ def exact_medians(frame: DataFrame, columns: Sequence[str], by: Sequence[str] =
         for number, name in enumerate(columns)
     ]
     value, size, bracket = F.col("_value"), F.col("_size"), F.col("_bracket")
+    inside = F.when(value.between(bracket[0], bracket[1]), value)
     counts = (
         lookup_join(values, brackets, by)
         .select(*by, F.inline(F.array(*cells)))
-        .where(value <= bracket[1])
-        .groupBy(*by, "_column", "_size", F.when(value >= bracket[0], value).alias("_value"))
+        .where(value.isNotNull())
+        .groupBy(*by, "_column", "_size", (value > bracket[1]).alias("_above"), inside.alias("_value"))
         .agg(F.count("*").alias("_count"))
     )
-    ranked = running_totals(checkpoint(counts), [*by, "_column"], ["_value"], {"_rank": Total(F.sum, F.col("_count"))})
+    rank = {"_rank": Total(F.sum, F.col("_count"))}
+    ranked = running_totals(checkpoint(counts), [*by, "_column"], ["_above", "_value"], rank)
     middle = ranked.where((2 * F.col("_rank") >= size) & (2 * (F.col("_rank") - F.col("_count")) <= size))
+    checked = F.coalesce(value, F.raise_error(F.lit("the quantile sketch missed a median")))
     return middle.groupBy(*by).agg(
-        *[F.avg(F.when(F.col("_column") == number, value)).alias(name) for number, name in enumerate(columns)]
+        *[F.avg(F.when(F.col("_column") == number, checked)).alias(name) for number, name in enumerate(columns)]
     )
 
 

@@ -45,18 +45,21 @@ def mark_exact_sample(
     draw = Draws(key, seed).uniform(mark)
     ticket = F.struct(draw.alias("_cut_draw"), F.col(key).alias("_cut_key"))
     wanted = (F.ceil if ceiling else F.floor)(F.count("*") * F.lit(Decimal(str(share)))).cast("bigint")
-    sizes = eligible.groupBy(*by).agg(F.count("*").alias("_rows"), wanted.alias("_wanted")).where("_wanted > 0")
+    sizes = eligible.groupBy(*by).agg(F.count("*").alias("_rows"), wanted.alias("_wanted"))
 
-    expected, margin = F.col("_wanted") / F.col("_rows"), _CUTOFF_MARGIN / F.sqrt("_rows")
-    # All draws that are safely inside the sample collapse into one null ticket, which sorts first.
+    expected, margin = F.try_divide("_wanted", "_rows"), F.try_divide(F.lit(_CUTOFF_MARGIN), F.sqrt("_rows"))
+    # The draws below the margin collapse into one counted row, and so do those above it.
+    is_near, is_above = F.abs(draw - expected) <= margin, draw - expected > margin
     contenders = (
         lookup_join(eligible, sizes, by)
-        .where(draw <= expected + margin)
-        .groupBy(*by, F.when(draw >= expected - margin, ticket).alias("_ticket"))
+        .groupBy(*by, is_above.alias("_above"), F.when(is_near, ticket).alias("_ticket"))
         .agg(F.count("*").alias("_count"), F.max("_wanted").alias("_wanted"))
     )
-    rank = F.sum("_count").over(Window.partitionBy(*by, "_wanted").orderBy("_ticket"))
-    cutoffs = contenders.withColumn("_rank", rank).where(F.col("_rank") == F.col("_wanted")).select(*by, "_ticket.*")
+    rank = F.sum("_count").over(Window.partitionBy(*by, "_wanted").orderBy("_above", "_ticket"))
+    last_in = contenders.withColumn("_rank", rank).where("_rank >= _wanted AND _rank - _count < _wanted")
+    repeated = F.raise_error(F.lit(f"an exact sample needs unique values of {key}"))
+    cutoff = F.when(F.expr("_rank = _wanted AND _ticket IS NOT NULL"), F.col("_ticket")).otherwise(repeated)
+    cutoffs = last_in.select(*by, cutoff.alias("_cutoff")).select(*by, "_cutoff.*")
 
     chosen = F.when(among, ticket <= F.struct("_cut_draw", "_cut_key"))
     return lookup_join(frame, cutoffs, by).select(*frame.columns, chosen.alias(mark))

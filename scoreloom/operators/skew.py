@@ -22,11 +22,11 @@ def layout_sample(frame: DataFrame) -> DataFrame | None:
     """About ``SAMPLES_PER_SHARE`` rows for each equal share of ``frame``, or None if it is too small to share.
 
     The number of shares follows the session's shuffle width and stops at ``MAX_SHARES``, so the sample doesn't
-    grow with the data. Rows are picked by a hash of their values, which must therefore tell them apart.
+    grow with the data. Rows are picked by a hash of their values, and equal rows count as one.
     """
     draw = Draws(F.struct(*frame.columns)).uniform("layout")
     rate = SAMPLES_PER_SHARE / MIN_SHARE_ROWS
-    pilot = checkpoint(frame.where(draw < rate))
+    pilot = checkpoint(frame.where(draw < rate).distinct())
     shares = pilot.count() // SAMPLES_PER_SHARE
     if shares < 2:
         return None

@@ -28,6 +28,7 @@ SESSION_DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The JVM never compiles a longer method, so a wide projection runs faster split up than fused.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column operation makes wide expressions slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

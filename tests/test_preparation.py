@@ -106,6 +106,15 @@ def test_the_exact_split_depends_on_the_seed_but_not_on_the_layout(spark):
     assert len(held_out(exact_split(spark.range(5_000), "id", seed=1)) & chosen) < 300
 
 
+def test_repeated_keys_that_spoil_the_exact_count_are_an_error(spark):
+    with pytest.raises(PySparkException, match="unique values of key"):
+        exact_split(spark.range(5_000).withColumn("key", F.lit(1)), "key")
+
+
+def test_no_rows_are_split_without_error(spark):
+    assert exact_split(spark.range(0), "id").collect() == []
+
+
 def test_no_row_changes_sides_when_the_table_grows(spark):
     grown = held_out(stable_split(spark.range(3_000), "id"))
     assert held_out(stable_split(spark.range(1_000), "id")) == {key for key in grown if key < 1_000}

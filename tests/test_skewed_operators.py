@@ -8,6 +8,7 @@ import statistics
 from datetime import datetime, timedelta
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from scoreloom.operators import asof, joins
@@ -138,6 +139,12 @@ def test_exact_medians_of_groups_much_larger_than_the_sketch(spark):
     assert dict(medians.collect()) == {name: statistics.median(values) for name, values in groups.items()}
 
 
+def test_a_bracket_that_misses_the_median_is_noticed(spark, monkeypatch):
+    monkeypatch.setattr("scoreloom.operators.medians._BRACKET", [0.1, 0.2])
+    with pytest.raises(PySparkException, match="missed a median"):
+        exact_medians(spark.range(100), ["id"]).collect()
+
+
 def test_a_gap_between_one_and_two_is_filled_with_their_mean(spark):
     values = frame_of(spark, "id int, x bigint, empty double", [(0, 1, None), (1, 2, None), (2, None, math.nan)])
     assert sorted_rows(fill_with_medians(values, ["x", "empty"])) == [(0, 1, None), (1, 2, None), (2, 1.5, None)]
