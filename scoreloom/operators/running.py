@@ -29,16 +29,22 @@ class Total(NamedTuple):
 
 
 def running_totals(
-    frame: DataFrame, keys: Sequence[str], order: Sequence[str], totals: Mapping[str, Total]
+    frame: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    totals: Mapping[str, Total],
+    *,
+    sample_by: Sequence[str] = (),
 ) -> DataFrame:
     """Add each total over the rows of the same key up to and including the current one.
 
     ``order`` ascends with nulls first. End it with an id, since rows that tie in it can't be cut apart.
-    ``frame`` is scanned more than once; checkpoint one that is costly to compute.
+    ``frame`` is scanned more than once; checkpoint one that is costly to compute. If its rows are exploded from
+    others, name those rows' id in ``sample_by``, so that the sample is taken before that work and not after it.
     """
     rows = frame.withColumns({name: total.value for name, total in totals.items()}).withColumn(_IS_ROW, F.lit(True))
     positions = frame.select(*keys, *order)
-    sample = layout_sample(positions)
+    sample = layout_sample(positions, sample_by)
     cuts = SortedRows([], positions.schema) if sample is None else SortedRows.fetch(sample, every=SAMPLES_PER_SHARE)
     sliced = _with_slices(rows, cuts)
     if cuts:

@@ -5,6 +5,8 @@ The sample only decides where rows are processed. No result depends on it.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,13 +20,14 @@ SHARES_PER_TASK = 4
 MAX_SHARES = 32_768
 
 
-def layout_sample(frame: DataFrame) -> DataFrame | None:
+def layout_sample(frame: DataFrame, by: Sequence[str] = ()) -> DataFrame | None:
     """About ``SAMPLES_PER_SHARE`` rows for each equal share of ``frame``, or None if it is too small to share.
 
     The number of shares follows the session's shuffle width and stops at ``MAX_SHARES``, so the sample doesn't
-    grow with the data. Rows are picked by a hash of their values, and equal rows count as one.
+    grow with the data. Equal rows count as one. Rows are picked by a hash of the columns ``by``, or of all, a filter
+    that Catalyst can push down to the scan.
     """
-    draw = Draws(F.struct(*frame.columns)).uniform("layout")
+    draw = Draws(F.struct(*(by or frame.columns))).uniform("layout")
     rate = SAMPLES_PER_SHARE / MIN_SHARE_ROWS
     pilot = checkpoint(frame.where(draw < rate).distinct())
     shares = pilot.count() // SAMPLES_PER_SHARE

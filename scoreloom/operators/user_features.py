@@ -20,6 +20,9 @@ ROLLING_WINDOW = timedelta(days=7)
 _EXACT_TYPE = "decimal(28,10)"
 _EXACT_LIMIT = 1e15
 
+# What an activity does to the rolling totals at a point of the timeline, as the sign of its contribution.
+_ENTER, _LEAVE, _READ = 1, -1, 0
+
 
 def purchases(activity: DataFrame) -> DataFrame:
     """The purchases that have a user and a time."""
@@ -90,21 +93,30 @@ def rolling_features(activity: DataFrame, window: timedelta = ROLLING_WINDOW) ->
     time and taken out again when it expires, and each activity reads the totals after all changes of its instant.
     """
     time, kind = F.col("ts"), F.col("activity_type")
-    enter, leave, read = _step(time, 1), _step(time + F.lit(window), -1), _step(time, None)
-    steps = F.when(kind == PURCHASE, F.array(enter, leave, read)).when(kind == LOGIN, F.array(enter, read))
-    timeline = activity.where(all_present("user_id", "ts")).select("*", F.inline(steps.otherwise(F.array(read))))
-
-    sign, amount = F.when(kind == PURCHASE, F.col("_sign")), finite("amount")
-    usual = F.abs(amount) < _EXACT_LIMIT
+    amount, sign = F.col("_amount"), F.col("_sign")
+    steps = F.when(kind == PURCHASE, F.lit([_ENTER, _LEAVE, _READ])).when(kind == LOGIN, F.lit([_ENTER, _READ]))
+    changes_purchases = (kind == PURCHASE) & (sign != _READ)
+    timeline = (
+        activity.where(all_present("user_id", "ts"))
+        .withColumn("_sign", F.explode(steps.otherwise(F.lit([_READ]))))
+        .withColumns(
+            {
+                "_time": F.when(sign == _LEAVE, time + F.lit(window)).otherwise(time),
+                "_is_read": sign == _READ,
+                "_amount": F.when(changes_purchases, finite("amount")),
+            }
+        )
+    )
     totals = {
-        "_purchases": Total(F.sum, sign),
+        "_purchases": Total(F.sum, F.when(changes_purchases, sign)),
         "_amounts": Total(F.sum, F.when(amount.isNotNull(), sign)),
-        "_sum": Total(F.sum, F.when(usual, sign * amount).cast(_EXACT_TYPE)),
-        "_huge_amounts": Total(F.sum, F.when(~usual, sign)),
-        "_huge_sum": Total(F.sum, F.when(~usual, sign * amount)),
-        "_last_login": Total(F.max, F.when((kind == LOGIN) & ~F.col("_is_read"), time)),
+        "_sum": Total(F.sum, F.when(F.abs(amount) < _EXACT_LIMIT, sign * amount).cast(_EXACT_TYPE)),
+        "_huge_amounts": Total(F.sum, F.when(F.abs(amount) >= _EXACT_LIMIT, sign)),
+        "_huge_sum": Total(F.sum, F.when(F.abs(amount) >= _EXACT_LIMIT, sign * amount)),
+        "_last_login": Total(F.max, F.when((kind == LOGIN) & (sign == _ENTER), time)),
     }
-    readings = running_totals(timeline, ["user_id"], ["_time", "_is_read", "activity_id"], totals).where("_is_read")
+    order = ["_time", "_is_read", "activity_id"]
+    readings = running_totals(timeline, ["user_id"], order, totals, sample_by=["activity_id"]).where("_is_read")
 
     total = filled("_sum") + filled(F.when(F.col("_huge_amounts") > 0, F.col("_huge_sum")))
     return readings.select(
@@ -115,10 +127,5 @@ def rolling_features(activity: DataFrame, window: timedelta = ROLLING_WINDOW) ->
     )
 
 
-def _step(time: Column, sign: int | None) -> Column:
-    """A point of the timeline at which an activity enters the totals (1), leaves them (-1) or reads them (None)."""
-    return F.struct(time.alias("_time"), F.lit(sign is None).alias("_is_read"), F.lit(sign).cast("int").alias("_sign"))
-
-
 def _days_between(start: Column, end: Column) -> Column:
     return F.datediff(end.cast("date"), start.cast("date")).cast("bigint")
