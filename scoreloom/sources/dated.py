@@ -103,7 +103,8 @@ class DatedTable:
         return self.read(sorted(set(days).intersection(self.stored_days())))
 
     def _save(self, frame: DataFrame) -> None:
-        folders = {self.date_column: F.col(self.date_column)} if self.flat else date_folders(self.date_column)
+        day = F.coalesce(self.date_column, F.raise_error(F.lit(f"a row without {self.date_column} has no folder")))
+        folders = {self.date_column: day} if self.flat else date_folders(day)
         rows = frame.select(*self._file_columns, *[value.alias(name) for name, value in folders.items()])
         self._writer(rows).option("partitionOverwriteMode", "dynamic").partitionBy(*folders).save(self.root)
 

@@ -6,6 +6,7 @@ import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -22,6 +23,7 @@ STATE_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_STARTING = Lock()
 
 
 @dataclass(frozen=True)
@@ -58,7 +60,7 @@ class Feed:
     def start(self, lake: Lake, name: str, writer: DataStreamWriter) -> StreamingQuery:
         """Start a query. Its progress is kept in the lake under ``name``, so it resumes where it stopped."""
         trigger = {"processingTime": self.poll} if self.poll else {"availableNow": True}
-        with _state_defaults(lake.spark):
+        with _STARTING, _state_defaults(lake.spark):
             return writer.option("checkpointLocation", lake.path(f"checkpoints/{name}")).trigger(**trigger).start()
 
     def for_each_batch(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from scoreloom.operators import asof, joins
@@ -17,7 +19,7 @@ from scoreloom.queries import (
     tracking,
     usage,
 )
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, assert_same_rows, run_sql
 
 MODULES = (feature_store, intake, monitoring, preparation, requests, row_features, scoring, streams, tracking, usage)
 
@@ -50,9 +52,17 @@ SIZE_DEPENDENT = [
 ]
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, any_dir) -> dict[object, Future]:
+    """The results of the selected tests' queries. They mostly wait on small jobs, so they run side by side."""
+    queries = {item.callspec.params["query"] for item in request.session.items if "query_matches_its_sql" in item.name}
+    with ThreadPoolExecutor(6) as pool:
+        return {query: pool.submit(lambda query=query: query(spark, any_dir).toArrow()) for query in queries}
+
+
 @pytest.mark.parametrize("query", STATEMENTS)
-def test_query_matches_its_sql(spark, any_dir, query):
-    assert_matches_sql(query(spark, any_dir), STATEMENTS[query], any_dir)
+def test_query_matches_its_sql(results, any_dir, query):
+    assert_same_rows(results[query].result(), run_sql(STATEMENTS[query], any_dir))
 
 
 @pytest.mark.parametrize("query", SIZE_DEPENDENT)

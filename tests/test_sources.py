@@ -41,6 +41,13 @@ def test_a_rerun_replaces_its_days_even_with_nothing_and_leaves_the_others(spark
     assert files_under(table.folder(DAYS[3])) == untouched
 
 
+def test_a_row_without_a_date_is_refused_rather_than_lost(spark, tmp_path):
+    table = dated_table(spark, tmp_path)
+    with pytest.raises(Exception, match="a row without ds"):
+        table.write(frame_of(spark, "ds date, name string", [(DAYS[0], "new"), (None, "undated")]))
+    assert table.read([DAYS[0]]).first().name == "a"
+
+
 def test_reading_a_day_touches_only_its_folder(spark, tmp_path):
     (path,) = dated_table(spark, tmp_path).read([DAYS[0]]).inputFiles()
     assert "/year=2025/month=03/day=07/" in path and path.endswith(".snappy.parquet")
