@@ -13,6 +13,14 @@ class MissingModelError(ScoreloomError):
     """No usable model answers the request."""
 
 
+class UnloadableVersionError(MissingModelError):
+    """A version is registered, but its model is gone or damaged."""
+
+    def __init__(self, name: str, number: int, reason: str) -> None:
+        super().__init__(f"version {number} of {name} {reason}")
+        self.number = number
+
+
 class ModelTooLargeError(ScoreloomError):
     """The model that these settings would grow on these rows can't be held in memory."""
 

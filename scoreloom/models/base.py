@@ -27,7 +27,7 @@ class Dataset:
     def of(cls, rows: DataFrame, key: str, label: str, signature: Signature) -> Dataset:
         """Labelled rows, prepared under a given signature."""
         split = ["split"] if "split" in rows.columns else []
-        prepared = signature.prepare(rows).select(key, *split, "features", F.col(label).alias("actual"))
+        prepared = signature.prepare(rows).select(key, *split, "features", F.col(label).cast("double").alias("actual"))
         return cls(prepared, key, signature)
 
     @classmethod

@@ -37,20 +37,13 @@ def standardize(frame: DataFrame, columns: Sequence[str], by: Sequence[str] = ()
 def fit_scalers(frame: DataFrame, features: FeatureSet, by: Sequence[str] = ()) -> DataFrame:
     """Each group's scaler: its numeric columns, then the indicators of its own levels. Missing values count as 0."""
     entries = [
-        F.struct(
-            F.lit(number).alias("feature_no"),
-            F.lit(name).alias("feature"),
-            F.lit(name).alias("column_name"),
-            F.lit(None).cast("string").alias("level"),
-            _mean(name).alias("mean"),
-            _scale(name).alias("scale"),
-        )
+        F.struct(F.lit(number), F.lit(name), F.lit(name), F.lit(None), _mean(name), _scale(name))
         for number, name in enumerate(features.numeric)
     ]
     numeric = (
         frame.withColumns(filled_columns(frame, features.numeric))
         .groupBy(*by)
-        .agg(F.when(F.count("*") > 0, F.array(*entries)).alias("_entries"))
+        .agg(F.when(F.count("*") > 0, F.array(*entries).cast(f"array<struct<{SCALER_SCHEMA}>>")).alias("_entries"))
         .select(*by, F.inline("_entries"))
     )
     return numeric.unionByName(_fit_indicators(frame, features, by)) if features.categorical else numeric

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import logging
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scoreloom.errors import UnloadableVersionError
 from scoreloom.functions.dates import time_literal, utc_now
 from scoreloom.lake import Lake
 from scoreloom.models.linear import folded_score
@@ -19,6 +21,8 @@ from scoreloom.sources.tables import write_json, write_snapshot
 from scoreloom.tracking.serving import RegisteredModel
 from scoreloom.tracking.versions import with_wanted_version
 
+logger = logging.getLogger(__name__)
+
 OK, INVALID, NO_MODEL = "ok", "invalid", "no_model"
 
 
@@ -54,19 +58,24 @@ def answer_requests(lake: Lake, requests: DataFrame, name: str = "requests") ->
 def answer_as_deployed(model: RegisteredModel, parsed: DataFrame) -> DataFrame:
     """Score every parsed request with the highest usable version that existed when it arrived, whatever it pins.
 
-    A version with neither terms nor a saved model can't be loaded, so the one before it stays in use.
+    Where a version can't be loaded, the one before it stays in use.
     """
     usable = held_if_small(model.usable_versions())
-    routed = asof_join(
-        parsed,
-        usable.select("model_version", "created_at"),
-        [],
-        event_id="request_id",
-        event_time="received_at",
-        history_time="created_at",
-        prefer=["model_version"],
-    )
-    return _answer(routed.drop("created_at"), usable, model)
+    while True:
+        routed = asof_join(
+            parsed,
+            usable.select("model_version", "created_at"),
+            [],
+            event_id="request_id",
+            event_time="received_at",
+            history_time="created_at",
+            prefer=["model_version"],
+        )
+        try:
+            return _answer(routed.drop("created_at"), usable, model)
+        except UnloadableVersionError as error:
+            logger.exception("keeping the version before %s in use", error.number)
+            usable = usable.where(F.col("model_version") != error.number)
 
 
 def _answer(routed: DataFrame, usable: DataFrame, model: RegisteredModel) -> DataFrame:

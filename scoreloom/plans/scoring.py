@@ -8,8 +8,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from scoreloom.errors import ValidationError
 from scoreloom.functions.draws import DEFAULT_SEED, Draws
 from scoreloom.functions.risk import risk_band
 from scoreloom.lake import Lake
@@ -21,9 +21,9 @@ from scoreloom.plans.intake import Fallback, load_run_dates
 from scoreloom.presets import CHURN, NUMBER_INPUTS
 from scoreloom.session import run_together
 from scoreloom.sources import synthetic
-from scoreloom.sources.csv_files import read_csv
+from scoreloom.sources.csv_files import read_csv_by_header
 from scoreloom.sources.dated import date_range
-from scoreloom.sources.schemas import CUSTOMER_FILE
+from scoreloom.sources.schemas import CUSTOMER_FILE, CUSTOMER_INPUTS
 from scoreloom.tracking.serving import LoadedVersion, RegisteredModel
 
 logger = logging.getLogger(__name__)
@@ -99,12 +99,16 @@ def score_sanity_batch(lake: Lake, version: LoadedVersion, days: Sequence[date])
     lake.sanity_scores.write(scores.withColumnRenamed("ds", "prediction_date"))
 
 
-def score_file(
-    model: RegisteredModel, path: str, version: int | None = None, schema: StructType | str = CUSTOMER_FILE
-) -> DataFrame:
-    """Every row of a customer CSV file or folder, with the score and band of that version or of the highest."""
+def score_file(model: RegisteredModel, path: str, version: int | None = None) -> DataFrame:
+    """Every row of a customer CSV file or folder, with the score and band of that version or of the highest.
+
+    The file needs the twelve inputs, in any order. It may have a ``ts``, and any other columns are passed through.
+    """
     loaded = model.by_number(version)
-    customers = read_csv(model.registry.spark, path, schema)
+    customers = read_csv_by_header(model.registry.spark, path, CUSTOMER_FILE)
+    absent = [name for name in CUSTOMER_INPUTS if name not in customers.columns]
+    if absent:
+        raise ValidationError(f"{path} has no column {', '.join(absent)}")
     return score_customers(customers, loaded).select(*customers.columns, "model_version", SCORE, "risk_category")
 
 

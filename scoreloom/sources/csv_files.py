@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 # Quotes are doubled as in RFC 4180. Spark's own defaults would escape with backslashes and trim spaces.
 _DIALECT = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
@@ -37,3 +37,10 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str, *, line_b
     Pass ``line_breaks=False`` if no value holds one; a single large file is then read by many tasks.
     """
     return spark.read.schema(schema).options(**READ_OPTIONS).option("multiLine", line_breaks).csv(path)
+
+
+def read_csv_by_header(spark: SparkSession, path: str, declared: str) -> DataFrame:
+    """Read CSV files with any of the ``declared`` columns in any order. Columns that aren't declared stay text."""
+    types = {field.name: field.dataType for field in StructType.fromDDL(declared)}
+    header = spark.read.options(**READ_OPTIONS).csv(path).columns
+    return read_csv(spark, path, StructType([StructField(name, types.get(name, StringType())) for name in header]))

@@ -8,7 +8,7 @@ from functools import lru_cache
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from scoreloom.errors import MissingModelError
+from scoreloom.errors import MissingModelError, UnloadableVersionError
 from scoreloom.models.base import Model
 from scoreloom.models.linear import LinearModel, fold_terms
 from scoreloom.models.storage import is_saved, load_model
@@ -92,9 +92,13 @@ class RegisteredModel:
     def _load(self, version: Row, stage: str) -> LoadedVersion:
         """A run's saved model, or else the linear model in its terms, one row per feature."""
         spark, folder = self.registry.spark, self.registry.artifact(version.run_id, "model")
+        number = version.model_version
         if version.run_id and is_saved(spark, folder):
-            return LoadedVersion(version.model_version, stage, _load_registered(spark, folder))
+            try:
+                return LoadedVersion(number, stage, _load_registered(spark, folder))
+            except Exception as error:
+                raise UnloadableVersionError(self.name, number, f"can't be read from {folder}") from error
         terms = self.registry.terms.where(F.col("run_id") == version.run_id).collect()
         if not terms:
-            raise MissingModelError(f"version {version.model_version} of {self.name} has no terms and no saved model")
-        return LoadedVersion(version.model_version, stage, LinearModel.from_terms(terms, self.features))
+            raise UnloadableVersionError(self.name, number, "has no terms and no saved model")
+        return LoadedVersion(number, stage, LinearModel.from_terms(terms, self.features))

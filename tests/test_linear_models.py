@@ -13,7 +13,7 @@ from scoreloom.errors import MissingDataError
 from scoreloom.models.base import Dataset
 from scoreloom.models.evaluation import regression_metrics
 from scoreloom.models.linear import LeastSquares
-from scoreloom.operators.feature_set import Signature
+from scoreloom.operators.feature_set import FeatureSet, Signature
 from scoreloom.plans.training import load_daily_model, train_daily_models
 from scoreloom.presets import CHURN, LAB_MEASURES, USER_STATS
 from scoreloom.queries import feature_store, training
@@ -49,6 +49,12 @@ def test_one_row_is_enough_and_none_is_an_error(spark):
         fit(samples.where("x < 0"), ["x"])
 
 
+def test_a_model_can_learn_from_categories_alone(spark):
+    houses = frame_of(spark, "id int, town string, price int", [(1, "a", 10), (2, "b", 30), (3, "b", 50)])
+    model = LeastSquares().fit(Dataset.whole(houses, FeatureSet.by_types(houses, "id", "price")))
+    assert column(sorted_rows(model.score(houses, "estimate")), "estimate") == pytest.approx([10, 40, 40])
+
+
 def test_linear_coefficients(spark, any_dir):
     rows = labelled(read_rows(any_dir, "customer_days"))
     names, matrix = churn_matrix(rows)

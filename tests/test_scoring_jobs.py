@@ -9,23 +9,27 @@ from pyspark.ml.linalg import Vectors
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
-from scoreloom.errors import MissingModelError
+from scoreloom.errors import MissingModelError, ValidationError
+from scoreloom.functions.dates import time_literal, utc_now
 from scoreloom.lake import Lake
-from scoreloom.models.imported import import_model
+from scoreloom.models.imported import OnnxModel, import_model
+from scoreloom.models.linear import LinearModel
 from scoreloom.plans import intake, scoring
 from scoreloom.plans.monitoring import publish_summaries
-from scoreloom.plans.requests import answer_requests, screen_requests
+from scoreloom.plans.requests import answer_as_deployed, answer_requests, screen_requests
 from scoreloom.presets import CHURN, CHURN_MODEL
 from scoreloom.queries.monitoring import approx_score_quantiles
 from scoreloom.queries.scoring import BOTH_SCORES_SQL, ab_score, score_with_custom_model
 from scoreloom.sources.csv_files import write_csv
+from scoreloom.sources.files import write_bytes
+from scoreloom.sources.requests import parse_requests
 from scoreloom.sources.tables import read_once, read_table
 from scoreloom.tracking.registry import Run
 from tests import brute_force, onnx_graphs
 from tests.brute_force import column, or_zero, read_rows
 from tests.comparison import run_sql
 from tests.helpers import files_under, json_lines, sorted_rows
-from tests.odd_tables import rows_of, write_table
+from tests.odd_tables import CUSTOMER, rows_of, write_table
 
 FIRST, SINGLE, ABSENT, LAST = date(2025, 3, 7), date(2025, 3, 8), date(2025, 3, 10), date(2025, 4, 1)
 
@@ -103,6 +107,31 @@ def test_a_record_scores_the_same_alone_in_a_file_as_in_its_batch(landed, tmp_pa
             scoring.score_file(landed.churn_model, path, unusable)
 
 
+def test_a_file_may_order_its_columns_freely_and_add_some_but_must_have_all_inputs(spark, landed, tmp_path):
+    def score(record: dict):
+        path = tmp_path / f"{len(record)} columns.csv"
+        path.write_text(f"{','.join(record)}\n{','.join(map(str, record.values()))}\n")
+        return scoring.score_file(landed.churn_model, str(path)).first()
+
+    expected = scoring.score_customers(spark.createDataFrame([CUSTOMER]), landed.churn_model.by_number()).first()
+    found = score({"branch code": "007", **dict(reversed(CUSTOMER.items()))})
+    assert (found["branch code"], found.churn_probability) == ("007", expected.churn_probability)
+    with pytest.raises(ValidationError, match="no column income"):
+        score({"age": 35})
+
+
+def test_a_damaged_model_leaves_the_version_before_it_in_use(spark, lake, odd_dir):
+    signature, runs = CHURN.signature(["age"]), [Run(CHURN_MODEL, "sound"), Run(CHURN_MODEL, "damaged")]
+    for run, model in zip(runs, [LinearModel(signature, 0.5, (0.0,)), OnnxModel(signature, b"")]):
+        lake.registry.log_model(run, model)
+        lake.registry.register_run(CHURN_MODEL, run, {})
+    # The cut-off description is made up for the test.
+    write_bytes(spark, lake.registry.artifact(runs[1].run_id, "model/model.json"), b"{")
+    requests = read_once(spark, odd_dir, "scoring_requests").withColumn("received_at", time_literal(utc_now()))
+    answers = answer_as_deployed(lake.churn_model, parse_requests(requests)).select("status", "model_version")
+    assert set(answers.collect()) == {("ok", 1), ("invalid", None)}
+
+
 def test_each_arm_gets_its_share_and_its_own_versions_score(spark, any_dir):
     rows = sorted_rows(ab_score(spark, any_dir))
     both = run_sql(BOTH_SCORES_SQL, any_dir).sort_by("record_id").to_pylist()
