@@ -23,6 +23,10 @@ from scoreloom.session import checkpoint, run_together
 
 FOLDS = 5
 
+# Up to this many rows, all folds are fitted at once. Beyond it one fit keeps the cluster busy, and more of them would
+# only multiply the cached copies of the rows.
+CONCURRENT_FOLD_ROWS = 5_000_000
+
 _FOLD_FITS = "fold int, _intercept double, _weights array<double>, fold_rmse double"
 _COMPARISON = "model_type string, n_rows bigint, fold_rmse array<double>, mean_rmse double, is_best boolean"
 
@@ -42,12 +46,14 @@ def compare_trainers(dataset: Dataset, trainers: Sequence[Trainer], folds: int =
     folded = replace(dataset, rows=checkpoint(assign_folds(dataset.rows, dataset.key, folds)))
     sizes = dict(folded.rows.groupBy("fold").count().collect())
     _require_folds(len(sizes), folds)
-    errors = run_together(spark, [partial(_fold_errors, folded, trainer, folds) for trainer in trainers])
+    row_count = sum(sizes.values())
+    at_once = folds if row_count <= CONCURRENT_FOLD_ROWS else 1
+    errors = run_together(spark, [partial(_fold_errors, folded, trainer, folds, at_once) for trainer in trainers])
     means = [fmean(per_fold) for per_fold in errors]
     results = [
         {
             "model_type": trainer.model_type,
-            "n_rows": sum(sizes.values()),
+            "n_rows": row_count,
             "fold_rmse": errors[number],
             "mean_rmse": means[number],
             "is_best": number == means.index(min(means)),
@@ -57,7 +63,7 @@ def compare_trainers(dataset: Dataset, trainers: Sequence[Trainer], folds: int =
     return local_frame(spark, results, _COMPARISON)
 
 
-def _fold_errors(folded: Dataset, trainer: Trainer, folds: int) -> list[float]:
+def _fold_errors(folded: Dataset, trainer: Trainer, folds: int, at_once: int) -> list[float]:
     if isinstance(trainer, LeastSquares):
         return [fit["fold_rmse"] for fit in _linear_fold_fits(folded.rows)]
 
@@ -65,7 +71,7 @@ def _fold_errors(folded: Dataset, trainer: Trainer, folds: int) -> list[float]:
         model = trainer.fit(folded.where(F.col("fold") != fold))
         return regression_metrics(model.predict(folded.rows.where(F.col("fold") == fold))).first().rmse
 
-    return run_together(folded.rows.sparkSession, [partial(error, fold) for fold in range(folds)])
+    return run_together(folded.rows.sparkSession, [partial(error, fold) for fold in range(folds)], at_once)
 
 
 def _linear_fold_fits(rows: DataFrame) -> list[dict]:

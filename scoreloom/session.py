@@ -88,10 +88,10 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
-def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
+def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]], at_most: int | None = None) -> list[T]:
     """Submit independent Spark actions at once, so that none leaves the cluster idle. Results keep their order."""
     tasks = [inheritable_thread_target(spark)(action) for action in actions]
-    with ThreadPoolExecutor(max(len(tasks), 1)) as pool:
+    with ThreadPoolExecutor(at_most or len(tasks) or 1) as pool:
         futures = [pool.submit(task) for task in tasks]
     return [future.result() for future in futures]
 
