@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from scoreloom.session import scratch_folder
 from scoreloom.sources.schemas import DELIVERY_IDS, TABLES
 
 
@@ -36,6 +37,14 @@ def write_snapshot(frame: DataFrame, path: str, *folders: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path).select(*frame.columns)
 
 
+def stored(frame: DataFrame, name: str) -> DataFrame:
+    """Compute ``frame`` once into a new table in the shared folder.
+
+    Unlike a checkpoint, the table is compressed, can be read one column at a time and tells Catalyst its true size.
+    """
+    return write_snapshot(frame, scratch_folder(frame.sparkSession, name))
+
+
 def write_json(frame: DataFrame, path: str) -> None:
     """Store ``frame`` as JSON lines in place of an earlier export, keeping null fields."""
     frame.write.mode("overwrite").json(path, ignoreNullFields=False)
