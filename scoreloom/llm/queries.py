@@ -2,19 +2,35 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoreloom.llm.jaccard_join import JaccardJoin
+from scoreloom.llm.lm_scoring import LanguageModel
+from scoreloom.llm.mixing import Mixture
 from scoreloom.llm.quality_rules import BASE_POLICY, apply_policy, build_ledger
+from scoreloom.llm.sentence_pieces import encode_pieces
+from scoreloom.llm.token_files import read_token_files, write_token_files
+from scoreloom.session import scratch_folder
 from scoreloom.sources.tables import stored, table_path
 
+TRAINING_MIXTURE = Mixture(weights=(3, 1, 2), budget=1.5, max_passes=2)
+PIECE_MODEL = "piece_bpe_32k.model"
+WORD_TOKENIZER = "word_bpe_49k.json"
+
 _WORDS = r"regexp_extract_all(coalesce({text}, ''), '[^\x20\x09-\x0D]+')"
 _LOWER = "translate({text}, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
 _PLAIN_WORDS = _WORDS.format(text="text")
 _LOWER_WORDS = _WORDS.format(text=_LOWER.format(text="text"))
 
 
+def tokenizer_file(name: str, folder: str | None = None) -> str:
+    """The path of a tokenizer's file in ``folder``, by default that of the environment variable ``TOKENIZER_DIR``."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
 def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
@@ -72,3 +88,63 @@ reach(doc_id, target) AS (
     SELECT doc_id, doc_id FROM parts UNION SELECT doc_id, other FROM reach JOIN links ON one = target)
 SELECT doc_id, n AS n_shingles, min(target) AS component_id FROM reach JOIN sizes USING (doc_id) GROUP BY ALL
 """
+
+
+def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents as range-coded token files, and describe each document as it is decoded from them."""
+    folder = scratch_folder(spark, "token-files")
+    documents = _read(spark, data_dir, "documents")
+    write_token_files(documents, folder, tokenizer_file(WORD_TOKENIZER), end_id=1, word_by_word=True)
+    return read_token_files(spark, folder, with_ids=False)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the recurrent language model on four fifths of the documents, and score all of them."""
+    documents = _read(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
+    return LanguageModel.fit(documents, held_out).score(documents, held_out)
+
+
+UNIGRAM_SCORES_SQL = f"""
+WITH RECURSIVE checksums(doc_id, bits_done, crc) AS (
+    SELECT doc_id, 0, 4294967295 FROM documents
+    UNION ALL
+    SELECT doc_id, bits_done + 1, xor(fed >> 1, (fed & 1) * 3988292384)
+    FROM (SELECT *, xor(crc, if(bits_done % 8 = 0, ascii((doc_id::VARCHAR)[bits_done // 8 + 1]), 0)) AS fed FROM checksums)
+    WHERE bits_done < 8 * length(doc_id::VARCHAR)),
+sides AS (SELECT doc_id, xor(arg_max(crc, bits_done), 4294967295) % 5 = 1 AS held_out FROM checksums GROUP BY doc_id),
+tokens AS (
+    SELECT doc_id, held_out, unnest(list_append({_LOWER_WORDS}, '')) AS token FROM documents JOIN sides USING (doc_id)),
+counts AS (SELECT token, count(*) AS n FROM tokens WHERE NOT held_out GROUP BY token),
+totals AS (SELECT coalesce(sum(n), 0)::BIGINT AS train_tokens, count(*) AS kinds FROM counts)
+SELECT doc_id, held_out, count(*) AS n_tokens, count(n) AS n_known, train_tokens,
+       sum(log10((coalesce(n, 0) + 0.5e0) / (train_tokens + 0.5e0 * (kinds + 1)))) AS base_score
+FROM tokens LEFT JOIN counts USING (token), totals GROUP BY doc_id, held_out, train_tokens
+"""
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plan the training mixture over all documents: how many words it takes from each."""
+    return TRAINING_MIXTURE.plan(_read(spark, data_dir, "documents"))
+
+
+SOURCE_TARGETS_SQL = f"""
+WITH RECURSIVE sized AS (SELECT doc_id, source, len({_PLAIN_WORDS}) AS size FROM documents),
+sources AS (
+    SELECT source, sum(size)::BIGINT AS source_size,
+           [3, 1, 2][(row_number() OVER (ORDER BY source NULLS LAST) - 1) % 3 + 1] AS weight
+    FROM sized GROUP BY source),
+levels(level) AS (
+    SELECT 0e0
+    UNION
+    SELECT (1.5e0 * sum(source_size) - sum(if(level * weight > 2 * source_size, 2 * source_size, 0)))
+           / sum(if(level * weight > 2 * source_size, 0, weight))
+    FROM levels, sources GROUP BY level)
+SELECT doc_id, size, source_size, least(2e0 * source_size, weight * (SELECT max(level) FROM levels)) AS target
+FROM sized JOIN sources ON sized.source IS NOT DISTINCT FROM sources.source
+"""
+
+
+def sentence_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four best SentencePiece segmentations of every document, with the best one decoded again."""
+    return encode_pieces(_read(spark, data_dir, "documents"), tokenizer_file(PIECE_MODEL))

@@ -13,6 +13,8 @@ from tests.comparison import assert_same_rows
 STATEMENTS = {
     queries.quality_rules: queries.QUALITY_MEASUREMENTS_SQL,
     queries.jaccard_components: queries.JACCARD_COMPONENTS_SQL,
+    queries.language_model_scores: queries.UNIGRAM_SCORES_SQL,
+    queries.source_mix: queries.SOURCE_TARGETS_SQL,
 }
 
 
