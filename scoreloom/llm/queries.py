@@ -7,16 +7,28 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scoreloom.llm.capture_index import capture_histories
 from scoreloom.llm.jaccard_join import JaccardJoin
+from scoreloom.llm.license_scan import scan_licenses
 from scoreloom.llm.lm_scoring import LanguageModel
 from scoreloom.llm.mixing import Mixture
 from scoreloom.llm.quality_rules import BASE_POLICY, apply_policy, build_ledger
 from scoreloom.llm.sentence_pieces import encode_pieces
 from scoreloom.llm.token_files import read_token_files, write_token_files
+from scoreloom.llm.top_k import quantized, top_k
+from scoreloom.llm.url_filter import UrlRule, filter_urls
+from scoreloom.llm.warc import read_archives, write_archives
 from scoreloom.session import scratch_folder
 from scoreloom.sources.tables import stored, table_path
 
 TRAINING_MIXTURE = Mixture(weights=(3, 1, 2), budget=1.5, max_passes=2)
+URL_RULES = (
+    UrlRule("allow", "com", "/"),
+    UrlRule("block", "example.com", "/en/"),
+    UrlRule("allow", "www.example.com", "/en/"),
+    UrlRule("block", "net", "/es/"),
+    UrlRule("block", "net", "/fr/"),
+)
 PIECE_MODEL = "piece_bpe_32k.model"
 WORD_TOKENIZER = "word_bpe_49k.json"
 
@@ -98,6 +110,66 @@ def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_token_files(spark, folder, with_ids=False)
 
 
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licence and rights statements of all documents."""
+    return scan_licenses(_read(spark, data_dir, "documents")).drop("detections")
+
+
+BASE_PHRASES_SQL = rf"""
+WITH parts AS (
+    SELECT doc_id, regexp_extract_all(coalesce({_LOWER.format(text="text")}, ''), '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
+    FROM documents),
+placed AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) - 1 AS place FROM parts),
+hits AS (
+    SELECT doc_id, place,
+           CASE WHEN word = 'cc' AND lead(word) OVER w = 'by' THEN 'cc-by'
+                WHEN word = 'general' AND lead(word) OVER w = 'public' AND lead(word, 2) OVER w = 'license' THEN 'gpl'
+                WHEN word = 'all' AND lead(word) OVER w = 'rights' AND lead(word, 2) OVER w = 'reserved' THEN 'reserved'
+           END AS label
+    FROM placed WINDOW w AS (PARTITION BY doc_id ORDER BY place) QUALIFY label IS NOT NULL)
+SELECT doc_id, len(words) AS n_words, count(label) AS n_base, min(place) AS first_word, max(place) AS last_word,
+       coalesce(string_agg(DISTINCT label, ',' ORDER BY label), '') AS base_labels
+FROM parts LEFT JOIN hits USING (doc_id) GROUP BY doc_id, n_words
+"""
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five highest integer inner products among all embeddings, for each one whose id is divisible by 50."""
+    rows = quantized(_read(spark, data_dir, "embeddings"))
+    return top_k(rows.where(F.col("vec_id") % 50 == 0), rows, k=5)
+
+
+NEAREST_VECTORS_SQL = """
+WITH vectors AS (
+    SELECT vec_id, [floor(256 * x::DOUBLE) FOR x IN embedding] AS vector FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)),
+scores AS (
+    SELECT q.vec_id AS query_id, c.vec_id, list_dot_product(q.vector, c.vector)::BIGINT AS score
+    FROM vectors q JOIN vectors c ON q.vec_id <> c.vec_id WHERE q.vec_id % 50 = 0)
+SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank, vec_id, score
+FROM scores QUALIFY rank <= 5
+"""
+
+
+def warc_captures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages, read the archives back and merge their captures into histories by URL and time."""
+    folder = scratch_folder(spark, "archives")
+    write_archives(_read(spark, data_dir, "pages"), folder)
+    histories = capture_histories(read_archives(spark, folder))
+    return histories.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key")
+
+
+REVISITS_SQL = """
+WITH payloads AS (
+    SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes, sha256(coalesce(html, '')) AS payload_digest,
+           if(payload_bytes >= 100, nullif(min(page_id) OVER (PARTITION BY payload_digest), page_id), NULL) AS original
+    FROM pages)
+SELECT page_id, payload_bytes, payload_digest, if(original IS NULL, 'response', 'revisit') AS record_type,
+       original AS refers_to
+FROM payloads
+"""
+
+
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the recurrent language model on four fifths of the documents, and score all of them."""
     documents = _read(spark, data_dir, "documents")
@@ -123,6 +195,26 @@ FROM tokens LEFT JOIN counts USING (token), totals GROUP BY doc_id, held_out, tr
 """
 
 
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page by its URL: by the longest rule that fits, else by the words of its host and path."""
+    judged = filter_urls(_read(spark, data_dir, "pages"), URL_RULES)
+    host_words = F.array_join("host_words", " ").alias("host_words")
+    return judged.select("page_id", "host", "path", "rule", "verdict", "block_probability", host_words)
+
+
+URL_RULES_SQL = f"""
+WITH parts AS (
+    SELECT page_id, regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1) AS authority,
+           {_LOWER.format(text="authority")} AS host, regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
+    FROM pages),
+rules(domain, prefix) AS (
+    VALUES ('com', '/'), ('example.com', '/en/'), ('www.example.com', '/en/'), ('net', '/es/'), ('net', '/fr/'))
+SELECT page_id, host, path, arg_max(domain || prefix, length(domain || prefix)) AS rule
+FROM parts LEFT JOIN rules ON (host = domain OR ends_with(host, '.' || domain)) AND starts_with(path, prefix)
+GROUP BY page_id, host, path
+"""
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plan the training mixture over all documents: how many words it takes from each."""
     return TRAINING_MIXTURE.plan(_read(spark, data_dir, "documents"))

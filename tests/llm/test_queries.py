@@ -13,7 +13,11 @@ from tests.comparison import assert_same_rows
 STATEMENTS = {
     queries.quality_rules: queries.QUALITY_MEASUREMENTS_SQL,
     queries.jaccard_components: queries.JACCARD_COMPONENTS_SQL,
+    queries.license_scan: queries.BASE_PHRASES_SQL,
+    queries.nearest_vectors: queries.NEAREST_VECTORS_SQL,
+    queries.warc_captures: queries.REVISITS_SQL,
     queries.language_model_scores: queries.UNIGRAM_SCORES_SQL,
+    queries.url_verdicts: queries.URL_RULES_SQL,
     queries.source_mix: queries.SOURCE_TARGETS_SQL,
 }
 
