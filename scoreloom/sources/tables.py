@@ -34,7 +34,7 @@ def write_snapshot(frame: DataFrame, path: str, *folders: str) -> DataFrame:
     """
     writer = frame.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.parquet(path, partitionBy=list(folders), compression="snappy")
-    return frame.sparkSession.read.schema(frame.schema).parquet(path).select(*frame.columns)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path).select(*map(_quoted, frame.columns))
 
 
 def stored(frame: DataFrame, name: str) -> DataFrame:
@@ -48,3 +48,7 @@ def stored(frame: DataFrame, name: str) -> DataFrame:
 def write_json(frame: DataFrame, path: str) -> None:
     """Store ``frame`` as JSON lines in place of an earlier export, keeping null fields."""
     frame.write.mode("overwrite").json(path, ignoreNullFields=False)
+
+
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
