@@ -17,8 +17,9 @@ import numpy as np
 FAN_OUT = 4
 MAX_BITS = 1 << 16
 
-# The bitmap words that one step of the traversal compares.
+# The most bitmap words and node pairs in one step of the traversal. Small steps let early links prune later pairs.
 _STEP_WORDS = 1 << 17
+_STEP_PAIRS = 512
 
 
 class Level(NamedTuple):
@@ -87,7 +88,7 @@ class SignatureTree:
 
     def _traverse(self, groups: _Groups | None) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Walk pairs of nodes depth first from the root with itself, a bounded batch at a time."""
-        step = max(1, _STEP_WORDS // self.levels[0].bits.shape[1])
+        step = min(max(_STEP_WORDS // self.levels[0].bits.shape[1], 1), _STEP_PAIRS)
         root = np.zeros(1, np.int64)
         pending = [(len(self.levels) - 1, root, root)]
         while pending:

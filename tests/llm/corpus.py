@@ -18,10 +18,10 @@ ODD_TEXTS = [
     "one",
     "One two",
     "  padded\twith\r\nwhite   space \n",
-    "no break em line\x85next\x1cfile",
-    "ÄÖÜ İstanbul ΟΔΟΣ straße é ́x J̌",
+    "no\u00a0break\u2003em\u2028line\x85next\x1cfile",
+    "ÄÖÜ İstanbul ΟΔΟΣ straße e\u0301 \u0301x J\u030c",
     "日本語のテキスト 😀 👩‍👩‍👧 𝒳",
-    "nul\x00inside � ﻿ ▁ ▁x",
+    "nul\x00inside \ufffd \ufeff ▁ ▁x",
     "<|endoftext|> <s> </s> <unk> <0x41> it's we'll 12345",
     "a a a a a a a",
     "x" * 3000,
