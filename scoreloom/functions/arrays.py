@@ -2,10 +2,18 @@
 
 from __future__ import annotations
 
+import json
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def array_literal(values: Sequence[float | str], kind: str) -> Column:
+    """A constant array of any length. As JSON it crosses to the JVM in one call, where Catalyst folds it."""
+    return F.from_json(F.lit(json.dumps(values)), f"array<{kind}>")
+
+
 def count_at_most(sorted_values: Column, length: int, value: Column) -> Column:
     """How many entries of a sorted array of up to ``length`` entries are at most ``value``, by binary search."""
     strides = [1 << bit for bit in reversed(range(max(length, 1).bit_length()))]

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from scoreloom.errors import MissingDataError
+from scoreloom.functions.arrays import array_literal
 from scoreloom.functions.numeric import add_all, filled
 from scoreloom.models.base import Dataset, Model, Trainer
 from scoreloom.models.least_squares import fetch_triangles, solve
@@ -17,6 +18,9 @@ from scoreloom.operators.feature_set import FeatureSet, Signature
 
 INTERCEPT = "intercept"
 
+# Up to this many terms each get an expression. More are summed over an array.
+SPELT_OUT_TERMS = 100
+
 
 @dataclass(frozen=True)
 class LinearModel(Model):
@@ -57,9 +61,15 @@ class LinearModel(Model):
         return replace(super().without_scaler(), constant=1.0)
 
     def score(self, frame: DataFrame, output: str) -> DataFrame:
+        if len(self.weights) > SPELT_OUT_TERMS:
+            return super().score(frame, output)
         return frame.withColumn(output, self._combine(self.signature.inputs(frame)))
 
     def predict(self, prepared: DataFrame, output: str = "predicted") -> DataFrame:
+        if len(self.weights) > SPELT_OUT_TERMS:
+            terms = F.zip_with("features", array_literal(self.weights, "double"), lambda value, weight: value * weight)
+            total = F.aggregate(terms, F.lit(self.intercept * self.constant), lambda so_far, term: so_far + term)
+            return prepared.withColumn(output, total)
         return prepared.withColumn(output, self._combine(F.get("features", i) for i in range(len(self.weights))))
 
     def write(self, spark: SparkSession, folder: str) -> dict[str, Any]:

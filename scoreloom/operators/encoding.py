@@ -8,17 +8,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scoreloom.functions.arrays import position_of, switch_on
-from scoreloom.local import SortedRows
+from scoreloom.functions.arrays import switch_on
+from scoreloom.operators.joins import held_if_small, lookup_join
 from scoreloom.operators.running import number_rows
 from scoreloom.session import checkpoint
 
-# Every encoded row holds one entry per level, so a column with more levels than this stops the job.
-MAX_LEVELS = 10_000
-
 
 def indicator_name(column_name: Column, level: Column) -> Column:
     """The feature name of a level, such as ``region_North``."""
@@ -46,32 +43,35 @@ def vocabulary(frame: DataFrame, columns: Sequence[str], by: Sequence[str] = ())
 
 
 def fit_levels(frame: DataFrame, columns: Sequence[str], by: Sequence[str] = (), *, drop_first: bool) -> DataFrame:
-    """The levels that get an indicator, each with the ``share`` of its group's rows that hold it."""
-    column = Window.partitionBy(*by, "column_name")
-    levels = count_levels(frame, columns, by).withColumns(
-        {
-            "share": F.col("record_count") / F.sum("record_count").over(column),
-            "_first": F.min("level").over(column),
-            "_levels": F.count("level").over(column),
-        }
-    )
-    too_many = F.raise_error(F.concat("column_name", F.lit(f" has more than {MAX_LEVELS} levels to encode")))
+    """The levels that get an indicator, however many, each with the ``share`` of its group's rows that hold it.
+
+    ``indicator_no`` counts a group's indicators from 0, column after column.
+    """
+    counts = checkpoint(count_levels(frame, columns, by))
+    columns_in_all = counts.groupBy(*by, "column_name").agg(F.sum("record_count").alias("_all"), F.min("level").alias("_first"))
     kept = F.col("level") != F.col("_first") if drop_first else F.col("level").isNotNull()
-    checked = F.when(F.col("_levels") <= MAX_LEVELS, kept).otherwise(too_many)
-    return levels.where(checked).select(*by, "column_name", "level", "share")
+    levels = lookup_join(counts, columns_in_all, [*by, "column_name"]).where(kept)
+    placed = levels.withColumn("_column_no", F.array_position(F.lit(list(columns)), F.col("column_name")))
+    numbered = number_rows(placed, "indicator_no", ["_column_no", "level"], by)
+    return numbered.select(*by, "column_name", "level", "indicator_no", (F.col("record_count") / F.col("_all")).alias("share"))
 
 
 def one_hot(frame: DataFrame, levels: DataFrame, outputs: Mapping[str, str]) -> DataFrame:
     """Add an array of 0/1 flags for each column, under the name that ``outputs`` gives it.
 
-    ``levels`` comes from :func:`fit_levels` without groups. A value that isn't among them sets no flag.
+    ``levels`` comes from :func:`fit_levels` without groups. A value that isn't among them sets no flag. Rows are joined
+    to their levels' numbers, and the arrays are built only after that.
     """
-    encoded = {}
+    levels, located, encoded = held_if_small(levels), frame, {}
+    spans = {name: span for name, *span in levels.groupBy("column_name").agg(F.min("indicator_no"), F.count("*")).collect()}
     for column, output in outputs.items():
-        known = SortedRows.fetch(levels.where(F.col("column_name") == column).select("level"))
-        zeros, ones = F.array_repeat(F.lit(0), len(known)), F.array_repeat(F.lit(1), len(known))
-        encoded[output] = F.concat(*switch_on(zeros, ones, position_of(known.literal()["level"], F.col(column))))
-    return frame.withColumns(encoded)
+        first, count = spans.get(column, (0, 0))
+        position = (F.col("indicator_no") - first + 1).cast("int").alias(f"_at_{column}")
+        own = levels.where(F.col("column_name") == column).select(F.col("level").alias(column), position)
+        located = lookup_join(located, own, [column])
+        zeros, ones = F.array_repeat(F.lit(0), count), F.array_repeat(F.lit(1), count)
+        encoded[output] = F.concat(*switch_on(zeros, ones, F.coalesce(f"_at_{column}", F.lit(0))))
+    return located.withColumns(encoded).select(*dict.fromkeys([*frame.columns, *encoded]))
 
 
 def unknown_levels(frame: DataFrame, training: DataFrame, columns: Sequence[str], day: str) -> DataFrame:

@@ -3,29 +3,46 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Collection, Iterable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scoreloom.functions.arrays import array_literal, position_of, switch_on
 from scoreloom.functions.numeric import filled, is_finite
 from scoreloom.operators.cleaning import CATEGORICAL_TYPES, NUMERIC_TYPES, columns_of_type
 
+# Up to this many levels of a column each get an expression. More are looked up in an array.
+SPELT_OUT_LEVELS = 32
+
 
 @dataclass(frozen=True)
 class Feature:
-    """One model input: a numeric column or the indicator of one of a column's levels, and its training scaler."""
+    """One model input: a numeric column or the indicator of one of a column's levels, and its training scaler.
+
+    A model that handles levels itself takes a column as it stands, marked ``is_text``. Its number is always 0.
+    """
 
     name: str
     column: str | None
     level: str | None = None
     mean: float = 0.0
     scale: float = 1.0
+    is_text: bool = False
+
+    def scaled(self, raw: float) -> float:
+        """What a value becomes."""
+        return (raw - self.mean) / self.scale
+
+    def text(self, kinds: Mapping[str, str]) -> Column:
+        """A text input. A missing column is null."""
+        return (F.col(self.column) if self.column in kinds else F.lit(None)).cast("string")
 
     def value(self, kinds: Mapping[str, str]) -> Column:
         """The scaled input, given the SQL types of a frame's columns. A missing value or column is 0 before scaling."""
-        zero, one = ((raw - self.mean) / self.scale for raw in (0.0, 1.0))
-        if self.column not in kinds:
+        zero, one = self.scaled(0.0), self.scaled(1.0)
+        if self.column not in kinds or self.is_text:
             return F.lit(zero)
         if self.level is not None:
             return F.when(F.equal_null(self.column, F.lit(self.level)), one).otherwise(zero)
@@ -48,25 +65,46 @@ class Signature:
         """The features' names."""
         return [feature.name for feature in self.features]
 
+    @property
+    def text_places(self) -> list[int]:
+        """Where the text inputs stand."""
+        return [place for place, feature in enumerate(self.features) if feature.is_text]
+
     def without_scaler(self) -> Signature:
         """The same inputs, taken as they come."""
-        return Signature(tuple(Feature(feature.name, feature.column, feature.level) for feature in self.features))
+        return Signature(tuple(replace(feature, mean=0.0, scale=1.0) for feature in self.features))
 
     def inputs(self, frame: DataFrame) -> list[Column]:
         """The inputs for a frame's rows. Nothing is learnt from it, so a row gives the same in any batch."""
         kinds = dict(frame.dtypes)
         return [feature.value(kinds) for feature in self.features]
 
+    def texts(self, frame: DataFrame) -> Column:
+        """The text inputs as an array."""
+        kinds = dict(frame.dtypes)
+        return F.array(*[feature.text(kinds) for feature in self.features if feature.is_text]).cast("array<string>")
+
     def prepare(self, frame: DataFrame) -> DataFrame:
-        """Add the inputs as the array ``features``."""
-        return frame.withColumn("features", F.array(*self.inputs(frame)).cast("array<double>"))
+        """Add the inputs as the array ``features``. The plan doesn't grow with the number of a column's levels."""
+        kinds, pieces, loose = dict(frame.dtypes), [], []
+        for column, run in groupby(self.features, lambda feature: feature.level is not None and feature.column):
+            run = list(run)
+            if column in kinds and len(run) > SPELT_OUT_LEVELS:
+                off, on = (array_literal([feature.scaled(raw) for feature in run], "double") for raw in (0.0, 1.0))
+                place = position_of(array_literal([feature.level for feature in run], "string"), F.col(column))
+                pieces, loose = [*pieces, F.array(*loose), *switch_on(off, on, place)], []
+            else:
+                loose += [feature.value(kinds) for feature in run]
+        features = F.concat(*pieces, F.array(*loose)) if pieces else F.array(*loose)
+        return frame.withColumn("features", features.cast("array<double>"))
 
 
 @dataclass(frozen=True)
 class FeatureSet:
     """Which columns of a table identify a row, are learnt and are learnt from.
 
-    ``derived`` makes the numeric inputs that aren't stored out of a record's fields.
+    ``derived`` makes the numeric inputs that aren't stored out of a record's fields. ``texts`` are the columns that
+    a model may take as they stand.
     """
 
     key: str
@@ -75,6 +113,7 @@ class FeatureSet:
     categorical: tuple[str, ...] = ()
     drop_first: bool = True
     derived: Callable[[Mapping[str, Column]], dict[str, Column]] = lambda fields: {}
+    texts: tuple[str, ...] = ()
 
     @classmethod
     def by_types(cls, frame: DataFrame, key: str, label: str, exclude: Collection[str] = ()) -> FeatureSet:
@@ -93,6 +132,8 @@ class FeatureSet:
 
     def feature(self, name: str, mean: float = 0.0, scale: float = 1.0) -> Feature:
         """The input that a stored feature name stands for. A name from no known column is always 0."""
+        if name in self.texts:
+            return Feature(name, name, is_text=True)
         column, level = (name if name in self.numeric else None), None
         for candidate in self.categorical:
             if column is None and name.startswith(f"{candidate}_"):

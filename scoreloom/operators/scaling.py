@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scoreloom.errors import MissingDataError
@@ -66,7 +66,7 @@ def apply_scalers(frame: DataFrame, scalers: DataFrame, features: FeatureSet, by
 
 
 def to_signature(scaler: DataFrame) -> Signature:
-    """One group's scaler as a signature. It has a row per feature, so ``MAX_LEVELS`` bounds what is fetched."""
+    """One group's scaler as a signature. What is fetched is as long as one prepared row."""
     rows = sorted(scaler.select(*_SCALER_COLUMNS).collect())
     if not rows:
         raise MissingDataError("there are no rows to fit a scaler on")
@@ -99,12 +99,9 @@ def feature_layout(names: Column) -> Column:
 def _fit_indicators(frame: DataFrame, features: FeatureSet, by: Sequence[str]) -> DataFrame:
     """An indicator's moments follow from its level's share, so no row has to be encoded to find them."""
     share = F.col("share")
-    place = Window.partitionBy(*by, F.col("level").isNull()).orderBy(
-        F.array_position(F.lit(list(features.categorical)), F.col("column_name")), "level"
-    )
     return fit_levels(frame, features.categorical, by, drop_first=features.drop_first).select(
         *by,
-        (F.row_number().over(place) + len(features.numeric) - 1).alias("feature_no"),
+        (F.col("indicator_no") + len(features.numeric)).cast("int").alias("feature_no"),
         indicator_name(F.col("column_name"), F.col("level")).alias("feature"),
         "column_name",
         "level",

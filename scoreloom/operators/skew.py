@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scoreloom.functions.draws import Draws
-from scoreloom.session import checkpoint, shuffle_partitions
+from scoreloom.session import shuffle_partitions
 
 # A share is the amount of rows that is worth moving to another task. The sample holds this many rows of each.
 SAMPLES_PER_SHARE = 32
@@ -24,14 +24,14 @@ def layout_sample(frame: DataFrame, by: Sequence[str] = ()) -> DataFrame | None:
     """About ``SAMPLES_PER_SHARE`` rows for each equal share of ``frame``, or None if it is too small to share.
 
     The number of shares follows the session's shuffle width and stops at ``MAX_SHARES``, so the sample doesn't
-    grow with the data. Equal rows count as one. Rows are picked by a hash of the columns ``by``, or of all, a filter
-    that Catalyst can push down to the scan.
+    grow with the data. Its rate comes from a sketch of the row count, in which equal rows count as one. Rows are picked
+    by a hash of the columns ``by``, or of all, a filter that Catalyst can push down to the scan.
     """
     draw = Draws(F.struct(*(by or frame.columns))).uniform("layout")
     rate = SAMPLES_PER_SHARE / MIN_SHARE_ROWS
-    pilot = checkpoint(frame.where(draw < rate).distinct())
-    shares = pilot.count() // SAMPLES_PER_SHARE
+    (pilot,) = frame.where(draw < rate).agg(F.approx_count_distinct(F.xxhash64(*frame.columns))).first()
+    shares = pilot // SAMPLES_PER_SHARE
     if shares < 2:
         return None
     wanted = min(shares, SHARES_PER_TASK * shuffle_partitions(frame.sparkSession), MAX_SHARES)
-    return pilot.where(draw < rate * wanted / shares)
+    return frame.where(draw < rate * wanted / shares).distinct()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from types import SimpleNamespace
 
 import pytest
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from scoreloom.errors import ScoreloomError
 from scoreloom.models.base import Dataset
 from scoreloom.models.linear import LeastSquares
+from scoreloom.operators import asof
 from scoreloom.operators.reports import roster_pages
 from scoreloom.operators.sampling import exact_split
 from scoreloom.operators.scaling import apply_scalers, fit_scalers
@@ -50,6 +52,15 @@ def test_plans_stay_in_the_jvm_and_shuffle_no_more_than_they_must(spark, odd_dir
     assert not any(node in plan_of(result) for node in ("EvalPython", "CartesianProduct", "NestedLoopJoin"))
 
 
+@pytest.mark.parametrize(("query", "expected"), [(feature_store.point_in_time_join, 4), (feature_store.rolling_user_features, 5)])
+def test_on_large_input_a_users_timeline_is_sliced_at_the_cost_of_small_shuffles(spark, odd_dir, small_shares, monkeypatch, query, expected):
+    monkeypatch.setattr(asof, "INLINE_HISTORY_ROWS", 0)
+    result = query(spark, odd_dir)
+    by_user = re.findall(r"hashpartitioning\(user_id[^)]*\)", plan_of(result))
+    # Only the slices' totals, one row each, are gathered by user alone.
+    assert sorted("_slice" in keys for keys in by_user) == [False, True] and shuffles(result) <= expected
+
+
 def test_splitting_and_scaling_do_not_shuffle_the_records(spark, odd_dir):
     records = CHURN.derive(read_table(spark, odd_dir, "customer_days"))
     split = exact_split(records, CHURN.key, by=["ds"])

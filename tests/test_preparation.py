@@ -6,22 +6,24 @@ from itertools import groupby
 
 import numpy as np
 import pytest
-from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from scoreloom.errors import MissingDataError, ValidationError
+from scoreloom.models.linear import LinearModel
 from scoreloom.operators import encoding
 from scoreloom.operators.cleaning import float32_features
 from scoreloom.operators.feature_set import FeatureSet
 from scoreloom.operators.sampling import exact_split, stable_split
+from scoreloom.operators.scaling import apply_scalers, fit_scalers, to_signature
 from scoreloom.operators.validation import check_training_sets
 from scoreloom.plans.preparation import load_scaler, prepare_days, split_then_scale, validate_days, write_split
 from scoreloom.presets import CHURN, LAB_MEASURES, LAB_NUMERIC, NON_TEXT_INPUTS, NUMBER_INPUTS, TEXT_INPUTS
 from scoreloom.queries import intake, preparation
+from scoreloom.session import checkpoint
 from scoreloom.sources.tables import read_table
 from tests import brute_force
 from tests.brute_force import column, read_rows
-from tests.helpers import files_under, json_lines, sorted_rows
+from tests.helpers import files_under, json_lines, plan_of, sorted_rows
 
 FIRST, SINGLE, LAST = date(2025, 3, 7), date(2025, 3, 8), date(2025, 4, 1)
 
@@ -164,12 +166,29 @@ def test_approximate_medians_keep_their_rank_error(spark, any_dir):
     assert list(column(result, "missing_count")) == list(missing)
 
 
-def test_a_column_with_too_many_levels_stops_the_encoding(spark, monkeypatch):
-    monkeypatch.setattr(encoding, "MAX_LEVELS", 10)
-    ids = spark.range(11).select(F.col("id").cast("string"))
-    assert encoding.vocabulary(ids, ["id"]).count() == 11
-    with pytest.raises(PySparkException, match="id has more than 10 levels"):
-        encoding.fit_levels(ids, ["id"], drop_first=True).collect()
+def test_any_number_of_levels_is_numbered_in_slices_and_encoded(spark, small_shares):
+    rows = spark.range(12_000).select("id", F.format_string("r%05d", "id").alias("region"))
+    levels = encoding.fit_levels(rows, ["region"], drop_first=True)
+    assert "hashpartitioning(_slice" in plan_of(levels)
+    for row in encoding.one_hot(rows.where("id IN (0, 1, 11999)"), levels, {"region": "flags"}).collect():
+        assert row.flags == [int(place == row.id) for place in range(1, 12_000)]
+
+
+def test_a_day_with_very_many_levels_is_prepared_and_changes_no_other(spark, odd_dir):
+    usual, day = CHURN.derive(read_table(spark, odd_dir, "customer_days")), date(2025, 5, 1)
+    crowded = spark.range(10_002).select(F.col("id").alias("record_id"), F.lit(day).alias("ds"))
+    records = usual.unionByName(crowded.withColumn("region", F.format_string("r%05d", "record_id")), allowMissingColumns=True)
+    scalers = checkpoint(fit_scalers(records, CHURN, ["ds"]))
+    others, alone = (sorted(own.where(F.col("ds") != day).collect()) for own in (scalers, fit_scalers(usual, CHURN, ["ds"])))
+    assert others == alone
+
+    one = records.where((F.col("ds") == day) & (F.col("record_id") == 5_000))
+    signature = to_signature(scalers.where(F.col("ds") == day))
+    expected = [0.0] * 12 + [10_001**0.5 if level == 5_000 else -(10_001**-0.5) for level in range(1, 10_002)]
+    for prepared in (apply_scalers(one, scalers, CHURN, ["ds"]), signature.prepare(one)):
+        np.testing.assert_allclose(prepared.first().features, expected)
+    model = LinearModel(signature, 0.5, tuple(map(float, range(len(expected)))))
+    assert model.score(one, "score").first().score == pytest.approx(0.5 + np.dot(model.weights, expected), abs=1e-6)
 
 
 def test_features_are_chosen_by_type_and_unknown_exclusions_are_ignored(spark, odd_dir):
