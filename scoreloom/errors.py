@@ -22,7 +22,7 @@ class UnloadableVersionError(MissingModelError):
 
 
 class ModelTooLargeError(ScoreloomError):
-    """The model that these settings would grow on these rows can't be held in memory."""
+    """A model file is too large to be sent to every executor."""
 
 
 class ValidationError(ScoreloomError):

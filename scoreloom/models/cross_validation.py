@@ -24,7 +24,7 @@ from scoreloom.session import checkpoint, run_together
 FOLDS = 5
 
 # Up to this many rows, all folds are fitted at once. Beyond it one fit keeps the cluster busy, and more of them would
-# only multiply the cached copies of the rows.
+# only multiply the stored copies of the rows.
 CONCURRENT_FOLD_ROWS = 5_000_000
 
 _FOLD_FITS = "fold int, _intercept double, _weights array<double>, fold_rmse double"

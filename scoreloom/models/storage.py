@@ -10,7 +10,7 @@ from scoreloom.errors import MissingModelError
 from scoreloom.models.base import Dataset, Model
 from scoreloom.models.imported import OnnxModel, SparkModel
 from scoreloom.models.linear import LinearModel
-from scoreloom.models.trees import BoostedModel, ForestModel
+from scoreloom.models.tree_model import TreeModel
 from scoreloom.operators.feature_set import Feature, Signature
 from scoreloom.operators.ranking import first_rows
 from scoreloom.sources import files
@@ -18,7 +18,7 @@ from scoreloom.sources.tables import write_snapshot
 
 EXAMPLE_ROWS = 5
 
-_FLAVORS = {kind.flavor: kind for kind in (LinearModel, ForestModel, BoostedModel, SparkModel, OnnxModel)}
+_FLAVORS = {kind.flavor: kind for kind in (LinearModel, TreeModel, SparkModel, OnnxModel)}
 
 
 def save_model(spark: SparkSession, model: Model, folder: str, examples: Dataset | None = None) -> None:

@@ -18,7 +18,8 @@ from scoreloom.models.base import Dataset, Model, Trainer
 from scoreloom.models.evaluation import split_metrics, with_errors
 from scoreloom.models.linear import INTERCEPT, LeastSquares, LinearModel
 from scoreloom.models.storage import load_model
-from scoreloom.models.trees import ForestModel, GradientBoosting, RandomForest
+from scoreloom.models.tree_model import TreeModel
+from scoreloom.models.trees import GradientBoosting, RandomForest
 from scoreloom.operators.feature_set import Signature
 from scoreloom.operators.ranking import first_rows
 from scoreloom.operators.sampling import TEST, TEST_SHARE, exact_split
@@ -111,7 +112,7 @@ def run_forest_experiment(
     return outcome
 
 
-def top_importances(spark: SparkSession, forest: ForestModel, count: int = TOP_FEATURES) -> DataFrame:
+def top_importances(spark: SparkSession, forest: TreeModel, count: int = TOP_FEATURES) -> DataFrame:
     """The features that matter most to a forest, ranked from 1 with ties going by name."""
     ranked = sorted(forest.importances().items(), key=lambda item: (-item[1], item[0]))[:count]
     rows = [

@@ -48,11 +48,6 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 
-def heap_bytes(spark: SparkSession) -> int:
-    """The memory of the application's own JVM, which holds every fitted model."""
-    return getattr(spark.sparkContext._jvm, "java.lang.Runtime").getRuntime().maxMemory()
-
-
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named in ``spark.checkpoint.dir``.
 

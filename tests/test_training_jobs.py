@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from scoreloom.errors import MissingDataError, MissingModelError, ValidationError
 from scoreloom.models.base import Dataset
 from scoreloom.models.linear import LeastSquares, LinearModel
-from scoreloom.models.trees import ForestModel, GradientBoosting, RandomForest
+from scoreloom.models.tree_model import TreeModel
+from scoreloom.models.trees import GradientBoosting, RandomForest
 from scoreloom.plans import experiments
 from scoreloom.plans.full_cycle import FullCycle
 from scoreloom.plans.preparation import prepare_days
@@ -66,13 +67,22 @@ def test_a_training_logs_its_runs_and_a_restart_adds_nothing(spark, prepared):
     assert train_and_register(prepared, DAY, {"again": LeastSquares()}, "another id").first().registered_version == 2
 
 
-def test_failed_candidates_are_skipped_and_a_winning_forest_scores_batches_and_requests(spark, prepared, odd_dir):
+def test_a_failed_candidate_stops_the_registration_and_a_retry_trains_only_it(prepared):
+    with pytest.raises(RuntimeError, match="always fails"):
+        train_and_register(prepared, DAY, {"forest": Failing(), "linear": LeastSquares()})
+    runs = prepared.registry.runs.select("run_name", "status")
+    assert sorted(runs.collect()) == [("forest", "FAILED"), ("linear", "FINISHED")] and prepared.registry.versions.isEmpty()
+
+    report = train_and_register(prepared, DAY, {"forest": SMALL_FOREST, "linear": Failing()}).collect()
+    assert all(row.test_rmse > 0 for row in report) and {row.registered_version for row in report} == {1, None}
     with pytest.raises(MissingModelError, match="no candidate"):
-        train_and_register(prepared, DAY, {"forest": Failing(), "other": Failing()})
-    forest, other = sorted_rows(train_and_register(prepared, DAY, {"forest": SMALL_FOREST, "other": Failing()}))
-    assert (forest.registered_version, other.test_rmse) == (1, None)
-    assert prepared.registry.runs.where("status = 'FINISHED'").first().params["n_estimators"] == "2"
-    assert isinstance(prepared.churn_model.by_tag().model, ForestModel)
+        train_and_register(prepared, DAY, {}, "without candidates")
+
+
+def test_a_winning_forest_scores_batches_and_requests(spark, prepared, odd_dir):
+    assert train_and_register(prepared, DAY, {"forest": SMALL_FOREST}).first().registered_version == 1
+    assert prepared.registry.runs.first().params["n_estimators"] == "2"
+    assert isinstance(prepared.churn_model.by_tag().model, TreeModel)
     assert score_days(prepared, DAY).where("risk_category IS NOT NULL").count() == 150
 
     requests = read_once(spark, odd_dir, "scoring_requests")
