@@ -2,9 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from scoreloom.functions.logic import all_of
+from scoreloom.operators.running import Total, running_totals
+from scoreloom.sources.tables import stored
+
+# One task reads a whole file of the first size in any case, and never one beyond the second.
+SMALL_FILE_BYTES = 16 << 20
+LARGE_FILE_BYTES = 512 << 20
+
+_QUOTED_VALUE = r'(?<![^,])"(?:[^"]++|"")*+"'
+
 # Quotes are doubled as in RFC 4180. Spark's own defaults would escape with backslashes and trim spaces.
 _DIALECT = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
@@ -31,12 +42,22 @@ def write_csv(frame: DataFrame, path: str, *, replace: bool = True) -> None:
     frame.write.mode("overwrite" if replace else "errorifexists").options(**WRITE_OPTIONS).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str, *, line_breaks: bool = True) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read CSV files whose header names the columns of ``schema``. A value of the wrong type is an error.
 
-    Pass ``line_breaks=False`` if no value holds one; a single large file is then read by many tasks.
+    Spark gives a file whose values may hold line breaks to one task. Where that would leave one task with too much, the
+    files are read by lines instead, and the lines of any record that spans several are put together again.
     """
-    return spark.read.schema(schema).options(**READ_OPTIONS).option("multiLine", line_breaks).csv(path)
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    reader = spark.read.schema(schema).options(**READ_OPTIONS)
+    largest, total = spark.read.format("binaryFile").load(path).agg(F.max("length"), F.sum("length")).first()
+    fair_share = (total or 0) / spark.sparkContext.defaultParallelism
+    if (largest or 0) <= min(max(fair_share, SMALL_FILE_BYTES), LARGE_FILE_BYTES):
+        return reader.csv(path)
+    lines = spark.read.text(path, lineSep="\n")
+    if lines.where(_toggles_quoting(F.col("value")) | F.rtrim("value", F.lit("\r")).contains("\r")).isEmpty():
+        return reader.option("multiLine", False).csv(path)
+    return _parse_records(_whole_records(lines), schema)
 
 
 def read_csv_by_header(spark: SparkSession, path: str, declared: str) -> DataFrame:
@@ -44,3 +65,41 @@ def read_csv_by_header(spark: SparkSession, path: str, declared: str) -> DataFra
     types = {field.name: field.dataType for field in StructType.fromDDL(declared)}
     header = spark.read.options(**READ_OPTIONS).csv(path).columns
     return read_csv(spark, path, StructType([StructField(name, types.get(name, StringType())) for name in header]))
+
+
+def _toggles_quoting(line: Column) -> Column:
+    return (F.length(line) - F.length(F.replace(line, F.lit('"')))) % 2 == 1
+
+
+def _whole_records(lines: DataFrame) -> DataFrame:
+    """Each ``record`` and whether it ``is_header``. A line ends one if the file has an even number of quotes so far."""
+    placed = lines.select(
+        F.xxhash64("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("place"),
+        "value",
+    )
+    toggles = _toggles_quoting(F.col("value"))
+    totals = {"line_no": Total(F.sum, F.lit(1)), "toggles": Total(F.sum, toggles.cast("int"))}
+    counted = running_totals(stored(placed, "csv-lines"), ["file"], ["block", "place"], totals)
+    is_part = toggles | (F.col("toggles") % 2 == 1)
+    joined = F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "value")))["value"], "\n")
+    broken = counted.where(is_part).groupBy("file", F.ceil(F.col("toggles") / 2))
+    mended = broken.agg(joined.alias("value"), F.min("line_no").alias("line_no")).select("value", "line_no")
+    records = counted.where(~is_part).select("value", "line_no").union(mended)
+    return records.select(F.rtrim("value", F.lit("\r")).alias("record"), (F.col("line_no") == 1).alias("is_header"))
+
+
+def _parse_records(records: DataFrame, schema: StructType) -> DataFrame:
+    record, options = F.col("record"), READ_OPTIONS | {"header": "false"}
+    as_text = StructType([StructField(name, StringType()) for name in schema.names])
+    header = F.from_csv(record, as_text.toDDL(), options)
+    names_match = all_of(F.lower(header[name]).eqNullSafe(name.lower()) for name in schema.names)
+    # A quote inside an unquoted value would glue records together, and all but the first would be lost.
+    is_one_record = ~record.contains("\n") | ~F.regexp_replace(record, _QUOTED_VALUE, "").contains("\n")
+    is_data = (
+        F.when(F.col("is_header"), F.assert_true(names_match, "a CSV header doesn't match the columns").isNotNull())
+        .when(is_one_record, record != "")
+        .otherwise(F.raise_error("a CSV value holds a quote but isn't quoted"))
+    )
+    return records.where(is_data).select(F.inline(F.array(F.from_csv(record, schema.toDDL(), options))))

@@ -97,6 +97,13 @@ class DatedTable:
             if earlier and files.exists(self.spark, earlier):
                 self._writer(local_frame(self.spark, [], self.schema)).save(self.folder(day))
 
+    def land(self, frame: DataFrame) -> None:
+        """Like :meth:`write`, for rows that come in no order of days, where each task would write a file for every day.
+
+        The rows are dealt out by day first. Adaptive execution gives small days to one task and splits a large one.
+        """
+        self.write(frame.hint("rebalance", self.date_column))
+
     def replace(self, frame: DataFrame, days: Sequence[date]) -> DataFrame:
         """Make ``frame`` the content of those days, and return it as stored. Some days may have no rows."""
         self.write(frame, days)

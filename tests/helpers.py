@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from contextlib import redirect_stdout
+from contextlib import contextmanager, redirect_stdout
 from io import StringIO
 from pathlib import Path
 
@@ -33,6 +33,18 @@ def sorted_rows(frame: DataFrame) -> list:
     return sorted(frame.collect(), key=lambda row: row[0])
 
 
+@contextmanager
+def setting(spark: SparkSession, values: dict[str, str]):
+    """Session settings that otherwise have their defaults, for the length of a ``with`` block."""
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in values:
+            spark.conf.unset(name)
+
+
 def plan_of(frame: DataFrame) -> str:
     with redirect_stdout(StringIO()) as text:
         frame.explain("formatted")

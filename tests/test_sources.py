@@ -1,6 +1,8 @@
 from __future__ import annotations
 
+import csv
 import math
+from collections import Counter
 from datetime import date, datetime
 from pathlib import Path
 
@@ -13,18 +15,26 @@ from scoreloom.errors import MissingDataError
 from scoreloom.operators.usage import category_features
 from scoreloom.plans import intake, usage
 from scoreloom.queries.intake import file_inventory
-from scoreloom.sources import synthetic
+from scoreloom.sources import csv_files, synthetic
 from scoreloom.sources.csv_files import read_csv, write_csv
 from scoreloom.sources.dated import DatedTable, date_range
 from scoreloom.sources.files import folder_inventory
 from scoreloom.sources.tables import read_table
 from scoreloom.sources.upsert import UpsertTable
 from tests.brute_force import read_rows
-from tests.helpers import files_under, frame_of, plan_of, sorted_rows
+from tests.helpers import files_under, frame_of, plan_of, setting, sorted_rows
 
 DAYS = date_range(date(2025, 3, 7), date(2025, 3, 10))
 
 
+@pytest.fixture
+def split_files(spark, small_shares, monkeypatch):
+    """Treat a file of a few kilobytes as too large for one task."""
+    monkeypatch.setattr(csv_files, "SMALL_FILE_BYTES", 0)
+    with setting(spark, {"spark.sql.files.maxPartitionBytes": "8k", "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield
+
+
 def dated_table(spark, tmp_path, **layout) -> DatedTable:
     """A table with one row on each of the first, second and fourth day."""
     table = DatedTable(spark, str(tmp_path / "a table"), "ds", "name string", **layout)
@@ -120,6 +130,36 @@ def test_csv_from_other_tools_is_read_and_a_wrong_header_is_refused(spark, tmp_p
         read_csv(spark, str(path), "y double, flag boolean, at timestamp_ntz").collect()
 
 
+@pytest.mark.parametrize("line_breaks", [True, False])
+def test_one_large_csv_file_is_read_by_several_tasks_without_loss(spark, tmp_path, split_files, line_breaks):
+    texts = ["plain", 'a,"b"', '"', " x ", "é", *(["two\nlines", 'a"\r\n"\n\n,1,x\n', "a\rb", "\n"] if line_breaks else [])]
+    rows = [(number, texts[number % len(texts)], texts[number // 7 % len(texts)]) for number in range(3_000)]
+    with open(tmp_path / "large.csv", "w", newline="") as file:
+        csv.writer(file).writerows([("id", "one", "other"), *rows])
+    read = read_csv(spark, str(tmp_path / "large.csv"), "id int, one string, other string")
+    found = sorted(read.withColumn("task", F.spark_partition_id()).collect())
+    assert [row[:3] for row in found] == rows and max(Counter(row.task for row in found).values()) < 1_000
+    with pytest.raises(Exception, match="header"):
+        read_csv(spark, str(tmp_path / "large.csv"), "id int, two string, other string").collect()
+
+
+def test_stray_quotes_in_a_large_file_are_an_error_and_not_a_loss(spark, tmp_path, split_files):
+    # The malformed file is made up for the test.
+    (tmp_path / "stray.csv").write_text('id,size\n1,5" disk\n2,none\n3,3" disk\n')
+    with pytest.raises(Exception, match="isn't quoted"):
+        read_csv(spark, str(tmp_path / "stray.csv"), "id int, size string").collect()
+
+
+def test_landing_gives_a_small_day_one_file_and_shares_out_a_large_one(spark, tmp_path):
+    offset = F.when(F.col("id") < 2_000, F.col("id") % 5 + 1).otherwise(0).cast("int")
+    rows = spark.range(60_000).repartition(8).select(F.xxhash64("id").alias("id"), F.date_add(F.lit(date(2025, 3, 1)), offset).alias("ds"))
+    table = DatedTable(spark, str(tmp_path), "ds", "id bigint")
+    with setting(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "200k"}):
+        table.land(rows)
+    large, *small = (len(files_under(table.folder(day))) for day in table.stored_days())
+    assert large > 2 and sorted(small)[:4] == [1] * 4 and table.read().count() == 60_000
+
+
 def test_upserts_give_the_same_table_before_and_after_a_snapshot(spark, tmp_path):
     table, expected = UpsertTable(spark, str(tmp_path), "key int, value int", ["key"], snapshot_every=3), {}
     assert table.read().isEmpty() and table.superseded() == []
