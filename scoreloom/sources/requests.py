@@ -6,6 +6,7 @@ as variants, because ``from_json`` would take the number 4 for the text "4" and
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -22,6 +23,9 @@ FAULTS_TYPE = "array<struct<record_pos: int, field: string, reason: string>>"
 TRUE_WORDS = ("true", "t", "yes", "y", "on", "1")
 FALSE_WORDS = ("false", "f", "no", "n", "off", "0")
 
+# No sender can know this, so none can make a body seem to end early.
+_END_MARK = secrets.token_hex(12)
+
 _JSON_NUMBER = r"\A-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d{1,4})?\z"
 
 
@@ -88,11 +92,14 @@ def _outer_rows(array: str) -> Column:
 
 def _with_raw_records(requests: DataFrame, fields: Mapping[str, str]) -> DataFrame:
     """Add ``_raw``: the records' fields as found, with null for an element that is no object or a body without any."""
+    # A repeated member name is valid JSON. Its last value counts.
+    requests.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", True)
     # The JSON reader stops after the first value. Making it read on to a second one exposes any trailing text.
-    documents = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(",0]")))
+    documents = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(f',{{"end": "{_END_MARK}"}}]')))
     record = ", ".join(f"{name}: {'variant' if kind == 'string' else 'string'}" for name, kind in fields.items())
-    shaped = F.try_variant_get(documents, "$", f"array<struct<{RECORDS_MEMBER}: array<struct<{record}>>>>")
-    records = F.when(F.size("_documents") == 2, F.get("_documents", 0)[RECORDS_MEMBER])
+    shaped = F.try_variant_get(documents, "$", f"array<struct<{RECORDS_MEMBER}: array<struct<{record}>>, end: string>>")
+    is_whole = (F.size("_documents") == 2) & (F.get("_documents", 1)["end"] == _END_MARK)
+    records = F.when(is_whole, F.get("_documents", 0)[RECORDS_MEMBER])
     return requests.withColumn("_documents", shaped).withColumn("_raw", records)
 
 
@@ -109,11 +116,12 @@ def _to_double(text: Column) -> Column:
 
 
 def _to_bigint(text: Column) -> Column:
-    exact = text.try_cast("decimal(38,18)")
-    whole = exact.try_cast("bigint")
-    is_whole = text.rlike(_JSON_NUMBER) & (exact == whole) & (text.try_cast("double") == whole)
-    plain = text.try_cast("bigint")
-    return F.when(plain.cast("string") == text, plain).when(is_whole, whole)
+    # A number is whole if its exponent moves the point past its last digit other than 0. No cast can round that away.
+    before, after, exponent = (F.regexp_extract(text, r"(\d+)\.?(\d*)[eE]?(.*)", group) for group in (1, 2, 3))
+    digits = F.length(F.rtrim(F.concat(before, after), F.lit("0")))
+    is_whole = (digits == 0) | (digits <= F.length(before) + F.coalesce(exponent.try_cast("int"), F.lit(0)))
+    plain, spelt_out = text.try_cast("bigint"), text.try_cast("decimal(38,0)").try_cast("bigint")
+    return F.when(plain.cast("string") == text, plain).when(text.rlike(_JSON_NUMBER) & is_whole, spelt_out)
 
 
 def _to_boolean(text: Column) -> Column:
