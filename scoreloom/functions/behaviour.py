@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,23 +26,18 @@ def spend_per_transaction(
     return smoothed_ratio(spend, transactions)
 
 
-def avg_product_value() -> Column:
-    """Last month's spend over the customer's products plus one."""
-    return smoothed_ratio("total_spend_last_30d", "num_products")
-
-
-def engagement_score() -> Column:
+def engagement_score(has_app: Column, email_opens: Column) -> Column:
     """0 to 5 points for using the app and opening emails; null if either is unknown."""
-    opened = clip(F.col("email_opens_last_30d") / FULL_EMAIL_OPENS, 0.0, 1.0)
-    return F.col("has_mobile_app").cast("double") * APP_POINTS + opened * EMAIL_POINTS
+    return has_app.cast("double") * APP_POINTS + clip(email_opens / FULL_EMAIL_OPENS, 0.0, 1.0) * EMAIL_POINTS
 
 
-def behaviour_columns() -> dict[str, Column]:
-    """All behaviour features by name."""
+def behaviour_columns(field: Callable[[str], Column] = F.col) -> dict[str, Column]:
+    """All behaviour features by name. ``field`` gives the record's field of a name."""
+    spend, email_opens = field("total_spend_last_30d"), field("email_opens_last_30d")
     return {
-        "spend_per_transaction": spend_per_transaction(),
-        "avg_product_value": avg_product_value(),
-        "engagement_score": engagement_score(),
-        "high_support_tickets": flag(F.col("support_tickets_last_90d") > MANY_TICKETS),
-        "low_engagement": flag(F.col("email_opens_last_30d") < FEW_EMAIL_OPENS),
+        "spend_per_transaction": spend_per_transaction(spend, field("num_transactions_last_30d")),
+        "avg_product_value": smoothed_ratio(spend, field("num_products")),
+        "engagement_score": engagement_score(field("has_mobile_app"), email_opens),
+        "high_support_tickets": flag(field("support_tickets_last_90d") > MANY_TICKETS),
+        "low_engagement": flag(email_opens < FEW_EMAIL_OPENS),
     }

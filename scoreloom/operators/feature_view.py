@@ -37,10 +37,10 @@ class FeatureView:
         columns = {self.entity: self.entity_type, self.revision: "bigint", self.timestamp: "timestamp_ntz"}
         return ", ".join(f"{name} {kind}" for name, kind in {**columns, **self.features}.items())
 
-    def newest(self, rows: DataFrame) -> DataFrame:
-        """Each entity's newest row, however old it is."""
-        own = rows.select(self.entity, self.revision, self.timestamp, *self.features)
-        return greatest_per_key(own, [self.entity], [self.timestamp, self.revision])
+    def newest(self, rows: DataFrame, *then_by: str) -> DataFrame:
+        """Each entity's newest row, however old it is. Further columns may decide between equal revisions."""
+        own = rows.select(self.entity, self.revision, self.timestamp, *self.features, *then_by)
+        return greatest_per_key(own, [self.entity], [self.timestamp, self.revision, *then_by]).drop(*then_by)
 
     def lookup(self, keys: DataFrame, newest: DataFrame, features: Sequence[str]) -> DataFrame:
         """Chosen features from the ``newest`` rows for each distinct key, with nulls where none is ``found``."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -9,16 +10,17 @@ from pyspark.sql import functions as F
 
 from scoreloom.functions.dates import time_literal
 from scoreloom.functions.logic import all_present
-from scoreloom.functions.numeric import filled, finite
+from scoreloom.functions.numeric import add_all, filled, finite
 from scoreloom.operators.running import Total, running_totals
 
 PURCHASE, LOGIN = "purchase", "login"
 ROLLING_WINDOW = timedelta(days=7)
 
-# Amounts below the limit are summed as decimals, so one that leaves the rolling window cancels exactly. Larger ones
-# are summed apart, and that sum counts only while the window holds any.
+# Amounts are summed as decimals, so one that leaves the rolling window cancels exactly. Those beyond the limit fall
+# into bands of size, each with a sum of its own in a unit that suits it.
 _EXACT_TYPE = "decimal(28,10)"
-_EXACT_LIMIT = 1e15
+_EXACT_LIMIT = 2.0**50
+_BAND_BITS = 25
 
 # What an activity does to the rolling totals at a point of the timeline, as the sign of its contribution.
 _ENTER, _LEAVE, _READ = 1, -1, 0
@@ -86,9 +88,11 @@ def daily_purchase_stats(activity: DataFrame, last_day: date, first_day: date |
     )
 
 
-def rolling_features(activity: DataFrame, window: timedelta = ROLLING_WINDOW) -> DataFrame:
+def rolling_features(activity: DataFrame, window: timedelta = ROLLING_WINDOW, carried: Sequence[str] = ("activity_id",)) -> DataFrame:
     """At the moment of each activity: the user's purchases within ``window``, and the days since their last login.
 
+    ``carried`` names the activity's columns to return with them.
+
     A sliding frame would rescan the window for every row. Instead a purchase is added to running totals at its
     time and taken out again when it expires, and each activity reads the totals after all changes of its instant.
     """
@@ -107,25 +111,36 @@ def rolling_features(activity: DataFrame, window: timedelta = ROLLING_WINDOW) ->
             }
         )
     )
+    units = {band: 2.0 ** (_BAND_BITS * band) for band in _bands_in_use(activity)}
+    in_units = {band: F.when(_band(amount) == band, sign * amount / unit) for band, unit in units.items()}
     totals = {
         "_purchases": Total(F.sum, F.when(changes_purchases, sign)),
         "_amounts": Total(F.sum, F.when(amount.isNotNull(), sign)),
-        "_sum": Total(F.sum, F.when(F.abs(amount) < _EXACT_LIMIT, sign * amount).cast(_EXACT_TYPE)),
-        "_huge_amounts": Total(F.sum, F.when(F.abs(amount) >= _EXACT_LIMIT, sign)),
-        "_huge_sum": Total(F.sum, F.when(F.abs(amount) >= _EXACT_LIMIT, sign * amount)),
+        **{f"_sum_{band}": Total(F.sum, value.cast(_EXACT_TYPE)) for band, value in in_units.items()},
         "_last_login": Total(F.max, F.when((kind == LOGIN) & (sign == _ENTER), time)),
     }
     order = ["_time", "_is_read", "activity_id"]
     readings = running_totals(timeline, ["user_id"], order, totals, sample_by=["activity_id"]).where("_is_read")
 
-    total = filled("_sum") + filled(F.when(F.col("_huge_amounts") > 0, F.col("_huge_sum")))
+    mean = add_all(F.try_divide(filled(f"_sum_{band}"), "_amounts") * unit for band, unit in units.items())
     return readings.select(
-        "activity_id",
+        *carried,
         F.coalesce("_purchases", F.lit(0)).alias(f"transaction_count_{window.days}d"),
-        F.try_divide(total, "_amounts").alias("avg_transaction_amount"),
+        mean.alias("avg_transaction_amount"),
         F.extract(F.lit("DAY"), F.col("_time") - F.col("_last_login")).cast("bigint").alias("last_login_days_ago"),
     )
 
 
+def _band(amount: Column) -> Column:
+    return F.when(F.abs(amount) >= _EXACT_LIMIT, F.floor(F.log2(F.abs(amount)) / _BAND_BITS) - 1).otherwise(0)
+
+
+def _bands_in_use(activity: DataFrame) -> list[int]:
+    """There are 40 at most, and nearly always just the first."""
+    amount = F.col("amount")
+    huge = activity.where((amount >= _EXACT_LIMIT) | (amount <= -_EXACT_LIMIT))
+    return sorted({0, *huge.agg(F.collect_set(_band(finite(amount)))).first()[0]})
+
+
 def _days_between(start: Column, end: Column) -> Column:
     return F.datediff(end.cast("date"), start.cast("date")).cast("bigint")

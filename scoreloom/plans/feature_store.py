@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
@@ -14,8 +15,8 @@ from scoreloom.lake import Lake
 from scoreloom.models.base import Dataset
 from scoreloom.operators.feature_set import Signature
 from scoreloom.operators.feature_view import FeatureView
-from scoreloom.operators.user_features import daily_purchase_stats, purchase_stats, purchases
-from scoreloom.presets import USER_STATS
+from scoreloom.operators.user_features import daily_purchase_stats, purchase_stats, purchases, rolling_features
+from scoreloom.presets import ROLLING_FEATURES, USER_STATS
 from scoreloom.sources import files
 from scoreloom.sources.tables import write_snapshot
 
@@ -37,35 +38,51 @@ def backfill_user_stats(lake: Lake, activity: DataFrame, last: date, first: date
     return history.read(history.stored_days(first, last)).drop("stat_date")
 
 
-def materialize(lake: Lake, view: FeatureView, source: str, start: datetime, end: datetime) -> None:
-    """Merge the view's rows from ``start`` to just before ``end`` into its online table, and record the range.
+def publish_rolling_features(lake: Lake, activity: DataFrame) -> str:
+    """Store the rolling view's row for every user and time of activity, in place of earlier ones. Return their path."""
+    view, path = ROLLING_FEATURES, lake.path("features/rolling")
+    rows = rolling_features(activity, carried=[view.entity, "ts"]).distinct().withColumnRenamed("ts", view.timestamp)
+    write_snapshot(rows.withColumn(view.revision, F.lit(0).cast("bigint")), path)
+    return path
 
-    Ranges may be loaded in any order and more than once.
+
+def materialize(
+    lake: Lake, view: FeatureView, source: str, start: datetime | None = None, end: datetime | None = None
+) -> None:
+    """Merge the view's rows from ``start`` to just before ``end``, or without that limit, into its online table.
+
+    Ranges may be loaded in any order. Loading one again picks up its late and corrected rows.
     """
-    time = F.col(view.timestamp)
-    rows = lake.spark.read.schema(view.schema).parquet(source)
-    lake.online_table(view).upsert(view.newest(rows.where((time >= time_literal(start)) & (time < time_literal(end)))))
-    files.write_bytes(lake.spark, f"{_ranges_folder(lake, view)}/{start:{_TIME_IN_NAME}}-{end:{_TIME_IN_NAME}}")
+    time, rows = F.col(view.timestamp), lake.spark.read.schema(view.schema).parquet(source)
+    rows = rows if start is None else rows.where(time >= time_literal(start))
+    rows = rows if end is None else rows.where(time < time_literal(end))
+    lake.online_table(view).upsert(view.newest(rows))
 
 
 def materialize_in_steps(
     lake: Lake, view: FeatureView, source: str, start: datetime, end: datetime, step: timedelta = MATERIALIZE_STEP
 ) -> None:
-    """Load a long range piece by piece, going on after the pieces that an earlier call has finished."""
+    """Load a long range piece by piece.
+
+    If the last load of this very range was stopped, go on after its finished pieces. Otherwise load all of it, again if
+    need be, since rows may have come late.
+    """
     if step <= timedelta(0):
         raise ValueError("the step must be positive")
-    for done_from, done_until in finished_ranges(lake, view):
-        if done_from <= start < done_until:
-            start = done_until
+    loads = lake.path(f"online/{view.name}/loads/{start:{_TIME_IN_NAME}}-{end:{_TIME_IN_NAME}}")
+    completed = len(files.matching(lake.spark, loads, f"*/{end:{_TIME_IN_NAME}}"))
+    for reached in files.matching(lake.spark, f"{loads}/{completed}", "[0-9]*")[-1:]:
+        start = datetime.strptime(reached, _TIME_IN_NAME)
     while start < end:
-        materialize(lake, view, source, start, min(start + step, end))
-        start += step
+        until = min(start + step, end)
+        materialize(lake, view, source, start, until)
+        files.write_bytes(lake.spark, f"{loads}/{completed}/{until:{_TIME_IN_NAME}}")
+        start = until
 
 
-def finished_ranges(lake: Lake, view: FeatureView) -> list[tuple[datetime, datetime]]:
-    """The ranges that are in a view's online table, by their start."""
-    names = files.matching(lake.spark, _ranges_folder(lake, view), "[0-9]*")
-    return [tuple(datetime.strptime(time, _TIME_IN_NAME) for time in name.split("-")) for name in names]
+def look_up(lake: Lake, view: FeatureView, keys: DataFrame, features: Sequence[str] | None = None) -> DataFrame:
+    """The chosen features, or all, of each distinct key, from the view's stored online table alone."""
+    return view.lookup(keys, lake.online_table(view).read(), list(view.features) if features is None else features)
 
 
 def purchase_training_set(lake: Lake, activity: DataFrame, stats: DataFrame) -> Dataset:
@@ -77,7 +94,3 @@ def purchase_training_set(lake: Lake, activity: DataFrame, stats: DataFrame) ->
     complete = joined.where(all_of(map(is_finite, ["amount", *USER_STATS.features])))
     stored = write_snapshot(complete, lake.path("features/purchase_training_set"))
     return Dataset.of(stored, "activity_id", "amount", Signature.of_columns(USER_STATS.features))
-
-
-def _ranges_folder(lake: Lake, view: FeatureView) -> str:
-    return lake.path(f"online/{view.name}/finished_ranges")

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from scoreloom.functions.behaviour import spend_per_transaction
+from scoreloom.functions.behaviour import behaviour_columns, spend_per_transaction
 from scoreloom.functions.dates import calendar_columns
 from scoreloom.operators.feature_set import FeatureSet
 from scoreloom.operators.feature_view import FeatureView
@@ -45,6 +46,11 @@ def _derive_churn_inputs(fields: Mapping[str, Column]) -> dict[str, Column]:
     return {"hour": F.hour(time), "spend_per_transaction": spend_per_transaction(spend, transactions)}
 
 
+def _derive_all_inputs(fields: Mapping[str, Column]) -> dict[str, Column]:
+    calendar = calendar_columns(fields.get("ts", F.lit(None).cast("timestamp_ntz")))
+    return calendar | behaviour_columns(lambda name: fields.get(name, F.lit(None).cast("double")))
+
+
 CHURN = FeatureSet(
     key="record_id",
     label="churn_probability",
@@ -53,6 +59,18 @@ CHURN = FeatureSet(
     derived=_derive_churn_inputs,
 )
 
+# All that a churn model from elsewhere may ask for: seven more derived inputs, and the texts as they stand.
+CHURN_OFFERED = replace(
+    CHURN,
+    numeric=(
+        *CHURN.numeric,
+        *("day_of_week", "is_weekend", "is_business_hours"),
+        *("avg_product_value", "engagement_score", "high_support_tickets", "low_engagement"),
+    ),
+    derived=_derive_all_inputs,
+    texts=TEXT_INPUTS,
+)
+
 LAB_NUMERIC = FeatureSet(key="sample_id", label="target", numeric=LAB_MEASURES)
 
 LAB_MIXED = FeatureSet(
@@ -71,3 +89,11 @@ USER_STATS = FeatureView(
     features={"total_purchases": "bigint", "avg_purchase_value": "float", "days_since_last_purchase": "bigint"},
     ttl=timedelta(days=1),
 )
+
+ROLLING_FEATURES = FeatureView(
+    name="rolling_features",
+    entity="user_id",
+    revision="revision",
+    features={"transaction_count_7d": "bigint", "avg_transaction_amount": "double", "last_login_days_ago": "bigint"},
+    ttl=timedelta(days=7),
+)

@@ -13,7 +13,7 @@ from scoreloom.models.linear import LeastSquares
 from scoreloom.operators.user_features import rolling_features
 from scoreloom.plans import feature_store
 from scoreloom.plans.experiments import coefficient_table
-from scoreloom.presets import USER_STATS
+from scoreloom.presets import ROLLING_FEATURES, USER_STATS
 from scoreloom.queries import shared_sql as sql
 from scoreloom.sources.tables import read_once, read_table, table_path
 
@@ -37,9 +37,10 @@ QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY event_timestamp DESC, s
 
 
 def online_feature_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current purchase count and mean value of every user who was active."""
-    keys, newest = read_table(spark, data_dir, "user_activity"), USER_STATS.newest(_stats(spark, data_dir))
-    return USER_STATS.lookup(keys, newest, ["total_purchases", "avg_purchase_value"])
+    """The current purchase count and mean value of every user who was active, from the stored online table."""
+    lake, keys = Lake.scratch(spark), read_table(spark, data_dir, "user_activity")
+    feature_store.materialize(lake, USER_STATS, table_path(data_dir, "user_stats"))
+    return feature_store.look_up(lake, USER_STATS, keys, ["total_purchases", "avg_purchase_value"])
 
 
 ONLINE_FEATURE_LOOKUP_SQL = f"""
@@ -126,6 +127,29 @@ WINDOW past AS (PARTITION BY user_id ORDER BY ts),
 """
 
 
+def serve_rolling_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compute the seven-day view from raw activity, load it into its online table and look up every known user there."""
+    lake = Lake.scratch(spark)
+    source = feature_store.publish_rolling_features(lake, read_once(spark, data_dir, "user_activity"))
+    feature_store.materialize(lake, ROLLING_FEATURES, source)
+    keys = read_table(spark, data_dir, "user_activity").select("user_id").union(_stats(spark, data_dir).select("user_id"))
+    return feature_store.look_up(lake, ROLLING_FEATURES, keys)
+
+
+SERVE_ROLLING_FEATURES_SQL = f"""
+WITH seen AS (SELECT *, max(ts) OVER (PARTITION BY user_id) AS latest FROM {sql.ACTIVITY}),
+marked AS (SELECT *, activity_type = 'purchase' AND ts > latest - INTERVAL 168 HOUR AS counts FROM seen),
+online AS (
+    SELECT user_id, latest AS event_timestamp, count(*) FILTER (counts) AS transaction_count_7d,
+        avg({sql.finite("amount")}) FILTER (counts) AS avg_transaction_amount,
+        (epoch_us(latest) - epoch_us(max(ts) FILTER (activity_type = 'login'))) // 86400000000 AS last_login_days_ago
+    FROM marked GROUP BY user_id, latest)
+SELECT user_id, event_timestamp IS NOT NULL AS found, online.* EXCLUDE (user_id)
+FROM (SELECT user_id FROM user_activity WHERE user_id IS NOT NULL UNION SELECT user_id FROM user_stats)
+LEFT JOIN online USING (user_id)
+"""
+
+
 def point_in_time_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coefficients of a linear model of purchase amounts, learnt from the features valid at each purchase."""
     activity = read_once(spark, data_dir, "user_activity")

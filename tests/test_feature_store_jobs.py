@@ -4,12 +4,14 @@ from datetime import date, datetime, timedelta
 
 import pytest
 
+from scoreloom.operators.user_features import rolling_features
 from scoreloom.plans import feature_store
-from scoreloom.presets import USER_STATS
+from scoreloom.presets import ROLLING_FEATURES, USER_STATS
 from scoreloom.queries.feature_store import ONLINE_FEATURES_SQL
 from scoreloom.sources.tables import read_once, table_path
 from tests.comparison import assert_matches_sql
-from tests.helpers import files_under
+from tests.helpers import files_under, sorted_rows, table_of
+from tests.odd_tables import rows_of, write_table
 
 EDGES = [datetime(2025, 3, day) for day in (1, 11, 21, 31)]
 RANGES = list(zip(EDGES, EDGES[1:]))
@@ -21,12 +23,47 @@ def test_ranges_may_be_loaded_backwards_and_twice(lake, odd_dir):
     assert_matches_sql(lake.online_table(USER_STATS).read(), ONLINE_FEATURES_SQL, odd_dir)
 
 
-def test_loading_resumes_after_the_last_finished_range(lake, odd_dir):
-    source, step = table_path(odd_dir, "user_stats"), timedelta(days=10)
-    for end in (EDGES[1], EDGES[3], EDGES[3]):
-        feature_store.materialize_in_steps(lake, USER_STATS, source, EDGES[0], end, step)
-    assert feature_store.finished_ranges(lake, USER_STATS) == RANGES
-    assert lake.online_table(USER_STATS).changes.numbers() == [0, 1, 2]
+def test_a_stopped_load_resumes_and_a_new_one_picks_up_a_late_correction(lake, odd_dir, tmp_path, monkeypatch):
+    source, online, whole_step = table_path(odd_dir, "user_stats"), lake.online_table(USER_STATS), feature_store.materialize
+
+    def stop_at_the_last(lake, view, source, start, end):
+        if end == EDGES[3]:
+            raise InterruptedError
+        whole_step(lake, view, source, start, end)
+
+    def load(source):
+        feature_store.materialize_in_steps(lake, USER_STATS, source, EDGES[0], EDGES[3], timedelta(days=10))
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(feature_store, "materialize", stop_at_the_last)
+        load(source)
+    load(source)
+    assert online.changes.numbers() == [0, 1, 2]
+    assert_matches_sql(online.read(), ONLINE_FEATURES_SQL, odd_dir)
+
+    correction = online.read().first().asDict() | {"stat_id": 10**6, "total_purchases": 777}
+    write_table(tmp_path, "user_stats", [*rows_of("user_stats"), correction])
+    load(table_path(tmp_path, "user_stats"))
+    assert online.read().where("total_purchases = 777").count() == 1
+
+
+def test_late_activity_corrects_the_served_rolling_features(spark, lake):
+    purchase = {"activity_id": 1, "user_id": 5, "ts": EDGES[1], "activity_type": "purchase", "amount": 10.0}
+    late = purchase | {"activity_id": 2, "ts": EDGES[1] - timedelta(days=1), "amount": 0.0}
+    for rows, expected in [([purchase], (1, 10.0)), ([purchase, late], (2, 5.0)), ([late], (2, 5.0))]:
+        activity = table_of(spark, "user_activity", rows)
+        feature_store.materialize(lake, ROLLING_FEATURES, feature_store.publish_rolling_features(lake, activity))
+        assert feature_store.look_up(lake, ROLLING_FEATURES, activity).collect() == [(5, True, EDGES[1], *expected, None)]
+
+
+def test_a_huge_amount_leaves_no_trace_when_it_expires(spark):
+    amounts = {0: 1e300, 3: 2e15, 8: None, 9: 0.25, 11: None, 20: 1.7e308, 21: 1.7e308, 30: -(2.0**50)}
+    rows = [
+        {"activity_id": day, "user_id": 1, "ts": EDGES[0] + timedelta(days=day), "activity_type": "purchase", "amount": amount}
+        for day, amount in amounts.items()
+    ]
+    means = [row.avg_transaction_amount for row in sorted_rows(rolling_features(table_of(spark, "user_activity", rows)))]
+    assert means == pytest.approx([1e300, 5e299, 2e15, 1e15 + 0.125, 0.25, 1.7e308, 1.7e308, -(2.0**50)], rel=1e-15)
 
 
 def test_an_unknown_feature_cannot_be_looked_up(lake):
