@@ -7,16 +7,19 @@ import importlib
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame
 
 from scoreloom.errors import ScoreloomError
 from scoreloom.lake import Lake
+from scoreloom.models.imported import import_model
 from scoreloom.plans import experiments, feature_store, intake, monitoring, preparation, scoring, training, usage
+from scoreloom.plans.backtest import rank_versions
 from scoreloom.plans.full_cycle import FullCycle
-from scoreloom.plans.requests import answer_requests
-from scoreloom.presets import CHURN_MODEL, USER_STATS
+from scoreloom.plans.requests import answer_by_stage, answer_requests
+from scoreloom.presets import CHURN_MODEL, CHURN_OFFERED, ROLLING_FEATURES, USER_STATS
 from scoreloom.session import build_session
 from scoreloom.sources import synthetic
 from scoreloom.sources.csv_files import write_csv
@@ -26,7 +29,9 @@ from scoreloom.sources.schemas import DELIVERY_IDS, TABLES
 from scoreloom.sources.usage_lines import format_lines
 from scoreloom.streaming import features, serving
 from scoreloom.streaming.feed import Feed
+from scoreloom.tracking.registry import Run, run_id_for
 from scoreloom.tracking.runs import newest_runs
+from scoreloom.tracking.tree_imports import IMPORT_TAG, read_ensembles, register_ensembles
 from scoreloom.tracking.versions import STAGES, with_stages
 
 Arguments = argparse.Namespace
@@ -34,6 +39,8 @@ Job = Callable[[Lake, Arguments], DataFrame | None]
 
 FALLBACKS = {"previous-day": intake.previous_day, "invented": intake.invented_customers}
 
+VIEWS = {view.name: view for view in (USER_STATS, ROLLING_FEATURES)}
+
 STREAMS = {
     "customers": lambda lake, feed: [features.follow_customers(lake, feed)],
     "requests": lambda lake, feed: [serving.follow_requests(lake, feed)],
@@ -54,7 +61,7 @@ def generate(lake: Lake, args: Arguments) -> None:
 def land(lake: Lake, args: Arguments) -> None:
     """Store customer records or usage lines in their dated folders, replacing the days that they cover."""
     table = {"customer_days": lake.raw_customers, "usage_csv_lines": lake.usage_files}[args.table]
-    table.write(_read(lake, args.table, args.source))
+    table.land(_read(lake, args.table, args.source))
 
 
 def screen(lake: Lake, args: Arguments) -> DataFrame:
@@ -91,7 +98,35 @@ def score_file(lake: Lake, args: Arguments) -> None:
 
 def answer(lake: Lake, args: Arguments) -> DataFrame:
     """Answer logged scoring requests in bulk."""
-    return answer_requests(lake, _read(lake, "scoring_requests", args.source)).groupBy("status").count()
+    requests = _read(lake, "scoring_requests", args.source)
+    if args.by_stage:
+        return answer_by_stage(lake, replace(lake.churn_model, name=args.by_stage), requests).groupBy("status").count()
+    return answer_requests(lake, requests).groupBy("status").count()
+
+
+def register_model(lake: Lake, args: Arguments) -> DataFrame:
+    """Register a Spark ML folder or an ONNX file from elsewhere as the churn model's next version."""
+    model = import_model(lake.spark, args.source, CHURN_OFFERED, args.inputs)
+    tags = {"model_type": model.flavor, "data_date": args.data_date, IMPORT_TAG: args.source}
+    run = Run(CHURN_MODEL, "import", run_id_for(CHURN_MODEL, args.source, str(args.data_date)), tags=tags)
+    if not lake.registry.logged([run.run_id]):
+        lake.registry.log_model(run, model)
+        lake.registry.log_run(run)
+    lake.registry.register_run(CHURN_MODEL, run, tags)
+    return versions(lake, args)
+
+
+def register_trees(lake: Lake, args: Arguments) -> DataFrame:
+    """Register the usable ensembles in a folder of tree tables as the churn model's next versions."""
+    register_ensembles(lake.registry, CHURN_MODEL, read_ensembles(lake.spark, args.source, CHURN_OFFERED))
+    return versions(lake, args)
+
+
+def backtest(lake: Lake, args: Arguments) -> DataFrame:
+    """Rank all loadable versions of the churn model by their error on landed days."""
+    model, raw = lake.churn_model, lake.raw_customers
+    models = model.load_all([row.model_version for row in model.usable_versions().select("model_version").collect()])
+    return rank_versions(raw.read(raw.run_dates(args.date, args.until)), model.offered, models).orderBy("ds", "rmse_rank")
 
 
 def cycle(lake: Lake, args: Arguments) -> DataFrame:
@@ -131,9 +166,21 @@ def user_features(lake: Lake, args: Arguments) -> DataFrame:
 
 
 def materialize(lake: Lake, args: Arguments) -> DataFrame:
-    """Load a time range of the user feature view into its online table, skipping what is loaded."""
-    feature_store.materialize_in_steps(lake, USER_STATS, args.source, args.start, args.end)
-    return lake.online_table(USER_STATS).read()
+    """Load a time range of a feature view into its online table. A load that was stopped goes on where it was."""
+    feature_store.materialize_in_steps(lake, VIEWS[args.view], args.source, args.start, args.end)
+    return lake.online_table(VIEWS[args.view]).read()
+
+
+def rolling_features(lake: Lake, args: Arguments) -> DataFrame:
+    """Compute the seven-day features from raw activity, and load all of them into their online table."""
+    source = feature_store.publish_rolling_features(lake, _read(lake, "user_activity", args.source))
+    feature_store.materialize(lake, ROLLING_FEATURES, source)
+    return lake.online_table(ROLLING_FEATURES).read()
+
+
+def look_up(lake: Lake, args: Arguments) -> DataFrame:
+    """Fetch the current features of some users from an online table."""
+    return feature_store.look_up(lake, VIEWS[args.view], lake.spark.read.parquet(args.source), args.features)
 
 
 def report(lake: Lake, args: Arguments) -> DataFrame:
@@ -215,15 +262,26 @@ def build_parser() -> argparse.ArgumentParser:
     sub = command(score_file, source="CSV file or folder")
     sub.add_argument("output", help="a new folder for the scored CSV")
     sub.add_argument("--version", type=int, help="default: the highest")
-    command(answer, source="Parquet scoring requests")
+    sub = command(answer, source="Parquet scoring requests")
+    sub.add_argument("--by-stage", nargs="?", const=CHURN_MODEL, metavar="MODEL", help="serve by this model's stages")
+    sub = command(register_model, source="Spark ML folder or .onnx file")
+    sub.add_argument("data_date", type=date.fromisoformat, help="the date of its training data")
+    sub.add_argument("--inputs", nargs="+", help="in order, for a model that takes one vector")
+    command(register_trees, source="folder of tree_models, tree_inputs and tree_nodes")
+    command(backtest, dates=True)
     command(cycle).add_argument("cycle_id")
     command(experiment, source="Parquet samples").add_argument("model", choices=["linear", "forest"])
     command(self_check).add_argument("--rows", type=int, default=1000)
     command(usage_features, dates=True)
     command(user_features, source="Parquet user activity", dates=True)
-    sub = command(materialize, source="Parquet rows of the user feature view")
+    sub = command(materialize, source="Parquet rows of the feature view")
     sub.add_argument("start", type=datetime.fromisoformat)
     sub.add_argument("end", type=datetime.fromisoformat, help="not included")
+    sub.add_argument("--view", choices=VIEWS, default=USER_STATS.name)
+    command(rolling_features, source="Parquet user activity")
+    sub = command(look_up, source="Parquet rows with a user_id")
+    sub.add_argument("--view", choices=VIEWS, default=USER_STATS.name)
+    sub.add_argument("--features", nargs="+", help="default: all")
     command(report, source="Parquet prediction log")
     sub = command(follow, source="folder in which Parquet files arrive")
     sub.add_argument("stream", choices=STREAMS)

@@ -6,12 +6,12 @@ from pyspark.sql import SparkSession
 
 from scoreloom.operators.feature_view import FeatureView
 from scoreloom.operators.scaling import SCALER_SCHEMA
-from scoreloom.presets import CHURN, CHURN_MODEL
+from scoreloom.presets import CHURN, CHURN_MODEL, CHURN_OFFERED
 from scoreloom.session import scratch_folder
 from scoreloom.sources.dated import DatedTable
 from scoreloom.sources.requests import FAULTS_TYPE
 from scoreloom.sources.schemas import CUSTOMER_RECORD, TABLES
-from scoreloom.sources.upsert import BatchLog, UpsertTable
+from scoreloom.sources.upsert import BATCH, BatchLog, UpsertTable
 from scoreloom.tracking.metric_log import MetricLog
 from scoreloom.tracking.registry import Registry
 from scoreloom.tracking.serving import RegisteredModel
@@ -64,7 +64,7 @@ class Lake:
         self.spark = spark
         self.root = str(root).rstrip("/")
         self.registry = Registry(spark, str(registry_root or self.path("registry")).rstrip("/"))
-        self.churn_model = RegisteredModel(self.registry, CHURN_MODEL, CHURN)
+        self.churn_model = RegisteredModel(self.registry, CHURN_MODEL, CHURN, CHURN_OFFERED)
         self.metric_log = MetricLog(spark, self.path("metric_log"))
 
         self.raw_customers = self._dated("raw_data", "ds", _CUSTOMERS)
@@ -109,8 +109,9 @@ class Lake:
         return f"{self.root}/{name}"
 
     def online_table(self, view: FeatureView) -> UpsertTable:
-        """The newest row of each of a view's entities. An older row never replaces a newer one."""
-        return UpsertTable(self.spark, self.path(f"online/{view.name}"), view.schema, [view.entity], view.newest)
+        """The newest row of each of a view's entities. Of rows equal in time and revision, the last loaded."""
+        folder = self.path(f"online/{view.name}")
+        return UpsertTable(self.spark, folder, view.schema, [view.entity], lambda rows: view.newest(rows, BATCH))
 
     def _dated(self, name: str, by: str, schema: str, format: str = "parquet", flat: bool = False) -> DatedTable:
         return DatedTable(self.spark, self.path(name), by, schema, format, flat)

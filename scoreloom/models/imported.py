@@ -2,21 +2,26 @@
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import Any, ClassVar
 
 from pyspark.ml import PipelineModel, Transformer
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.util import DefaultParamsReader
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scoreloom.errors import ModelTooLargeError
+from scoreloom.errors import MissingModelError, ModelTooLargeError
 from scoreloom.models.base import Model
 from scoreloom.models.onnx_scoring import onnx_prediction
-from scoreloom.operators.feature_set import Signature
+from scoreloom.operators.feature_set import FeatureSet, Signature
 from scoreloom.sources import files
 
+logger = logging.getLogger(__name__)
+
 MAX_ONNX_BYTES = 512 << 20
 
 
@@ -24,7 +29,8 @@ MAX_ONNX_BYTES = 512 << 20
 class SparkModel(Model):
     """Any Spark ML model or fitted pipeline.
 
-    It gets the signature's inputs as columns under their names, or as one vector if ``vector_column`` names it.
+    It gets the signature's inputs as columns under their names, or as one vector if ``vector_column`` names it. If
+    ``prediction_column`` holds a classifier's probabilities, the score is that of class 1.
     """
 
     flavor: ClassVar[str] = "spark_ml"
@@ -33,22 +39,37 @@ class SparkModel(Model):
     prediction_column: str = "prediction"
 
     @classmethod
-    def open(cls, spark: SparkSession, path: str, signature: Signature) -> SparkModel:
-        """Load what Spark ML saved at ``path``. A pipeline is expected to assemble its own vector."""
+    def open(cls, spark: SparkSession, path: str, features: FeatureSet, inputs: Sequence[str] | None = None) -> SparkModel:
+        """Load what Spark ML saved at ``path``.
+
+        Its inputs are the columns that its stages read and none of them makes. If that is just the vector that its
+        predictor takes, ``inputs`` must name the vector's entries in order.
+        """
         transformer = DefaultParamsReader.loadParamsInstance(path, spark)
-        if isinstance(transformer, PipelineModel):
-            return cls(signature, transformer, None, transformer.stages[-1].getPredictionCol())
-        return cls(signature, transformer, transformer.getFeaturesCol(), transformer.getPredictionCol())
+        stages = list(_stages(transformer))
+        predictor = next((stage for stage in reversed(stages) if stage.hasParam("predictionCol")), None)
+        if predictor is None:
+            raise MissingModelError(f"no stage of {path} makes a prediction")
+        (output, *_), needed = _columns(predictor, "probabilityCol", "predictionCol"), _needed_columns(stages)
+        if needed != [predictor.getFeaturesCol()]:
+            return cls(_signature(features, needed, path), transformer, None, output)
+        return cls(_signature(features, inputs, path), transformer, predictor.getFeaturesCol(), output)
 
     def predict(self, prepared: DataFrame, output: str = "predicted") -> DataFrame:
+        kinds = dict(prepared.dtypes)
         if self.vector_column:
             inputs = [array_to_vector(F.col("features")).alias(self.vector_column)]
         else:
-            inputs = [F.get("features", number).alias(name) for number, name in enumerate(self.signature.names)]
+            inputs = [
+                (feature.text(kinds) if feature.is_text else F.get("features", number)).alias(feature.name)
+                for number, feature in enumerate(self.signature.features)
+            ]
         # The caller's columns travel in a struct, where they can't clash with those that the model uses or makes.
-        aligned = prepared.select(F.struct(*prepared.drop(output).columns).alias("_row"), *inputs)
-        predicted = F.col(self.prediction_column).cast("double").alias(output)
-        return self.transformer.transform(aligned).select("_row.*", predicted)
+        scored = self.transformer.transform(prepared.drop(output).select(F.struct("*").alias("_row"), *inputs))
+        predicted = F.col(self.prediction_column)
+        if isinstance(scored.schema[self.prediction_column].dataType, VectorUDT):
+            predicted = F.get(vector_to_array(predicted), 1)
+        return scored.select("_row.*", predicted.cast("double").alias(output))
 
     def write(self, spark: SparkSession, folder: str) -> dict[str, Any]:
         self.transformer.write().overwrite().save(f"{folder}/spark_ml")
@@ -86,6 +107,41 @@ class OnnxModel(Model):
         return cls.open(spark, f"{folder}/graph.onnx", signature)
 
 
-def import_model(spark: SparkSession, path: str, signature: Signature) -> Model:
-    """Load an ``.onnx`` file or a folder saved by Spark ML, whose inputs ``signature`` lists in order."""
-    return (OnnxModel if path.endswith(".onnx") else SparkModel).open(spark, path, signature)
+def import_model(spark: SparkSession, path: str, features: FeatureSet, inputs: Sequence[str] | None = None) -> Model:
+    """Load an ``.onnx`` file or a folder saved by Spark ML, whose input names refer to ``features``.
+
+    A pipeline names its inputs itself. For a model that takes one vector, ``inputs`` lists them in order.
+    """
+    if path.endswith(".onnx"):
+        return OnnxModel.open(spark, path, _signature(features, inputs, path))
+    return SparkModel.open(spark, path, features, inputs)
+
+
+def _signature(features: FeatureSet, inputs: Sequence[str] | None, path: str) -> Signature:
+    if not inputs:
+        raise MissingModelError(f"{path} takes one vector and doesn't name its entries, so its inputs must be given")
+    signature = features.signature(inputs)
+    if unknown := [feature.name for feature in signature.features if feature.column is None]:
+        logger.warning("%s asks for %s, which no record has; it gets 0", path, ", ".join(unknown))
+    return signature
+
+
+def _stages(transformer: Transformer) -> Iterator[Transformer]:
+    if isinstance(transformer, PipelineModel):
+        for stage in transformer.stages:
+            yield from _stages(stage)
+    else:
+        yield transformer
+
+
+def _needed_columns(stages: Sequence[Transformer]) -> list[str]:
+    needed, made = [], set()
+    for stage in stages:
+        needed += [name for name in _columns(stage, "inputCol", "inputCols", "featuresCol") if name not in made]
+        made.update(_columns(stage, "outputCol", "outputCols", "predictionCol", "probabilityCol", "rawPredictionCol"))
+    return list(dict.fromkeys(needed))
+
+
+def _columns(stage: Transformer, *params: str) -> list[str]:
+    values = [stage.getOrDefault(param) for param in params if stage.hasParam(param) and stage.isDefined(param)]
+    return [name for value in values for name in ([value] if isinstance(value, str) else value) if name]

@@ -2,26 +2,24 @@
 
 from __future__ import annotations
 
-import logging
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scoreloom.errors import UnloadableVersionError
 from scoreloom.functions.dates import time_literal, utc_now
 from scoreloom.lake import Lake
+from scoreloom.models.base import Model
 from scoreloom.models.linear import folded_score
 from scoreloom.operators.asof import asof_join
 from scoreloom.operators.joins import held_if_small, lookup_join
-from scoreloom.session import run_together
+from scoreloom.session import checkpoint, run_together
 from scoreloom.sources.requests import parse_requests, request_fault, request_records
 from scoreloom.sources.schemas import CUSTOMER_INPUTS
 from scoreloom.sources.tables import write_json, write_snapshot
 from scoreloom.tracking.serving import RegisteredModel
-from scoreloom.tracking.versions import with_wanted_version
-
-logger = logging.getLogger(__name__)
+from scoreloom.tracking.versions import choices_by_stage, with_wanted_version
 
 OK, INVALID, NO_MODEL = "ok", "invalid", "no_model"
 
@@ -33,26 +31,33 @@ def screen_requests(lake: Lake, requests: DataFrame, name: str = "requests") ->
     return write_snapshot(screened, lake.path(f"{name}/screened"), "outcome").where(F.col("outcome") == "rejected")
 
 
-def answer_requests(lake: Lake, requests: DataFrame, name: str = "requests") -> DataFrame:
-    """Score every request with the version that it pins, or else the highest, and return the answers.
+def answer_requests(lake: Lake, requests: DataFrame, name: str = "requests", releases: DataFrame | None = None) -> DataFrame:
+    """Score every request with the version that it pins, and return the answers.
 
-    Under ``name`` in the lake, the responses and the rejected requests with their faults are stored as JSON.
+    Without a pin it gets the highest version or, given ``releases``, the highest of those versions that had been
+    created when it arrived. Under ``name`` in the lake, the responses and the rejected requests with their faults are
+    stored as JSON. A version that can't be loaded rejects only its own requests.
     """
-    model = lake.churn_model
-    routed = with_wanted_version(parse_requests(requests), model.versions)
-    answers = write_snapshot(_answer(routed, model.usable_versions(), model), lake.path(f"{name}/answers"))
+    model, parsed = lake.churn_model, parse_requests(requests)
+    if releases is None:
+        routed = with_wanted_version(parsed, model.versions)
+    else:
+        routed = _on_arrival(parsed, releases.select("model_version", "created_at"), "created_at", "model_version")
+        routed = routed.withColumn("model_version", F.coalesce("pinned_version", "model_version"))
+    return _publish(lake, _answer(routed, model, *_ready_versions(model, routed)), name)
 
-    is_ok, answered_at = F.col("status") == OK, time_literal(utc_now()).alias("timestamp")
-    responses = answers.where(is_ok).select("request_id", "predictions", "model_name", "model_version", answered_at)
-    rejections = answers.where(~is_ok).select("request_id", "received_at", "status", "faults")
-    run_together(
-        lake.spark,
-        [
-            lambda: write_json(responses, lake.path(f"{name}/responses")),
-            lambda: write_json(rejections, lake.path(f"{name}/rejected")),
-        ],
-    )
-    return answers
+
+def answer_by_stage(lake: Lake, model: RegisteredModel, requests: DataFrame, name: str = "requests") -> DataFrame:
+    """Like :func:`answer_requests`, but with the version that was in Production on arrival, or else in Staging.
+
+    The service reloads at every stage change, so promotions and rollbacks change what is served. A reload that finds no
+    version, or can't load the one it finds, leaves the earlier one in use. Pins are ignored.
+    """
+    choices = checkpoint(choices_by_stage(model.versions, model.registry.stage_events))
+    ready, saved = _ready_versions(model, choices)
+    reloads = choices.join(ready, "model_version", "semi").withColumnRenamed("stage", "model_stage")
+    routed = _on_arrival(parse_requests(requests), reloads, "changed_at", "changed_at")
+    return _publish(lake, _answer(routed, model, ready, saved, "model_stage"), name)
 
 
 def answer_as_deployed(model: RegisteredModel, parsed: DataFrame) -> DataFrame:
@@ -62,34 +67,49 @@ def answer_as_deployed(model: RegisteredModel, parsed: DataFrame) -> DataFrame:
     """
     usable = held_if_small(model.usable_versions())
     while True:
-        routed = asof_join(
-            parsed,
-            usable.select("model_version", "created_at"),
-            [],
-            event_id="request_id",
-            event_time="received_at",
-            history_time="created_at",
-            prefer=["model_version"],
-        )
-        try:
-            return _answer(routed.drop("created_at"), usable, model)
-        except UnloadableVersionError as error:
-            logger.exception("keeping the version before %s in use", error.number)
-            usable = usable.where(F.col("model_version") != error.number)
-
-
-def _answer(routed: DataFrame, usable: DataFrame, model: RegisteredModel) -> DataFrame:
+        routed = _on_arrival(parsed, usable.select("model_version", "created_at"), "created_at", "model_version")
+        saved, broken = _load_saved(model, usable, routed)
+        if not broken:
+            return _answer(routed, model, usable, saved)
+        usable = usable.where(~F.col("model_version").isin(broken))
+
+
+def _on_arrival(parsed: DataFrame, history: DataFrame, time: str, prefer: str) -> DataFrame:
+    joined = asof_join(parsed, history, [], event_id="request_id", event_time="received_at", history_time=time, prefer=[prefer])
+    return joined.drop(time)
+
+
+def _ready_versions(model: RegisteredModel, wanted: DataFrame) -> tuple[DataFrame, dict[int, Model]]:
+    """The usable versions less those of the ``wanted`` that can't be loaded, and the saved models that were."""
+    usable = held_if_small(model.usable_versions())
+    saved, broken = _load_saved(model, usable, wanted)
+    return usable.where(~F.col("model_version").isin(broken)), saved
+
+
+def _load_saved(model: RegisteredModel, usable: DataFrame, wanted: DataFrame) -> tuple[dict[int, Model], list[int]]:
+    """The models of the ``wanted`` versions that have no terms, and the numbers of those that can't be loaded."""
+    without_terms = usable.where(F.col("model").isNull())
+    if without_terms.isEmpty():
+        return {}, []
+    needed = wanted.select("model_version").distinct().join(without_terms, "model_version", "semi")
+    numbers = [number for (number,) in needed.collect()]
+    saved = model.load_all(numbers)
+    return saved, [number for number in numbers if number not in saved]
+
+
+def _answer(routed: DataFrame, model: RegisteredModel, usable: DataFrame, saved: Mapping[int, Model], *carried: str) -> DataFrame:
     """Score parsed requests that have their ``model_version``. Under terms, a request never leaves its row."""
 
     def score(record: Column) -> Column:
         return folded_score(F.col("model"), {name: record[name] for name in CUSTOMER_INPUTS}, model.features)
 
+    # Every saved model reads the requests, which mustn't be parsed again for each.
+    routed = checkpoint(routed) if saved else routed
     models = usable.select("model_version", "model", F.lit(True).alias("_usable"))
     scored = lookup_join(routed, models, ["model_version"])
     predictions = F.when(F.col("model").isNotNull(), F.transform("records", score))
-    by_saved_models = _score_by_saved_models(routed, usable, model)
-    if by_saved_models:
-        scored = scored.join(reduce(DataFrame.unionByName, by_saved_models), "request_id", "left")
+    if saved:
+        scored = scored.join(_score_by_saved_models(routed, model, saved), "request_id", "left")
         predictions = predictions.otherwise(F.col("_scores"))
 
     status = F.when(F.col("records").isNull(), INVALID).when(F.col("_usable"), OK).otherwise(NO_MODEL)
@@ -98,20 +118,30 @@ def _answer(routed: DataFrame, usable: DataFrame, model: RegisteredModel) -> Dat
         "received_at",
         status.alias("status"),
         F.when(status == OK, model.name).alias("model_name"),
-        F.when(status == OK, F.col("model_version")).alias("model_version"),
+        *[F.when(status == OK, F.col(name)).alias(name) for name in ("model_version", *carried)],
         F.when(status == OK, predictions).alias("predictions"),
         F.when(status == NO_MODEL, request_fault("model_version", NO_MODEL)).otherwise(F.col("faults")).alias("faults"),
     )
 
 
-def _score_by_saved_models(routed: DataFrame, usable: DataFrame, model: RegisteredModel) -> list[DataFrame]:
-    """For each version without terms that some request wants, those requests' ``_scores`` in order."""
-    if model.registry.saved_models.isEmpty():
-        return []
-    wanted = routed.select("model_version").distinct().join(usable.where("model IS NULL"), "model_version", "left_semi")
+def _score_by_saved_models(routed: DataFrame, model: RegisteredModel, saved: Mapping[int, Model]) -> DataFrame:
+    """The ``_scores``, in order, of the requests for these versions."""
+    records = model.offered.derive(request_records(routed, "model_version"))
+    scores = [own.score(records.where(F.col("model_version") == number), "_score") for number, own in saved.items()]
     in_order = F.sort_array(F.collect_list(F.struct("record_pos", "_score")))["_score"].alias("_scores")
-    answers = []
-    for (number,) in wanted.collect():
-        records = model.features.derive(request_records(routed.where(F.col("model_version") == number)))
-        answers.append(model.by_number(number).model.score(records, "_score").groupBy("request_id").agg(in_order))
+    return reduce(DataFrame.unionByName, scores).groupBy("request_id").agg(in_order)
+
+
+def _publish(lake: Lake, answers: DataFrame, name: str) -> DataFrame:
+    answers = write_snapshot(answers, lake.path(f"{name}/answers"))
+    is_ok, answered_at = F.col("status") == OK, time_literal(utc_now()).alias("timestamp")
+    responses = answers.where(is_ok).select("request_id", "predictions", "model_name", "model_version", answered_at)
+    rejections = answers.where(~is_ok).select("request_id", "received_at", "status", "faults")
+    run_together(
+        lake.spark,
+        [
+            lambda: write_json(responses, lake.path(f"{name}/responses")),
+            lambda: write_json(rejections, lake.path(f"{name}/rejected")),
+        ],
+    )
     return answers

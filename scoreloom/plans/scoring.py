@@ -13,12 +13,13 @@ from scoreloom.errors import ValidationError
 from scoreloom.functions.draws import DEFAULT_SEED, Draws
 from scoreloom.functions.risk import risk_band
 from scoreloom.lake import Lake
+from scoreloom.models.base import Model
 from scoreloom.models.imported import import_model
 from scoreloom.operators.medians import fill_with_medians
 from scoreloom.operators.reports import SCORE, batch_summaries, nest_summaries, top_alerts
 from scoreloom.operators.scaling import standardize
 from scoreloom.plans.intake import Fallback, load_run_dates
-from scoreloom.presets import CHURN, NUMBER_INPUTS
+from scoreloom.presets import CHURN, CHURN_OFFERED, NUMBER_INPUTS
 from scoreloom.session import run_together
 from scoreloom.sources import synthetic
 from scoreloom.sources.csv_files import read_csv_by_header
@@ -33,9 +34,8 @@ CHALLENGER_SHARE = 0.1
 
 
 def score_customers(customers: DataFrame, version: LoadedVersion) -> DataFrame:
-    """Add a version's score, its risk band and where it came from. This is a projection; nothing is shuffled."""
-    scored = version.model.score(CHURN.derive(customers), SCORE).select(*customers.drop(SCORE).columns, SCORE)
-    return _with_origin(scored, version)
+    """Add a version's score, its risk band and where it came from."""
+    return _with_origin(score_with_model(customers, version.model), version)
 
 
 def score_days(
@@ -74,7 +74,7 @@ def score_batches_by_stage(lake: Lake, customers: DataFrame, days: Sequence[date
     """
     version = lake.churn_model.by_stage()
     numbers, batch = [*NUMBER_INPUTS, "hour", "spend_per_transaction"], ["prediction_date"]
-    filled = fill_with_medians(CHURN.derive(customers), numbers, batch)
+    filled = fill_with_medians(CHURN_OFFERED.derive(customers), numbers, batch)
     scored = version.model.without_scaler().score(standardize(filled, numbers, batch), SCORE)
     return publish_scores(lake, _with_origin(scored, version), days)
 
@@ -112,18 +112,24 @@ def score_file(model: RegisteredModel, path: str, version: int | None = None) ->
     return score_customers(customers, loaded).select(*customers.columns, "model_version", SCORE, "risk_category")
 
 
-def score_with_import(customers: DataFrame, path: str, inputs: Sequence[str]) -> DataFrame:
-    """Add the score and band of a model from elsewhere, which takes the named inputs unscaled and in this order.
+def score_with_model(customers: DataFrame, model: Model) -> DataFrame:
+    """Add the score and band of any model. It gets all inputs that can be derived; the records keep their own columns."""
+    records = CHURN_OFFERED.derive(customers.drop(SCORE).withColumn("_given", F.struct("*")))
+    return model.score(records, SCORE).select("_given.*", SCORE).withColumn("risk_category", risk_band(SCORE))
 
-    A name may be an input column, a derived feature or an indicator such as ``region_North``. Any other is 0.
+
+def score_with_import(customers: DataFrame, path: str, inputs: Sequence[str] | None = None) -> DataFrame:
+    """Add the score and band of a Spark ML or ONNX model from elsewhere, which takes its inputs unscaled.
+
+    An input may be a stored column, number or text, a derived feature or an indicator such as ``region_North``. Any
+    other is 0, with a warning. A pipeline names its own; for a model that takes one vector, ``inputs`` lists them.
     """
-    model = import_model(customers.sparkSession, path, CHURN.signature(inputs))
-    return model.score(CHURN.derive(customers), SCORE).withColumn("risk_category", risk_band(SCORE))
+    return score_with_model(customers, import_model(customers.sparkSession, path, CHURN_OFFERED, inputs))
 
 
 def score_with_both(customers: DataFrame, old: LoadedVersion, new: LoadedVersion) -> DataFrame:
     """Add ``score_a`` from the old version and ``score_b`` from the new one, in the same pass."""
-    return new.model.score(old.model.score(CHURN.derive(customers), "score_a"), "score_b")
+    return new.model.score(old.model.score(CHURN_OFFERED.derive(customers), "score_a"), "score_b")
 
 
 def split_traffic(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoreloom.lake import Lake
-from scoreloom.presets import CHURN, CHURN_MODEL
+from scoreloom.presets import CHURN, CHURN_MODEL, CHURN_OFFERED
 from scoreloom.sources.tables import read_table
 from scoreloom.tracking.registry import Registry
 from scoreloom.tracking.serving import RegisteredModel
@@ -19,13 +19,13 @@ def customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def churn_model(spark: SparkSession, data_dir: str) -> RegisteredModel:
     """The churn model's versions in the folder's registry tables."""
-    return RegisteredModel(Registry(spark, data_dir), CHURN_MODEL, CHURN)
+    return RegisteredModel(Registry(spark, data_dir), CHURN_MODEL, CHURN, CHURN_OFFERED)
 
 
 def lake_with_customers(spark: SparkSession, data_dir: str) -> Lake:
     """A new lake that holds all customer records in their dated folders and reads the folder's registry tables."""
     lake = Lake.scratch(spark, registry_root=data_dir)
-    lake.raw_customers.write(customers(spark, data_dir))
+    lake.raw_customers.land(customers(spark, data_dir))
     return lake
 
 

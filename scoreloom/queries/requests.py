@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from scoreloom.lake import Lake
-from scoreloom.plans.requests import answer_requests, screen_requests
+from scoreloom.plans.requests import answer_by_stage, answer_requests, screen_requests
+from scoreloom.presets import CHURN_MODEL, CHURN_OFFERED
 from scoreloom.queries import shared_sql as sql
-from scoreloom.queries.common import churn_model
+from scoreloom.queries.common import churn_model, lake_with_registry
 from scoreloom.sources.requests import parse_requests, request_faults, request_records
 from scoreloom.sources.schemas import CUSTOMER_INPUTS
 from scoreloom.sources.tables import read_once
+from scoreloom.tracking.runs import tag
+from scoreloom.tracking.tree_imports import IMPORT_TAG, read_ensembles, register_ensembles
 from scoreloom.tracking.versions import resolve_requests
 
 # Every request's array elements, every object's fields with their value as text if it is accepted, and the faults.
@@ -106,3 +109,43 @@ SELECT request_id, received_at,
     CASE WHEN predictions IS NOT NULL THEN 'churn_predictor' END AS model_name, model_version, predictions
 FROM (SELECT DISTINCT request_id, received_at FROM scoring_requests) LEFT JOIN answers USING (request_id)
 """
+
+
+def score_requests_with_tree_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Register the saved tree ensembles, and answer each request with its pinned version or the newest of them by then."""
+    lake = lake_with_registry(spark, data_dir, "model_versions", "model_terms")
+    register_ensembles(lake.registry, CHURN_MODEL, read_ensembles(spark, data_dir, CHURN_OFFERED))
+    ensembles = lake.churn_model.versions.where(tag(IMPORT_TAG).isNotNull())
+    answers = answer_requests(lake, read_once(spark, data_dir, "scoring_requests"), releases=ensembles)
+    return answers.select("request_id", "status", "model_version", "predictions")
+
+
+def score_requests_by_stage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer every request with the version that was in Production when it arrived, or else in Staging."""
+    requests = read_once(spark, data_dir, "scoring_requests")
+    answers = answer_by_stage(Lake.scratch(spark), churn_model(spark, data_dir), requests)
+    return answers.select("request_id", "status", "model_version", "model_stage", "predictions")
+
+
+SCORE_REQUESTS_BY_STAGE_SQL = f"""
+WITH records AS {REQUEST_RECORDS},
+changes AS (SELECT * FROM stage_events WHERE model_name = 'churn_predictor'),
+stages AS (
+    SELECT moment, model_version, run_id, arg_max(stage, seq) AS model_stage
+    FROM (SELECT DISTINCT changed_at AS moment FROM changes) JOIN changes ON changed_at <= moment
+    JOIN {sql.CHURN_VERSIONS} USING (model_version) GROUP BY ALL),
+choices AS (
+    SELECT * FROM stages WHERE model_stage IN ('Production', 'Staging')
+    QUALIFY row_number() OVER (PARTITION BY moment ORDER BY model_stage, model_version DESC) = 1),
+reloads AS (SELECT * FROM choices WHERE run_id IN (SELECT run_id FROM model_terms)),
+scores AS (
+    SELECT request_id, record_pos, model_version, model_stage, {sql.STORED_SCORE} AS score
+    FROM records ASOF JOIN reloads ON received_at >= moment JOIN model_terms USING (run_id) GROUP BY ALL),
+answers AS (
+    SELECT request_id, model_version, model_stage, list(score ORDER BY record_pos) AS predictions FROM scores GROUP BY ALL)
+SELECT request_id,
+    CASE WHEN predictions IS NOT NULL THEN 'ok'
+        WHEN request_id IN (SELECT request_id FROM records) THEN 'no_model' ELSE 'invalid' END AS status,
+    model_version, model_stage, predictions
+FROM (SELECT DISTINCT request_id FROM scoring_requests) LEFT JOIN answers USING (request_id)
+"""

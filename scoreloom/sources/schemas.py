@@ -52,6 +52,15 @@ TABLES = {
     ),
     "stage_events": "seq bigint, model_name string, model_version bigint, stage string, changed_at timestamp_ntz",
     "model_terms": "run_id string, term_no int, feature string, train_mean double, train_std double, weight double",
+    "tree_models": (
+        "model_id bigint, run_id string, model_type string, saved_at timestamp_ntz, base_score double, "
+        "tree_weight double, logistic boolean"
+    ),
+    "tree_inputs": "model_id bigint, input_no bigint, feature string, train_mean double, train_std double",
+    "tree_nodes": (
+        "model_id bigint, tree_no bigint, node_no bigint, input_no bigint, threshold double, levels array<string>, "
+        "node_value double"
+    ),
 }
 
 # The tables that are delivered at least once, with the id that all copies of a row share.

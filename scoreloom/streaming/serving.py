@@ -23,8 +23,7 @@ def follow_requests(lake: Lake, feed: Feed) -> StreamingQuery:
     """
 
     def answer(batch: DataFrame, number: int) -> None:
-        with cached(batch):
-            answers = answer_as_deployed(lake.churn_model, batch)
+        with cached(batch), cached(answer_as_deployed(lake.churn_model, batch)) as answers:
             scores = answers.select("*", F.posexplode_outer("predictions").alias("record_pos", SCORE))
             lake.live_request_scores.put(scores.where(F.col("record_pos").isNotNull()), number)
             lake.live_rejections.put(answers.where(F.col("status") != OK), number)

@@ -168,6 +168,11 @@ class Registry:
         self._append_rows("model_versions", [row])
         return row["model_version"]
 
+    def add_saved_versions(self, versions: Sequence[Mapping[str, Any]], flavor: str) -> None:
+        """Append rows to the versions table whose models are already saved among their runs' artifacts."""
+        self._append_rows("saved_models", [{"run_id": version["run_id"], "flavor": flavor} for version in versions])
+        self._append_rows("model_versions", versions)
+
     def version(self, name: str, number: int | None = None) -> Row:
         """The row of that version of a model, or of its highest."""
         versions = search(self.versions, name)

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import lru_cache, partial
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -13,11 +15,16 @@ from scoreloom.models.base import Model
 from scoreloom.models.linear import LinearModel, fold_terms
 from scoreloom.models.storage import is_saved, load_model
 from scoreloom.operators.feature_set import FeatureSet
+from scoreloom.session import run_together
 from scoreloom.tracking import versions
 from scoreloom.tracking.registry import Registry
 
+logger = logging.getLogger(__name__)
+
+_LOADS_AT_ONCE = 8
+
 # A registered run's model never changes, so a stream need not load it again for every batch.
-_load_registered = lru_cache(maxsize=4)(load_model)
+_load_registered = lru_cache(maxsize=8)(load_model)
 
 
 @dataclass(frozen=True)
@@ -31,11 +38,12 @@ class LoadedVersion:
 
 @dataclass(frozen=True)
 class RegisteredModel:
-    """The versions of the model ``name``, whose stored feature names refer to ``features``."""
+    """The versions of the model ``name``. Terms name inputs of ``features``; a saved model may use all that is ``offered``."""
 
     registry: Registry
     name: str
     features: FeatureSet
+    offered: FeatureSet
 
     @property
     def versions(self) -> DataFrame:
@@ -73,10 +81,31 @@ class RegisteredModel:
 
         If it has terms, ``model`` holds them as a value to join to records. Otherwise its saved model must be loaded.
         """
-        models = fold_terms(self.registry.terms, self.features).join(self.registry.saved_models, "run_id", "full")
         own = self.versions.select("model_version", "created_at", "run_id")
+        folded = fold_terms(self.registry.terms.join(own, "run_id", "semi"), self.features)
+        models = folded.join(self.registry.saved_models.select("run_id").distinct(), "run_id", "full")
         return own.join(models, "run_id").select("model_version", "created_at", "model")
 
+    def load_all(self, numbers: Sequence[int]) -> dict[int, Model]:
+        """The models of these versions. One that can't be loaded is logged and left out."""
+
+        def attempt(version: Row) -> LoadedVersion | None:
+            try:
+                return self._load_tagged(version)
+            except UnloadableVersionError as error:
+                logger.warning("%s", error)
+                return None
+
+        wanted = self.versions.where(F.col("model_version").isin(*numbers)).collect()
+        loaded = run_together(self.registry.spark, [partial(attempt, version) for version in wanted], _LOADS_AT_ONCE)
+        return {version.number: version.model for version in loaded if version}
+
+    def linear_models(self) -> dict[int, LinearModel]:
+        """The model of every version that has terms."""
+        terms = F.collect_list(F.struct(*self.registry.terms.columns))
+        by_version = self.versions.select("model_version", "run_id").join(self.registry.terms, "run_id").groupBy("model_version")
+        return {number: LinearModel.from_terms(own, self.features) for number, own in by_version.agg(terms).collect()}
+
     def data_date(self, number: int) -> str:
         """The training date of a version, without which its scaler can't be traced."""
         version = self.versions.where(F.col("model_version") == number)

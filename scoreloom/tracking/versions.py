@@ -8,11 +8,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scoreloom.functions.logic import all_of, all_present
 from scoreloom.operators.asof import asof_join
+from scoreloom.operators.intervals import greatest_covering
 from scoreloom.operators.joins import lookup_join
 from scoreloom.operators.ranking import greatest_per_key
 from scoreloom.operators.running import number_rows
@@ -60,12 +61,33 @@ def with_stages(versions: DataFrame, events: DataFrame) -> DataFrame:
 
 def choose_by_stage(versions: DataFrame, events: DataFrame) -> DataFrame:
     """Each model's highest version in Production, or else in Staging. A model with neither keeps nulls."""
-    stage = F.col("stage")
-    ranked = F.struct((stage == PRODUCTION).alias("_live"), "model_version", "stage", "run_id")
-    best = F.max(F.when(stage.isin(PRODUCTION, STAGING), ranked)).alias("_best")
+    best = F.max(_serving_rank("run_id")).alias("_best")
     return with_stages(versions, events).groupBy("model_name").agg(best).select("model_name", "_best.*").drop("_live")
 
 
+def choices_by_stage(model_versions: DataFrame, events: DataFrame) -> DataFrame:
+    """What :func:`choose_by_stage` would have chosen among one model's versions at each ``changed_at``, if anything.
+
+    At any moment, a version's stage is that of the highest ``seq`` among its events until then.
+    """
+    own = events.join(model_versions, _VERSION, "semi")
+    in_time = Window.partitionBy("model_version").orderBy("changed_at", "seq")
+    spells = own.select(
+        "model_version",
+        F.max(F.struct("seq", "stage")).over(in_time)["stage"].alias("stage"),
+        F.col("changed_at").alias("since"),
+        F.lead("changed_at").over(in_time).alias("until"),
+    )
+    serving = spells.withColumn("_best", _serving_rank()).where(all_present("_best"))
+    return greatest_covering(own, "changed_at", serving, "_best").select("changed_at", "_best.*").drop("_live")
+
+
+def _serving_rank(*carried: str) -> Column:
+    """Production before Staging, then the higher version; null in any other stage."""
+    stage = F.col("stage")
+    return F.when(stage.isin(PRODUCTION, STAGING), F.struct((stage == PRODUCTION).alias("_live"), "model_version", stage, *carried))
+
+
 def with_wanted_version(requests: DataFrame, model_versions: DataFrame) -> DataFrame:
     """Add ``model_version``: the ``pinned_version`` of a request, or else the highest among one model's versions."""
     latest = model_versions.agg(F.max("model_version").alias("_latest"))

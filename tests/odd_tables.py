@@ -292,6 +292,56 @@ def _model_terms(rng: random.Random) -> list[dict]:
     ]
 
 
+def _tree_models(rng: random.Random) -> list[dict]:
+    """Model 4 has no root and model 9 no inputs. Two share a run, and ids aren't in the order of saving."""
+    return [
+        {
+            "model_id": number,
+            "run_id": "churn2" if number < 3 else f"outside{number}",
+            "model_type": "random_forest",
+            "saved_at": START + timedelta(days=day),
+            "base_score": rng.random(),
+            "tree_weight": 0.1,
+            "logistic": number == 2,
+        }
+        for number, day in [(7, 5), (2, 1), (-1, 3), (4, 0), (9, 6), (5, 3)]
+    ]
+
+
+def _tree_inputs(rng: random.Random) -> list[dict]:
+    names = [*CUSTOMER, "hour", "day_of_week", "is_weekend", "is_business_hours", "spend_per_transaction", "retired"]
+    names += ["avg_product_value", "engagement_score", "high_support_tickets", "low_engagement", "region_", "region_north"]
+    return [
+        {"model_id": model, "input_no": 3 * place - 5, "feature": name}
+        | dict(zip(("train_mean", "train_std"), rng.choice([(0.0, 1.0), (0.0, 1.0), (1.0, 0.0), (0.5, 3.0), (0.0, 1e-308)])))
+        for model in (-1, 2, 4, 5, 7, 99)
+        for place, name in enumerate(rng.sample(names, len(names)))
+    ]
+
+
+def _tree_nodes(rng: random.Random) -> list[dict]:
+    def node(model: int, tree: int, number: int) -> dict:
+        return {
+            "model_id": model,
+            "tree_no": tree,
+            "node_no": number,
+            "input_no": rng.choice([None, 0, *range(-5, 67, 3)]),
+            "threshold": rng.choice([*MISSING, *[0.0, 0.5, 1.0, 2.0, 3.5, 45.0] * 6]),
+            "levels": rng.choice([None, [], *[rng.sample(TEXTS, 6) + ["Premium"]] * 8]),
+            "node_value": rng.uniform(-1, 1),
+        }
+
+    rows = [
+        node(model, tree, number)
+        for model in (-1, 2, 4, 5, 7, 9)
+        for tree in range(-2, 20, 2)
+        for number in range(-1, 32)
+        if rng.random() < 0.92 and (model, number) != (4, 1)
+    ]
+    always_right = {"input_no": 1, "threshold": -math.inf, "levels": []}
+    return rows + [node(7, 99, 2**depth - 1) | always_right for depth in range(1, 64)]
+
+
 _BUILDERS = {
     "customer_days": _customer_days,
     "user_activity": _user_activity,
@@ -306,4 +356,7 @@ _BUILDERS = {
     "model_versions": _model_versions,
     "stage_events": _stage_events,
     "model_terms": _model_terms,
+    "tree_models": _tree_models,
+    "tree_inputs": _tree_inputs,
+    "tree_nodes": _tree_nodes,
 }

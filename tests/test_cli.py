@@ -5,6 +5,7 @@ import pytest
 from scoreloom import cli
 from scoreloom.sources.csv_files import write_csv
 from scoreloom.sources.tables import table_path
+from tests import onnx_graphs
 from tests.helpers import files_under
 from tests.odd_tables import rows_of, write_table
 
@@ -36,6 +37,7 @@ def test_from_an_empty_lake_to_scores_by_a_production_model(run, lake, odd_dir,
     assert "Production" in run("versions")
     assert "Production" in run("score", "2025-03-03", "--by-stage", "--fallback", "previous-day")
     assert "|ok " in run("answer", table_path(odd_dir, "scoring_requests"))
+    assert "|ok " not in run("answer", table_path(odd_dir, "scoring_requests"), "--by-stage")
 
     write_csv(lake.raw_customers.read().drop("ds", "churn_probability"), str(tmp_path / "file"))
     run("score-file", str(tmp_path / "file"), str(tmp_path / "scored"))
@@ -49,6 +51,8 @@ def test_the_feature_and_monitoring_commands(run, lake, odd_dir, tmp_path):
     assert "avg_value" in run("usage-features", "2025-03-07")
     assert "2025-03-13 00:00:00" in run("user-features", table_path(odd_dir, "user_activity"), "2025-03-12")
     assert "stat_id" in run("materialize", table_path(odd_dir, "user_stats"), "2025-03-07", "2025-03-10")
+    run("rolling-features", table_path(odd_dir, "user_activity"))
+    assert "|99     |false|" in run("--show", "99", "look-up", table_path(odd_dir, "user_stats"), "--view", "rolling_features")
     assert "score_mean" in run("report", table_path(odd_dir, "prediction_log"))
     assert "FINISHED" in run("experiment", table_path(odd_dir, "lab_samples"), "linear")
     assert "|feature_3|3.0 " in run("self-check")
@@ -59,6 +63,16 @@ def test_the_feature_and_monitoring_commands(run, lake, odd_dir, tmp_path):
     assert not lake.live_purchases.read().isEmpty()
 
 
+def test_models_from_elsewhere_are_registered_and_ranked(run, lake, odd_dir, tmp_path):
+    pytest.importorskip("onnxruntime")
+    (tmp_path / "model.onnx").write_bytes(onnx_graphs.stumps(1, [(0, 2.5, 0.25, 0.5)]))
+    run("generate", "2025-03-01", "--rows", "50")
+    for _ in range(2):
+        run("register-model", str(tmp_path / "model.onnx"), "2025-02-01", "--inputs", "engagement_score")
+    run("register-trees", odd_dir)
+    assert run("backtest", "2025-03-01").count("|2025-03-01|") == lake.registry.versions.count() == 5
+
+
 @pytest.mark.parametrize("arguments", [["versions"], ["query", "tables", "scoring.no_such_query"]])
 def test_wrong_usage_is_refused_before_spark_starts(arguments):
     with pytest.raises(SystemExit, match="2"):

@@ -40,7 +40,10 @@ SIZE_DEPENDENT = [
     intake.scan_days_with_fallback,
     preparation.impute_median,
     preparation.standardize_batch,
+    preparation.one_hot_frozen_levels,
+    preparation.scaler_fit,
     requests.score_requests,
+    requests.score_requests_by_stage,
     feature_store.point_in_time_join,
     feature_store.feature_freshness_report,
     feature_store.rolling_user_features,

@@ -5,12 +5,17 @@ from datetime import date
 
 import numpy as np
 import pytest
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.ml.linalg import Vectors
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
 from scoreloom.errors import MissingModelError, ValidationError
-from scoreloom.functions.dates import time_literal, utc_now
+from scoreloom.functions.behaviour import behaviour_columns
+from scoreloom.functions.dates import calendar_columns, time_literal, utc_now
+from scoreloom.functions.numeric import filled
 from scoreloom.lake import Lake
 from scoreloom.models.imported import OnnxModel, import_model
 from scoreloom.models.linear import LinearModel
@@ -19,7 +24,7 @@ from scoreloom.plans.monitoring import publish_summaries
 from scoreloom.plans.requests import answer_as_deployed, answer_requests, screen_requests
 from scoreloom.presets import CHURN, CHURN_MODEL
 from scoreloom.queries.monitoring import approx_score_quantiles
-from scoreloom.queries.scoring import BOTH_SCORES_SQL, ab_score, score_with_custom_model
+from scoreloom.queries.scoring import BOTH_SCORES_SQL, ab_score
 from scoreloom.sources.csv_files import write_csv
 from scoreloom.sources.files import write_bytes
 from scoreloom.sources.requests import parse_requests
@@ -190,7 +195,7 @@ def test_an_onnx_ensemble_is_aligned_to_its_inputs_and_can_be_registered(spark,
     assert list(column(sorted_rows(scored), "churn_probability")) == expected
 
     run = Run(CHURN_MODEL, "imported")
-    lake.registry.log_model(run, import_model(spark, str(path), CHURN.signature(inputs)))
+    lake.registry.log_model(run, import_model(spark, str(path), CHURN, inputs))
     version = lake.churn_model.by_number(lake.registry.register_run(CHURN_MODEL, run, {}))
     assert list(column(sorted_rows(scoring.score_customers(records, version)), "churn_probability")) == expected
 
@@ -203,7 +208,18 @@ def test_a_bare_spark_model_gets_its_inputs_as_a_vector(spark, odd_dir, tmp_path
     np.testing.assert_allclose(column(rows, "churn_probability"), [or_zero(row.age) / 100 for row in rows], atol=1e-9)
 
 
-def test_a_pipeline_from_elsewhere_scores_every_record_well(spark, data_dir):
-    labels = column(read_rows(data_dir, "customer_days"), CHURN.label).astype(float)
-    scores, known = column(sorted_rows(score_with_custom_model(spark, data_dir)), CHURN.label), np.isfinite(labels)
-    assert np.isfinite(scores).all() and brute_force.r2(labels[known], scores[known]) > 0.7
+@pytest.mark.parametrize("kind", ["derived inputs", "text inputs", "classifier"])
+def test_an_imported_pipeline_names_its_inputs_and_scores_as_it_does_itself(spark, odd_dir, tmp_path, kind):
+    records, derived = read_table(spark, odd_dir, "customer_days"), calendar_columns("ts") | behaviour_columns()
+    label = (filled(CHURN.label) > 0.5).cast("double") if kind == "classifier" else filled(CHURN.label)
+    own = records.withColumns({name: filled(value) for name, value in derived.items()} | {"label": label})
+    stages = [VectorAssembler(inputCols=list(derived), outputCol="features")]
+    if kind == "text inputs":
+        indexer = StringIndexer(inputCols=["region", "customer_segment"], outputCols=["a", "b"], handleInvalid="keep")
+        stages = [indexer, VectorAssembler(inputCols=["a", "b", "hour"], outputCol="features")]
+    pipeline = Pipeline(stages=[*stages, LogisticRegression(maxIter=3) if kind == "classifier" else LinearRegression()]).fit(own)
+    pipeline.save(str(tmp_path / "model"))
+
+    expected = [row.probability[1] if kind == "classifier" else row.prediction for row in sorted_rows(pipeline.transform(own))]
+    scored = scoring.score_with_import(records, str(tmp_path / "model"))
+    assert [row.churn_probability for row in sorted_rows(scored)] == expected and len(set(expected)) > 50
