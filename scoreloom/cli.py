@@ -126,7 +126,8 @@ def backtest(lake: Lake, args: Arguments) -> DataFrame:
     """Rank all loadable versions of the churn model by their error on landed days."""
     model, raw = lake.churn_model, lake.raw_customers
     models = model.load_all([row.model_version for row in model.usable_versions().select("model_version").collect()])
-    return rank_versions(raw.read(raw.run_dates(args.date, args.until)), model.offered, models).orderBy("ds", "rmse_rank")
+    records = raw.read(raw.run_dates(args.date, args.until))
+    return rank_versions(records, model.offered, models).orderBy("ds", "rmse_rank")
 
 
 def cycle(lake: Lake, args: Arguments) -> DataFrame:

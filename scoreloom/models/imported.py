@@ -39,7 +39,9 @@ class SparkModel(Model):
     prediction_column: str = "prediction"
 
     @classmethod
-    def open(cls, spark: SparkSession, path: str, features: FeatureSet, inputs: Sequence[str] | None = None) -> SparkModel:
+    def open(
+        cls, spark: SparkSession, path: str, features: FeatureSet, inputs: Sequence[str] | None = None
+    ) -> SparkModel:
         """Load what Spark ML saved at ``path``.
 
         Its inputs are the columns that its stages read and none of them makes. If that is just the vector that its

@@ -4,8 +4,8 @@ Node 1 is a tree's root, and the children of node n are 2n and 2n + 1. A row goe
 node's ``threshold`` or, for a text input, is one of its ``levels``. It stops at a node without ``input_no`` or without
 that child, and the node's value is the tree's.
 
-A table within ``BROADCAST_NODES`` is sent to the tasks, and scoring is a projection. Of a larger one only the top levels
-are. Rows are then shuffled to the branches below, so that neither the application nor any task holds a whole ensemble.
+A table within ``BROADCAST_NODES`` is sent to the tasks, and scoring is a projection. Of a larger one only the top
+levels are. Rows are then shuffled to the branches below, so neither the application nor a task holds a whole ensemble.
 """
 
 from __future__ import annotations

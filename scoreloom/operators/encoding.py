@@ -48,12 +48,14 @@ def fit_levels(frame: DataFrame, columns: Sequence[str], by: Sequence[str] = (),
     ``indicator_no`` counts a group's indicators from 0, column after column.
     """
     counts = checkpoint(count_levels(frame, columns, by))
-    columns_in_all = counts.groupBy(*by, "column_name").agg(F.sum("record_count").alias("_all"), F.min("level").alias("_first"))
+    overall = F.sum("record_count").alias("_all"), F.min("level").alias("_first")
+    columns_in_all = counts.groupBy(*by, "column_name").agg(*overall)
     kept = F.col("level") != F.col("_first") if drop_first else F.col("level").isNotNull()
     levels = lookup_join(counts, columns_in_all, [*by, "column_name"]).where(kept)
     placed = levels.withColumn("_column_no", F.array_position(F.lit(list(columns)), F.col("column_name")))
     numbered = number_rows(placed, "indicator_no", ["_column_no", "level"], by)
-    return numbered.select(*by, "column_name", "level", "indicator_no", (F.col("record_count") / F.col("_all")).alias("share"))
+    share = (F.col("record_count") / F.col("_all")).alias("share")
+    return numbered.select(*by, "column_name", "level", "indicator_no", share)
 
 
 def one_hot(frame: DataFrame, levels: DataFrame, outputs: Mapping[str, str]) -> DataFrame:
@@ -63,7 +65,8 @@ def one_hot(frame: DataFrame, levels: DataFrame, outputs: Mapping[str, str]) ->
     to their levels' numbers, and the arrays are built only after that.
     """
     levels, located, encoded = held_if_small(levels), frame, {}
-    spans = {name: span for name, *span in levels.groupBy("column_name").agg(F.min("indicator_no"), F.count("*")).collect()}
+    per_column = levels.groupBy("column_name").agg(F.min("indicator_no"), F.count("*"))
+    spans = {name: span for name, *span in per_column.collect()}
     for column, output in outputs.items():
         first, count = spans.get(column, (0, 0))
         position = (F.col("indicator_no") - first + 1).cast("int").alias(f"_at_{column}")

@@ -17,9 +17,9 @@ _TIME_BITS = 59
 def greatest_covering(points: DataFrame, time: str, intervals: DataFrame, value: str) -> DataFrame:
     """Each distinct ``time`` that an interval covers, with the greatest ``value`` among those that do.
 
-    Intervals last from ``since`` to just before ``until``, or for ever if that is null. Time is cut into blocks of every
-    power of two. An interval hands its value to its first and last whole block of each size, which together fill it, and
-    a point asks its own block of each size. So points and intervals are never paired, however many overlap.
+    Intervals last from ``since`` to just before ``until``, or for ever if that is null. Time is cut into blocks of
+    every power of two. An interval hands its value to its first and last whole block of each size, which together fill
+    it, and a point asks its own block of each size. So points and intervals are never paired, however many overlap.
     """
     size = F.col("_size")
     sizes = F.explode(F.lit([1 << bits for bits in range(_TIME_BITS + 1)])).alias("_size")
@@ -27,7 +27,8 @@ def greatest_covering(points: DataFrame, time: str, intervals: DataFrame, value:
     last = F.call_function("div", F.coalesce(_micros("until"), F.lit(1 << _TIME_BITS)), size) - 1
     filled = intervals.select("*", sizes).where(first <= last).withColumn("_block", F.explode(F.array(first, last)))
     blocks = filled.groupBy("_size", "_block").agg(F.max(value).alias(value))
-    asking = points.select(time).distinct().select(time, sizes).withColumn("_block", F.call_function("div", _micros(time), size))
+    own_block = F.call_function("div", _micros(time), size)
+    asking = points.select(time).distinct().select(time, sizes).withColumn("_block", own_block)
     return lookup_join(asking, blocks, ["_size", "_block"], "inner").groupBy(time).agg(F.max(value).alias(value))
 
 

@@ -88,7 +88,9 @@ def daily_purchase_stats(activity: DataFrame, last_day: date, first_day: date |
     )
 
 
-def rolling_features(activity: DataFrame, window: timedelta = ROLLING_WINDOW, carried: Sequence[str] = ("activity_id",)) -> DataFrame:
+def rolling_features(
+    activity: DataFrame, window: timedelta = ROLLING_WINDOW, carried: Sequence[str] = ("activity_id",)
+) -> DataFrame:
     """At the moment of each activity: the user's purchases within ``window``, and the days since their last login.
 
     ``carried`` names the activity's columns to return with them.

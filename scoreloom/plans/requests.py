@@ -31,7 +31,9 @@ def screen_requests(lake: Lake, requests: DataFrame, name: str = "requests") ->
     return write_snapshot(screened, lake.path(f"{name}/screened"), "outcome").where(F.col("outcome") == "rejected")
 
 
-def answer_requests(lake: Lake, requests: DataFrame, name: str = "requests", releases: DataFrame | None = None) -> DataFrame:
+def answer_requests(
+    lake: Lake, requests: DataFrame, name: str = "requests", releases: DataFrame | None = None
+) -> DataFrame:
     """Score every request with the version that it pins, and return the answers.
 
     Without a pin it gets the highest version or, given ``releases``, the highest of those versions that had been
@@ -75,7 +77,8 @@ def answer_as_deployed(model: RegisteredModel, parsed: DataFrame) -> DataFrame:
 
 
 def _on_arrival(parsed: DataFrame, history: DataFrame, time: str, prefer: str) -> DataFrame:
-    joined = asof_join(parsed, history, [], event_id="request_id", event_time="received_at", history_time=time, prefer=[prefer])
+    request = {"event_id": "request_id", "event_time": "received_at"}
+    joined = asof_join(parsed, history, [], **request, history_time=time, prefer=[prefer])
     return joined.drop(time)
 
 
@@ -97,7 +100,9 @@ def _load_saved(model: RegisteredModel, usable: DataFrame, wanted: DataFrame) ->
     return saved, [number for number in numbers if number not in saved]
 
 
-def _answer(routed: DataFrame, model: RegisteredModel, usable: DataFrame, saved: Mapping[int, Model], *carried: str) -> DataFrame:
+def _answer(
+    routed: DataFrame, model: RegisteredModel, usable: DataFrame, saved: Mapping[int, Model], *carried: str
+) -> DataFrame:
     """Score parsed requests that have their ``model_version``. Under terms, a request never leaves its row."""
 
     def score(record: Column) -> Column:

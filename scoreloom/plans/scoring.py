@@ -113,7 +113,7 @@ def score_file(model: RegisteredModel, path: str, version: int | None = None) ->
 
 
 def score_with_model(customers: DataFrame, model: Model) -> DataFrame:
-    """Add the score and band of any model. It gets all inputs that can be derived; the records keep their own columns."""
+    """Add the score and band of any model. It gets all inputs that can be derived; the records keep their columns."""
     records = CHURN_OFFERED.derive(customers.drop(SCORE).withColumn("_given", F.struct("*")))
     return model.score(records, SCORE).select("_given.*", SCORE).withColumn("risk_category", risk_band(SCORE))
 

@@ -128,11 +128,12 @@ WINDOW past AS (PARTITION BY user_id ORDER BY ts),
 
 
 def serve_rolling_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute the seven-day view from raw activity, load it into its online table and look up every known user there."""
+    """Compute the seven-day view from raw activity, load it into its online table and look up every known user."""
     lake = Lake.scratch(spark)
     source = feature_store.publish_rolling_features(lake, read_once(spark, data_dir, "user_activity"))
     feature_store.materialize(lake, ROLLING_FEATURES, source)
-    keys = read_table(spark, data_dir, "user_activity").select("user_id").union(_stats(spark, data_dir).select("user_id"))
+    active = read_table(spark, data_dir, "user_activity").select("user_id")
+    keys = active.union(_stats(spark, data_dir).select("user_id"))
     return feature_store.look_up(lake, ROLLING_FEATURES, keys)
 
 

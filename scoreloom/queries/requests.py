@@ -112,7 +112,7 @@ FROM (SELECT DISTINCT request_id, received_at FROM scoring_requests) LEFT JOIN a
 
 
 def score_requests_with_tree_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Register the saved tree ensembles, and answer each request with its pinned version or the newest of them by then."""
+    """Register the saved tree ensembles, and answer each request with its pinned version or the newest of them."""
     lake = lake_with_registry(spark, data_dir, "model_versions", "model_terms")
     register_ensembles(lake.registry, CHURN_MODEL, read_ensembles(spark, data_dir, CHURN_OFFERED))
     ensembles = lake.churn_model.versions.where(tag(IMPORT_TAG).isNotNull())
@@ -142,7 +142,8 @@ scores AS (
     SELECT request_id, record_pos, model_version, model_stage, {sql.STORED_SCORE} AS score
     FROM records ASOF JOIN reloads ON received_at >= moment JOIN model_terms USING (run_id) GROUP BY ALL),
 answers AS (
-    SELECT request_id, model_version, model_stage, list(score ORDER BY record_pos) AS predictions FROM scores GROUP BY ALL)
+    SELECT request_id, model_version, model_stage, list(score ORDER BY record_pos) AS predictions
+    FROM scores GROUP BY ALL)
 SELECT request_id,
     CASE WHEN predictions IS NOT NULL THEN 'ok'
         WHEN request_id IN (SELECT request_id FROM records) THEN 'no_model' ELSE 'invalid' END AS status,

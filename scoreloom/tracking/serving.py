@@ -38,7 +38,7 @@ class LoadedVersion:
 
 @dataclass(frozen=True)
 class RegisteredModel:
-    """The versions of the model ``name``. Terms name inputs of ``features``; a saved model may use all that is ``offered``."""
+    """The versions of the model ``name``. Terms name inputs of ``features``; a saved model may use all ``offered``."""
 
     registry: Registry
     name: str
@@ -103,8 +103,9 @@ class RegisteredModel:
     def linear_models(self) -> dict[int, LinearModel]:
         """The model of every version that has terms."""
         terms = F.collect_list(F.struct(*self.registry.terms.columns))
-        by_version = self.versions.select("model_version", "run_id").join(self.registry.terms, "run_id").groupBy("model_version")
-        return {number: LinearModel.from_terms(own, self.features) for number, own in by_version.agg(terms).collect()}
+        own = self.versions.select("model_version", "run_id")
+        by_version = own.join(self.registry.terms, "run_id").groupBy("model_version").agg(terms)
+        return {number: LinearModel.from_terms(rows, self.features) for number, rows in by_version.collect()}
 
     def data_date(self, number: int) -> str:
         """The training date of a version, without which its scaler can't be traced."""

@@ -85,7 +85,8 @@ def choices_by_stage(model_versions: DataFrame, events: DataFrame) -> DataFrame:
 def _serving_rank(*carried: str) -> Column:
     """Production before Staging, then the higher version; null in any other stage."""
     stage = F.col("stage")
-    return F.when(stage.isin(PRODUCTION, STAGING), F.struct((stage == PRODUCTION).alias("_live"), "model_version", stage, *carried))
+    rank = F.struct((stage == PRODUCTION).alias("_live"), "model_version", stage, *carried)
+    return F.when(stage.isin(PRODUCTION, STAGING), rank)
 
 
 def with_wanted_version(requests: DataFrame, model_versions: DataFrame) -> DataFrame:

@@ -310,10 +310,12 @@ def _tree_models(rng: random.Random) -> list[dict]:
 
 def _tree_inputs(rng: random.Random) -> list[dict]:
     names = [*CUSTOMER, "hour", "day_of_week", "is_weekend", "is_business_hours", "spend_per_transaction", "retired"]
-    names += ["avg_product_value", "engagement_score", "high_support_tickets", "low_engagement", "region_", "region_north"]
+    names += ["avg_product_value", "engagement_score", "high_support_tickets", "low_engagement"]
+    names += ["region_", "region_north"]
+    scalers = [(0.0, 1.0), (0.0, 1.0), (1.0, 0.0), (0.5, 3.0), (0.0, 1e-308)]
     return [
         {"model_id": model, "input_no": 3 * place - 5, "feature": name}
-        | dict(zip(("train_mean", "train_std"), rng.choice([(0.0, 1.0), (0.0, 1.0), (1.0, 0.0), (0.5, 3.0), (0.0, 1e-308)])))
+        | dict(zip(("train_mean", "train_std"), rng.choice(scalers)))
         for model in (-1, 2, 4, 5, 7, 99)
         for place, name in enumerate(rng.sample(names, len(names)))
     ]

@@ -52,7 +52,8 @@ def test_the_feature_and_monitoring_commands(run, lake, odd_dir, tmp_path):
     assert "2025-03-13 00:00:00" in run("user-features", table_path(odd_dir, "user_activity"), "2025-03-12")
     assert "stat_id" in run("materialize", table_path(odd_dir, "user_stats"), "2025-03-07", "2025-03-10")
     run("rolling-features", table_path(odd_dir, "user_activity"))
-    assert "|99     |false|" in run("--show", "99", "look-up", table_path(odd_dir, "user_stats"), "--view", "rolling_features")
+    found = run("--show", "99", "look-up", table_path(odd_dir, "user_stats"), "--view", "rolling_features")
+    assert "|99     |false|" in found
     assert "score_mean" in run("report", table_path(odd_dir, "prediction_log"))
     assert "FINISHED" in run("experiment", table_path(odd_dir, "lab_samples"), "linear")
     assert "|feature_3|3.0 " in run("self-check")

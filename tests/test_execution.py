@@ -52,8 +52,10 @@ def test_plans_stay_in_the_jvm_and_shuffle_no_more_than_they_must(spark, odd_dir
     assert not any(node in plan_of(result) for node in ("EvalPython", "CartesianProduct", "NestedLoopJoin"))
 
 
-@pytest.mark.parametrize(("query", "expected"), [(feature_store.point_in_time_join, 4), (feature_store.rolling_user_features, 5)])
-def test_on_large_input_a_users_timeline_is_sliced_at_the_cost_of_small_shuffles(spark, odd_dir, small_shares, monkeypatch, query, expected):
+@pytest.mark.parametrize(
+    ("query", "expected"), [(feature_store.point_in_time_join, 4), (feature_store.rolling_user_features, 5)]
+)
+def test_on_large_input_a_users_timeline_is_sliced(spark, odd_dir, small_shares, monkeypatch, query, expected):
     monkeypatch.setattr(asof, "INLINE_HISTORY_ROWS", 0)
     result = query(spark, odd_dir)
     by_user = re.findall(r"hashpartitioning\(user_id[^)]*\)", plan_of(result))

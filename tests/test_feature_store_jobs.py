@@ -24,7 +24,8 @@ def test_ranges_may_be_loaded_backwards_and_twice(lake, odd_dir):
 
 
 def test_a_stopped_load_resumes_and_a_new_one_picks_up_a_late_correction(lake, odd_dir, tmp_path, monkeypatch):
-    source, online, whole_step = table_path(odd_dir, "user_stats"), lake.online_table(USER_STATS), feature_store.materialize
+    source, online = table_path(odd_dir, "user_stats"), lake.online_table(USER_STATS)
+    whole_step = feature_store.materialize
 
     def stop_at_the_last(lake, view, source, start, end):
         if end == EDGES[3]:
@@ -53,16 +54,19 @@ def test_late_activity_corrects_the_served_rolling_features(spark, lake):
     for rows, expected in [([purchase], (1, 10.0)), ([purchase, late], (2, 5.0)), ([late], (2, 5.0))]:
         activity = table_of(spark, "user_activity", rows)
         feature_store.materialize(lake, ROLLING_FEATURES, feature_store.publish_rolling_features(lake, activity))
-        assert feature_store.look_up(lake, ROLLING_FEATURES, activity).collect() == [(5, True, EDGES[1], *expected, None)]
+        served = feature_store.look_up(lake, ROLLING_FEATURES, activity)
+        assert served.collect() == [(5, True, EDGES[1], *expected, None)]
 
 
 def test_a_huge_amount_leaves_no_trace_when_it_expires(spark):
     amounts = {0: 1e300, 3: 2e15, 8: None, 9: 0.25, 11: None, 20: 1.7e308, 21: 1.7e308, 30: -(2.0**50)}
+    purchase = {"user_id": 1, "activity_type": "purchase"}
     rows = [
-        {"activity_id": day, "user_id": 1, "ts": EDGES[0] + timedelta(days=day), "activity_type": "purchase", "amount": amount}
+        purchase | {"activity_id": day, "ts": EDGES[0] + timedelta(days=day), "amount": amount}
         for day, amount in amounts.items()
     ]
-    means = [row.avg_transaction_amount for row in sorted_rows(rolling_features(table_of(spark, "user_activity", rows)))]
+    features = rolling_features(table_of(spark, "user_activity", rows))
+    means = [row.avg_transaction_amount for row in sorted_rows(features)]
     assert means == pytest.approx([1e300, 5e299, 2e15, 1e15 + 0.125, 0.25, 1.7e308, 1.7e308, -(2.0**50)], rel=1e-15)
 
 

@@ -177,10 +177,11 @@ def test_any_number_of_levels_is_numbered_in_slices_and_encoded(spark, small_sha
 def test_a_day_with_very_many_levels_is_prepared_and_changes_no_other(spark, odd_dir):
     usual, day = CHURN.derive(read_table(spark, odd_dir, "customer_days")), date(2025, 5, 1)
     crowded = spark.range(10_002).select(F.col("id").alias("record_id"), F.lit(day).alias("ds"))
-    records = usual.unionByName(crowded.withColumn("region", F.format_string("r%05d", "record_id")), allowMissingColumns=True)
+    crowded = crowded.withColumn("region", F.format_string("r%05d", "record_id"))
+    records = usual.unionByName(crowded, allowMissingColumns=True)
     scalers = checkpoint(fit_scalers(records, CHURN, ["ds"]))
-    others, alone = (sorted(own.where(F.col("ds") != day).collect()) for own in (scalers, fit_scalers(usual, CHURN, ["ds"])))
-    assert others == alone
+    others, alone = scalers.where(F.col("ds") != day), fit_scalers(usual, CHURN, ["ds"])
+    assert sorted(others.collect()) == sorted(alone.collect())
 
     one = records.where((F.col("ds") == day) & (F.col("record_id") == 5_000))
     signature = to_signature(scalers.where(F.col("ds") == day))

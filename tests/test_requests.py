@@ -22,7 +22,8 @@ VALID = json.dumps({"customers": [CUSTOMER]})
 
 def outcomes(spark, bodies) -> list:
     """The age in each accepted body, or else the reason for its first fault."""
-    parsed = parse_requests(table_of(spark, "scoring_requests", [{"request_id": n, "body": b} for n, b in enumerate(bodies)]))
+    rows = [{"request_id": number, "body": body} for number, body in enumerate(bodies)]
+    parsed = parse_requests(table_of(spark, "scoring_requests", rows))
     return [row.records[0].age if row.records else row.faults[0].reason for row in sorted_rows(parsed)]
 
 
@@ -39,7 +40,8 @@ def test_repeated_members_are_valid_and_trailing_text_is_not(spark):
 
 
 def test_a_whole_number_is_told_by_its_digits(spark):
-    whole = {"35.000": 35, "3.5e1": 35, '"350e-1"': 35, '"0.0035E+4"': 35, '"-0.0e-9"': 0, f'"{2**63 - 1}.0"': 2**63 - 1}
+    whole = {"35.000": 35, "3.5e1": 35, '"350e-1"': 35, '"0.0035E+4"': 35, '"-0.0e-9"': 0}
+    whole[f'"{2**63 - 1}.0"'] = 2**63 - 1
     broken = ["35.0000000000000000001", f'"35.{"0" * 60}1"', '"351e-1"', '"1e-400"', '"1e19"', "9007199254740993.5"]
     bodies = [VALID.replace('"age": 35', f'"age": {age}') for age in [*whole, *broken]]
     assert outcomes(spark, bodies) == [*whole.values(), *["wrong_type"] * len(broken)]
@@ -59,7 +61,8 @@ def test_promotions_and_rollbacks_change_what_is_served_and_a_failed_reload_does
     rows = [{"request_id": n, "received_at": time, "pinned_version": 2, "body": VALID} for n, time in enumerate(times)]
     answers = answer_by_stage(lake, replace(lake.churn_model, name="other"), table_of(spark, "scoring_requests", rows))
     staging, production = ("ok", "other", 1, "Staging", [0.25]), ("ok", "other", 2, "Production", [0.5])
-    assert [row[2:7] for row in sorted_rows(answers)] == [("no_model", *[None] * 4), staging, production, staging, staging]
+    expected = [("no_model", *[None] * 4), staging, production, staging, staging]
+    assert [row[2:7] for row in sorted_rows(answers)] == expected
 
 
 def test_the_best_covering_interval_equals_a_search_of_all(spark):
@@ -68,6 +71,7 @@ def test_the_best_covering_interval_equals_a_search_of_all(spark):
     times += [datetime.min, datetime(1969, 1, 1), datetime.max]
     intervals = [(draw.choice(times), draw.choice([*times, None]), value) for value in range(30)]
     spans = frame_of(spark, "since timestamp_ntz, until timestamp_ntz, value int", intervals)
-    found = greatest_covering(frame_of(spark, "at timestamp_ntz", [(time,) for time in times * 2]), "at", spans, "value")
-    covering = {at: [v for since, until, v in intervals if since <= at and (until is None or at < until)] for at in times}
+    points = frame_of(spark, "at timestamp_ntz", [(time,) for time in times * 2])
+    found = greatest_covering(points, "at", spans, "value")
+    covering = {at: [v for since, end, v in intervals if since <= at and (end is None or at < end)] for at in times}
     assert dict(zip(*found.toArrow().to_pydict().values())) == {at: max(own) for at, own in covering.items() if own}

@@ -217,9 +217,11 @@ def test_an_imported_pipeline_names_its_inputs_and_scores_as_it_does_itself(spar
     if kind == "text inputs":
         indexer = StringIndexer(inputCols=["region", "customer_segment"], outputCols=["a", "b"], handleInvalid="keep")
         stages = [indexer, VectorAssembler(inputCols=["a", "b", "hour"], outputCol="features")]
-    pipeline = Pipeline(stages=[*stages, LogisticRegression(maxIter=3) if kind == "classifier" else LinearRegression()]).fit(own)
+    predictor = LogisticRegression(maxIter=3) if kind == "classifier" else LinearRegression()
+    pipeline = Pipeline(stages=[*stages, predictor]).fit(own)
     pipeline.save(str(tmp_path / "model"))
 
-    expected = [row.probability[1] if kind == "classifier" else row.prediction for row in sorted_rows(pipeline.transform(own))]
+    by_itself = sorted_rows(pipeline.transform(own))
+    expected = [row.probability[1] if kind == "classifier" else row.prediction for row in by_itself]
     scored = scoring.score_with_import(records, str(tmp_path / "model"))
     assert [row.churn_probability for row in sorted_rows(scored)] == expected and len(set(expected)) > 50

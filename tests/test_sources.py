@@ -31,7 +31,8 @@ DAYS = date_range(date(2025, 3, 7), date(2025, 3, 10))
 def split_files(spark, small_shares, monkeypatch):
     """Treat a file of a few kilobytes as too large for one task."""
     monkeypatch.setattr(csv_files, "SMALL_FILE_BYTES", 0)
-    with setting(spark, {"spark.sql.files.maxPartitionBytes": "8k", "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    values = {"spark.sql.files.maxPartitionBytes": "8k", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with setting(spark, values):
         yield
 
 
@@ -132,7 +133,8 @@ def test_csv_from_other_tools_is_read_and_a_wrong_header_is_refused(spark, tmp_p
 
 @pytest.mark.parametrize("line_breaks", [True, False])
 def test_one_large_csv_file_is_read_by_several_tasks_without_loss(spark, tmp_path, split_files, line_breaks):
-    texts = ["plain", 'a,"b"', '"', " x ", "é", *(["two\nlines", 'a"\r\n"\n\n,1,x\n', "a\rb", "\n"] if line_breaks else [])]
+    texts = ["plain", 'a,"b"', '"', " x ", "é"]
+    texts += ["two\nlines", 'a"\r\n"\n\n,1,x\n', "a\rb", "\n"] if line_breaks else []
     rows = [(number, texts[number % len(texts)], texts[number // 7 % len(texts)]) for number in range(3_000)]
     with open(tmp_path / "large.csv", "w", newline="") as file:
         csv.writer(file).writerows([("id", "one", "other"), *rows])
@@ -152,7 +154,8 @@ def test_stray_quotes_in_a_large_file_are_an_error_and_not_a_loss(spark, tmp_pat
 
 def test_landing_gives_a_small_day_one_file_and_shares_out_a_large_one(spark, tmp_path):
     offset = F.when(F.col("id") < 2_000, F.col("id") % 5 + 1).otherwise(0).cast("int")
-    rows = spark.range(60_000).repartition(8).select(F.xxhash64("id").alias("id"), F.date_add(F.lit(date(2025, 3, 1)), offset).alias("ds"))
+    day = F.date_add(F.lit(date(2025, 3, 1)), offset).alias("ds")
+    rows = spark.range(60_000).repartition(8).select(F.xxhash64("id").alias("id"), day)
     table = DatedTable(spark, str(tmp_path), "ds", "id bigint")
     with setting(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "200k"}):
         table.land(rows)

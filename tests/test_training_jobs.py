@@ -71,7 +71,8 @@ def test_a_failed_candidate_stops_the_registration_and_a_retry_trains_only_it(pr
     with pytest.raises(RuntimeError, match="always fails"):
         train_and_register(prepared, DAY, {"forest": Failing(), "linear": LeastSquares()})
     runs = prepared.registry.runs.select("run_name", "status")
-    assert sorted(runs.collect()) == [("forest", "FAILED"), ("linear", "FINISHED")] and prepared.registry.versions.isEmpty()
+    assert sorted(runs.collect()) == [("forest", "FAILED"), ("linear", "FINISHED")]
+    assert prepared.registry.versions.isEmpty()
 
     report = train_and_register(prepared, DAY, {"forest": SMALL_FOREST, "linear": Failing()}).collect()
     assert all(row.test_rmse > 0 for row in report) and {row.registered_version for row in report} == {1, None}
