@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scoreloom.operators.cleaning import finite_columns
@@ -27,17 +27,25 @@ def approximate_medians(frame: DataFrame, columns: Sequence[str], by: Sequence[s
     return values.groupBy(*by).agg(*[F.percentile_approx(name, 0.5, MEDIAN_ACCURACY).alias(name) for name in columns])
 
 
-def exact_medians(frame: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+def sketch_medians(frame: DataFrame, columns: Sequence[str], by: Sequence[str], *more: Column) -> DataFrame:
+    """The first pass of :func:`exact_medians`, which can compute ``more`` aggregates of the finite values as well."""
+    return frame.withColumns(finite_columns(frame, columns)).groupBy(*by).agg(
+        *[F.count(name).alias(f"_size_{name}") for name in columns],
+        *[F.percentile_approx(name, _BRACKET, _BRACKET_ACCURACY).alias(f"_bracket_{name}") for name in columns],
+        *more,
+    )
+
+
+def exact_medians(
+    frame: DataFrame, columns: Sequence[str], by: Sequence[str] = (), sketches: DataFrame | None = None
+) -> DataFrame:
     """One row per group with the median of each column's finite values, the mean of the middle two if even.
 
     A sketch brackets the middle. A second pass counts the values on either side of the bracket and each distinct
     value inside it, so under a hundredth of the values is shuffled and ranked. A group without any gives no row.
     """
     values = frame.withColumns(finite_columns(frame, columns)).select(*by, *columns)
-    brackets = values.groupBy(*by).agg(
-        *[F.count(name).alias(f"_size_{name}") for name in columns],
-        *[F.percentile_approx(name, _BRACKET, _BRACKET_ACCURACY).alias(f"_bracket_{name}") for name in columns],
-    )
+    brackets = sketch_medians(frame, columns, by) if sketches is None else sketches
     cells = [
         F.struct(
             F.lit(number).alias("_column"),

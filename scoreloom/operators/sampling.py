@@ -33,19 +33,22 @@ def mark_exact_sample(
     among: Column | None = None,
     ceiling: bool = False,
     seed: int = DEFAULT_SEED,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """Add the boolean column ``mark``, true for exactly the floor or ceiling of ``share`` of each group's rows.
 
     The sample is the rows with the smallest draws. Only the draws near the expected cut-off are sorted, about
     ten times the square root of the group's size; the frame itself is never shuffled. ``by`` must not be null.
-    If ``among`` is given, the rows that don't meet it take no part and get a null mark.
+    If ``among`` is given, the rows that don't meet it take no part and get a null mark. A caller that knows each
+    group's ``record_count`` of such rows saves a pass by giving those ``sizes``.
     """
     among = F.lit(True) if among is None else among
     eligible = frame.where(among).select(*by, key)
     draw = Draws(key, seed).uniform(mark)
     ticket = F.struct(draw.alias("_cut_draw"), F.col(key).alias("_cut_key"))
-    wanted = (F.ceil if ceiling else F.floor)(F.count("*") * F.lit(Decimal(str(share)))).cast("bigint")
-    sizes = eligible.groupBy(*by).agg(F.count("*").alias("_rows"), wanted.alias("_wanted"))
+    wanted = (F.ceil if ceiling else F.floor)(F.col("record_count") * F.lit(Decimal(str(share)))).cast("bigint")
+    sizes = eligible.groupBy(*by).agg(F.count("*").alias("record_count")) if sizes is None else sizes
+    sizes = sizes.select(*by, F.col("record_count").alias("_rows"), wanted.alias("_wanted"))
 
     expected, margin = F.try_divide("_wanted", "_rows"), F.try_divide(F.lit(_CUTOFF_MARGIN), F.sqrt("_rows"))
     # The draws below the margin collapse into one counted row, and so do those above it.
@@ -73,9 +76,12 @@ def exact_split(
     among: Column | None = None,
     test_share: float = TEST_SHARE,
     seed: int = DEFAULT_SEED,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``split``, which is 'test' for exactly ``ceil(test_share * n)`` of each group's n rows, else 'train'."""
-    marked = mark_exact_sample(frame, key, test_share, "split", by=by, among=among, ceiling=True, seed=seed)
+    marked = mark_exact_sample(
+        frame, key, test_share, "split", by=by, among=among, ceiling=True, seed=seed, sizes=sizes
+    )
     return marked.withColumn("split", _side(F.col("split")))
 
 

@@ -17,7 +17,8 @@ from scoreloom.functions.numeric import as_column
 from scoreloom.operators.cleaning import filled_columns, finite_columns
 from scoreloom.operators.encoding import fit_levels, indicator_name
 from scoreloom.operators.feature_set import Feature, FeatureSet, Signature
-from scoreloom.operators.joins import lookup_join
+from scoreloom.operators.joins import held_if_small, lookup_join
+from scoreloom.operators.medians import exact_medians, sketch_medians
 
 SCALER_SCHEMA = "feature_no int, feature string, column_name string, level string, mean double, scale double"
 _SCALER_COLUMNS = ("feature_no", "feature", "column_name", "level", "mean", "scale")
@@ -34,19 +35,51 @@ def standardize(frame: DataFrame, columns: Sequence[str], by: Sequence[str] = ()
     return lookup_join(values, moments, by).withColumns(scaled).select(*frame.columns)
 
 
+def fill_and_standardize(frame: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """Fill each column's gaps with its group's median, then :func:`standardize` it.
+
+    The moments of a filled column follow from its median and the moments of its given values, so they cost no pass.
+    """
+    given = finite_columns(frame, columns)
+    moments = [
+        F.struct(_mean(name).alias("mean"), F.var_pop(name).alias("spread"), _varies(name).alias("varies")).alias(name)
+        for name in columns
+    ]
+    summaries = held_if_small(sketch_medians(frame, columns, by, F.count("*").alias("_rows"), *moments))
+    medians = exact_medians(frame, columns, by, summaries.drop("_rows", *columns))
+    scalers = {}
+    for name in columns:
+        own, gaps = F.col(name), 1 - F.col(f"_size_{name}") / F.col("_rows")
+        pull = F.col(f"_median_{name}") - own["mean"]
+        deviation = F.sqrt((1 - gaps) * (own["spread"] + gaps * pull * pull))
+        scalers[f"_mean_{name}"] = own["mean"] + gaps * pull
+        scalers[f"_scale_{name}"] = F.when(own["varies"], deviation).otherwise(1.0)
+    medians = medians.withColumnsRenamed({name: f"_median_{name}" for name in columns})
+    statistics = lookup_join(medians, summaries, by).withColumns(scalers).select(*medians.columns, *scalers)
+    scaled = {name: _scaled(name, F.coalesce(given[name], f"_median_{name}")) for name in columns}
+    return lookup_join(frame, statistics, by).withColumns(scaled).select(*frame.columns)
+
+
 def fit_scalers(frame: DataFrame, features: FeatureSet, by: Sequence[str] = ()) -> DataFrame:
-    """Each group's scaler: its numeric columns, then the indicators of its own levels. Missing values count as 0."""
+    """Each group's scaler: its numeric columns, then the indicators of its own levels. Missing values count as 0.
+
+    The rows of the numeric columns also tell the group's ``record_count``.
+    """
     entries = [
         F.struct(F.lit(number), F.lit(name), F.lit(name), F.lit(None), _mean(name), _scale(name))
         for number, name in enumerate(features.numeric)
     ]
+    count = F.count("*")
+    fitted = F.when(count > 0, F.array(*entries).cast(f"array<struct<{SCALER_SCHEMA}>>"))
     numeric = (
         frame.withColumns(filled_columns(frame, features.numeric))
         .groupBy(*by)
-        .agg(F.when(F.count("*") > 0, F.array(*entries).cast(f"array<struct<{SCALER_SCHEMA}>>")).alias("_entries"))
-        .select(*by, F.inline("_entries"))
+        .agg(fitted.alias("_entries"), count.alias("record_count"))
+        .select(*by, F.inline("_entries"), "record_count")
     )
-    return numeric.unionByName(_fit_indicators(frame, features, by)) if features.categorical else numeric
+    if not features.categorical:
+        return numeric
+    return numeric.unionByName(_fit_indicators(frame, features, by), allowMissingColumns=True)
 
 
 def apply_scalers(frame: DataFrame, scalers: DataFrame, features: FeatureSet, by: Sequence[str]) -> DataFrame:

@@ -15,9 +15,8 @@ from scoreloom.functions.risk import risk_band
 from scoreloom.lake import Lake
 from scoreloom.models.base import Model
 from scoreloom.models.imported import import_model
-from scoreloom.operators.medians import fill_with_medians
 from scoreloom.operators.reports import SCORE, batch_summaries, nest_summaries, top_alerts
-from scoreloom.operators.scaling import standardize
+from scoreloom.operators.scaling import fill_and_standardize
 from scoreloom.plans.intake import Fallback, load_run_dates
 from scoreloom.presets import CHURN, CHURN_OFFERED, NUMBER_INPUTS
 from scoreloom.session import run_together
@@ -74,8 +73,8 @@ def score_batches_by_stage(lake: Lake, customers: DataFrame, days: Sequence[date
     """
     version = lake.churn_model.by_stage()
     numbers, batch = [*NUMBER_INPUTS, "hour", "spend_per_transaction"], ["prediction_date"]
-    filled = fill_with_medians(CHURN_OFFERED.derive(customers), numbers, batch)
-    scored = version.model.without_scaler().score(standardize(filled, numbers, batch), SCORE)
+    scaled = fill_and_standardize(CHURN_OFFERED.derive(customers), numbers, batch)
+    scored = version.model.without_scaler().score(scaled, SCORE)
     return publish_scores(lake, _with_origin(scored, version), days)
 
 
