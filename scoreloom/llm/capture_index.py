@@ -42,7 +42,8 @@ _LINES_PER_BATCH = 4096
 
 def url_key(url: Column) -> Column:
     """The sort-friendly form of a URL: ``https://www.Example.com/a?y=1&x=2#top`` gives ``com,example)/a?x=2&y=1``."""
-    pattern = r"(?s)^(?:[a-z][a-z0-9+.-]*://(?:[^/?#@]*@)?(?:www\d*\.)?([^/?#:]*)(?::(?:80|443)(?!\d))?([^/?#]*))?([^?#]*)\??([^#]*)"
+    site = r"[a-z][a-z0-9+.-]*://(?:[^/?#@]*@)?(?:www\d*\.)?([^/?#:]*)(?::(?:80|443)(?!\d))?([^/?#]*)"
+    pattern = rf"^(?:{site})?([^?#]*)\??([^#]*)"
     host, port, path, query = (F.regexp_extract(ascii_lower(url), pattern, group) for group in range(1, 5))
     arguments = F.nullif(F.array_join(F.sort_array(F.split(query, "&")), "&"), F.lit(""))
     place = F.concat_ws("?", F.coalesce(F.nullif(path, F.lit("")), F.lit("/")), arguments)
@@ -67,8 +68,9 @@ def capture_histories(captures: DataFrame, *, run_lines: int = 100_000, block_li
             yield pa.RecordBatch.from_pylist(list(_blocks(sorted(run), splitters, block_lines)))
 
     blocks = lines.mapInArrow(sort_runs, "part bigint, after binary, run string, is_last boolean, lines array<binary>")
-    dealt = blocks.repartitionById(len(splitters) + 1, F.col("part").cast("int")).sortWithinPartitions("part", "after", "run")
-    merged = dealt.mapInArrow(_merge_parts, "part bigint, position bigint, line binary")
+    dealt = blocks.repartitionById(len(splitters) + 1, F.col("part").cast("int"))
+    as_needed = dealt.sortWithinPartitions("part", "after", "run")
+    merged = as_needed.mapInArrow(_merge_parts, "part bigint, position bigint, line binary")
     pieces = F.split(F.col("line").cast("string"), " ", 3)
     return merged.select(
         pieces[0].alias("url_key"),

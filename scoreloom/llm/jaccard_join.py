@@ -44,7 +44,8 @@ _BATCH_BYTES = 4 << 20
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _MEETING = ("tree", "first_tile", "second_tile")
 
-# A set may miss a share of 1 - threshold of its shingles. Looking at this many times that share shows that most miss more.
+# A linked set has at most 1 - threshold of its shingles to itself. Probing this many times that share of the hash
+# range is enough to rule out most sets.
 _PROBE_MARGIN = 1.6
 
 # A set fills at least this much of a tile, which bounds the sets in one as well as the shingles.
@@ -53,7 +54,7 @@ _LEAST_WEIGHT = 256
 
 @dataclass(frozen=True)
 class JaccardJoin:
-    """Links between rows of ``doc_id`` and ``text`` whose sets of ``words``-word shingles are ``percent`` alike or more.
+    """Links between rows of ``doc_id`` and ``text`` whose sets of ``words``-word shingles are ``percent`` alike.
 
     ``tile_shingles`` sizes the work of one task and changes no result.
     """
@@ -139,7 +140,7 @@ class JaccardJoin:
         return rows, stored(sets, "shingle-sets")
 
     def _unshared_counts(self, texts: DataFrame) -> DataFrame:
-        """For each set, how many shingles no other set has, at least: they are counted in one part of the hash range."""
+        """For each set, a lower bound on the shingles that no other set has: those in one part of the hash range."""
         probes = self._shingled(texts, share=_PROBE_MARGIN * (100 - self.percent) / 100)
         holdings = probes.select(F.xxhash64("digest").alias("owner"), "shingles")
         owners = holdings.select("owner", F.explode("shingles").alias("shingle")).groupBy("shingle")
@@ -172,7 +173,7 @@ class JaccardJoin:
         return component_roots(further.union(roots.select("root", "node")))
 
     def _tiled(self, members: DataFrame) -> DataFrame:
-        """Deal each tree's members to ``tiles``. The first ``open_tiles`` of them hold those that aren't ``settled``."""
+        """Deal each tree's members to ``tiles``. The first ``open_tiles`` hold those that aren't ``settled``."""
 
         def tiles_for(chosen: Column) -> Column:
             return F.ceil(F.sum(F.when(chosen, F.col("weight")).otherwise(0)) / self.tile_shingles)
@@ -183,7 +184,8 @@ class JaccardJoin:
             (tiles_for(~settled) + tiles_for(settled)).alias("tiles"),
             F.count("*").alias("members"),
         )
-        tile = F.when(settled, open_tiles + F.pmod(draw, F.col("tiles") - open_tiles)).otherwise(F.pmod(draw, open_tiles))
+        settled_tile = open_tiles + F.pmod(draw, F.col("tiles") - open_tiles)
+        tile = F.when(settled, settled_tile).otherwise(F.pmod(draw, open_tiles))
         worthwhile = trees.where((F.col("members") > 1) & (open_tiles > 0))
         return lookup_join(members, worthwhile, ["tree"], "inner").withColumn("tile", tile)
 
@@ -215,7 +217,7 @@ class JaccardJoin:
         return 100 * overlap >= self.percent * F.col("size")
 
     def _shingled(self, texts: DataFrame, share: float) -> DataFrame:
-        """Each row's set: its ``size``, its ``digest`` and its ``shingles`` in the lowest ``share`` of the hash range."""
+        """Each row's set: its ``size``, ``digest`` and ``shingles`` in the lowest ``share`` of the hash range."""
         last = min(int(share * 2**64), 2**64 - 1) - 2**63
 
         def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -231,7 +233,8 @@ class JaccardJoin:
                 }
                 yield pa.record_batch(columns)
 
-        return texts.mapInArrow(shingle, "doc_id bigint, row_key bigint, size bigint, digest binary, shingles array<bigint>")
+        schema = "doc_id bigint, row_key bigint, size bigint, digest binary, shingles array<bigint>"
+        return texts.mapInArrow(shingle, schema)
 
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:

@@ -31,7 +31,7 @@ _SCANNED = (
     "detections array<struct<start: bigint, end: bigint, label: string, priority: int, is_base: boolean>>"
 )
 _DETECTIONS = pa.list_(
-    pa.struct({"start": pa.int64(), "end": pa.int64(), "label": pa.string(), "priority": pa.int32(), "is_base": pa.bool_()})
+    pa.struct(dict(start=pa.int64(), end=pa.int64(), label=pa.string(), priority=pa.int32(), is_base=pa.bool_()))
 )
 
 
@@ -58,7 +58,8 @@ def scan_licenses(documents: DataFrame, signatures: Sequence[Signature] = SIGNAT
         scanner = Scanner(signatures)
         for batch in small_batches(batches, "text", _BATCH_BYTES):
             counts, found = zip(*map(scanner.scan, batch["text"].to_pylist()))
-            yield pa.record_batch({"doc_id": batch["doc_id"], "n_words": counts, "detections": pa.array(found, _DETECTIONS)})
+            detections = pa.array(found, _DETECTIONS)
+            yield pa.record_batch({"doc_id": batch["doc_id"], "n_words": counts, "detections": detections})
 
     texts = documents.select(F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
     detections = F.col("detections")
@@ -80,7 +81,8 @@ class Scanner:
     """The base phrases and some signatures, compiled and filed under their keywords."""
 
     def __init__(self, signatures: Sequence[Signature]) -> None:
-        self._rules = [(rule, re.compile(f" (?:{rule.pattern})(?= )".encode())) for rule in (*BASE_PHRASES, *signatures)]
+        rules = (*BASE_PHRASES, *signatures)
+        self._rules = [(rule, re.compile(f" (?:{rule.pattern})(?= )".encode())) for rule in rules]
         self._gated_by = defaultdict(list)
         for order, (rule, _) in enumerate(self._rules):
             self._gated_by[rule.keyword.encode()].append(order)
@@ -98,11 +100,11 @@ class Scanner:
         return len(words), sorted([*(detection for detection in found if detection.is_base), *survivors])
 
     def _matches(self, order: int, line: bytes) -> Iterator[Detection]:
-        rule, pattern = self._rules[order]
+        (rule, pattern), is_base = self._rules[order], order < len(BASE_PHRASES)
         word = offset = 0
         for match in pattern.finditer(line):
             word, offset = word + line.count(b" ", offset, match.start()), match.start()
-            yield Detection(word, word + match[0].count(b" "), rule.label, int(rule.evidence), order < len(BASE_PHRASES))
+            yield Detection(word, word + match[0].count(b" "), rule.label, int(rule.evidence), is_base)
 
 
 def _unsuppressed(found: list[Detection]) -> Iterator[Detection]:

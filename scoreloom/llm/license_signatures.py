@@ -52,6 +52,7 @@ _ATTRIBUTION = "creative commons attribution"
 _NC = "non ?commercial"
 _ND = "no ?deriv(?:s|atives|ative works)"
 _SA = "share ?alike"
+_MODELS = "(?:any )?(?:ai|artificial intelligence|machine learning)"
 _ANY = "[a-z0-9]{1,30}"
 _YEAR = r"(?:19|20)\d\d"
 
@@ -262,7 +263,7 @@ _BY_LABEL = {
     "osl": [(NAME, "software", f"open software {_LICENSE}"), (VERSION, "osl", "osl [1-3] [01]")],
     "afl": [(NAME, "academic", f"academic free {_LICENSE}"), (TAG, "spdx", f"{_SPDX} afl [1-3] [0-2]")],
     "ecl": [(NAME, "educational", f"educational community {_LICENSE}")],
-    "artistic": [(WORDING, "perl", "under the same terms as perl itself"), (MENTION, "artistic", f"artistic {_LICENSE}")],
+    "artistic": [(WORDING, "perl", "the same terms as perl itself"), (MENTION, "artistic", f"artistic {_LICENSE}")],
     "artistic-2.0": [(VERSION, "artistic", f"artistic (?:{_LICENSE} )?{_V}2 0")],
     "psf": [(NAME, "python", f"python software foundation {_LICENSE}"), (NAME, "psf", f"psf (?:{_LICENSE}|2 0)")],
     "php": [(NAME, "php", f"the php {_LICENSE}"), (LINK, "php", "php net license")],
@@ -290,7 +291,10 @@ _BY_LABEL = {
     ],
     "odc-by": [(NAME, "commons", "open data commons attribution"), (NAME, "odc", "odc by")],
     "pddl": [(NAME, "dedication", f"public domain dedication and {_LICENSE}"), (NAME, "pddl", "(?:odc pddl|pddl 1 0)")],
-    "cdla": [(NAME, "agreement", f"community data {_LICENSE} agreement"), (NAME, "cdla", "cdla (?:permissive|sharing)")],
+    "cdla": [
+        (NAME, "agreement", f"community data {_LICENSE} agreement"),
+        (NAME, "cdla", "cdla (?:permissive|sharing)"),
+    ],
     "ogl": [(NAME, "government", f"open government {_LICENSE}"), (VERSION, "ogl", "ogl (?:uk|canada) [1-3] 0")],
     "etalab": [(NAME, "ouverte", "licence ouverte"), (VERSION, "etalab", "etalab 2 0")],
     "dl-de": [(NAME, "datenlizenz", "datenlizenz deutschland")],
@@ -333,7 +337,8 @@ _BY_LABEL = {
     ],
     "no-training": [
         (WORDING, "mining", "text and data mining (?:rights )?(?:is |are )?(?:expressly )?(?:prohibited|reserved)"),
-        (WORDING, "used", "not be used (?:to train|for training) (?:any )?(?:ai|artificial intelligence|machine learning)"),
+        (WORDING, "train", f"not be used to train {_MODELS}"),
+        (WORDING, "training", f"not be used for training {_MODELS}"),
         (NAME, "tdm", "tdm reservation 1"),
         (MENTION, "noai", "noai"),
     ],

@@ -98,13 +98,14 @@ class LanguageModel:
         return cls(counts, _train(texts.where(~F.col("held_out")), counts, settings))
 
     def score(self, documents: DataFrame, held_out: Column) -> DataFrame:
-        """Each ``doc_id`` with ``held_out``, ``n_tokens``, ``n_known``, ``train_tokens``, two scores and ``perplexity``.
+        """Each ``doc_id`` with ``held_out``, its token counts, two scores and its ``perplexity``.
 
         ``score`` is the text's log10 probability. ``base_score`` is that of a unigram model that adds a half to every
         count, and to one more for all unseen words together.
         """
         counts, by_id = self.counts, self.counts.by_id()
-        rows = stored(self._scored(_texts(documents, held_out)).withColumn("row", F.monotonically_increasing_id()), "scores")
+        rows = self._scored(_texts(documents, held_out))
+        rows = stored(rows.withColumn("row", F.monotonically_increasing_id()), "scores")
         mentions = rows.select("row", F.explode("unlisted").alias("token")).join(counts.table, "token")
         joined = mentions.groupBy("row").agg(
             F.count("*").alias("more_known"), F.sum(F.log10(2 * F.col("n") + 1)).alias("more_credit")

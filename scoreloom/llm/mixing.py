@@ -52,7 +52,7 @@ class Mixture:
             raise ValueError("a mixture needs weights, and none of its numbers may be negative or infinite")
 
     def plan(self, documents: DataFrame) -> DataFrame:
-        """Each ``doc_id`` with its ``size`` in words, its ``source_size`` and ``target``, and the words ``taken`` from it.
+        """Each ``doc_id`` with its ``size`` in words, its ``source_size`` and ``target``, and the words ``taken``.
 
         ``copies`` is how often it is taken. A source misses its target by half of its longest document at most.
         """
@@ -113,7 +113,8 @@ class Mixture:
         totals = {"given": Total(F.sum, ceiling), "used": Total(F.sum, weight)}
         words_left = self.budget * (words or 0) - (F.col("given") - ceiling)
         weight_left = F.greatest(F.lit(all_weights) - (F.col("used") - weight), weight)
-        level = running_totals(giving, [], ["depth", "source_key"], totals).agg(F.max(words_left / weight_left)).first()[0]
+        levels = running_totals(giving, [], ["depth", "source_key"], totals)
+        (level,) = levels.agg(F.max(words_left / weight_left)).first()
         return sources.select("source_key", "source_size", F.least(ceiling, weight * (level or 0.0)).alias("target"))
 
     def _quotas(self, lengths: DataFrame) -> DataFrame:

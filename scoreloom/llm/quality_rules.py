@@ -99,10 +99,8 @@ def ablations(ledger: DataFrame, policies: Sequence[Policy] = POLICIES) -> DataF
     bits, bit = F.col("failure_bits"), F.col("bit")
     rules = [F.struct(F.lit(name).alias("rule"), F.lit(own).cast("bigint").alias("bit")) for name, own in BITS.items()]
     others = bits.bitwiseAND(F.bitwise_not(bit))
-    trials = [
-        F.struct(F.lit(policy.version).alias("policy_version"), (policy.keeps(others) & ~policy.keeps(bits)).alias("won"))
-        for policy in policies
-    ]
+    won = {policy.version: policy.keeps(others) & ~policy.keeps(bits) for policy in policies}
+    trials = [F.struct(F.lit(version).alias("policy_version"), won[version].alias("won")) for version in won]
     failed = bits != others
     return (
         patterns.select("*", F.inline(F.array(*rules)))

@@ -87,7 +87,8 @@ JACCARD_COMPONENTS_SQL = f"""
 WITH RECURSIVE parts AS (SELECT doc_id, {_LOWER_WORDS} AS words FROM documents),
 placed AS (SELECT doc_id, len(words) AS n, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM parts),
 shingles AS (
-    SELECT DISTINCT doc_id, concat_ws(' ', word, lead(word) OVER w, lead(word, 2) OVER w, lead(word, 3) OVER w) AS shingle
+    SELECT DISTINCT doc_id,
+           concat_ws(' ', word, lead(word) OVER w, lead(word, 2) OVER w, lead(word, 3) OVER w) AS shingle
     FROM placed WINDOW w AS (PARTITION BY doc_id ORDER BY place) QUALIFY place <= greatest(n - 3, 1)),
 sizes AS (SELECT doc_id, count(shingle) AS n FROM parts LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
 shared AS (
@@ -117,7 +118,8 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 BASE_PHRASES_SQL = rf"""
 WITH parts AS (
-    SELECT doc_id, regexp_extract_all(coalesce({_LOWER.format(text="text")}, ''), '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
+    SELECT doc_id, coalesce({_LOWER.format(text="text")}, '') AS body,
+           regexp_extract_all(body, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
     FROM documents),
 placed AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) - 1 AS place FROM parts),
 hits AS (
@@ -182,7 +184,8 @@ WITH RECURSIVE checksums(doc_id, bits_done, crc) AS (
     SELECT doc_id, 0, 4294967295 FROM documents
     UNION ALL
     SELECT doc_id, bits_done + 1, xor(fed >> 1, (fed & 1) * 3988292384)
-    FROM (SELECT *, xor(crc, if(bits_done % 8 = 0, ascii((doc_id::VARCHAR)[bits_done // 8 + 1]), 0)) AS fed FROM checksums)
+    FROM (SELECT *, xor(crc, if(bits_done % 8 = 0, ascii((doc_id::VARCHAR)[bits_done // 8 + 1]), 0)) AS fed
+          FROM checksums)
     WHERE bits_done < 8 * length(doc_id::VARCHAR)),
 sides AS (SELECT doc_id, xor(arg_max(crc, bits_done), 4294967295) % 5 = 1 AS held_out FROM checksums GROUP BY doc_id),
 tokens AS (

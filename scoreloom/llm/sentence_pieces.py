@@ -67,7 +67,8 @@ def all_segmentations(encoded: DataFrame) -> DataFrame:
         return F.concat(F.slice(ids, 1, edit["at"]), edit["ids"], rest)
 
     best = F.struct("score", F.array().alias("edits"))
-    ranked = encoded.select("doc_id", "ids", F.posexplode(F.concat(F.array(best), "alternatives")).alias("place", "path"))
+    paths = F.posexplode(F.concat(F.array(best), "alternatives")).alias("place", "path")
+    ranked = encoded.select("doc_id", "ids", paths)
     ids = F.aggregate("path.edits", F.col("ids"), edited).alias("ids")
     return ranked.select("doc_id", (F.col("place") + 1).alias("rank"), "path.score", ids)
 

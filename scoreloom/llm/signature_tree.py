@@ -100,9 +100,10 @@ class SignatureTree:
             left, right, common = self._reaching(height, left, right, self.levels[height].most_overlap(left, right))
             if height:
                 left, right = self._children(height, left, right)
-                pending += [(height - 1, left[at : at + step], right[at : at + step]) for at in range(0, len(left), step)]
+                parts = [slice(first, first + step) for first in range(0, len(left), step)]
+                pending += [(height - 1, left[part], right[part]) for part in parts]
             elif len(left) and len(self.levels) > 1:
-                yield (left, right, common) if self._exact else self._reaching(0, left, right, self._overlap(left, right))
+                yield self._reaching(0, left, right, common if self._exact else self._overlap(left, right))
 
     def _reaching(self, height: int, left: np.ndarray, right: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, ...]:
         """The pairs for which that overlap is enough, given the smallest sets below them that could have it."""

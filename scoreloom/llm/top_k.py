@@ -33,7 +33,7 @@ _WINDOW_GROWTH = 16
 
 
 def quantized(embeddings: DataFrame, scale: float = 256.0) -> DataFrame:
-    """The ``vec_id`` and ``vector`` of every usable ``embedding``, with each component x turned into floor(scale * x)."""
+    """The ``vec_id`` and ``vector`` of every usable ``embedding``, each component x turned into floor(scale * x)."""
     scaled = F.transform("embedding", lambda component: component.cast("double") * scale)
     # A null component makes the sum null, and Spark ranks NaN above every number, so neither passes.
     fits = F.aggregate(scaled, F.lit(0.0), lambda total, value: total + value * value) < 2.0**62
@@ -41,7 +41,9 @@ def quantized(embeddings: DataFrame, scale: float = 256.0) -> DataFrame:
     return embeddings.where(F.col("vec_id").isNotNull() & fits).select(F.col("vec_id").cast("bigint"), vector)
 
 
-def top_k(queries: DataFrame, rows: DataFrame, k: int, *, shard_rows: int = 8192, block_queries: int = 8192) -> DataFrame:
+def top_k(
+    queries: DataFrame, rows: DataFrame, k: int, *, shard_rows: int = 8192, block_queries: int = 8192
+) -> DataFrame:
     """For each query, the ``k`` other rows with the highest ``score``: ``query_id``, ``rank`` from 1 and ``vec_id``.
 
     Both tables are as ``quantized`` returns them. Rows are copied once for each block of queries and queries once for
@@ -57,7 +59,8 @@ def top_k(queries: DataFrame, rows: DataFrame, k: int, *, shard_rows: int = 8192
         query_ids = asked["query_id"].to_numpy()
         found = [shard.search(vector, k, own) for own, vector in zip(query_ids, _matrix(asked["vector"], width))]
         ids, scores = np.concatenate([np.empty((2, 0), np.int64), *found], axis=1)
-        return pa.table({"query_id": query_ids.repeat([hits.shape[1] for hits in found]), "vec_id": ids, "score": scores})
+        askers = query_ids.repeat([hits.shape[1] for hits in found])
+        return pa.table({"query_id": askers, "vec_id": ids, "score": scores})
 
     n_queries, n_rows = run_together(rows.sparkSession, [queries.count, rows.count])
     blocks, shards = math.ceil(n_queries / block_queries) or 1, math.ceil(n_rows / shard_rows) or 1
@@ -102,7 +105,7 @@ class Shard:
     def _competitive(
         self, window: slice, query: np.ndarray, terms: np.ndarray, reach: list[int], threshold: float
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The rows of a window that score ``threshold`` or more. ``reach`` sums the bounds of ``terms`` as they ascend."""
+        """A window's rows that score ``threshold`` or more. ``reach`` sums the ascending bounds of ``terms``."""
         postings, optional = self._postings[:, window], bisect_left(reach, threshold)
         scores = np.zeros(postings.shape[1], np.int64)
         for term in terms[optional:]:

@@ -15,6 +15,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -56,33 +57,36 @@ class UrlRule(NamedTuple):
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
-    """What follows the first ``://`` up to the path, lower-cased from A to Z, and the path without query or fragment."""
+    """What follows the first ``://`` up to the path, lower-cased from A to Z, and the path up to ``?`` or ``#``."""
     host, path = (F.regexp_extract(F.coalesce(url, F.lit("")), r"://([^/?#]*)([^?#]*)", group) for group in (1, 2))
     return ascii_lower(host), path
 
 
 def count_words(pages: DataFrame, known: Iterable[str] = UNWANTED_WORDS) -> DataFrame:
-    """Each ``word`` in the text of the pages' ``html`` with the number ``n`` of pages that use it, and the known words."""
+    """Each ``word`` in the text of the ``html`` with the number ``n`` of pages that use it, and the known words."""
     used = F.array_distinct(_letter_runs(F.regexp_replace("html", _MARKUP, " ")))
     given = local_frame(pages.sparkSession, [{"word": word} for word in known], "word string")
     return pages.select(F.explode(used).alias("word")).union(given).groupBy("word").agg(F.count("*").alias("n"))
 
 
 def url_words(urls: DataFrame, word_counts: DataFrame, *carried: str) -> DataFrame:
-    """The carried columns, ``host``, ``path``, ``host_words`` and ``path_words`` of each ``url``, and a unique ``row``."""
+    """Each ``url`` as ``host``, ``path``, ``host_words`` and ``path_words``, with a unique ``row`` number."""
     host, path = host_and_path(F.col("url"))
     rows = urls.select(*carried, host.alias("host"), path.alias("path"), F.monotonically_increasing_id().alias("row"))
-    rows, word_counts = run_together(urls.sparkSession, [lambda: stored(rows, "urls"), lambda: stored(word_counts, "words")])
+    tables = [partial(stored, rows, "urls"), partial(stored, word_counts, "word-counts")]
+    rows, word_counts = run_together(urls.sparkSession, tables)
 
     host_runs, path_runs = _letter_runs(F.col("host")), _letter_runs(F.col("path"))
-    runs = rows.select("row", F.size(host_runs).alias("in_host"), F.posexplode(F.concat(host_runs, path_runs)).alias("place", "run"))
+    each_run = F.posexplode(F.concat(host_runs, path_runs)).alias("place", "run")
+    runs = rows.select("row", F.size(host_runs).alias("in_host"), each_run)
     split = lookup_join(runs, stored(segment(runs.select("run").distinct(), word_counts), "segments"), ["run"])
 
     def words_where(wanted: Column) -> Column:
         return F.flatten(F.sort_array(F.collect_list(F.when(wanted, F.struct("place", "words"))))["words"])
 
     in_host = F.col("place") < F.col("in_host")
-    words = split.groupBy("row").agg(words_where(in_host).alias("host_words"), words_where(~in_host).alias("path_words"))
+    sides = words_where(in_host).alias("host_words"), words_where(~in_host).alias("path_words")
+    words = split.groupBy("row").agg(*sides)
     filled = {name: F.coalesce(name, F.array()) for name in ("host_words", "path_words")}
     return stored(rows.join(words, "row", "left").withColumns(filled), "url-words")
 
@@ -92,7 +96,8 @@ def segment(runs: DataFrame, word_counts: DataFrame) -> DataFrame:
     ship_library(runs.sparkSession)
     surprise = math.log((word_counts.agg(F.sum("n")).first()[0] or 0) + 2)
     named = runs.select("run", F.xxhash64("run").alias("run_key"))
-    starts = named.select("run_key", F.posexplode(F.regexp_extract_all("run", F.lit(f"(?=(.{{1,{MAX_WORD_LETTERS}}})).")))) 
+    from_each_letter = F.regexp_extract_all("run", F.lit(f"(?=(.{{1,{MAX_WORD_LETTERS}}}))."))
+    starts = named.select("run_key", F.posexplode(from_each_letter))
     spans = starts.select("run_key", "pos", "col", F.explode(F.sequence(F.lit(1), F.length("col"))).alias("letters"))
     spans = spans.select("run_key", "pos", "letters", F.left("col", "letters").alias("word"))
     edge = F.struct((F.col("pos") + F.col("letters")).alias("end"), "pos", (surprise - F.log("n")).alias("cost"))
@@ -160,15 +165,16 @@ class NaiveBayes:
 
     def score(self, urls: DataFrame) -> DataFrame:
         """Rows of ``url_words`` with their ``block_odds``."""
-        evidence = lookup_join(urls.select("row", F.explode(_tokens()).alias("token")), self.weights, ["token"], "inner")
+        mentions = urls.select("row", F.explode(_tokens()).alias("token"))
+        evidence = lookup_join(mentions, self.weights, ["token"], "inner").groupBy("row")
         # Decimal sums don't depend on their order, so a verdict near even odds is the same in every run.
-        sums = evidence.groupBy("row").agg(F.sum(F.col("weight").cast("decimal(18, 9)")).cast("double").alias("evidence"))
+        sums = evidence.agg(F.sum(F.col("weight").cast("decimal(18, 9)")).cast("double").alias("evidence"))
         odds = self.prior + F.coalesce("evidence", F.lit(0.0))
         return urls.join(sums, "row", "left").withColumn("block_odds", odds).drop("evidence")
 
 
 def judge(urls: DataFrame, rules: Sequence[UrlRule], classifier: NaiveBayes) -> DataFrame:
-    """Rows of ``url_words`` with the longest ``rule`` that fits, the ``verdict`` and the classifier's ``block_probability``.
+    """Rows of ``url_words`` with the longest ``rule`` that fits, the ``verdict`` and the ``block_probability``.
 
     The verdict is the rule's, or without one the classifier's. Of equally long rules the first listed wins.
     """

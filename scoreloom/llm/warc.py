@@ -87,7 +87,7 @@ def write_archives(
 
 
 def read_archives(spark: SparkSession, folder: str, *, with_payloads: bool = False) -> DataFrame:
-    """Every record of the folder's archives: ``CAPTURE_FIELDS``, ``captured_at`` and, if asked for, a response's ``payload``.
+    """Every record of the folder: ``CAPTURE_FIELDS``, ``captured_at`` and, if asked for, a response's ``payload``.
 
     The size and digest are those of the full payload, for a revisit too. A response's are measured again, and a damaged
     or shortened archive fails the job.

@@ -50,7 +50,8 @@ def test_the_mix_repeats_documents_up_to_its_budget(outputs):
 
 def test_every_row_of_the_mix_is_tokenized(outputs):
     library = SentencePieceProcessor(model_file=tokenizer_file(PIECE_MODEL))
-    assert Counter((row.doc_id, library.decode(row.ids)) for row in outputs[3]) == Counter(row[:2] for row in outputs[2])
+    decoded = Counter((row.doc_id, library.decode(row.ids)) for row in outputs[3])
+    assert decoded == Counter(row[:2] for row in outputs[2])
 
 
 def test_no_documents_give_no_rows(outputs):

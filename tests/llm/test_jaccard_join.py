@@ -68,7 +68,8 @@ TEXTS = planted_texts()
 SETS = [shingles(text, 4) for text in TEXTS]
 SMALL_TILES = JaccardJoin(4, 85, tile_shingles=2_000)
 NEAR = prose(6, 100)
-REPEATS = [(5, NEAR), (5, NEAR), (None, NEAR), (7, edited(NEAR, 1, 1)), (5, "other"), (None, "alone"), (8, ""), (9, None)]
+REPEATS = [(5, NEAR), (5, NEAR), (None, NEAR), (7, edited(NEAR, 1, 1))]
+REPEATS += [(5, "other"), (None, "alone"), (8, ""), (9, None)]
 
 
 @pytest.fixture(scope="module")
@@ -127,7 +128,8 @@ def test_the_traversal_finds_exactly_the_links_even_when_tokens_share_bits(sets,
 
 @pytest.mark.parametrize("family_size", [2, 1000])
 def test_the_traversal_compares_few_of_all_pairs(family_size):
-    sets = [{-1 - number, *range(number // family_size * 30, number // family_size * 30 + 30)} for number in range(1000)]
+    starts = [number // family_size * 30 for number in range(1000)]
+    sets = [{-1 - number, *range(start, start + 30)} for number, start in enumerate(starts)]
     tree = tree_of(sets, Fraction(4, 5))
     assert len(set(tree.groups())) == 1000 // family_size
     assert tree.pairs_compared < 1000 * 999 / 2 / 10

@@ -2,7 +2,6 @@ from __future__ import annotations
 
 import random
 from collections import Counter
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -77,7 +76,7 @@ def test_each_rule_catches_its_fault_and_policies_weigh_them(ledger):
             assert rows[number].failure_bits & BITS[rule] and rule in rows[number].failed_rules.split(",")
         assert all(row.kept == keeps(policy, set(row.failed_rules.split(","))) for row in rows.values())
     assert list(SPOILT) == list(BITS)
-    assert [(rows[number].kept, bin(rows[number].failure_bits).count("1")) for number in (13, 14)] == [(False, 2), (True, 0)]
+    assert [(rows[n].kept, rows[n].failure_bits.bit_count()) for n in (13, 14)] == [(False, 2), (True, 0)]
 
 
 def test_ablations_equal_judging_again_without_the_rule(ledger):
@@ -95,7 +94,7 @@ def test_ablations_equal_judging_again_without_the_rule(ledger):
 
 
 def test_the_policy_agrees_with_the_labels_on_documents_that_are_long_enough(spark, data_dir):
-    documents, labels = (spark.read.parquet(str(Path(data_dir) / f"{name}.parquet")) for name in ("documents", "labels"))
+    documents, labels = (spark.read.parquet(f"{data_dir}/{name}.parquet") for name in ("documents", "labels"))
     judged = apply_policy(build_ledger(documents.join(labels, "doc_id", "semi"))).join(labels, "doc_id")
     verdicts = judged.where("n_words >= 50").select("quality", "kept").distinct()
     assert sorted(verdicts.collect()) == [(0, False), (1, True)]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
@@ -22,11 +23,27 @@ STATEMENTS = {
 }
 
 
-@pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_the_query_agrees_with_its_sql(spark, data_dir, query):
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def folder(request, data_dir) -> Path:
+    """The ordinary tables, and their copy with nulls."""
+    tables = Path(data_dir).with_name(request.param)
+    if not tables.exists():
+        pytest.skip(f"there are no tables in {tables}")
+    return tables
+
+
+@pytest.fixture(scope="module")
+def results(spark, folder) -> dict:
+    """The queries mostly wait on small jobs, so they run side by side."""
+    with ThreadPoolExecutor(4) as pool:
+        return {query: pool.submit(lambda query=query: query(spark, str(folder)).toArrow()) for query in STATEMENTS}
+
+
+@pytest.mark.parametrize("query", STATEMENTS)
+def test_the_query_agrees_with_its_sql(results, folder, query):
     with duckdb.connect() as connection:
         for name in ("documents", "embeddings", "pages"):
-            connection.read_parquet(str(Path(data_dir) / f"{name}.parquet")).create_view(name)
+            connection.read_parquet(str(folder / f"{name}.parquet")).create_view(name)
         expected = connection.sql(STATEMENTS[query]).to_arrow_table()
     assert expected.num_rows
-    assert_same_rows(query(spark, data_dir).select(*expected.column_names).toArrow(), expected)
+    assert_same_rows(results[query].result().select(expected.column_names), expected)

@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import random
+import struct
 from collections import Counter, defaultdict
 from pathlib import Path
 
@@ -31,6 +33,20 @@ def library(path) -> SentencePieceProcessor:
     return SentencePieceProcessor(model_file=path)
 
 
+def unigram_model(scores: dict[str, float]) -> bytes:
+    """A model file with these pieces and byte fallback, which leaves white space as it is."""
+
+    def field(number: int, content: bytes) -> bytes:
+        return bytes([number << 3 | 2, len(content)]) + content
+
+    normal, unknown, byte = 1, 2, 6
+    pieces = [("<unk>", 0, unknown), *[(f"<0x{value:02X}>", 0, byte) for value in range(256)]]
+    pieces += [(spelling, score, normal) for spelling, score in scores.items()]
+    entries = [field(1, name.encode()) + struct.pack("<BfBB", 0x15, score, 0x18, kind) for name, score, kind in pieces]
+    settings = field(2, b"\x18\x01\x98\x02\x01") + field(3, field(1, b"identity") + b"\x20\x00")
+    return b"".join(field(1, entry) for entry in entries) + settings
+
+
 def best_scores(model: PieceModel, library: SentencePieceProcessor, text: str | None, count: int) -> list[int]:
     """By keeping the ``count`` best scores at every character of the whole text."""
     spelt, best = f" {text}" if text else "", [[0]]
@@ -60,6 +76,19 @@ def test_the_search_gives_distinct_paths_best_first(model, library, text):
     assert set(model.decode(pa.array(ids))) == {text.encode()}
 
 
+def test_on_a_unigram_model_the_paths_are_the_librarys_own_n_best():
+    draw = random.Random(0)
+    spellings = sorted({draw.choice(["", "▁"]) + "".join(draw.choices("abé", k=draw.randint(1, 4))) for _ in range(90)})
+    serialized = unigram_model({spelling: draw.uniform(-9, -1) for spelling in ["▁", *"abé", *spellings]})
+    model, library = PieceModel(serialized), SentencePieceProcessor(model_proto=serialized)
+    for _ in range(50):
+        text = "".join(draw.choices("abé ", k=12))
+        segments, _ = model.segments(pa.array([text]))
+        scores = [score for score, _ in Lattice(model, segments).best_paths(0, len(segments), 8)]
+        assert scores == [model.scores[ids].sum() for ids in library.nbest_encode_as_ids(text, 8)]
+    assert model.scores[-1] * SCORE_UNIT == pytest.approx(library.get_score(len(model.scores) - 1), abs=SCORE_UNIT)
+
+
 def test_documents_get_their_true_n_best_and_the_library_decodes_each(spark, path, model, library):
     texts = [*ODD_TEXTS, " ", " " * 70, "a", prose(1, 3_000), *[prose(seed, seed) for seed in range(12)]]
     encoded = encode_pieces(with_clashing(documents_of(spark, texts), "ids", "score"), path, n_best=6)
@@ -68,7 +97,8 @@ def test_documents_get_their_true_n_best_and_the_library_decodes_each(spark, pat
         found[row.doc_id].append(row)
     for number, text in enumerate(texts):
         rows, expected = found[number], best_scores(model, library, text, 6)
-        assert [model.scores[row.ids].sum() for row in rows] == [round(row.score / SCORE_UNIT) for row in rows] == expected
+        assert [model.scores[row.ids].sum() for row in rows] == expected
+        assert [round(row.score / SCORE_UNIT) for row in rows] == expected
         assert len({tuple(row.ids) for row in rows}) == len(rows)
         assert {row.text for row in rows} == {library.decode(row.ids) for row in rows} == {text or ""}
     assert "Exchange" not in plan_of(encoded)

@@ -52,7 +52,8 @@ def results(spark) -> dict:
 
     def learn():
         rows = frame_of(spark, "id int, url string, blocked boolean, truth array<string>", labelled_urls())
-        counts = frame_of(spark, "word string, n bigint", [(word, 9) for word in [*SHADY, *PLAIN, "my", "best", "online"]])
+        known = [*SHADY, *PLAIN, "my", "best", "online"]
+        counts = frame_of(spark, "word string, n bigint", [(word, 9) for word in known])
         urls = url_words(rows, counts, "id", "blocked", "truth")
         return judge(urls, [], NaiveBayes.fit(urls.where("id < 200"))).collect()
 
@@ -70,7 +71,8 @@ def results(spark) -> dict:
 
 def test_the_longest_rule_decides_and_else_the_words(results):
     rows = {row.page_id: row for row in results["ruled"]}
-    assert [(rows[n].host, rows[n].path, rows[n].rule, rows[n].verdict) for n in range(len(RULED))] == list(RULED.values())
+    found = [rows[number] for number in range(len(RULED))]
+    assert [(row.host, row.path, row.rule, row.verdict) for row in found] == list(RULED.values())
     assert rows[10].host_words == ["best", "casino", "bonus", "example", "org"]
     assert rows[11].host_words[0] == "roads" and rows[12].path_words == ["best"] * 2_000
 

@@ -64,7 +64,8 @@ def test_only_the_first_of_equal_large_payloads_is_a_response(histories):
         refers_to = first if len(payload) >= 100 and page_id not in (None, first) else None
         kind = "response" if refers_to is None else "revisit"
         expected[page_id, len(payload), hashlib.sha256(payload).hexdigest(), kind, refers_to] += 1
-    found = Counter((row.page_id, row.payload_bytes, row.payload_digest, row.record_type, row.refers_to) for row in histories)
+    columns = ("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    found = Counter(tuple(row[name] for name in columns) for row in histories)
     assert found == expected
 
 
