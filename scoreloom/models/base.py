@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from dataclasses import asdict, dataclass, replace
-from typing import Any, ClassVar, Self
+from collections.abc import Callable, Hashable
+from dataclasses import asdict, dataclass, field, replace
+from threading import Lock
+from typing import Any, ClassVar, Self, TypeVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +16,8 @@ from scoreloom.operators.sampling import TRAIN, exact_split
 from scoreloom.operators.scaling import fit_scalers, to_signature
 from scoreloom.session import run_together
 
+T = TypeVar("T")
+
 
 @dataclass(frozen=True)
 class Dataset:
@@ -22,6 +26,8 @@ class Dataset:
     rows: DataFrame
     key: str
     signature: Signature
+    _derived: dict[Hashable, Any] = field(default_factory=dict, init=False, repr=False, compare=False)
+    _deriving: Lock = field(default_factory=Lock, init=False, repr=False, compare=False)
 
     @classmethod
     def of(cls, rows: DataFrame, key: str, label: str, signature: Signature) -> Dataset:
@@ -46,6 +52,13 @@ class Dataset:
         )
         return cls.of(split, features.key, features.label, signature)
 
+    def derived(self, name: Hashable, compute: Callable[[], T]) -> T:
+        """Something computed from these rows, once for all the trainers that ask for it under that name."""
+        with self._deriving:
+            if name not in self._derived:
+                self._derived[name] = compute()
+            return self._derived[name]
+
     def where(self, condition: Column) -> Dataset:
         """A part of the rows."""
         return replace(self, rows=self.rows.where(condition))
