@@ -205,5 +205,9 @@ def _letter_runs(text: Column) -> Column:
 
 
 def _tokens() -> Column:
-    """A word of the path is another token than the same word in the host."""
-    return F.concat("host_words", F.transform("path_words", lambda word: F.concat(F.lit("/"), word)))
+    """A word of the path is another token than the same word in the host.
+
+    Each counts once in a URL, or one path that repeats a word without end would outweigh a whole class.
+    """
+    in_path = F.transform("path_words", lambda word: F.concat(F.lit("/"), word))
+    return F.array_distinct(F.concat("host_words", in_path))
