@@ -18,7 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
-from scoreloom.llm.text import as_lists, bounds_of, list_bounds
+from scoreloom.llm.text import as_lists, bounds_of, bytes_of, list_bounds
 
 # Scores are whole numbers of this fraction of a nat, so that equal scores are exactly equal.
 SCORE_UNIT = 1e-6
@@ -69,7 +69,8 @@ class PieceModel:
         Every path passes through these cuts, so segments can be searched on their own. Most are words.
         """
         raw = texts.cast(pa.binary()).fill_null(b"")
-        data, bounds = _bytes_of(pc.if_else(pc.equal(raw, b""), raw, pc.binary_join_element_wise(self._opening, raw, b"")))
+        opened = pc.binary_join_element_wise(self._opening, raw, b"")
+        data, bounds = bytes_of(pc.if_else(pc.equal(raw, b""), raw, opened))
         is_cut = np.ones(len(data) + 1, bool)
         is_cut[1:-1] = self._never_joined.take(data[:-1].astype(np.uint16) << 8 | data[1:])
         is_cut[bounds] = True
@@ -103,7 +104,7 @@ class PieceModel:
         """The UTF-8 text of each list of ids. Null and impossible ids read as the unknown piece."""
         flat = ids.flatten().fill_null(self._unknown).to_numpy()
         flat = np.where((flat >= 0) & (flat < len(self._spellings)), flat, self._unknown)
-        data, ends = _bytes_of(self._spellings.take(flat))
+        data, ends = bytes_of(self._spellings.take(flat))
         spans = itertools.pairwise(ends[list_bounds(ids)].tolist())
         return [data[first:end].tobytes().removeprefix(self._opening) for first, end in spans]
 
@@ -112,7 +113,7 @@ class Lattice:
     """The lattice of non-empty segments laid end to end, after the forward pass."""
 
     def __init__(self, model: PieceModel, segments: pa.Array) -> None:
-        data, self._bounds = _bytes_of(segments)
+        data, self._bounds = bytes_of(segments)
         segment_at = np.repeat(np.arange(len(segments)), np.diff(self._bounds))
         edges = model.edges(data, self._bounds[segment_at + 1])
         start, end, piece = edges[:, np.argsort(edges[1], kind="stable")]
@@ -157,7 +158,7 @@ class Lattice:
         return pa.StructArray.from_arrays(columns, type=BEST_CUT)
 
     def best_paths(self, first: int, end: int, count: int) -> Iterator[tuple[int, dict[int, list[int]]]]:
-        """Up to ``count`` paths through the segments from ``first`` to before ``end``: the score, and each segment's ids."""
+        """Up to ``count`` paths through segments ``first`` to before ``end``: the score, and each segment's ids."""
         goal, serial = int(self._bounds[first]), itertools.count()
         agenda = [(0, int(self._bounds[end]), next(serial), 0, None)]
         while agenda:
@@ -183,15 +184,6 @@ def _by_segment(path: tuple | None) -> dict[int, list[int]]:
     return ids
 
 
-def _bytes_of(values: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of all values, and the bounds of each."""
-    if not len(values):
-        return np.empty(0, np.uint8), np.zeros(1, np.int64)
-    _, offsets, data = values.buffers()
-    bounds = np.frombuffer(offsets, np.int32, len(values) + 1, 4 * values.offset).astype(np.int64)
-    return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
-
-
 def _spelling(processor: SentencePieceProcessor, number: int) -> bytes:
     if processor.is_byte(number):
         return bytes([int(processor.id_to_piece(number)[1:-1], 16)])

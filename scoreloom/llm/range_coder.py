@@ -1,9 +1,8 @@
 """A context-mixing range coder for token ids, in blocks that are coded independently.
 
 An id's probability is the weighted sum of three predictions. Order 0 is the id's frequency in the block so far, with a
-share for unseen ids. Orders 1 and 2 each name the id that last followed the same one or two ids. Their weights follow
-how often they were right, and are learnt apart for each situation: how many of them have a prediction, whether they
-agree, and whether the last prediction held.
+share for unseen ids. Orders 1 and 2 each name the id that last followed the same one or two ids, and are trusted as far
+as they were right of late. Order 2 gets its trust as its weight, order 1 its trust in the rest, order 0 what remains.
 
 Coding is sequential inside a block, so many blocks advance in lockstep and each step is a few array operations.
 """
@@ -29,13 +28,12 @@ _TOTAL_BITS = np.uint64(_BASE_BITS + _WEIGHT_BITS)
 
 # Weights are learnt with as many bits again. Orders 1 and 2 always leave a little to order 0.
 _FULL_TRUST = np.int32(254 << _WEIGHT_BITS)
-_LEARNING_SHIFT = 5
-_SITUATIONS = 8
+_LEARNING_SHIFT = 4
 
 # Order 0 is recounted at these steps, often at first and then rarely. Orders 1 and 2 start afresh there.
 _RECOUNTS = (0, 64, 256, 768, 2048)
 
-_SLOT_BITS = 10
+_SLOT_BITS = 8
 _CHECK_MASK = np.uint32((1 << 32) - _BASE)
 _CONTEXT_MULTIPLIERS = np.uint32(0x9E3779B1), np.uint32(0x85EBCA6B)
 _WORD_BITS = np.uint64(32)
@@ -59,7 +57,7 @@ def encode_blocks(ids: np.ndarray, vocabulary: int) -> list[bytes]:
         entries = _Frequencies(blocks[:, :first], vocabulary).entries(blocks[:, first:end])
         for step, entry in enumerate(entries, first):
             model.predict()
-            _, below, own = model.observe(entry)
+            below, own = model.observe(entry)
             width >>= _TOTAL_BITS
             below *= width
             low += below
@@ -87,7 +85,8 @@ def decode_blocks(codes: Sequence[bytes], count: int, vocabulary: int) -> np.nda
         for step in range(first, end):
             model.predict()
             width >>= _TOTAL_BITS
-            table[step], below, own = model.observe(frequencies.find(model.unmix((code // width).astype(np.int32))))
+            entry = frequencies.find(model.unmix((code // width).astype(np.int32)))
+            table[step], (below, own) = entry >> 2 * _BASE_BITS, model.observe(entry)
             code -= below * width
             width *= own
             settled = np.flatnonzero(width < _WORD)
@@ -175,12 +174,10 @@ class _Mixer:
     """Orders 1 and 2 and their weights, as encoder and decoder both know them. Arrays with two rows hold one each."""
 
     def __init__(self, blocks: int) -> None:
-        owner = np.arange(2 * blocks).reshape(2, -1)
-        self._contexts = np.zeros(owner.shape, np.uint32)
+        owner = np.arange(2 * blocks, dtype=np.uint32).reshape(2, -1)
+        self._contexts, self._trust = np.zeros(owner.shape, np.uint32), np.zeros(owner.shape, np.int32)
         # A hash table for each order and block: check bits of a context above the start of the id that followed it.
         self._followers, self._first_slot = np.empty(owner.size << _SLOT_BITS, np.uint32), owner << _SLOT_BITS
-        self._trusts, self._first_trust = np.zeros(owner.size * _SITUATIONS, np.int32), owner * _SITUATIONS
-        self._held = np.zeros(blocks, np.uint8)
 
     def forget_contexts(self) -> None:
         """Empty the tables, whose interval starts a recount makes meaningless."""
@@ -188,15 +185,13 @@ class _Mixer:
 
     def predict(self) -> None:
         """Look up what each order expects next, and weigh it. Without a prediction it expects a start past all ids."""
-        self._slot = self._first_slot + (self._contexts >> (32 - _SLOT_BITS))
+        self._slot = (self._contexts >> (32 - _SLOT_BITS) | self._first_slot).astype(np.intp)
         self._check = self._contexts << _SLOT_BITS & _CHECK_MASK
-        found = self._followers.take(self._slot) ^ self._check
-        self._expected = np.minimum(found, _BASE).view(np.int32)
-        known, self._agree = (found < _BASE).view(np.uint8), (found[0] == found[1]).view(np.uint8)
-        self._situation = self._first_trust + (known[0] + known[1] + self._agree + self._held).astype(np.intp)
-        self._trust = self._trusts.take(self._situation)
-        weight = self._trust >> _WEIGHT_BITS
-        self._scale = (1 << _WEIGHT_BITS) - weight[0] - weight[1]
+        self._expected = np.minimum(self._followers.take(self._slot) ^ self._check, _BASE).view(np.int32)
+        self._staked = (self._expected - _BASE) >> 31 & self._trust
+        weight = self._staked >> _WEIGHT_BITS
+        rest = (1 << _WEIGHT_BITS) - weight[1]
+        self._scale = rest - np.right_shift(weight[0] * rest, _WEIGHT_BITS, out=weight[0])
         self._boost = weight << _BASE_BITS
 
     def unmix(self, point: np.ndarray) -> np.ndarray:
@@ -206,18 +201,19 @@ class _Mixer:
         past_both = np.maximum(point - self._boost[0] - self._boost[1], np.maximum(opens[0], opens[1]))
         return (np.minimum(np.minimum(past_one[0], past_one[1]), past_both) / self._scale).astype(np.int32)
 
-    def observe(self, entry: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Learn from the entries that came. Returns their ids, and their intervals' starts and sizes in the mixture."""
-        ids = (entry >> 2 * _BASE_BITS).astype(np.uint32)
+    def observe(self, entry: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Learn from the entries that came. Returns the starts and sizes of their intervals in the mixture."""
         start, size = (entry >> _BASE_BITS).astype(np.int32) & _BASE - 1, entry.astype(np.int32) & _BASE - 1
-        right = (self._expected == start).astype(np.int32)
-        before, won = (self._expected - start) >> 31 & self._boost, right * self._boost
+        # Shifting out all but the sign gives a mask of ones where a difference is negative.
+        ahead = self._expected - start
+        earlier = ahead >> 31
+        right = (ahead - 1) >> 31 ^ earlier
+        before, won = earlier & self._boost, right & self._boost
         below, own = self._scale * start + before[0] + before[1], self._scale * size + won[0] + won[1]
 
-        earned = right * (_FULL_TRUST >> self._agree)
-        self._trusts[self._situation] = self._trust + ((earned - self._trust) >> _LEARNING_SHIFT)
-        self._held = ((right[0] | right[1]) << 2).astype(np.uint8)
-        self._followers[self._slot] = self._check | start.view(np.uint32)
-        np.multiply(self._contexts[0] ^ ids, _CONTEXT_MULTIPLIERS[1], out=self._contexts[1])
-        np.multiply(ids, _CONTEXT_MULTIPLIERS[0], out=self._contexts[0])
-        return ids, below.astype(np.uint64), own.astype(np.uint64)
+        self._trust += ((right & _FULL_TRUST) - self._staked) >> _LEARNING_SHIFT
+        start = start.view(np.uint32)
+        self._followers[self._slot.ravel()] = (self._check | start).ravel()
+        np.multiply(self._contexts[0] ^ start, _CONTEXT_MULTIPLIERS[1], out=self._contexts[1])
+        np.multiply(start, _CONTEXT_MULTIPLIERS[0], out=self._contexts[0])
+        return below.astype(np.uint64), own.astype(np.uint64)

@@ -47,6 +47,15 @@ def list_bounds(lists: pa.ListArray) -> np.ndarray:
     return bounds_of(pc.list_value_length(lists).fill_null(0).to_numpy())
 
 
+def bytes_of(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all values, and the bounds of each."""
+    if not len(values):
+        return np.empty(0, np.uint8), np.zeros(1, np.int64)
+    _, offsets, data = values.buffers()
+    bounds = np.frombuffer(offsets, np.int32, len(values) + 1, 4 * values.offset).astype(np.int64)
+    return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
 def as_lists(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArray:
     """The runs of ``values`` between the bounds as an Arrow column."""
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)

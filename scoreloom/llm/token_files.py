@@ -16,6 +16,7 @@ first, rows that share an id are all written, in an order fixed by their texts,
 from __future__ import annotations
 
 import os
+import string
 import struct
 import zlib
 from collections.abc import Iterable, Iterator
@@ -25,6 +26,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -32,7 +34,7 @@ from tokenizers import Tokenizer
 from scoreloom.errors import ValidationError
 from scoreloom.llm.range_coder import BLOCK_IDS, decode_blocks, encode_blocks
 from scoreloom.llm.task_files import commit_manifest, new_file_name, open_file, read_manifest, write_file
-from scoreloom.llm.text import as_lists, bounds_of, list_bounds, small_batches, split_words
+from scoreloom.llm.text import as_lists, bounds_of, bytes_of, list_bounds, small_batches, split_words
 from scoreloom.llm.word_cache import WordCache
 from scoreloom.operators.running import Total, running_totals
 from scoreloom.session import shuffle_partitions
@@ -42,6 +44,10 @@ from scoreloom.shipping import ship_library
 IDS_AT_ONCE = 2000 * BLOCK_IDS
 
 _BATCH_BYTES = 6 << 20
+_PHRASE_WORDS = 64
+_IS_LETTER = bytes(chr(byte) in string.ascii_letters for byte in range(256))
+_IS_PUNCTUATION = bytes(chr(byte) in '.,;:!?")' for byte in range(256))
+
 _MAGIC = b"TOKRANG1"
 _HEADER = struct.Struct("<8sIII")
 _CHECKSUM = struct.Struct("<I")
@@ -62,7 +68,8 @@ def write_token_files(
     """Write the ids of every ``text``, each followed by ``end_id``, and return the manifest of the files.
 
     ``tokenizer_path`` is a file of the ``tokenizers`` library on the submitting machine. Set ``word_by_word`` if that
-    tokenizer drops white space and never looks across it. Each distinct word is then encoded once, to the same ids.
+    tokenizer drops white space and never looks across it, nor from a letter to a full stop, comma or the like after it.
+    Each distinct word is then encoded once, to the same ids.
     """
     ship_library(documents.sparkSession)
     definition = Path(tokenizer_path).read_bytes()
@@ -88,7 +95,7 @@ def write_token_files(
 
 
 def read_token_files(spark: SparkSession, folder: str, *, with_ids: bool = True) -> DataFrame:
-    """Decode and check all files: each ``doc_id`` with its ``start`` in the corpus, ``n_tokens``, ``ids_crc32`` and ``ids``.
+    """Decode all files: each ``doc_id`` with its ``start`` in the corpus, ``n_tokens``, ``ids_crc32`` and ``ids``.
 
     The checksum is taken over the decoded ids as little-endian 32-bit numbers. A damaged file fails the job.
     """
@@ -153,8 +160,11 @@ class _Encoder:
         # A task owns one core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_buffer(definition)
-        self._words = WordCache(self._ids, _IDS) if word_by_word else None
-        self.vocabulary = max(self._tokenizer.get_vocab().values()) + 1
+        self._words = WordCache(self._word_ids, _IDS) if word_by_word else None
+        tokens, suffix = self._tokenizer.get_vocab(), getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        self.vocabulary = max(tokens.values()) + 1
+        self._ends_word = np.zeros(self.vocabulary, bool)
+        self._ends_word[[number for token, number in tokens.items() if suffix and token.endswith(suffix)]] = True
 
     def encode(self, texts: pa.Array, end_id: int) -> pa.ListArray:
         """The ids of each text, and the end id."""
@@ -162,11 +172,24 @@ class _Encoder:
             ids = self._ids(texts)
             bounds = list_bounds(ids)
         else:
-            words, word_bounds = split_words(texts)
+            words, word_bounds = split_words(_with_loose_punctuation(texts))
             ids = self._words.lookup(words)
             bounds = list_bounds(ids)[word_bounds]
         return as_lists(np.insert(ids.flatten().to_numpy(), bounds[1:], end_id), bounds + np.arange(len(bounds)))
 
+    def _word_ids(self, words: pa.Array) -> pa.ListArray:
+        """Words of letters go to the tokenizer as phrases, which is faster, if its end-of-word marks part them."""
+        words = words.cast(pa.string())
+        is_plain = pc.utf8_is_alpha(words).to_numpy(zero_copy_only=False)
+        plain = words.filter(is_plain)
+        phrases = pc.binary_join(as_lists(plain, np.r_[0 : len(plain) : _PHRASE_WORDS, len(plain)]), " ")
+        flat = self._ids(phrases).flatten().to_numpy()
+        ends = np.flatnonzero(self._ends_word[flat]) + 1
+        if len(ends) != len(plain):
+            return self._ids(words)
+        both = pa.concat_arrays([as_lists(flat, np.r_[0, ends]), self._ids(words.filter(~is_plain))])
+        return both.take(np.argsort(np.argsort(~is_plain, kind="stable")))
+
     def _ids(self, texts: pa.Array) -> pa.ListArray:
         encodings = self._tokenizer.encode_batch_fast(texts.cast(pa.string()).to_pylist(), add_special_tokens=False)
         return pa.array([encoding.ids for encoding in encodings], _IDS)
@@ -177,6 +200,15 @@ def _encoder(definition: bytes, word_by_word: bool) -> _Encoder:
     return _Encoder(definition, word_by_word)
 
 
+def _with_loose_punctuation(texts: pa.Array) -> pa.Array:
+    """The texts with a space between a letter and the punctuation after it, so that "end" and "end." are one word."""
+    data, bounds = bytes_of(texts.cast(pa.string()))
+    marks = np.flatnonzero(np.frombuffer(data[1:].tobytes().translate(_IS_PUNCTUATION), bool))
+    gaps = marks[np.frombuffer(_IS_LETTER, bool)[data[marks]]] + 1
+    offsets = (bounds + gaps.searchsorted(bounds)).astype(np.int32)
+    return pa.StringArray.from_buffers(len(texts), pa.py_buffer(offsets), pa.py_buffer(np.insert(data, gaps, ord(" "))))
+
+
 def _file_loads(tables: Iterable[pa.Table], max_ids: int) -> Iterator[pa.Table]:
     """The same documents in tables of at most ``max_ids`` ids, or of one longer document."""
     waiting = pa.schema({"doc_id": pa.int64(), "ids": _IDS}).empty_table()
