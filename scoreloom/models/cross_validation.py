@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from scoreloom.errors import MissingDataError
 from scoreloom.local import local_frame
-from scoreloom.models.base import Dataset, Trainer
+from scoreloom.models.absorbed_levels import crowded_indicators
+from scoreloom.models.base import Dataset, Model, Trainer
 from scoreloom.models.evaluation import regression_metrics
 from scoreloom.models.least_squares import fetch_triangles, mean_squared_error, solve
 from scoreloom.models.linear import LeastSquares
@@ -34,7 +35,7 @@ _COMPARISON = "model_type string, n_rows bigint, fold_rmse array<double>, mean_r
 def out_of_fold_linear(dataset: Dataset, folds: int = FOLDS) -> DataFrame:
     """Every row's ``fold``, its prediction by the least-squares fit on the other folds, and that fold's error."""
     rows = assign_folds(dataset.rows, dataset.key, folds)
-    fits = local_frame(rows.sparkSession, _linear_fold_fits(rows), _FOLD_FITS)
+    fits = local_frame(rows.sparkSession, _linear_fold_fits(replace(dataset, rows=rows)), _FOLD_FITS)
     terms = F.zip_with("features", "_weights", lambda value, weight: value * weight)
     predicted = F.aggregate(terms, F.col("_intercept"), lambda total, term: total + term).alias("predicted")
     return rows.join(F.broadcast(fits), "fold", "left").select(dataset.key, "fold", "actual", predicted, "fold_rmse")
@@ -65,16 +66,29 @@ def compare_trainers(dataset: Dataset, trainers: Sequence[Trainer], folds: int =
 
 def _fold_errors(folded: Dataset, trainer: Trainer, folds: int, at_once: int) -> list[float]:
     if isinstance(trainer, LeastSquares):
-        return [fit["fold_rmse"] for fit in _linear_fold_fits(folded.rows)]
+        return [fit["fold_rmse"] for fit in _linear_fold_fits(folded)]
+    trials = [partial(_hold_out, folded, trainer, fold) for fold in range(folds)]
+    return [rmse for _, rmse in run_together(folded.rows.sparkSession, trials, at_once)]
 
-    def error(fold: int) -> float:
-        model = trainer.fit(folded.where(F.col("fold") != fold))
-        return regression_metrics(model.predict(folded.rows.where(F.col("fold") == fold))).first().rmse
 
-    return run_together(folded.rows.sparkSession, [partial(error, fold) for fold in range(folds)], at_once)
+def _hold_out(folded: Dataset, trainer: Trainer, fold: int) -> tuple[Model, float]:
+    model = trainer.fit(folded.where(F.col("fold") != fold))
+    return model, regression_metrics(model.predict(folded.rows.where(F.col("fold") == fold))).first().rmse
 
 
-def _linear_fold_fits(rows: DataFrame) -> list[dict]:
+def _linear_fold_fits(folded: Dataset) -> list[dict]:
+    if not crowded_indicators(folded.signature):
+        return _fits_from_triangles(folded.rows)
+    folds = sorted(fold for (fold,) in folded.rows.select("fold").distinct().collect())
+    _require_folds(len(folds), 2)
+    trials = run_together(folded.rows.sparkSession, [partial(_hold_out, folded, LeastSquares(), n) for n in folds])
+    return [
+        {"fold": fold, "_intercept": model.intercept, "_weights": model.weights, "fold_rmse": rmse}
+        for fold, (model, rmse) in zip(folds, trials)
+    ]
+
+
+def _fits_from_triangles(rows: DataFrame) -> list[dict]:
     """All folds' fits and errors from one pass: the folds' triangles combine into any training set."""
     blocks = fetch_triangles(rows, F.col("fold"))
     _require_folds(len(blocks), 2)

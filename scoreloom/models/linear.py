@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from scoreloom.errors import MissingDataError
 from scoreloom.functions.arrays import array_literal
 from scoreloom.functions.numeric import add_all, filled
+from scoreloom.models.absorbed_levels import crowded_indicators, fit_absorbing
 from scoreloom.models.base import Dataset, Model, Trainer
 from scoreloom.models.least_squares import fetch_triangles, solve
 from scoreloom.operators.feature_set import FeatureSet, Signature
@@ -90,10 +91,12 @@ class LeastSquares(Trainer):
     model_type: ClassVar[str] = "linear_regression"
 
     def fit(self, dataset: Dataset) -> LinearModel:
-        blocks = fetch_triangles(dataset.rows, F.lit(0))
-        if not blocks:
+        if indicators := crowded_indicators(dataset.signature):
+            intercept, weights = fit_absorbing(dataset, indicators)
+        elif blocks := fetch_triangles(dataset.rows, F.lit(0)):
+            intercept, weights = solve(blocks[0])
+        else:
             raise MissingDataError("there are no rows to train on")
-        intercept, weights = solve(blocks[0])
         return LinearModel(dataset.signature, intercept, tuple(weights.tolist()))
 
 

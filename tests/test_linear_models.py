@@ -10,7 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from scoreloom.errors import MissingDataError
+from scoreloom.models import absorbed_levels
 from scoreloom.models.base import Dataset
+from scoreloom.models.cross_validation import out_of_fold_linear
 from scoreloom.models.evaluation import regression_metrics
 from scoreloom.models.linear import LeastSquares
 from scoreloom.operators.feature_set import FeatureSet, Signature
@@ -55,6 +57,36 @@ def test_a_model_can_learn_from_categories_alone(spark):
     assert column(sorted_rows(model.score(houses, "estimate")), "estimate") == pytest.approx([10, 40, 40])
 
 
+def test_absorbing_a_columns_levels_gives_the_dense_fit(spark, monkeypatch):
+    towns = F.expr("nullif(concat('t', sample_id % 9), 't4')")
+    samples = synthetic.regression_samples(spark, 600, (4.0, 1.0), noise=1).withColumn("town", towns)
+    samples = samples.withColumn("target", F.col("target") + F.col("sample_id") % 9)
+    dataset = Dataset.whole(samples, FeatureSet("sample_id", "target", ("feature_0", "feature_1"), ("town",)))
+    dense, dense_folds = LeastSquares().fit(dataset), sorted_rows(out_of_fold_linear(dataset, 2))
+
+    monkeypatch.setattr(absorbed_levels, "DENSE_LEVELS", 3)
+    assert LeastSquares().fit(dataset).coefficients == pytest.approx(dense.coefficients)
+    np.testing.assert_allclose(sorted_rows(out_of_fold_linear(dataset, 2)), dense_folds)
+
+
+def test_a_day_with_very_many_levels_gets_its_model_and_changes_no_other(spark, lake, odd_dir):
+    usual, day = read_table(spark, odd_dir, "customer_days"), date(2025, 5, 1)
+    crowded = spark.range(10_500).selectExpr(
+        "id + 10000 AS record_id",
+        f"DATE '{day}' AS ds",
+        "concat('r', id % 10001) AS region",
+        "id % 7 AS age",
+        "id % 10001 * 0.1e0 AS income",
+        "sin(id % 10001) + id % 7 / 100 AS churn_probability",
+    )
+    *others, own = sorted_rows(train_daily_models(lake, usual.unionByName(crowded, allowMissingColumns=True)))
+    model = load_daily_model(lake, day)
+    assert (own.n_rows, own.train_rmse, own.train_r2) == pytest.approx((10_500, 0, 1), abs=1e-9)
+    assert (model.weights[0] / model.signature.features[0].scale, model.weights[1]) == pytest.approx((0.01, 0))
+    alone = sorted_rows(train_daily_models(lake, usual))
+    np.testing.assert_allclose(column(others, "train_rmse"), column(alone, "train_rmse"), atol=1e-12)
+
+
 def test_linear_coefficients(spark, any_dir):
     rows = labelled(read_rows(any_dir, "customer_days"))
     names, matrix = churn_matrix(rows)
