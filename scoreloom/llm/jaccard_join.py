@@ -70,8 +70,8 @@ class JaccardJoin:
     def components(self, documents: DataFrame) -> DataFrame:
         """Every ``doc_id`` with its ``n_shingles`` and ``component_id``, the smallest id that it reaches by links.
 
-        ``set_id`` is the smallest id with the very same shingles. The work doesn't grow with the square of a group of
-        near copies, because sets known to be connected are no longer compared.
+        ``set_id`` is the smallest id with the very same shingles, and ``is_first`` marks the row that stands for its
+        component. Sets known to be connected are no longer compared, so a group of near copies costs linear work.
         """
         return self._components(documents).drop("row_key")
 
