@@ -10,13 +10,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 _EXACT_JSON = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 
+# A row is narrow if it has at most this many times its even share of the bytes allowed.
+_PROBE_FACTOR = 4
+_ELEMENT_BYTES = 8
+
 
 def local_frame(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema: str) -> DataFrame:
     """A DataFrame of a few rows that lives in the plan, so reading it needs no Python worker."""
@@ -25,13 +29,23 @@ def local_frame(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema:
 
 
 def fetch_if_small(frame: DataFrame, max_rows: int, max_bytes: int) -> DataFrame | None:
-    """``frame`` computed and held in the plan, or None if it exceeds either bound."""
+    """``frame`` computed and held in the plan, or None if it exceeds either bound.
+
+    Wide rows first send only their size, and are computed again if the whole fits. So finding out that it doesn't
+    fetches a few times ``max_bytes`` of texts and collections at most, however long they are.
+    """
     # Arrow refuses a null struct whose fields are declared not null.
     schema = frame.schema.toNullable()
-    table = frame.select(*[F.col(field.name).cast(field.dataType) for field in schema]).limit(max_rows + 1).toArrow()
-    if table.num_rows > max_rows or table.nbytes > max_bytes:
+    rows, row = frame.select(F.struct("*").cast(schema).alias("row")), F.col("row")
+    size = sum(_open_sizes(row, schema), F.lit(0))
+    narrow = F.when(size <= _PROBE_FACTOR * max_bytes // (max_rows + 1), row)
+    table = rows.select(narrow.alias("row"), size.alias("size")).limit(max_rows + 1).toArrow()
+    if table.num_rows > max_rows or table["size"].to_numpy().sum() > max_bytes:
         return None
-    return frame.sparkSession.createDataFrame(table, schema)
+    if table["row"].null_count:
+        table = rows.toArrow()
+    table = pa.table(table["row"].flatten(), names=schema.names)
+    return None if table.nbytes > max_bytes else frame.sparkSession.createDataFrame(table, schema)
 
 
 def has_at_most(frame: DataFrame, max_rows: int) -> bool:
@@ -65,3 +79,20 @@ class SortedRows:
     def literal(self) -> Column:
         """The rows as a constant array of structs."""
         return F.from_json(F.lit(f"[{','.join(self.texts)}]"), ArrayType(self.schema), _EXACT_JSON)
+
+
+def _open_sizes(value: Column, kind: DataType) -> list[Column]:
+    """The bytes of each part of a value that its type doesn't bound, 0 for null."""
+    if isinstance(kind, StructType):
+        return [size for field in kind for size in _open_sizes(value[field.name], field.dataType)]
+    if isinstance(kind, MapType):
+        keys, values = ArrayType(kind.keyType), ArrayType(kind.valueType)
+        return _open_sizes(F.map_keys(value), keys) + _open_sizes(F.map_values(value), values)
+    if isinstance(kind, ArrayType):
+        slots = F.size(value).cast("bigint") * _ELEMENT_BYTES
+        size = F.aggregate(value, slots, lambda total, item: sum(_open_sizes(item, kind.elementType), total))
+    elif isinstance(kind, (StringType, BinaryType)):
+        size = F.octet_length(value).cast("bigint")
+    else:
+        return []
+    return [F.coalesce(size, F.lit(0))]
