@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scoreloom.llm.text import word_count
-from scoreloom.operators.joins import lookup_join
+from scoreloom.operators.joins import lookup_join, salted_join
 from scoreloom.operators.running import Total, number_rows, running_totals
 from scoreloom.shipping import ship_library
 from scoreloom.sources.tables import stored
@@ -31,6 +31,12 @@ from scoreloom.sources.tables import stored
 # The words of each remainder that are left to the knapsack.
 KNAPSACK_WORDS = 1 << 15
 
+# So many bytes of cut-offs, about two million of them, are still broadcast.
+BROADCAST_CUT_BYTES = 128 << 20
+
+_CUT_BYTES = 56
+_LENGTH = ["source_key", "size"]
+
 
 @dataclass(frozen=True)
 class Mixture:
@@ -62,35 +68,45 @@ class Mixture:
     def apply(self, documents: DataFrame) -> DataFrame:
         """The mix itself: every row, with all its columns, as often as the plan takes it.
 
-        Of rows that are equal in id, source and text, one stands for all.
+        The plan comes down to one cut-off draw for each source and length. While those can be broadcast, every row is
+        decided where it is read and no text is shuffled. Where a cut-off parts rows that are equal in id, source and
+        text, one of them stands for those that are taken once more.
         """
-        wanted = self._copies(documents).where(F.col("copies") > 0).select("draw", "copies")
-        rows = documents.select(F.struct("*").alias("document"), self._draw()).dropDuplicates(["draw"])
-        repeats = F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))
-        return rows.join(wanted, "draw").select("document", repeats).select("document.*")
+        planned, again, draw = self._copies(documents), F.col("copies") > F.col("passes"), F.col("draw")
+        ends = F.max(F.when(again, draw)).alias("last_in"), F.min(F.when(~again, draw)).alias("first_out")
+        cuts = stored(planned.groupBy(*_LENGTH, "passes").agg(*ends), "cut-offs")
+        rows = _with_cuts(documents.select(F.struct("*").alias("document"), *self._ticket()), cuts)
+        copies = F.col("passes").cast("int") + F.coalesce(draw < F.col("first_out"), F.lit(True)).cast("int")
+        mix = rows.select("document", F.explode(F.array_repeat(F.lit(0), copies))).select("document")
+
+        is_tied, ticket = F.col("last_in") == F.col("first_out"), [*_LENGTH, "draw"]
+        ties = cuts.where(is_tied).select(*_LENGTH, F.col("last_in").alias("draw"))
+        if not ties.isEmpty():
+            owed = lookup_join(planned.where(again).select(*ticket), ties, ticket, "inner")
+            tied = rows.where(is_tied & (draw == F.col("last_in"))).select("document", *ticket).dropDuplicates(ticket)
+            mix = mix.union(salted_join(owed, tied, ticket, "inner").select("document"))
+        return mix.select("document.*")
 
     def _copies(self, documents: DataFrame) -> DataFrame:
         ship_library(documents.sparkSession)
-        source = F.col("source").cast("string")
-        sized = documents.select(
-            "doc_id",
-            source,
-            # Never null, so that it joins, and in the order of the sources with null last.
-            F.coalesce(F.concat(F.lit("0"), source), F.lit("1")).alias("source_key"),
-            word_count(F.col("text")).alias("size"),
-            self._draw(),
-            F.monotonically_increasing_id().alias("row"),
-        )
+        row = F.monotonically_increasing_id().alias("row")
+        sized = documents.select("doc_id", F.col("source").cast("string"), *self._ticket(), row)
         rows = stored(sized, "document-sizes")
-        lengths = rows.groupBy("source_key", "size").agg(F.count("*").alias("documents"))
+        lengths = rows.groupBy(*_LENGTH).agg(F.count("*").alias("documents"))
         targets = self._targets(rows.groupBy("source_key", "source").agg(F.sum("size").alias("source_size")))
         quotas = self._quotas(lookup_join(lengths, targets, ["source_key"], "inner"))
-        placed = number_rows(rows, "place", order=["draw", "row"], by=["source_key", "size"])
+        placed = number_rows(rows, "place", order=["draw", "row"], by=_LENGTH)
         copies = F.col("passes") + (F.col("place") < F.col("quota")).cast("bigint")
-        return lookup_join(placed, quotas, ["source_key", "size"], "inner").withColumn("copies", copies)
+        return lookup_join(placed, quotas, _LENGTH, "inner").withColumn("copies", copies)
 
-    def _draw(self) -> Column:
-        return F.xxhash64(F.lit(self.seed), "doc_id", "source", F.col("source").isNull(), "text").alias("draw")
+    def _ticket(self) -> list[Column]:
+        """All that decides how often a row is taken: its ``source_key``, ``size`` and ``draw``."""
+        return [
+            # Never null, so that it joins, and in the order of the sources with null last.
+            F.coalesce(F.concat(F.lit("0"), F.col("source").cast("string")), F.lit("1")).alias("source_key"),
+            word_count(F.col("text")).alias("size"),
+            F.xxhash64(F.lit(self.seed), "doc_id", "source", F.col("source").isNull(), "text").alias("draw"),
+        ]
 
     def _weighted(self, sources: DataFrame) -> DataFrame:
         if isinstance(self.weights, Mapping):
@@ -140,6 +156,13 @@ def fit_budget(sizes: np.ndarray, counts: np.ndarray, budget: float, draws: np.r
     return bulk + _closest_sum(sizes, counts - bulk, budget - int(bulk @ sizes), draws)
 
 
+def _with_cuts(rows: DataFrame, cuts: DataFrame) -> DataFrame:
+    (size,) = cuts.agg(F.sum(F.octet_length("source_key") + _CUT_BYTES)).first()
+    if (size or 0) > BROADCAST_CUT_BYTES:
+        return salted_join(rows, cuts, _LENGTH)
+    return rows.join(F.broadcast(cuts), _LENGTH, "left")
+
+
 def _in_proportion(sizes: np.ndarray, counts: np.ndarray, budget: int, draws: np.random.Generator) -> np.ndarray:
     """The same share of every length, within ``budget``. What rounding gains or loses is handed to the next length."""
     taken = np.zeros_like(counts)

@@ -11,12 +11,15 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from scoreloom.llm import mixing
 from scoreloom.llm.mixing import Mixture, fit_budget
 from scoreloom.llm.queries import TRAINING_MIXTURE
+from scoreloom.llm.text import word_count
 from scoreloom.operators import joins
 from scoreloom.session import run_together
-from tests.helpers import frame_of
-from tests.llm.corpus import ODD_TEXTS, with_clashing, words
+from scoreloom.shipping import ship_library
+from tests.helpers import frame_of, plan_of
+from tests.llm.corpus import ODD_TEXTS, documents_of, with_clashing, words
 
 SCHEMA = "doc_id bigint, source string, text string"
 
@@ -60,7 +63,11 @@ def documents(spark):
 @pytest.fixture(scope="module")
 def results(spark, documents) -> dict:
     """The jobs mostly wait on small stages, so they run side by side."""
+    repeats = with_clashing(frame_of(spark, SCHEMA, [(1, "a", "one two")] * 10), "first_out", "passes")
+    unique = frame_of(spark, SCHEMA, ROWS[:400])
     runs = {
+        "repeats": lambda: TRAINING_MIXTURE.apply(repeats).collect(),
+        "steps": lambda: plan_of(TRAINING_MIXTURE.apply(unique)),
         "plan": lambda: TRAINING_MIXTURE.plan(documents).collect(),
         "mix": lambda: TRAINING_MIXTURE.apply(documents).collect(),
         "reseeded": lambda: replace(TRAINING_MIXTURE, seed=1).plan(documents).collect(),
@@ -90,6 +97,29 @@ def test_the_mix_holds_each_row_as_often_as_planned(results, documents):
     assert list(results["mix"][0].asDict()) == documents.columns and results["nothing"] == []
 
 
+def test_words_are_counted_as_the_pattern_finds_them(spark):
+    ship_library(spark)
+    short = ["".join(letters) for letters in product(["", *"a \x08\t\r\x0e\x85"], repeat=3)]
+    texts = [*ODD_TEXTS, "word " * 200_000, None, *short, "end", "start", ""]
+    documents = documents_of(spark, texts)
+    counts = dict(documents.select("doc_id", word_count(documents.text)).collect())
+    assert counts == {number: len(words(text)) for number, text in enumerate(texts)}
+
+
+def test_the_mix_shuffles_no_text(results):
+    assert "BroadcastHashJoin" in results["steps"] and "hashpartitioning" not in results["steps"]
+
+
+def test_a_cut_off_may_fall_among_equal_rows(results):
+    assert Counter(row[:3] for row in results["repeats"]) == {(1, "a", "one two"): 15}
+
+
+def test_the_mix_is_the_same_when_its_cut_offs_are_too_many_to_broadcast(results, documents, small_shares, monkeypatch):
+    monkeypatch.setattr(mixing, "BROADCAST_CUT_BYTES", 0)
+    mix = TRAINING_MIXTURE.apply(documents).collect()
+    assert Counter(row[:3] for row in mix) == Counter(row[:3] for row in results["mix"])
+
+
 def test_named_sources_give_all_they_may_and_others_nothing(results):
     assert all(row.taken == 3 * row.size * (row.source in ("hot", None)) for row in results["named"])
 
