@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
 
+_COUNTING_BYTES = 1 << 18
+
 
 def words_of(text: Column) -> Column:
     """The words of a text. A null text has none."""
@@ -21,8 +23,14 @@ def words_of(text: Column) -> Column:
 
 
 def word_count(text: Column) -> Column:
-    """The number of words in a text, 0 for null."""
-    return F.size(words_of(text)).cast("bigint")
+    """The number of words in a text, 0 for null. Counting their first bytes is far cheaper than cutting them out."""
+
+    @F.arrow_udf("bigint")
+    def count(texts: pa.Array) -> pa.Array:
+        batches = small_batches([pa.record_batch({"text": texts})], "text", _COUNTING_BYTES)
+        return pa.array([number for batch in batches for number in _word_counts(batch["text"])], pa.int64())
+
+    return count(F.coalesce(text, F.lit("")))
 
 
 def ascii_lower(text: Column) -> Column:
@@ -73,3 +81,12 @@ def small_batches(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int
         firsts = np.flatnonzero(np.diff(before // max_bytes, prepend=-1))
         for first, end in pairwise([*firsts, batch.num_rows]):
             yield batch.slice(first, end - first)
+
+
+def _word_counts(texts: pa.Array) -> list[int]:
+    data, bounds = bytes_of(texts.cast(pa.binary()))
+    blank = (data == ord(" ")) | (data >= ord("\t")) & (data <= ord("\r"))
+    may_start = np.concatenate(([True], blank))
+    may_start[bounds] = True
+    starts = may_start[:-1] & ~blank
+    return [np.count_nonzero(starts[first:end]) for first, end in pairwise(bounds.tolist())]
