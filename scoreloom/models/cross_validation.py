@@ -24,9 +24,9 @@ from scoreloom.session import checkpoint, run_together
 
 FOLDS = 5
 
-# Up to this many rows, all folds are fitted at once. Beyond it one fit keeps the cluster busy, and more of them would
-# only multiply the stored copies of the rows.
-CONCURRENT_FOLD_ROWS = 5_000_000
+# Up to this many rows, a pass over them is so short that cores would idle between passes, so all folds are fitted at
+# once. Beyond it one fit keeps the cluster busy, and more of them would only multiply the cached copies of the rows.
+CONCURRENT_FOLD_ROWS = 50_000_000
 
 _FOLD_FITS = "fold int, _intercept double, _weights array<double>, fold_rmse double"
 _COMPARISON = "model_type string, n_rows bigint, fold_rmse array<double>, mean_rmse double, is_best boolean"
