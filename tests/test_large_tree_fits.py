@@ -5,11 +5,13 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from scoreloom.models import tree_growth
 from scoreloom.models.base import Dataset
+from scoreloom.models.splitting import Splitter
 from scoreloom.models.trees import GradientBoosting
 from scoreloom.operators.feature_set import Signature
 
@@ -42,3 +44,19 @@ def test_a_level_of_a_boosted_tree_takes_one_job(spark, dataset, monkeypatch):
     model, jobs = with_job_count(spark, lambda: trainer.fit(dataset))
     assert nodes_of(model) == expected
     assert 2 * 7 <= jobs <= 2 * 7 + 4
+
+
+@pytest.mark.parametrize("nodes", [1, 8, 300])
+def test_indicators_share_a_count_of_the_rows_and_keep_exact_histograms(monkeypatch, nodes):
+    draws, rows, splitter = np.random.default_rng(0), 20_000, Splitter((64, 3, 64, 12, 2, *[3] * 14), 0)
+    bins = np.array([draws.integers(0, count, rows) for count in splitter.bin_counts], np.uint8)
+    weights, labels, place = (draws.integers(*span, rows) for span in ((1, 5), (-(2**30), 2**30), (0, nodes)))
+    expected = np.zeros((2, nodes, splitter.cell_bounds[-1]), np.int64)
+    for first, own in zip(splitter.cell_bounds, bins):
+        for side, summand in zip(expected, (weights, weights * labels)):
+            np.add.at(side, (place, first + own), summand)
+
+    counted, bincount = [], np.bincount
+    monkeypatch.setattr(np, "bincount", lambda cells, *rest: counted.append(len(cells)) or bincount(cells, *rest))
+    np.testing.assert_array_equal(splitter.histograms(bins, weights, labels, place, nodes), expected)
+    assert sum(counted) <= bins.size
