@@ -4,15 +4,17 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from dataclasses import replace
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from scoreloom.models import tree_growth
+from scoreloom.models import tree_growth, tree_model
 from scoreloom.models.base import Dataset
 from scoreloom.models.splitting import Splitter
-from scoreloom.models.trees import GradientBoosting
+from scoreloom.models.tree_walk import InputCodes
+from scoreloom.models.trees import GradientBoosting, RandomForest
 from scoreloom.operators.feature_set import Signature
 
 
@@ -60,3 +62,27 @@ def test_indicators_share_a_count_of_the_rows_and_keep_exact_histograms(monkeypa
     monkeypatch.setattr(np, "bincount", lambda cells, *rest: counted.append(len(cells)) or bincount(cells, *rest))
     np.testing.assert_array_equal(splitter.histograms(bins, weights, labels, place, nodes), expected)
     assert sum(counted) <= bins.size
+
+
+@pytest.mark.parametrize("coded_thresholds", [0, 1000])
+def test_rows_reach_the_branches_of_a_large_forest_in_parcels(dataset, monkeypatch, coded_thresholds):
+    forest = RandomForest(3, None, 2).fit(dataset)
+    scores, errors = sorted(forest.predict(dataset.rows).collect()), forest.staged_rmse(dataset)
+    sent, join = [], tree_model.lookup_join
+    monkeypatch.setattr(tree_model, "lookup_join", lambda frame, *rest: sent.append(frame) or join(frame, *rest))
+    monkeypatch.setattr(tree_model, "BROADCAST_NODES", 20)
+    monkeypatch.setattr(tree_model, "CODED_THRESHOLDS", coded_thresholds)
+    large = replace(forest)
+    assert sorted(large.predict(dataset.rows).collect()) == scores
+    assert sent[0].count() < 50
+    monkeypatch.setattr(tree_model, "BRANCH_ROWS", 100)
+    assert large.staged_rmse(dataset) == pytest.approx(errors, rel=1e-12)
+
+
+def test_an_input_takes_one_byte_and_stays_on_its_side_of_every_threshold():
+    thresholds = np.array([-np.inf, -1.5, 0.0, 2.0, np.finfo(float).max])
+    values = np.array([[-1e300, -1.5, np.nextafter(-1.5, 0), -0.0, 5e-324, 2.0, 2.5, 1e308]]).T
+    coding = InputCodes((thresholds,))
+    codes = coding.encode(values)
+    assert codes.nbytes == len(values)
+    np.testing.assert_array_equal(coding.decode(codes) > thresholds, values > thresholds)
