@@ -16,6 +16,7 @@ from scoreloom.models.splitting import Splitter
 from scoreloom.models.tree_walk import InputCodes
 from scoreloom.models.trees import GradientBoosting, RandomForest
 from scoreloom.operators.feature_set import Signature
+from tests.helpers import plan_of
 
 
 @pytest.fixture(scope="module")
@@ -86,3 +87,15 @@ def test_an_input_takes_one_byte_and_stays_on_its_side_of_every_threshold():
     codes = coding.encode(values)
     assert codes.nbytes == len(values)
     np.testing.assert_array_equal(coding.decode(codes) > thresholds, values > thresholds)
+
+
+@pytest.mark.parametrize("histogram_bytes", [2_000, 1 << 20])
+def test_a_shallow_forest_sends_no_rows_to_its_branches(dataset, monkeypatch, histogram_bytes):
+    trainer = RandomForest(n_estimators=3, max_depth=4, min_samples_split=400)
+    expected = nodes_of(trainer.fit(dataset))
+    plans, store = [], tree_growth.stored
+    monkeypatch.setattr(tree_growth, "stored", lambda frame, name: plans.append(plan_of(frame)) or store(frame, name))
+    monkeypatch.setattr(tree_growth, "TASK_BYTES", 50_000)
+    monkeypatch.setattr(tree_growth, "HISTOGRAM_BYTES", histogram_bytes)
+    assert nodes_of(trainer.fit(dataset)) == expected
+    assert plans and not any("Exchange" in plan for plan in plans)
