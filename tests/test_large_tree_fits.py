@@ -7,13 +7,14 @@ from collections.abc import Callable
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from scoreloom.models import tree_growth, tree_model
 from scoreloom.models.base import Dataset
 from scoreloom.models.splitting import Splitter
-from scoreloom.models.tree_walk import InputCodes
+from scoreloom.models.tree_walk import InputCodes, Trees
 from scoreloom.models.trees import GradientBoosting, RandomForest
 from scoreloom.operators.feature_set import Signature
 from tests.helpers import plan_of
@@ -23,7 +24,6 @@ from tests.helpers import plan_of
 def dataset(spark) -> Dataset:
     inputs = {name: F.pmod(F.xxhash64("id", F.lit(name)), 9) for name in "abc"}
     rows = spark.range(0, 3000, 1, 2).withColumns(inputs).withColumn("y", F.expr("a * b - c + id % 7"))
-    rows = rows.withColumn("split", F.expr("if(id % 5 = 0, 'test', 'train')"))
     return Dataset.of(rows, "id", "y", Signature.of_columns("abc"))
 
 
@@ -99,3 +99,15 @@ def test_a_shallow_forest_sends_no_rows_to_its_branches(dataset, monkeypatch, hi
     monkeypatch.setattr(tree_growth, "HISTOGRAM_BYTES", histogram_bytes)
     assert nodes_of(trainer.fit(dataset)) == expected
     assert plans and not any("Exchange" in plan for plan in plans)
+
+
+def test_a_walk_takes_no_more_steps_than_its_trees_are_deep(monkeypatch):
+    numbers = range(1, 64)
+    inputs = [number.bit_length() - 1 if number < 32 else None for number in numbers]
+    nodes = {"tree_no": [0] * 63, "node_no": numbers, "input_no": inputs}
+    trees = Trees(pa.table(nodes | {"threshold": [0.5] * 63, "node_value": [0.0] * 63}))
+    steps, step = [], trees._step
+    monkeypatch.setattr(trees, "_step", lambda *given: steps.append(1) or step(*given))
+    bits = np.arange(32)[:, None] >> np.arange(4, -1, -1) & 1
+    assert list(trees.node_no[trees.stops(bits)[:, 0]]) == list(range(32, 64))
+    assert len(steps) == 5
